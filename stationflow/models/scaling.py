@@ -1,0 +1,55 @@
+"""Median imputation and standardisation, fitted in one pass and saved inside each model."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+# Medians are right to a rank of 0.01%.
+_MEDIAN_ACCURACY = 10_000
+
+
+@dataclass(frozen=True)
+class Scale:
+    """What training saw of one numeric feature; ``mean`` and ``std`` are those after nulls are filled."""
+
+    feature: str
+    examples: int
+    missing: int
+    fill_value: float
+    mean: float
+    std: float
+
+    @property
+    def standardised(self) -> str:
+        """SQL for the filled, centred and scaled feature; a constant becomes 0."""
+        if not self.std:
+            return "0D"
+        return f"(coalesce({self.feature}, {self.fill_value!r}D) - ({self.mean!r}D)) / {self.std!r}D"
+
+
+SCALE_SCHEMA = "feature string, examples bigint, missing bigint, fill_value double, mean double, std double"
+
+
+def fit_scales(examples: DataFrame, features: Sequence[str]) -> list[Scale]:
+    """Compute every feature's scale. Unlike MLlib's imputer, this accepts a feature that is always null."""
+    summaries = [
+        f"""struct(count({name}), double(approx_percentile({name}, 0.5, {_MEDIAN_ACCURACY})), avg(double({name})),
+                   if(min({name}) = max({name}), 0D, var_pop({name})))"""
+        for name in features
+    ]
+    rows, *observed = examples.selectExpr("count(*)", *summaries).first()
+    return [_after_filling(name, rows, *summary) for name, summary in zip(features, observed, strict=True)]
+
+
+def _after_filling(feature: str, rows: int, known: int, median: float, mean: float, variance: float) -> Scale:
+    """Pool the known values with the filled ones, which spares a second pass once the median is known."""
+    missing = rows - known
+    if not variance:
+        return Scale(feature, rows, missing, median or 0.0, median or 0.0, 0.0)
+    offset = median - mean
+    squares = known * variance + offset**2 * known * missing / rows
+    return Scale(feature, rows, missing, median, mean + offset * missing / rows, math.sqrt(squares / (rows - 1)))

@@ -1,0 +1,5 @@
+SELECT station_id, round(lat, 7) AS lat, round(lon, 7) AS lon, 'outdated' AS drift
+FROM station_versions
+WHERE lat IS NOT NULL
+GROUP BY ALL
+HAVING max(info_at) < (SELECT max(info_at) FROM station_versions)
