@@ -1,7 +1,7 @@
 """Strict readers for feed text: a value is either plainly what it claims to be, or null.
 
-Spark's own casts are more generous than a feed deserves (they read ``1d`` as a number and ``2025``
-as a timestamp), so each reader first checks the form of the text.
+Each takes the name of a text column. Spark's own casts are more generous than a feed deserves (they
+read ``1d`` as a number and ``2025`` as a timestamp), so each reader first checks the form of the text.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from stationflow.functions.columns import ColumnOrName, column
-
 # The spellings of a boolean, compared in lower case.
 TRUE_WORDS = ("1", "t", "true", "y", "yes")
 FALSE_WORDS = ("0", "f", "false", "n", "no")
@@ -19,58 +17,58 @@ FALSE_WORDS = ("0", "f", "false", "n", "no")
 # Epoch values above this are milliseconds; as seconds they would lie beyond the year 2286.
 LARGEST_EPOCH_SECONDS = 10**10
 
-_DECIMAL = r"(?i)\A *([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan) *\z"
+_DECIMAL = r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan"
 _ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_ISO_INSTANT = rf"\A *{_ISO_MINUTE}(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)? *\z"
+_ISO_INSTANT = rf"{_ISO_MINUTE}(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
 
 
-def _whole(pattern: str, padded: bool) -> str:
+def _has_form(text: str, pattern: str, padded: bool = True) -> str:
     spaces = " *" if padded else ""
-    return rf"\A{spaces}{pattern}{spaces}\z"
+    return rf"{text} RLIKE r'\A{spaces}(?:{pattern}){spaces}\z'"
 
 
-def parse_int(text: ColumnOrName, padded: bool = True) -> Column:
+def parse_int(text: str, padded: bool = True) -> Column:
     """Optionally signed digits within 32 bits; ``padded`` allows spaces around them."""
-    text = column(text)
-    number = text.try_cast("int")
+    number, is_integer = f"try_cast({text} AS INT)", _has_form(text, r"[+-]?\d+", padded)
     # Nearly every value prints back as it was written, which is cheaper to see than a pattern match.
-    return F.when((number.cast("string") == text) | text.rlike(_whole(r"[+-]?\d+", padded)), number)
+    return F.expr(f"if(string({number}) = {text} OR {is_integer}, {number}, NULL)")
 
 
-def parse_double(text: ColumnOrName) -> Column:
+def parse_double(text: str) -> Column:
     """A decimal number, with exponents, NaN and Infinity allowed and decimal commas not."""
-    text = column(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.expr(f"if({_has_form(text, _DECIMAL)}, try_cast({text} AS DOUBLE), NULL)")
 
 
-def parse_bool(text: ColumnOrName) -> Column:
+def parse_bool(text: str) -> Column:
     """One of the boolean spellings, in any case and ignoring outer spaces."""
-    word = F.lower(F.trim(text))
-    return F.when((column(text) == "1") | word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return F.expr(
+        f"""CASE WHEN {text} = '1' OR lower(trim({text})) IN {TRUE_WORDS} THEN true
+                 WHEN {text} = '0' OR lower(trim({text})) IN {FALSE_WORDS} THEN false END"""
+    )
 
 
-def parse_count_or_flag(text: ColumnOrName) -> Column:
+def parse_count_or_flag(text: str) -> Column:
     """A JSON integer or boolean as an integer: feeds publish flags both as 0/1 and as false/true."""
-    text = column(text)
-    return F.when(text == "true", 1).when(text == "false", 0).otherwise(parse_int(text, padded=False))
+    return F.coalesce(F.expr(f"CASE {text} WHEN 'true' THEN 1 WHEN 'false' THEN 0 END"), parse_int(text, padded=False))
 
 
-def parse_epoch_seconds(text: ColumnOrName, padded: bool = True) -> Column:
+def parse_epoch_seconds(text: str, padded: bool = True) -> Column:
     """One to ten digits as an instant, so that milliseconds given for seconds are unreadable."""
-    text = column(text)
-    return F.timestamp_seconds(F.when(text.rlike(_whole(r"\d{1,10}", padded)), text.try_cast("bigint")))
+    is_seconds = _has_form(text, r"\d{1,10}", padded)
+    return F.expr(f"timestamp_seconds(if({is_seconds}, try_cast({text} AS BIGINT), NULL))")
 
 
-def parse_instant(text: ColumnOrName) -> Column:
+def parse_instant(text: str) -> Column:
     """An ISO 8601 date and time; seconds are optional, and a missing offset means UTC."""
-    text = column(text)
-    with_seconds = F.regexp_replace(text, rf"({_ISO_MINUTE})(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    # The cast reads an offset only after seconds.
+    with_seconds = f"regexp_replace({text}, r'({_ISO_MINUTE})(?!:)', '$1:00')"
+    instant = f"coalesce(try_cast({text} AS TIMESTAMP), try_cast({with_seconds} AS TIMESTAMP))"
+    return F.expr(f"if({_has_form(text, _ISO_INSTANT)}, {instant}, NULL)")
 
 
-def to_instant(value: ColumnOrName, data_type: DataType) -> Column:
+def to_instant(name: str, data_type: DataType) -> Column:
     """An instant from a foreign column: a timestamp, its text, epoch seconds or epoch milliseconds."""
-    value = column(value)
+    value = F.col(name)
     if not isinstance(data_type, NumericType | StringType):
         return value.cast("timestamp")
     number = value.try_cast("decimal(21, 6)")

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.errors import NotEnoughDataError
 from stationflow.functions.calendar import NEW_YORK
-from stationflow.functions.columns import named
+from stationflow.functions.columns import is_drawn, named
 from stationflow.functions.instants import MINUTE, shift
 from stationflow.functions.scores import skill
-from stationflow.models.learners import DEFAULT_BOOSTING, LABEL, Boosting, FeatureSet, design, with_probability
-from stationflow.models.scaling import Scale, fit_scales
+from stationflow.models.features import Preparation, fit_scales
+from stationflow.models.learners import DEFAULT_BOOSTING, HELD_OUT, Boosting, Model, fit_boosted_trees, fit_logistic
 from stationflow.models.store import StoredModel
 from stationflow.operators import curves, metrics, priors
 from stationflow.operators.grid import DEFAULT_RULES, GRID_KEY, OUTCOMES, TIME, GridRules, grid_states, state_problem, with_features
@@ -25,7 +23,8 @@ from stationflow.operators.splits import TEST, VAL, held_out_rows, training_rows
 from stationflow.schemas import INVENTORY_COUNTS
 from stationflow.session import map_concurrently, materialize
 
-LOGISTIC, BOOSTED_TREES = LEARNERS = ("logistic", "boosted_trees")
+LOGISTIC = "logistic"
+LEARNERS = (LOGISTIC, "boosted_trees")
 LOGISTIC_C = 1.0
 CALIBRATED_PERSISTENCE = "persistence_calibrated"
 # Each baseline, with the prefix of its score column.
@@ -82,10 +81,6 @@ class Experiment:
         """The held-out rows of the validation period."""
         return self.held_out.where(F.col("split") == VAL)
 
-    @cached_property
-    def _scales(self) -> list[Scale]:
-        return fit_scales(self.train, self.features)
-
     def learnable_outcomes(self, *splits: str) -> list[str]:
         """Find the outcomes that have both classes in each of the splits."""
         tests = {
@@ -95,33 +90,39 @@ class Experiment:
         verdicts = self._examples.agg(*named(**tests)).first()
         return [outcome for outcome in OUTCOMES if verdicts[outcome]]
 
-    def fit(self, trials: Sequence[tuple[str, str, Sequence[str]]]) -> list[PipelineModel]:
+    def fit(self, trials: Sequence[tuple[str, str, Sequence[str]]]) -> list[Model]:
         """Fit, side by side and on all training rows, one model per outcome, learner and list of features."""
-        scales = self._scales if trials else []
+        scales = fit_scales(self.train, self.features)
+        examples = self.train.withColumn(HELD_OUT, is_drawn(GRID_KEY, self.boosting.holdout, self.boosting.seed))
+
+        def prepare(features: Sequence[str]) -> tuple[Preparation, DataFrame]:
+            preparation = Preparation([scale for scale in scales if scale.feature in features], mark_missing=True)
+            return preparation, preparation.vectors(examples, [*(f"{y}_label" for y in OUTCOMES), HELD_OUT])
+
+        feature_lists = list(dict.fromkeys(tuple(features) for *_, features in trials))
+        inputs = dict(zip(feature_lists, map_concurrently(self.spark, prepare, feature_lists), strict=True))
 
-        def fit_one(trial: tuple[str, str, Sequence[str]]) -> PipelineModel:
+        def fit_one(trial: tuple[str, str, Sequence[str]]) -> Model:
             outcome, learner, features = trial
-            examples = self.train.withColumn(LABEL, F.col(f"{outcome}_label"))
-            prepared = design(examples, FeatureSet(features, mark_missing=True), scales)
             if learner == LOGISTIC:
-                return prepared.fit_logistic(LOGISTIC_C)
-            return prepared.fit_boosted_trees(GRID_KEY, self.boosting)
+                return fit_logistic(*inputs[tuple(features)], LOGISTIC_C, f"{outcome}_label")
+            return fit_boosted_trees(*inputs[tuple(features)], self.boosting, f"{outcome}_label")
 
         return map_concurrently(self.spark, fit_one, trials, threads=max(len(trials), 1))
 
-    def fit_candidates(self, outcomes: Sequence[str]) -> dict[tuple[str, str], PipelineModel]:
+    def fit_candidates(self, outcomes: Sequence[str]) -> dict[tuple[str, str], Model]:
         """Both learners on all features, by outcome and learner."""
         names = [(outcome, learner) for outcome in outcomes for learner in LEARNERS]
         return dict(zip(names, self.fit([(*name, self.features) for name in names]), strict=True))
 
-    def held_out_scores(self, models: Mapping[tuple[str, str], PipelineModel], with_baselines: bool = False) -> DataFrame:
+    def held_out_scores(self, models: Mapping[tuple[str, str], Model], with_baselines: bool = False) -> DataFrame:
         """One row per outcome, model and held-out example; the baselines cover the same outcomes as the models."""
         if not models:
             return literal_rows(self.spark, [], _SCORE_SCHEMA)
         rows, columns = self.held_out, {}
         for (outcome, learner), model in models.items():
             columns[outcome, learner] = f"p_{learner}_{outcome}"
-            rows = with_probability(rows, model, columns[outcome, learner])
+            rows = model.score(rows, columns[outcome, learner])
             if with_baselines:
                 columns |= {(outcome, name): f"{prefix}_{outcome}" for name, prefix in BASELINES.items()}
         variants = {
@@ -204,7 +205,7 @@ def score_live(
     """Each station's chance of being empty and full at the horizon, and the champions' decisions."""
     rows = priors.with_priors(features, habits)
     for outcome in OUTCOMES:
-        rows = with_probability(rows, champions[outcome].model, f"p_{outcome}")
+        rows = champions[outcome].model.score(rows, f"p_{outcome}")
     return rows.select(
         *GRID_KEY,
         shift(TIME, rules.horizon).alias("target_time_utc"),

@@ -1,50 +1,35 @@
-"""The two learners, and the feature preparation that travels with them.
-
-Every fit returns a ``PipelineModel`` that takes raw feature columns, so a stored model cannot be
-applied with other preprocessing than it was trained with.
-"""
+"""The two learners. MLlib fits them; the fitted models score raw feature columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import is_drawn
-from stationflow.models.scaling import Scale, fit_scales
-
-LABEL = "label"
-_FEATURES = "_features"
-_CHANCES = "_chances"
-
-
-@dataclass(frozen=True)
-class FeatureSet:
-    """The inputs of a model.
-
-    ``numeric`` columns are filled and standardised, and ``mark_missing`` adds an indicator for each that
-    was ever null in training. ``category`` gets one indicator per value seen; an unseen value gets none.
-    ``crossed`` columns are multiplied, unscaled, with each other and with each category indicator.
-    """
+from stationflow.functions.scores import clip
+from stationflow.models.features import LABEL, VECTOR, Preparation
+from stationflow.operators.rows import literal_rows
 
-    numeric: Sequence[str]
-    mark_missing: bool = False
-    category: str | None = None
-    crossed: Sequence[str] = ()
+HELD_OUT = "is_held_out"
+# A fit runs dozens of short jobs, in which a task with fewer rows than this is mostly overhead.
+_LOGISTIC_ROWS_PER_TASK = 150_000
+_TREE_ROWS_PER_TASK = 40_000
+# L-BFGS stops once twenty iterations together have improved the objective by less than this share.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Gradient boosting; a depth of 5 allows 32 leaves.
 
-    Boosting stops once a tree improves the held-out loss by less than the share ``min_gain``.
+    Boosting stops once a tree improves the loss on the ``holdout`` share of the rows by less than the
+    share ``min_gain``.
     """
 
     learning_rate: float = 0.06
@@ -52,7 +37,7 @@ class Boosting:
     depth: int = 5
     min_leaf_rows: int = 200
     holdout: float = 0.1
-    min_gain: float = 0.01
+    min_gain: float = 1e-4
     seed: int = 622
 
 
@@ -60,61 +45,46 @@ DEFAULT_BOOSTING = Boosting()
 
 
 @dataclass(frozen=True)
-class Design:
-    """Training rows as feature vectors, and the fitted steps that made them. Several fits can share one."""
-
-    preparation: PipelineModel
-    scales: Sequence[Scale]
-    rows: DataFrame
-
-    def fit_logistic(self, c: float) -> PipelineModel:
-        """Minimise ``c`` times the summed log loss plus half the squared coefficients; the intercept is free."""
-        learner = _logistic(_FEATURES, 1 / (c * self.scales[0].examples))
-        return PipelineModel([*self.preparation.stages, learner.fit(self.rows)])
-
-    def fit_boosted_trees(self, keys: Sequence[str], boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel:
-        """Boost until the held-out rows stop improving, then calibrate the trees' margin on those rows.
-
-        A hash of the row's ``keys`` decides whether it is held out.
-
-        MLlib's trees take plain gradient steps. They rank well long before their margins have grown
-        to the size of log odds, so a one-feature logistic fit (Platt scaling) supplies the scale.
-        """
-        rows = self.rows.withColumn("_held_out", is_drawn(keys, boosting.holdout, boosting.seed))
-        held_out = rows.where("_held_out")
-        can_stop_early = has_both_classes(held_out) and has_both_classes(rows.where("NOT _held_out"))
-        trees = GBTClassifier(
-            featuresCol=_FEATURES,
-            labelCol=LABEL,
-            predictionCol="",
-            stepSize=boosting.learning_rate,
-            maxIter=boosting.max_trees if can_stop_early else 1,
-            maxDepth=boosting.depth,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            validationTol=boosting.min_gain,
-            seed=boosting.seed,
-        )
-        if can_stop_early:
-            trees.setValidationIndicatorCol("_held_out")
-        stages = [
-            trees.setRawPredictionCol("_margins").setProbabilityCol("").fit(rows),
-            VectorSlicer(inputCol="_margins", outputCol="_margin", indices=[1]),
-        ]
-        margins = PipelineModel(stages).transform(held_out if can_stop_early else rows)
-        calibration = _logistic("_margin", 1 / self.scales[0].examples).fit(margins)
-        return PipelineModel([*self.preparation.stages, *stages, calibration])
-
-
-def _logistic(features: str, penalty: float) -> LogisticRegression:
-    return LogisticRegression(
-        featuresCol=features,
-        labelCol=LABEL,
-        probabilityCol=_CHANCES,
-        rawPredictionCol="_log_odds",
-        predictionCol="_likelier_class",
-        regParam=penalty,
-        standardization=False,
-    )
+class LogisticModel:
+    """A fitted logistic regression. It scores in plain SQL, with no vector and no function call per row."""
+
+    preparation: Preparation
+    intercept: float
+    coefficients: Sequence[float]
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of the label 1, and nothing else."""
+        shared, per_level = self.preparation.shared_terms.values(), self.preparation.level_terms
+        effects = [f"({weight!r}D) * ({term})" for term, weight in zip(shared, self.coefficients, strict=False)]
+        effects += [f"coalesce(_weights[{i}], 0D) * {term}" for i, term in enumerate(per_level)]
+        probability = F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(effects)})))")
+        return self._with_level_weights(rows).select(*rows.columns, probability.alias(name))
+
+    def _with_level_weights(self, rows: DataFrame) -> DataFrame:
+        category = self.preparation.category
+        if category is None:
+            return rows
+        weights = batched(self.coefficients[len(self.preparation.shared_terms) :], len(self.preparation.level_terms))
+        per_level = list(zip(self.preparation.levels, weights, strict=True))
+        lookup = literal_rows(rows.sparkSession, per_level, f"{category} string, _weights array<double>")
+        return rows.join(lookup, category, "left")
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Fitted boosted trees, whose sum estimates the probability itself."""
+
+    preparation: Preparation
+    trees: GBTRegressionModel
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the probability of the label 1, and nothing else."""
+        inputs = array_to_vector(F.expr(f"array({', '.join(self.preparation.shared_terms.values())})"))
+        scored = self.trees.transform(rows.withColumn(VECTOR, inputs))
+        return scored.select(*rows.columns, clip(self.trees.getPredictionCol(), 0.0, 1.0).alias(name))
+
+
+Model = LogisticModel | TreeModel
 
 
 def has_both_classes(examples: DataFrame, label: str = LABEL) -> bool:
@@ -122,34 +92,34 @@ def has_both_classes(examples: DataFrame, label: str = LABEL) -> bool:
     return bool(examples.agg(F.min(label) != F.max(label)).first()[0])
 
 
-def fit_preparation(examples: DataFrame, features: FeatureSet, scales: Sequence[Scale]) -> PipelineModel:
-    """The steps from raw feature columns to one vector."""
-    terms = {f"_scaled_{scale.feature}": scale.standardised for scale in scales}
-    if features.mark_missing:
-        terms |= {f"_missing_{scale.feature}": f"double({scale.feature} IS NULL)" for scale in scales if scale.missing}
-    terms |= {f"_{a}_times_{b}": f"{a} * {b}" for a, b in combinations(features.crossed, 2)}
-    selected = ", ".join(f"{term} AS {name}" for name, term in terms.items())
-    stages, inputs = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")], list(terms)
-    if features.category:
-        # Unseen values get the last index, which the encoder drops.
-        stages += [
-            StringIndexer(inputCol=features.category, outputCol="_index", handleInvalid="keep", stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCol="_index", outputCol="_indicators", dropLast=True),
-        ]
-        inputs.append("_indicators")
-        for name in features.crossed:
-            stages.append(Interaction(inputCols=["_indicators", name], outputCol=f"_indicators_times_{name}"))
-            inputs.append(f"_indicators_times_{name}")
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol=_FEATURES)]).fit(examples)
-
-
-def design(examples: DataFrame, features: FeatureSet, scales: Sequence[Scale] | None = None) -> Design:
-    """Fit the preparation on rows that have a ``label``; ``scales`` that are known for these rows may be given."""
-    scales = [s for s in scales if s.feature in features.numeric] if scales else fit_scales(examples, features.numeric)
-    preparation = fit_preparation(examples, features, scales)
-    return Design(preparation, scales, preparation.transform(examples))
-
-
-def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
-    """Add the model's probability of the label 1, and nothing else."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col(_CHANCES))[1].alias(name))
+def fit_logistic(preparation: Preparation, vectors: DataFrame, c: float, label: str = LABEL) -> LogisticModel:
+    """Minimise ``c`` times the summed log loss plus half the squared coefficients; the intercept is free."""
+    penalty = 1 / (c * preparation.examples)
+    learner = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=_TOLERANCE)
+    fitted = learner.fit(vectors.coalesce(preparation.examples // _LOGISTIC_ROWS_PER_TASK + 1))
+    return LogisticModel(preparation, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def fit_boosted_trees(
+    preparation: Preparation, vectors: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, label: str = LABEL
+) -> TreeModel:
+    """Boost on the Brier score until the rows marked ``is_held_out`` stop improving.
+
+    MLlib's trees take plain gradient steps, so under log loss their margins need hundreds of trees to
+    grow to the size of log odds. Under squared loss the sum is calibrated from the first tree on.
+    """
+    rows = vectors.coalesce(preparation.examples // _TREE_ROWS_PER_TASK + 1)
+    if not has_both_classes(rows, HELD_OUT):
+        # Too few rows to spare any: the same rows serve both purposes.
+        rows = rows.withColumn(HELD_OUT, F.explode(F.lit([False, True])))
+    learner = GBTRegressor(
+        labelCol=label,
+        validationIndicatorCol=HELD_OUT,
+        stepSize=boosting.learning_rate,
+        maxIter=boosting.max_trees,
+        maxDepth=boosting.depth,
+        minInstancesPerNode=boosting.min_leaf_rows,
+        validationTol=boosting.min_gain,
+        seed=boosting.seed,
+    )
+    return TreeModel(preparation, learner.fit(rows))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 
 from stationflow.errors import NotFoundError
+from stationflow.models.features import Preparation
+from stationflow.models.learners import LogisticModel, Model, TreeModel
+from stationflow.sources.storage import StoragePath
 from stationflow.sources.versions import Record, Versions
 from stationflow.sources.warehouse import Warehouse
 
@@ -17,7 +20,7 @@ CHAMPION, CHALLENGER, CANDIDATE = "champion", "challenger", "candidate"
 class StoredModel:
     """A model as loaded, with the name of its version and its decision threshold, if it has one."""
 
-    model: PipelineModel
+    model: Model
     version: str
     threshold: float | None
 
@@ -28,11 +31,11 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse) -> None:
         self._root = warehouse.root / "models"
 
-    def save(self, name: str, model: PipelineModel, role: str, threshold: float | None = None) -> None:
+    def save(self, name: str, model: Model, role: str, threshold: float | None = None) -> None:
         """Store a model, with its preprocessing, as the next version."""
         versions = Versions(self._root / name)
         folder = versions.new_folder()
-        model.save(str(folder))
+        _write(model, folder)
         versions.publish(folder, role=role, threshold=threshold)
 
     def has(self, name: str, role: str = CHAMPION) -> bool:
@@ -44,7 +47,7 @@ class ModelStore:
         record = self._holder(name, role)
         if record is None:
             return None
-        model = PipelineModel.load(str(Versions(self._root / name).folder(record)))
+        model = _read(Versions(self._root / name).folder(record))
         return StoredModel(model, f"{name}-v{record['version']}", record["threshold"])
 
     def promote(self, name: str) -> None:
@@ -57,3 +60,18 @@ class ModelStore:
 
     def _holder(self, name: str, role: str) -> Record | None:
         return next((record for record in Versions(self._root / name).history() if record["role"] == role), None)
+
+
+def _write(model: Model, folder: StoragePath) -> None:
+    (folder / "preparation.json").write_json(asdict(model.preparation))
+    if isinstance(model, TreeModel):
+        model.trees.save(str(folder / "trees"))
+    else:
+        (folder / "weights.json").write_json({"intercept": model.intercept, "coefficients": model.coefficients})
+
+
+def _read(folder: StoragePath) -> Model:
+    preparation = Preparation.from_dict((folder / "preparation.json").read_json())
+    if (folder / "trees").exists():
+        return TreeModel(preparation, GBTRegressionModel.load(str(folder / "trees")))
+    return LogisticModel(preparation, **(folder / "weights.json").read_json())

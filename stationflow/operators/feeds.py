@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.columns import named
 from stationflow.functions.parsing import parse_instant
+from stationflow.operators.documents import files_named, parse_documents
 from stationflow.operators.rows import evaluate_once
 from stationflow.schemas import POLL_METADATA, Feed, typed
-from stationflow.sources.archive import files_named, parse_documents
 
 NO_STATION = -1
 NEW_FIELD, WRONG_SHAPE, UNREADABLE_FILE = "new_field", "wrong_shape", "unreadable_file"
@@ -22,14 +22,15 @@ ENVELOPE = """
     payload: struct<last_updated: string, data: struct<stations: array<string>>>
 """
 
-# A field whose value has a fraction or an exponent. In valid JSON, a quote after a letter closes a string.
-_DECIMAL_FIELD = r'"(?<=\w")(\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))'
+# A field's value that has a fraction or an exponent. In valid JSON, a quote after a letter closes a string,
+# so the colon behind it cannot be inside one.
+_DECIMAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def feed_polls(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per file of the feed: its envelope, and its ``stations`` as an array of JSON texts."""
     # The parser would print 40.70 back as 40.7; quoted, a number stays as it was written.
-    as_written = F.regexp_replace("body", _DECIMAL_FIELD, '"$1"$2"')
+    as_written = F.regexp_replace("body", _DECIMAL_VALUE, ':"$1"')
     polls = parse_documents(files_named(files, feed.name), ENVELOPE, as_written).select(
         "file_path",
         "modified_at",
@@ -79,13 +80,14 @@ def content_columns(feed: Feed) -> list[str]:
 
 def bronze_rows(files: DataFrame, feed: Feed) -> DataFrame:
     """The feed's bronze table. Misfits and the text of unreadable files go to ``_rescued_data`` as JSON."""
+    fitting = F.expr("if(size(misfits) = 0, fields, map_filter(fields, (name, value) -> misfits[name] IS NULL))")
     fields = []
     for name, data_type in {**feed.fields, **typed("string", *feed.added)}.items():
-        text = F.expr(f"if(misfits['{name}'] IS NULL, fields['{name}'], NULL)")
+        text = F.col("fitting")[name]
         fields.append((text if data_type == "string" else F.from_json(text, data_type)).alias(name))
     rescued = """CASE WHEN NOT is_readable THEN to_json(named_struct('_unreadable_text', unreadable_text))
                       WHEN size(misfits) > 0 THEN to_json(misfits) END"""
-    return station_records(files, feed).select(
+    return station_records(files, feed).withColumn("fitting", fitting).select(
         F.col("file_path").alias("_source_file"),
         "station_index",
         *fields,

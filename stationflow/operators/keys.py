@@ -51,7 +51,8 @@ def settle_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ]
     terms = [*(f"`{name}`" for name in values), *null_masks]
     differs = " OR ".join(f"NOT min({term}) <=> max({term})" for term in terms)
-    return df.groupBy(*keys).agg(*named(**{name: f"max(`{name}`)" for name in values}, **{CONFLICT: differs}))
+    # The test comes first and needs every aggregate, so plans that read different columns still share one shuffle.
+    return df.groupBy(*keys).agg(*named(**{CONFLICT: differs}, **{name: f"max(`{name}`)" for name in values}))
 
 
 def without_conflicts(settled: DataFrame) -> DataFrame:

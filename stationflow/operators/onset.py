@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import NEW_YORK, daily_harmonics
 from stationflow.functions.columns import expressions, named
 from stationflow.functions.geo import geographic_cell
-from stationflow.functions.instants import MICROSECOND, MINUTE, elapsed, micros
+from stationflow.functions.instants import HOUR, MICROSECOND, MINUTE, elapsed, floor_time, micros, shift, time_steps
 from stationflow.operators.rows import stack
 from stationflow.operators.timeline import AT, DEFAULT_BLOCK, Timeline
 from stationflow.schemas import POLL_KEY
@@ -134,6 +134,19 @@ def build_predictors(
     )
 
 
+def join_targets(predictors: DataFrame, targets: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFrame:
+    """Stored predictors with their stored targets for the rules' horizon; null where there are none."""
+    return predictors.join(targets.where(F.col("horizon_minutes") == rules.horizon // MINUTE), list(POLL_KEY), "left")
+
+
+def polls_deciding(polls: DataFrame, scored: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFrame:
+    """Enough of ``polls`` to give the ``scored`` ones their exact targets: the hours that those look ahead into."""
+    needed = time_steps(floor_time("fetched_at", HOUR), shift("fetched_at", rules.lookahead), HOUR)
+    hours = scored.select(F.explode(needed).alias("_hour")).distinct()
+    # There is at most one row per hour of the calendar.
+    return polls.join(F.broadcast(hours), floor_time("fetched_at", HOUR) == F.col("_hour"), "left_semi")
+
+
 def labelled_outcomes(targets: DataFrame) -> DataFrame:
     """One row per ``outcome`` and poll that has a ``target``."""
     variants = {outcome: {"target": f"{outcome}_target"} for outcome in OUTCOMES}
@@ -179,8 +192,9 @@ def _with_neighbours(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
 
 
 def _with_gap(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
-    timed = rules.timeline.with_previous_time(blocks, "_previous_poll")
-    return timed.withColumn("gap_minutes", elapsed("_previous_poll", "fetched_at"))
+    previous = F.expr(f"coalesce(timestamp_micros(_previous{AT}), _before_block)")
+    timed = rules.timeline.with_time_before_block(blocks, "_before_block")
+    return timed.withColumn("gap_minutes", elapsed(previous, "fetched_at"))
 
 
 def _with_rates(blocks: DataFrame, rules: OnsetRules) -> DataFrame:

@@ -6,8 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stationflow.functions.columns import named
 from stationflow.functions.instants import from_micros
@@ -56,9 +59,10 @@ def newest_batch(df: DataFrame, time: str, as_of: datetime | None = None) -> Dat
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A handful of values that a job has worked out, as a table that needs no Python worker to read."""
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
+    """Values that a job has worked out, as a table. They go through Arrow, so no Python worker has to read them."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

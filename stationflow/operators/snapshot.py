@@ -219,7 +219,7 @@ def cell_availability(snapshot: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def mapping_coverage(cells: DataFrame) -> DataFrame:
-    """One row on ``cell_availability``: cells in use, mapped and unmapped stations, and the typical cell."""
+    """One row on ``cell_availability``: cells in use, mapped and unmapped stations, and the spread over cells."""
     mapped = f"location_id <> '{UNMAPPED}'"
     return cells.agg(
         *named(
@@ -227,5 +227,6 @@ def mapping_coverage(cells: DataFrame) -> DataFrame:
             mapped_stations=f"coalesce(sum(stations) FILTER (WHERE {mapped}), 0)",
             unmapped_stations=f"coalesce(sum(stations) FILTER (WHERE NOT {mapped}), 0)",
             median_stations_per_cell=f"median(if({mapped}, stations, NULL))",
+            **{f"{stat}_cell_bike_share": f"{stat}(if({mapped}, bike_share, NULL))" for stat in ("min", "mean", "max")},
         )
     )

@@ -42,7 +42,7 @@ class Timeline:
 
     def split(self, df: DataFrame, before: timedelta = _NO_MARGIN, after: timedelta = _NO_MARGIN) -> DataFrame:
         """Assign rows to blocks, each also holding the rows up to ``before`` and ``after`` its own time."""
-        timed = df.withColumn(AT, F.unix_micros(self.time))
+        timed = df.withColumn(AT, _position(self.time))
         first, last = self._block_of(f"{AT} - {micros(after)}"), self._block_of(f"{AT} + {micros(before)}")
         return timed.withColumn(BLOCK, F.explode(F.sequence(first, last)))
 
@@ -50,13 +50,19 @@ class Timeline:
         """Undo ``split``: every row once, from its own block."""
         return self._own_rows(blocks).drop(BLOCK, AT)
 
+    def with_time_before_block(self, blocks: DataFrame, name: str) -> DataFrame:
+        """Add the time of the key's last row in any earlier block."""
+        return self._with_edge(blocks, name, F.lag, F.max)
+
     def with_previous_time(self, blocks: DataFrame, name: str) -> DataFrame:
         """Add the time of the key's previous row, however long ago; null for its first."""
-        return self._with_neighbour_time(blocks, name, F.lag, F.max)
+        previous = F.coalesce(F.lag(self.time).over(self.window), name)
+        return self.with_time_before_block(blocks, name).withColumn(name, previous)
 
     def with_next_time(self, blocks: DataFrame, name: str) -> DataFrame:
         """Add the time of the key's next row, however far ahead; null for its last."""
-        return self._with_neighbour_time(blocks, name, F.lead, F.min)
+        following = F.coalesce(F.lead(self.time).over(self.window), name)
+        return self._with_edge(blocks, name, F.lead, F.min).withColumn(name, following)
 
     def with_version(self, blocks: DataFrame, versions: DataFrame, version_time: str) -> DataFrame:
         """Add the columns of the key's latest version at or before each row; null before the first.
@@ -66,7 +72,7 @@ class Timeline:
         """
         values = [name for name in versions.columns if name not in self.keys]
         changes = versions.select(
-            *self.keys, F.unix_micros(version_time).alias(AT), F.struct(*values).alias("_version")
+            *self.keys, _position(version_time).alias(AT), F.struct(*values).alias("_version")
         ).withColumn(BLOCK, self._block_of(AT))
         known = changes.unionByName(self._opening_versions(blocks, changes)).withColumn("_is_row", F.lit(False))
         events = blocks.withColumn("_is_row", F.lit(True)).unionByName(known, allowMissingColumns=True)
@@ -85,14 +91,13 @@ class Timeline:
         )
         return opening.where("_change IS NOT NULL").select(*self.keys, BLOCK, "_change.*")
 
-    def _with_neighbour_time(
+    def _with_edge(
         self, blocks: DataFrame, name: str, neighbour: Callable[[str], Column], edge: Callable[[str], Column]
     ) -> DataFrame:
-        edges = self._own_rows(blocks).groupBy(*self.keys, BLOCK).agg(edge(self.time).alias("_edge"))
-        beyond = edges.withColumn("_edge", neighbour("_edge").over(self._block_order))
-        within = blocks.withColumn(name, neighbour(self.time).over(self.window))
-        joined = within.join(beyond, [*self.keys, BLOCK], "left")
-        return joined.withColumn(name, F.coalesce(name, "_edge")).drop("_edge")
+        """Add the first or last time of the key's neighbouring occupied block."""
+        edges = self._own_rows(blocks).groupBy(*self.keys, BLOCK).agg(edge(self.time).alias(name))
+        beyond = edges.withColumn(name, neighbour(name).over(self._block_order))
+        return blocks.join(beyond, [*self.keys, BLOCK], "left")
 
     @property
     def _block_order(self) -> WindowSpec:
@@ -103,7 +108,16 @@ class Timeline:
         return blocks.where(self._block_of(AT) == F.col(BLOCK))
 
     def _block_of(self, at: str) -> Column:
-        return F.expr(f"({at}) DIV {micros(self.block)}")
+        return F.expr(f"coalesce(({at}) DIV {micros(self.block)}, 0L)")
+
+
+def _position(time: str) -> Column:
+    """The time in microseconds, with null before everything else.
+
+    Positions and blocks are declared never null. Otherwise Catalyst adds a different null filter to each
+    branch that reads the rows, and the branches stop sharing their upstream work.
+    """
+    return F.expr(f"coalesce(unix_micros(`{time}`), {-(2**62)}L)")
 
 
 def asof_join(

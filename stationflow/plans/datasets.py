@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stationflow.operators import cleaning, cohort, dimension, grid, live, onset, standard, weather, weather_joins
@@ -22,9 +24,11 @@ def silver_info(run: Run) -> DataFrame:
     return run.stored_or("silver_info", lambda: cleaning.refine_info(run.table("bronze_info")))
 
 
-def polls(run: Run) -> DataFrame:
-    """One trustworthy row per station and poll."""
-    return without_conflicts(run.stored_or("settled_polls", lambda: cleaning.settle_polls(silver_status(run))))
+def polls(run: Run, select_times: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """One trustworthy row per station and poll. ``select_times`` may drop whole fetch times before any shuffle."""
+    if run.can_reuse("settled_polls"):
+        return select_times(without_conflicts(run.warehouse.table("settled_polls").read()))
+    return cleaning.valid_polls(select_times(silver_status(run)))
 
 
 def versions(run: Run) -> DataFrame:
@@ -43,9 +47,17 @@ def targets(run: Run) -> DataFrame:
     return run.stored_or("gold_onset_targets", lambda: onset.onset_targets(polls(run), run.settings.onset))
 
 
+def labelled_predictors(run: Run) -> DataFrame:
+    """Every poll's predictors beside its targets: joined from the gold tables, or else derived in one pass."""
+    if run.can_reuse("gold_predictors", "gold_onset_targets"):
+        return onset.join_targets(run.warehouse.table("gold_predictors").read(), targets(run), run.settings.onset)
+    return onset.build_predictors(polls(run), versions(run), run.settings.onset, run.settings.zone, with_targets=True)
+
+
 def readings(run: Run) -> DataFrame:
     """The unflagged status rows in the standard schema."""
-    return standard.standard_readings(silver_status(run))
+    options = run.settings
+    return standard.standard_readings(silver_status(run), options.status_columns, options.grid_start, options.grid_end)
 
 
 def stations(run: Run) -> DataFrame:
@@ -55,7 +67,7 @@ def stations(run: Run) -> DataFrame:
 
 def placed_stations(run: Run) -> DataFrame:
     """The stations whose latest record has one valid position."""
-    return dimension.placed_stations(dimension.audit_stations(silver_info(run)))
+    return dimension.placed_stations(dimension.audit_stations(silver_info(run), run.settings.stations_as_of))
 
 
 def grid_states(run: Run) -> DataFrame:

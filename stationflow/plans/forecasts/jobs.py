@@ -109,7 +109,7 @@ def station_dimension_audit(spark: SparkSession, data_dir: str, settings: Settin
     run = Run(spark, data_dir, settings)
     silver = datasets.silver_info(run)
     run.report("unkeyed_station_info", silver.where(lacks_poll_key()), "station information lacks an id or a time")
-    return dimension.audit_stations(silver)
+    return dimension.audit_stations(silver, settings.stations_as_of)
 
 
 def station_class_mapping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

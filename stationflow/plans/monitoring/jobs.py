@@ -31,14 +31,13 @@ def _grid_predictions(run: Run) -> DataFrame:
 
 
 def _onset_outcomes(run: Run) -> DataFrame:
-    since = run.settings.monitor_since
-    if since is None:
-        return predictions.onset_outcomes(_onset_predictions(run), datasets.targets(run))
-    # Whole hours are covered, and targets only look ahead, so older polls need not be read.
-    logged = time_slice(_onset_predictions(run), "prediction_time", since - (since - EPOCH) % HOUR)
-    oldest_poll, _ = time_bounds(logged, "fetched_at") or (since, since)
-    polls = time_slice(datasets.polls(run), "fetched_at", oldest_poll)
-    return predictions.onset_outcomes(logged, onset.onset_targets(polls, run.settings.onset))
+    logged, rules, oldest_poll = _onset_predictions(run), run.settings.onset, None
+    if since := run.settings.monitor_since:
+        # Whole hours are covered, and targets only look ahead, so older polls need not even be read.
+        logged = time_slice(logged, "prediction_time", since - (since - EPOCH) % HOUR)
+        oldest_poll = min(time_bounds(logged, "fetched_at") or [since])
+    polls = datasets.polls(run, lambda rows: onset.polls_deciding(time_slice(rows, "fetched_at", oldest_poll), logged, rules))
+    return predictions.onset_outcomes(logged, onset.onset_targets(polls, rules))
 
 
 def _grid_outcomes(run: Run) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -12,13 +11,12 @@ from stationflow.models.store import ModelStore
 from stationflow.operators.checks import require_empty
 from stationflow.session import map_concurrently, materialize, prepare, scratch_folder
 from stationflow.settings import Settings
+from stationflow.sources.archive import file_stream, read_archive
 from stationflow.sources.exports import SharedExport
 from stationflow.sources.storage import StoragePath
 from stationflow.sources.tables import read_table, stream_table
 from stationflow.sources.warehouse import PLAIN, Check, Layout, Warehouse
 
-log = logging.getLogger("stationflow")
-
 
 class Run:
     """What every job needs from its surroundings."""
@@ -32,19 +30,24 @@ class Run:
     def table(self, name: str) -> DataFrame:
         """An input table. Its files are listed once, so all steps of a run see the same rows."""
         if name not in self._inputs:
-            self._inputs[name] = read_table(self.spark, self.data_dir, name)
+            raw = self._raw_folder(name)
+            self._inputs[name] = read_archive(self.spark, raw) if raw else read_table(self.spark, self.data_dir, name)
         return self._inputs[name]
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
+        if raw := self._raw_folder(name):
+            return read_archive(self.spark, raw, file_stream(self.spark, self.settings.files_per_batch))
         return stream_table(self.spark, self.data_dir, name, self.settings.files_per_batch)
 
+    def _raw_folder(self, table: str) -> str | None:
+        return self.settings.archive_folder if table == "archive_files" else None
+
     @cached_property
     def warehouse(self) -> Warehouse:
         """The warehouse of the run's mode; a dry run, or a run without one, gets an empty one in scratch space."""
-        if self.settings.warehouse is None or self.settings.dry_run:
-            return Warehouse(self.spark, str(scratch_folder(self.spark)))
-        return Warehouse(self.spark, f"{self.settings.warehouse}/{self.settings.mode}")
+        root = None if self.settings.dry_run else self.settings.warehouse_root
+        return Warehouse(self.spark, root or str(scratch_folder(self.spark)))
 
     @property
     def models(self) -> ModelStore:
@@ -60,9 +63,11 @@ class Run:
 
     def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """The published table of that name if the run may reuse it, otherwise a fresh derivation."""
-        if self.settings.reuse and self.warehouse.table(name).exists():
-            return self.warehouse.table(name).read()
-        return derive()
+        return self.warehouse.table(name).read() if self.can_reuse(name) else derive()
+
+    def can_reuse(self, *names: str) -> bool:
+        """Whether the run may read earlier results, and all these tables are published."""
+        return self.settings.reuse and all(self.warehouse.table(name).exists() for name in names)
 
     def publish(self, name: str, df: DataFrame, layout: Layout = PLAIN, check: Check | None = None) -> DataFrame:
         """Replace a table, once ``check`` accepts the new rows, and return it. A dry run only checks."""
@@ -70,13 +75,14 @@ class Run:
             if check:
                 check(df)
             return df
-        log.info("publishing %s in %s", name, self.warehouse.root)
         return self.warehouse.table(name).replace(df, layout, check)
 
     def publish_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables side by side."""
-        log.info("publishing %d tables in %s", len(tables), self.warehouse.root)
-        return map_concurrently(self.spark, lambda name: self.publish(name, tables[name]), tables)
+        if self.settings.dry_run:
+            return list(tables.values())
+        targets = [self.warehouse.table(name) for name in tables]
+        return map_concurrently(self.spark, lambda target: target.replace(tables[target.name]), targets)
 
     def materialize_all(self, *frames: DataFrame) -> list[DataFrame]:
         """Compute several independent intermediate results side by side."""

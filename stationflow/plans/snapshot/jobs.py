@@ -59,6 +59,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str, settings: Settings = DE
     return changes
 
 
+def snapshot_change_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show in one row how much the network changed between its two newest polls."""
+    _, changes = _newest_polls_and_changes(Run(spark, data_dir, settings))
+    return snapshot.change_summary(changes)
+
+
 def availability_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count stations by availability band, by bike share and by their latest change in bikes."""
     return snapshot.availability_histograms(*_newest_polls_and_changes(Run(spark, data_dir, settings)))
@@ -71,12 +77,20 @@ def snapshot_watch_lists(spark: SparkSession, data_dir: str, settings: Settings
     return snapshot.watch_lists(snapshot.enrich_snapshot(polls, _listing(run)), changes)
 
 
-def cell_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish current bikes and docks per weather cell, and how completely the cells cover the stations."""
-    run = Run(spark, data_dir, settings)
+def _cells(run: Run) -> DataFrame:
     listing = _listing(run)
     lookup = datasets.cell_lookup(run, weather_joins.station_places(listing))
-    stations = snapshot.enrich_snapshot(_newest_polls(run), listing)
-    cells = run.publish("cell_availability", snapshot.cell_availability(stations, lookup))
+    return snapshot.cell_availability(snapshot.enrich_snapshot(_newest_polls(run), listing), lookup)
+
+
+def cell_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish current bikes and docks per weather cell, and ``weather_mapping_coverage`` beside it."""
+    run = Run(spark, data_dir, settings)
+    cells = run.publish("cell_availability", _cells(run))
     run.publish("weather_mapping_coverage", snapshot.mapping_coverage(cells))
     return cells
+
+
+def weather_mapping_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show in one row how completely weather cells cover the current stations, and how much the cells differ."""
+    return snapshot.mapping_coverage(_cells(Run(spark, data_dir, settings)))

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationflow.errors import StationflowError
 from stationflow.sources.storage import StoragePath
@@ -77,14 +78,14 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into shared scratch space, for results that several actions read.
 
     Parquet, unlike a cache, outlives executors and lets each reader prune columns and rows.
     """
     path = str(scratch_folder(df.sparkSession) / "rows")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
 def freeze(df: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from stationflow.functions.calendar import NEW_YORK
 from stationflow.functions.instants import MICROSECOND, Period, utc
@@ -14,6 +15,7 @@ from stationflow.operators.grid import GridRules
 from stationflow.operators.health import HealthLimits
 from stationflow.operators.onset import OnsetRules
 from stationflow.operators.splits import FoldRules, SplitRules
+from stationflow.operators.standard import SILVER_STATUS_MAP, ColumnMap
 
 MODES = ("development", "production")
 
@@ -27,6 +29,7 @@ class Settings:
             space that lasts as long as the application.
         mode: The warehouse's subfolder, which keeps trials apart from production.
         export_folder: Where history is shared between workspaces; by default inside the warehouse.
+        archive_folder: A folder of raw JSON files to read in place of the ``archive_files`` table.
         dry_run: Compute results, but leave the warehouse and the export folder untouched.
         strict: Fail on findings that are otherwise only reported.
         reuse: Read what earlier jobs have published, instead of deriving it again from the inputs.
@@ -40,14 +43,19 @@ class Settings:
         validation_cutoff: Where the onset models' held-out period begins.
         risk_as_of: The moment for which the risk map is drawn, or ``None`` for the newest batch.
         monitor_since: Evaluate only the predictions made from this moment on.
+        grid_start: Build the grid only from snapshots at or after this moment.
+        grid_end: Build the grid only from snapshots before this moment.
+        stations_as_of: Place stations among forecast sites and subway stops as they stood at this moment.
         min_payload_stations: The fewest stations that a sound status file has. The default suits feeds
             that are polled zone by zone; use about 1000 for one city-wide feed.
         files_per_batch: Split a stream's backlog into batches of this many files.
+        status_columns: The silver column behind each standard status column that is spelled differently.
     """
 
     warehouse: str | None = None
     mode: str = "development"
     export_folder: str | None = None
+    archive_folder: str | None = None
     dry_run: bool = False
     strict: bool = False
     reuse: bool = False
@@ -60,10 +68,14 @@ class Settings:
     study: Period = Period(utc("2025-09-22T04:00"), utc("2025-11-06T05:00"))
     forecast_archive_start: datetime = utc("2025-09-22")
     validation_cutoff: datetime = utc("2025-10-31")
-    risk_as_of: datetime | None = utc("2025-11-06T16:30-05:00")
+    risk_as_of: datetime | None = datetime(2025, 11, 6, 16, 30, tzinfo=ZoneInfo(NEW_YORK))
     monitor_since: datetime | None = None
+    grid_start: datetime | None = None
+    grid_end: datetime | None = None
+    stations_as_of: datetime | None = None
     min_payload_stations: int = 5
     files_per_batch: int | None = None
+    status_columns: ColumnMap = field(default_factory=lambda: SILVER_STATUS_MAP)
 
     onset: OnsetRules = OnsetRules()
     grid: GridRules = GridRules()
@@ -78,6 +90,11 @@ class Settings:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {self.mode!r}")
 
+    @property
+    def warehouse_root(self) -> str | None:
+        """The folder of this mode's warehouse."""
+        return self.warehouse and f"{self.warehouse}/{self.mode}"
+
     @property
     def today(self) -> date:
         """The UTC day that has been running until ``now``; at midnight, the one that has just ended."""

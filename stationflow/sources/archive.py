@@ -1,25 +1,26 @@
-"""The raw file archive as rows of ``file_path``, ``modified_at`` and ``body``, and JSON parsing for it."""
+"""A folder of raw files as the rows of the ``archive_files`` table: ``file_path``, ``modified_at`` and ``body``."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from stationflow.operators.rows import evaluate_once
 from stationflow.sources.storage import StoragePath
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "rejected"}
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every unseen file; by default, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def read_archive(spark: SparkSession, folder: str, pattern: str = "*.json*", stream: bool = False) -> DataFrame:
-    """One row per plain or gzip file at any depth under ``folder``, with its path relative to it.
+def read_archive(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """One row per plain or gzip JSON file at any depth under ``folder``, with its path relative to it.
 
-    Spark does not list files of zero bytes, so those give no row.
+    Pass a ``file_stream`` to read them incrementally. Spark does not list files of zero bytes.
     """
-    reader = spark.readStream if stream else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = (stream or spark.read).text(folder, wholetext=True, pathGlobFilter="*.json*", recursiveFileLookup=True)
     return files.select(
         relative_path(StoragePath(spark, folder)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -32,31 +33,3 @@ def relative_path(root: StoragePath) -> Column:
     # The metadata column is a URI, in which a plus sign is itself and not an encoded space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root.qualified()) + 2))
-
-
-def files_named(files: DataFrame, prefix: str, under: str = "") -> DataFrame:
-    """The files called ``<prefix>_*.json*``, optionally only those whose path starts with ``under``."""
-    named = F.col("file_path").rlike(rf"(\A|/){re.escape(prefix)}_[^/]*\.json[^/]*\z")
-    return files.where(F.col("file_path").startswith(under) & named if under else named)
-
-
-def parse_documents(files: DataFrame, schema: str, text: Column | None = None) -> DataFrame:
-    """Add ``is_readable`` (the file is valid JSON) and ``document`` (its content, null if it is not).
-
-    ``schema`` declares the fields as ``name: type`` pairs, and ``text`` defaults to the body. A value
-    of the wrong type becomes null without costing the rest of the document. Sound files are parsed
-    once; only those that the parser complains about get a second look.
-    """
-    text = F.col("body") if text is None else text
-    # The parser stops after the first value. A marker behind the text exposes anything that trails it.
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    frame = f"document struct<{schema}>, complete boolean, rejected string"
-    parsed = evaluate_once(files, _parsed=F.from_json(framed, frame, _STRICT_JSON))
-
-    fits = F.col("_parsed.rejected").isNull()
-    well_formed = F.try_variant_get(F.try_parse_json(framed), "$.complete", "boolean")
-    readable = F.when(fits, F.col("_parsed.complete")).otherwise(well_formed).isNotNull()
-    numbers_as_text = re.sub(r"\b(double|bigint)\b", "string", schema)
-    salvaged = F.from_json(text, f"struct<{numbers_as_text}>").try_cast(f"struct<{schema}>")
-    document = F.when(readable, F.when(fits, F.col("_parsed.document")).otherwise(salvaged))
-    return evaluate_once(parsed, is_readable=readable, document=document).drop("_parsed")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators.checks import require_columns
 from stationflow.schemas import INPUT_TABLES, ddl
+from stationflow.sources.archive import file_stream
 
 
 def read_dataset(
@@ -31,8 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, pattern: str | Non
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(INPUT_TABLES[name]))
     # A file stream refuses the plain path of a single file, but follows a glob to a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from typing import Any
 
 from stationflow.sources.storage import StoragePath
 
+log = logging.getLogger(__name__)
+
 Record = dict[str, Any]
 
 
@@ -26,12 +29,12 @@ class Versions:
         """An unused place for the next version's files."""
         return self.home / f"data-{uuid.uuid4().hex[:16]}"
 
-    def publish(self, folder: StoragePath, **details: Any) -> Record:
+    def publish(self, folder: StoragePath, **details: Any) -> None:
         """Make a completely written folder the newest version."""
         newest = next(self.history(), {"version": 0})
         record = {**details, "version": newest["version"] + 1, "folder": folder.name}
         (self._records / f"{record['version']:08d}.json").write_json(record)
-        return record
+        log.info("published version %d of %s", record["version"], self.home)
 
     def history(self) -> Iterator[Record]:
         """The records, newest first."""

@@ -13,6 +13,7 @@ from stationflow.errors import AlreadyExistsError, DataQualityError, NotFoundErr
 from stationflow.operators.checks import require_empty, require_same_schema
 from stationflow.operators.compare import table_diff
 from stationflow.operators.rows import time_bounds
+from stationflow.session import materialize
 from stationflow.sources.storage import StoragePath
 from stationflow.sources.versions import Record, Versions
 
@@ -134,32 +135,30 @@ class Table:
         require_empty(table_diff(stored, df), f"table {self.name} differs from its rebuild")
         return stored
 
-    def append(self, df: DataFrame, layout: Layout = PLAIN) -> DataFrame:
-        """Add rows and return the whole table; ``layout`` applies if the table has to be created."""
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add rows, creating the table if it is absent, and return the whole table."""
         if not self.exists():
-            return self.replace(df, layout)
+            return self.replace(df)
         require_same_schema(self.schema, df.schema)
         _save(df, self.folder, self.layout, "append")
         return self.read()
 
-    def insert_absent(
-        self, batch: DataFrame, keys: Sequence[str], time: str | None = None, layout: Layout = PLAIN
-    ) -> DataFrame:
+    def insert_absent(self, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         """Append the rows whose key values the table lacks, so that a retry adds nothing.
 
         With a row key this is an insert-only merge. With a batch column as the key, a batch that is
-        stored already is skipped whole. ``time`` names a timestamp among the keys: only the part of
-        the table within the batch's time span is then read.
+        stored already is skipped whole. ``time`` names a timestamp among the keys. Only the part of
+        the table within the batch's time span is read, and that part is returned.
         """
-        if self.exists():
-            stored = self.read()
-            if time:
-                span = time_bounds(batch, time)
-                stored = stored.where(F.col(time).between(*span) if span else F.lit(False))
-            batch = batch.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*batch.columns)
-            if batch.isEmpty():
-                return self.read()
-        return self.append(batch, layout)
+        if not self.exists():
+            return self.replace(batch)
+        batch = materialize(batch)
+        span = time_bounds(batch, time)
+        within_span = F.col(time).between(*span) if span else F.lit(False)
+        absent = batch.join(self.read().where(within_span).select(*keys).distinct(), list(keys), "left_anti")
+        if not absent.isEmpty():
+            self.append(absent.select(*batch.columns))
+        return self.read().where(within_span)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a storage lifecycle rule to reclaim."""

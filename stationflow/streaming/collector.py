@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.documents import files_named
 from stationflow.operators.live import SNAPSHOT_KEY, collector_runs, daily_info_rows, live_status_rows, run_log
 from stationflow.operators.rows import time_bounds
 from stationflow.schemas import STATUS_FEED
 from stationflow.session import materialize
-from stationflow.sources.archive import files_named
 from stationflow.sources.warehouse import Warehouse
 
 LIVE_STATUS, LIVE_INFO, RUN_LOG = "live_status", "live_info", "collector_runs"
@@ -25,9 +25,7 @@ def collect_status(files: DataFrame, warehouse: Warehouse, min_stations: int = 1
     pending = _unlogged(files_named(files, STATUS_FEED.name), log.read()) if log.exists() else files
     runs = materialize(collector_runs(pending, min_stations))
     merged = live.insert_absent(live_status_rows(runs), SNAPSHOT_KEY, time="snapshot_ts")
-    span = time_bounds(runs, "fetched_at")
-    from_these_runs = merged.where(F.col("fetched_at").between(*span)) if span else merged.limit(0)
-    log.insert_absent(run_log(runs, from_these_runs), ["run_id", "run_at"], time="run_at")
+    log.insert_absent(run_log(runs, merged), ["run_id", "run_at"], time="run_at")
 
 
 def _unlogged(files: DataFrame, log: DataFrame) -> DataFrame:
@@ -41,4 +39,6 @@ def _unlogged(files: DataFrame, log: DataFrame) -> DataFrame:
 
 def collect_info(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the first information fetch of each UTC day that the live table lacks, and return the table."""
-    return warehouse.table(LIVE_INFO).insert_absent(daily_info_rows(files), ["fetch_day"]).drop("fetch_day")
+    table = warehouse.table(LIVE_INFO)
+    table.insert_absent(daily_info_rows(files), ["fetch_day"], time="fetch_day")
+    return table.read().drop("fetch_day")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.schemas import INPUT_TABLES
 
@@ -53,3 +56,20 @@ def _sorted(connection: duckdb.DuckDBPyConnection, table: str, types: list[tuple
     exact_first = sorted(types, key=lambda column: column[1] in _INEXACT)
     order = ", ".join(f'"{name}"' for name, _ in exact_first)
     return connection.sql(f"SELECT * FROM {table} ORDER BY {order}").to_arrow_table()
+
+
+def compare_all(
+    spark: SparkSession, data_dir: str, cases: Mapping[str, tuple[Callable[..., DataFrame], str]]
+) -> dict[str, Future[int]]:
+    """Check each named job against its statement, four at a time since small jobs mostly wait on planning."""
+
+    def compare(job: Callable[..., DataFrame], statement: str) -> int:
+        return assert_matches_sql(job(spark, data_dir), statement, data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *case) for name, case in cases.items()}
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of the collected tests that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
