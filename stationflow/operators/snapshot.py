@@ -163,28 +163,35 @@ def change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
+def _histogram(df: DataFrame, chart: str, value: Column, buckets: range) -> DataFrame:
+    """Count the rows per whole non-null value, empty buckets included; outliers count in the outer buckets."""
+    members = df.select(clip(value, buckets.start, buckets.stop - 1).alias("id"), F.lit(1).alias("stations")).dropna()
+    axis = df.sparkSession.range(buckets.start, buckets.stop).withColumn("stations", F.lit(0))
+    bucket = named(chart=F.lit(chart), bucket="int(id)")
+    return members.union(axis).groupBy(*bucket).agg(F.sum("stations").alias("stations"))
+
+
 def availability_histograms(polls: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stations per bucket of three charts, empty buckets included: band, bike share and change in bikes."""
-    band = f"""CASE WHEN bike_share <= 0 THEN 0 WHEN bike_share <= {NEAR_EMPTY_SHARE} THEN 1
-                    WHEN bike_share < {NEAR_FULL_SHARE} THEN 2 WHEN bike_share < 1 THEN 3
-                    WHEN bike_share >= 1 THEN 4 ELSE 5 END"""
-    share = F.expr(f"if(available_slots > 0, {SHARE_BUCKETS}L * num_bikes_available DIV available_slots, NULL)")
-    charts = {"band": {"bucket": band}, "bike_share": {"bucket": clip(share, 0, SHARE_BUCKETS - 1).cast("int")}}
-    levels = stack(with_availability(polls).where("is_active"), [], "chart", charts)
-
-    # The change axis ends at the 99th percentile, and the few larger changes count in its outer buckets.
-    moves = changes.where("bike_change <> 0").selectExpr("bike_change", "abs(bike_change) AS size")
-    p99 = exact_quantiles(moves, [], "size", {"p99": 0.99}).first()["p99"]
-    reach = int(p99 or 0)
-    axes = {"band": range(BANDS), "bike_share": range(SHARE_BUCKETS), "bike_change": range(-reach, reach + bool(reach))}
-    steps = moves.select(*named(chart=F.lit("bike_change"), bucket=clip("bike_change", -reach, reach).cast("int")))
-
-    members = levels.unionByName(steps).withColumn("stations", F.lit(1))
-    buckets = [
-        polls.sparkSession.range(axis.start, axis.stop).select(*named(chart=F.lit(chart), bucket="int(id)", stations="0"))
-        for chart, axis in axes.items()
+    """Stations per bucket of three charts: availability band, bike share and change in bikes."""
+    active = with_availability(polls).where("is_active")
+    band = f"""CASE WHEN bike_share <= 0 THEN 0
+                    WHEN bike_share <= {NEAR_EMPTY_SHARE} THEN 1
+                    WHEN bike_share < {NEAR_FULL_SHARE} THEN 2
+                    WHEN bike_share < 1 THEN 3
+                    WHEN bike_share >= 1 THEN 4
+                    ELSE 5 END"""
+    share = f"if(available_slots > 0, {SHARE_BUCKETS}L * num_bikes_available DIV available_slots, NULL)"
+    charts = [
+        _histogram(active, "band", F.expr(band), range(BANDS)),
+        _histogram(active, "bike_share", F.expr(share), range(SHARE_BUCKETS)),
     ]
-    return union_all([members, *buckets]).groupBy("chart", "bucket").agg(F.sum("stations").alias("stations"))
+
+    # The change axis ends at the 99th percentile, so that a few rebalancing trucks do not stretch it.
+    moves = changes.where("bike_change <> 0").withColumn("size", F.abs("bike_change"))
+    p99 = exact_quantiles(moves, [], "size", {"p99": 0.99}).first()["p99"]
+    if p99 is not None:
+        charts.append(_histogram(moves, "bike_change", F.col("bike_change"), range(-int(p99), int(p99) + 1)))
+    return union_all(charts)
 
 
 def watch_lists(snapshot: DataFrame, changes: DataFrame, k: int = 10) -> DataFrame:

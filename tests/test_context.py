@@ -17,7 +17,19 @@ from stationflow.operators.grid import TIME
 from stationflow.plans.forecasts import jobs as forecast_jobs
 from stationflow.plans.subway import jobs as subway_jobs
 from stationflow.schemas import FORECAST_VALUES
-from tests.builders import archived, arrow_table, at, deliver, info_row, records, status_row, tuples, values
+from tests.builders import (
+    POLL_SCHEMA,
+    archived,
+    arrow_table,
+    at,
+    deliver,
+    info_row,
+    poll,
+    records,
+    status_row,
+    tuples,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -174,6 +186,14 @@ def test_the_newest_polls_are_found_behind_disputed_ones_and_long_outages(table)
     assert snapshot.snapshot_changes(silver, times[:1]).isEmpty()
 
 
+def test_a_station_without_slots_has_a_band_but_no_share_bucket(frame):
+    polls = frame([poll(0, 0, 0), poll(0, 3, 17), poll(0, -1, 5), poll(0, 5, 0), poll(0, 5, renting=None)], POLL_SCHEMA)
+    charts = snapshot.availability_histograms(polls, frame([(0,), (None,)], "bike_change bigint"))
+    assert charts.count() == 26
+    occupied = [("band", 0), ("band", 2), ("band", 4), ("band", 5), *[("bike_share", i) for i in (0, 3, 19)]]
+    assert tuples(charts.where("stations = 1"), "chart", "bucket") == occupied
+
+
 def test_usage_is_priced_by_every_period_in_force_but_counted_once(table):
     periods = [(0, 10, "1"), (10, 20, "2"), (15, 18, "0.5"), (30, None, "0.005"), (0, None, None), (9, 3, "100")]
     prices = [
