@@ -27,6 +27,16 @@ def named(**definitions: Column | str) -> list[Column]:
     return [value.alias(name) for name, value in expressions(definitions).items()]
 
 
+def constants(**values: object) -> list[Column]:
+    """Named literal columns."""
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
+def lookup(key: ColumnOrName, table: Mapping[str, object]) -> Column:
+    """The key's value in a small fixed table; null for any other key."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for pair in table.items() for part in pair]), column(key))
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with null read as false."""
     return column(condition).eqNullSafe(True)

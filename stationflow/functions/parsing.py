@@ -2,6 +2,7 @@
 
 Each takes the name of a text column. Spark's own casts are more generous than a feed deserves (they
 read ``1d`` as a number and ``2025`` as a timestamp), so each reader first checks the form of the text.
+Pattern matching is slow, and is skipped where the length of the text and its value already prove the form.
 """
 
 from __future__ import annotations
@@ -10,10 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-# The spellings of a boolean, compared in lower case.
-TRUE_WORDS = ("1", "t", "true", "y", "yes")
-FALSE_WORDS = ("0", "f", "false", "n", "no")
-
 # Epoch values above this are milliseconds; as seconds they would lie beyond the year 2286.
 LARGEST_EPOCH_SECONDS = 10**10
 
@@ -30,8 +27,8 @@ def _has_form(text: str, pattern: str, padded: bool = True) -> str:
 def parse_int(text: str, padded: bool = True) -> Column:
     """Optionally signed digits within 32 bits; ``padded`` allows spaces around them."""
     number, is_integer = f"try_cast({text} AS INT)", _has_form(text, r"[+-]?\d+", padded)
-    # Nearly every value prints back as it was written, which is cheaper to see than a pattern match.
-    return F.expr(f"if(string({number}) = {text} OR {is_integer}, {number}, NULL)")
+    is_short = f"octet_length({text}) = 1 OR (octet_length({text}) = 2 AND {number} >= 10)"
+    return F.expr(f"if({is_short} OR {is_integer}, {number}, NULL)")
 
 
 def parse_double(text: str) -> Column:
@@ -40,11 +37,9 @@ def parse_double(text: str) -> Column:
 
 
 def parse_bool(text: str) -> Column:
-    """One of the boolean spellings, in any case and ignoring outer spaces."""
-    return F.expr(
-        f"""CASE WHEN {text} = '1' OR lower(trim({text})) IN {TRUE_WORDS} THEN true
-                 WHEN {text} = '0' OR lower(trim({text})) IN {FALSE_WORDS} THEN false END"""
-    )
+    """One of 1, t, true, y, yes or 0, f, false, n, no, in any case and ignoring outer spaces."""
+    is_word = _has_form(text, r"\w+")
+    return F.expr(f"CASE WHEN {text} IN ('1', 'true') THEN true WHEN {is_word} THEN try_cast({text} AS BOOLEAN) END")
 
 
 def parse_count_or_flag(text: str) -> Column:
@@ -54,8 +49,9 @@ def parse_count_or_flag(text: str) -> Column:
 
 def parse_epoch_seconds(text: str, padded: bool = True) -> Column:
     """One to ten digits as an instant, so that milliseconds given for seconds are unreadable."""
-    is_seconds = _has_form(text, r"\d{1,10}", padded)
-    return F.expr(f"timestamp_seconds(if({is_seconds}, try_cast({text} AS BIGINT), NULL))")
+    number, is_seconds = f"try_cast({text} AS BIGINT)", _has_form(text, r"\d{1,10}", padded)
+    is_ten_digits = f"octet_length({text}) = 10 AND {number} >= {10**9}"
+    return F.expr(f"timestamp_seconds(if(({is_ten_digits}) OR {is_seconds}, {number}, NULL))")
 
 
 def parse_instant(text: str) -> Column:

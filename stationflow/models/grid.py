@@ -1,27 +1,27 @@
-"""Models of a station being empty, or full, one horizon after a grid time: fitting, comparing and scoring."""
+"""Models of a station being empty, or full, one horizon after a grid time: fitting and scoring."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.errors import NotEnoughDataError
 from stationflow.functions.calendar import NEW_YORK
 from stationflow.functions.columns import is_drawn, named
 from stationflow.functions.instants import MINUTE, shift
-from stationflow.functions.scores import skill
 from stationflow.models.features import Preparation, fit_scales
 from stationflow.models.learners import DEFAULT_BOOSTING, HELD_OUT, Boosting, Model, fit_boosted_trees, fit_logistic
 from stationflow.models.store import StoredModel
-from stationflow.operators import curves, metrics, priors
-from stationflow.operators.grid import DEFAULT_RULES, GRID_KEY, OUTCOMES, TIME, GridRules, grid_states, state_problem, with_features
+from stationflow.operators import grid, priors
+from stationflow.operators.grid import DEFAULT_RULES, GRID_KEY, OUTCOMES, TIME, GridRules
 from stationflow.operators.rows import literal_rows, newest_batch, stack
-from stationflow.operators.splits import TEST, VAL, held_out_rows, training_rows
+from stationflow.operators.splits import VAL, held_out_rows, training_rows
 from stationflow.schemas import INVENTORY_COUNTS
-from stationflow.session import map_concurrently, materialize
+from stationflow.session import map_concurrently, materialize, task_count
 
 LOGISTIC = "logistic"
 LEARNERS = (LOGISTIC, "boosted_trees")
@@ -29,6 +29,7 @@ LOGISTIC_C = 1.0
 CALIBRATED_PERSISTENCE = "persistence_calibrated"
 # Each baseline, with the prefix of its score column.
 BASELINES = {"persistence": "p_persistence", CALIBRATED_PERSISTENCE: "p_calibrated", "station_hour_prior": "p_prior"}
+# Live scoring reads this much history.
 SCORING_WINDOW = 115 * MINUTE
 
 PREDICTION_SCHEMA = f"""
@@ -37,7 +38,17 @@ PREDICTION_SCHEMA = f"""
     threshold_empty double, threshold_full double, pred_empty int, pred_full int,
     model_version_empty string, model_version_full string
 """
-_SCORE_SCHEMA = f"outcome string, model string, station_id string, {TIME} timestamp, split string, observed int, probability double"
+_SCORE_SCHEMA = f"""
+    outcome string, model string, station_id string, {TIME} timestamp, split string, observed int, probability double
+"""
+
+
+class Trial(NamedTuple):
+    """One model to fit."""
+
+    outcome: str
+    learner: str
+    features: tuple[str, ...]
 
 
 def model_name(outcome: str) -> str:
@@ -45,36 +56,44 @@ def model_name(outcome: str) -> str:
     return f"grid_{outcome}"
 
 
-def feature_groups(rules: GridRules = DEFAULT_RULES) -> dict[str, list[str]]:
+def feature_groups(rules: GridRules = DEFAULT_RULES) -> dict[str, tuple[str, ...]]:
     """The model features, grouped by what they tell."""
     return {
-        "current_state": [*INVENTORY_COUNTS, "capacity", "fill_ratio", "is_empty_now", "is_full_now", "ebike_share"],
-        "momentum": list(rules.changes),
-        "time": ["is_weekend", "tod_sin", "tod_cos", "dow_sin", "dow_cos"],
-        "station_habits": list(priors.PRIOR_COLUMNS),
-        "freshness": ["report_age_min"],
+        "current_state": (*INVENTORY_COUNTS, "capacity", "fill_ratio", "is_empty_now", "is_full_now", "ebike_share"),
+        "momentum": tuple(rules.changes),
+        "time": ("is_weekend", "tod_sin", "tod_cos", "dow_sin", "dow_cos"),
+        "station_habits": priors.PRIOR_COLUMNS,
+        "freshness": ("report_age_min",),
     }
 
 
 class Experiment:
-    """Split examples made ready for fitting.
+    """Split examples made ready for fitting; creating one computes its tables.
 
-    Training rows carry out-of-fold priors, so that no row's label is among its own features. Held-out
-    rows carry the priors of all training rows, as live rows will, and the baselines' scores.
+    Attributes:
+        rates: The training rows' label rates.
+        priors: The station habits of all training rows.
+        train: The training rows with out-of-fold priors, so that no row's label is among its own features.
+        held_out: The validation and test rows with the priors that live rows will get, and the baselines' scores.
     """
 
-    def __init__(self, examples: DataFrame, rules: GridRules = DEFAULT_RULES, boosting: Boosting = DEFAULT_BOOSTING) -> None:
+    def __init__(
+        self, examples: DataFrame, rules: GridRules = DEFAULT_RULES, boosting: Boosting = DEFAULT_BOOSTING
+    ) -> None:
         self.spark = examples.sparkSession
         self.groups = feature_groups(rules)
-        self.features = [name for group in self.groups.values() for name in group]
-        self.boosting = boosting
+        self.features = tuple(name for group in self.groups.values() for name in group)
+        self._boosting = boosting
         self._examples = examples
-        self.rates = priors.training_rates(training_rows(examples))
-        self.priors = materialize(priors.fit_priors(training_rows(examples), self.rates))
-        scored = priors.with_baselines(held_out_rows(examples), self.priors, self.rates)
-        self.train, self.held_out = map_concurrently(
-            self.spark, materialize, [priors.with_out_of_fold_priors(training_rows(examples)), scored]
-        )
+
+        train = training_rows(examples)
+        self.rates = priors.training_rates(train)
+        self.priors = materialize(priors.fit_priors(train, self.rates))
+        # Trees sample their split points by position, so a fixed arrangement of the rows makes fits repeatable.
+        spread = priors.with_out_of_fold_priors(train).repartition(task_count(self.spark), *GRID_KEY)
+        held_out = priors.with_baselines(held_out_rows(examples), self.priors, self.rates)
+        tables = [spread.sortWithinPartitions(*GRID_KEY), held_out]
+        self.train, self.held_out = map_concurrently(self.spark, materialize, tables)
 
     @property
     def validation(self) -> DataFrame:
@@ -83,101 +102,54 @@ class Experiment:
 
     def learnable_outcomes(self, *splits: str) -> list[str]:
         """Find the outcomes that have both classes in each of the splits."""
-        tests = {
-            outcome: " AND ".join(f"bool_or(split = '{s}' AND {outcome}_label = {label})" for s in splits for label in (0, 1))
-            for outcome in OUTCOMES
-        }
-        verdicts = self._examples.agg(*named(**tests)).first()
-        return [outcome for outcome in OUTCOMES if verdicts[outcome]]
-
-    def fit(self, trials: Sequence[tuple[str, str, Sequence[str]]]) -> list[Model]:
-        """Fit, side by side and on all training rows, one model per outcome, learner and list of features."""
+        mixed = named(**{outcome: f"min({outcome}_label) < max({outcome}_label)" for outcome in OUTCOMES})
+        verdicts = self._examples.where(F.col("split").isin(*splits)).groupBy("split").agg(*mixed).collect()
+        if len(verdicts) < len(splits):
+            return []
+        return [outcome for outcome in OUTCOMES if all(split[outcome] for split in verdicts)]
+
+    def fit(self, trials: Sequence[Trial]) -> dict[Trial, Model]:
+        """Fit the trials side by side, each on all training rows. Trials with the same features share vectors."""
         scales = fit_scales(self.train, self.features)
-        examples = self.train.withColumn(HELD_OUT, is_drawn(GRID_KEY, self.boosting.holdout, self.boosting.seed))
+        examples = self.train.withColumn(HELD_OUT, is_drawn(GRID_KEY, self._boosting.holdout, self._boosting.seed))
+        labels = [f"{outcome}_label" for outcome in OUTCOMES]
 
         def prepare(features: Sequence[str]) -> tuple[Preparation, DataFrame]:
             preparation = Preparation([scale for scale in scales if scale.feature in features], mark_missing=True)
-            return preparation, preparation.vectors(examples, [*(f"{y}_label" for y in OUTCOMES), HELD_OUT])
+            return preparation, preparation.vectors(examples, [*labels, HELD_OUT])
 
-        feature_lists = list(dict.fromkeys(tuple(features) for *_, features in trials))
+        feature_lists = list({trial.features for trial in trials})
         inputs = dict(zip(feature_lists, map_concurrently(self.spark, prepare, feature_lists), strict=True))
 
-        def fit_one(trial: tuple[str, str, Sequence[str]]) -> Model:
-            outcome, learner, features = trial
-            if learner == LOGISTIC:
-                return fit_logistic(*inputs[tuple(features)], LOGISTIC_C, f"{outcome}_label")
-            return fit_boosted_trees(*inputs[tuple(features)], self.boosting, f"{outcome}_label")
+        def fit_one(trial: Trial) -> Model:
+            preparation, vectors = inputs[trial.features]
+            if trial.learner == LOGISTIC:
+                return fit_logistic(preparation, vectors, LOGISTIC_C, f"{trial.outcome}_label")
+            return fit_boosted_trees(preparation, vectors, self._boosting, f"{trial.outcome}_label")
 
-        return map_concurrently(self.spark, fit_one, trials, threads=max(len(trials), 1))
+        return dict(zip(trials, map_concurrently(self.spark, fit_one, trials), strict=True))
 
     def fit_candidates(self, outcomes: Sequence[str]) -> dict[tuple[str, str], Model]:
         """Both learners on all features, by outcome and learner."""
-        names = [(outcome, learner) for outcome in outcomes for learner in LEARNERS]
-        return dict(zip(names, self.fit([(*name, self.features) for name in names]), strict=True))
+        models = self.fit([Trial(outcome, learner, self.features) for outcome in outcomes for learner in LEARNERS])
+        return {(trial.outcome, trial.learner): model for trial, model in models.items()}
 
     def held_out_scores(self, models: Mapping[tuple[str, str], Model], with_baselines: bool = False) -> DataFrame:
         """One row per outcome, model and held-out example; the baselines cover the same outcomes as the models."""
         if not models:
             return literal_rows(self.spark, [], _SCORE_SCHEMA)
-        rows, columns = self.held_out, {}
+        rows, scores = self.held_out, {}
         for (outcome, learner), model in models.items():
-            columns[outcome, learner] = f"p_{learner}_{outcome}"
-            rows = model.score(rows, columns[outcome, learner])
+            scores[outcome, learner] = f"p_{learner}_{outcome}"
+            rows = model.score(rows, scores[outcome, learner])
             if with_baselines:
-                columns |= {(outcome, name): f"{prefix}_{outcome}" for name, prefix in BASELINES.items()}
+                scores |= {(outcome, name): f"{prefix}_{outcome}" for name, prefix in BASELINES.items()}
         variants = {
-            score: {"outcome": F.lit(outcome), "model": F.lit(name), "observed": f"{outcome}_label", "probability": score}
-            for (outcome, name), score in columns.items()
+            score: {"outcome": F.lit(y), "model": F.lit(name), "observed": f"{y}_label", "probability": score}
+            for (y, name), score in scores.items()
         }
-        long = stack(rows, [*GRID_KEY, "split"], "_score", variants)
-        return long.select("outcome", "model", *GRID_KEY, "split", "observed", "probability")
-
-
-def compare_models(scores: DataFrame) -> DataFrame:
-    """Judge every outcome's models on the test period, at the threshold that was best for validation F1.
-
-    The champion is the learned model with the best validation average precision; test rows choose nothing.
-    """
-    model = ["outcome", "model"]
-    cuts = curves.score_cuts(scores, [*model, "split"])
-    thresholds = curves.best_f1_cut(cuts.where(F.col("split") == VAL), model).select(*model, F.col("threshold").alias("chosen"))
-    hits, alarms = "sum(if(threshold >= chosen, positives, 0))", "sum(if(threshold >= chosen, positives + negatives, 0))"
-    # There is one threshold per model.
-    summary = metrics.score_summary(
-        cuts.join(F.broadcast(thresholds), model),
-        [*model, "split", "chosen"],
-        precision=f"coalesce(try_divide({hits}, {alarms}), 0)",
-        recall=f"coalesce(try_divide({hits}, sum(positives)), 0)",
-        f1=f"coalesce(try_divide(2 * {hits}, {alarms} + sum(positives)), 0)",
-    )
-
-    def of(split: str, metric: str) -> str:
-        return f"max({metric}) FILTER (WHERE split = '{split}')"
-
-    table = summary.groupBy(*model).agg(
-        *named(
-            val_rows=of(VAL, "predictions"),
-            test_rows=of(TEST, "predictions"),
-            test_positives=of(TEST, "events"),
-            threshold="max(chosen)",
-            val_average_precision=of(VAL, "average_precision"),
-            **{f"test_{m}": of(TEST, m) for m in ("average_precision", "roc_auc", "brier", "precision", "recall", "f1")},
-        )
-    )
-    rivals, is_learned, merit = Window.partitionBy("outcome"), F.col("model").isin(*LEARNERS), F.col("val_average_precision")
-    standing = rivals.orderBy(is_learned.desc(), merit.desc(), F.col("model") != LOGISTIC)
-    to_beat = F.max(F.when(F.col("model") == CALIBRATED_PERSISTENCE, merit)).over(rivals)
-    return table.withColumns({"is_champion": is_learned & (F.row_number().over(standing) == 1), "beats_persistence": merit > to_beat})
-
-
-def brier_skill(comparison: DataFrame, rates: Mapping[str, float]) -> DataFrame:
-    """Each model's test Brier skill against always forecasting the training rate, and against calibrated persistence."""
-    forecast = F.coalesce(*[F.when(F.col("outcome") == outcome, rates[f"global_{outcome}"]) for outcome in OUTCOMES])
-    prevalence = F.expr("test_positives / test_rows")
-    climatology = prevalence * (1 - forecast) ** 2 + (1 - prevalence) * forecast**2
-    persistence = F.max(F.when(F.col("model") == CALIBRATED_PERSISTENCE, F.col("test_brier"))).over(Window.partitionBy("outcome"))
-    skills = named(skill_vs_climatology=skill("test_brier", climatology), skill_vs_persistence=skill("test_brier", persistence))
-    return comparison.select("outcome", "model", "test_brier", *skills)
+        stacked = stack(rows, [*GRID_KEY, "split"], "_score", variants)
+        return stacked.select("outcome", "model", *GRID_KEY, "split", "observed", "probability")
 
 
 def live_features(
@@ -189,9 +161,9 @@ def live_features(
     window: timedelta = SCORING_WINDOW,
 ) -> DataFrame:
     """The features of the operating stations at the newest grid time; it is an error if there are none."""
-    states = grid_states(live_status.where(F.col("snapshot_ts").between(now - window, now)), rules)
-    featured = materialize(with_features(states, stations, rules, zone).withColumn("problem", state_problem()))
-    newest = newest_batch(featured, TIME)
+    states = grid.grid_states(live_status.where(F.col("snapshot_ts").between(now - window, now)), rules)
+    featured = grid.with_features(states, stations, rules, zone).withColumn("problem", grid.state_problem())
+    newest = newest_batch(materialize(featured), TIME)
     # One count per kind of problem, and one for none.
     tally = dict(newest.groupBy("problem").count().collect())
     if None not in tally:
@@ -211,9 +183,7 @@ def score_live(
         shift(TIME, rules.horizon).alias("target_time_utc"),
         *("snapshot_ts", "state_age_min", "num_bikes_available", "num_docks_available"),
         *[f"p_{y}" for y in OUTCOMES],
-        *named(
-            **{f"threshold_{y}": F.lit(champions[y].threshold) for y in OUTCOMES},
-            **{f"pred_{y}": (F.col(f"p_{y}") >= champions[y].threshold).cast("int") for y in OUTCOMES},
-            **{f"model_version_{y}": F.lit(champions[y].version) for y in OUTCOMES},
-        ),
+        *[F.lit(champions[y].threshold).alias(f"threshold_{y}") for y in OUTCOMES],
+        *[(F.col(f"p_{y}") >= champions[y].threshold).cast("int").alias(f"pred_{y}") for y in OUTCOMES],
+        *[F.lit(champions[y].version).alias(f"model_version_{y}") for y in OUTCOMES],
     )

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import any_null, any_true, is_blank, is_true
 from stationflow.functions.geo import is_off_globe, is_on_globe
-from stationflow.functions.instants import DAY, EPOCH
+from stationflow.functions.instants import DAY, EPOCH, HOUR, from_micros
 from stationflow.functions.parsing import parse_bool, parse_double, parse_epoch_seconds, parse_int
 from stationflow.operators.keys import CONFLICT, settle_repeats, without_conflicts
-from stationflow.operators.rows import keep_where
+from stationflow.operators.rows import keep_where, time_bounds
 from stationflow.operators.timeline import Timeline
 from stationflow.schemas import (
     INFO_FLAGS,
@@ -28,6 +29,8 @@ from stationflow.schemas import (
 PLACEHOLDER_REPORT_TIME = EPOCH + DAY
 STATUS_QUALITY_FLAGS = ("_has_parse_error", "_required_value_missing", "_has_negative_count", "_ebikes_exceed_total")
 
+_SEARCH_DEPTHS = (HOUR, DAY, 30 * DAY)
+
 
 def _with_parsed(bronze: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
     """Replace text columns by their parsed values, and set ``_has_parse_error`` where any text was lost."""
@@ -102,6 +105,24 @@ def valid_polls(silver: DataFrame) -> DataFrame:
     return without_conflicts(settle_polls(silver))
 
 
+def newest_poll_times(silver: DataFrame, count: int) -> list[datetime]:
+    """Find the last ``count`` times that have a valid poll, newest first; fewer if there are fewer.
+
+    Whether a poll is valid depends only on rows of the same time. So only the last hour is typed and
+    settled, and the search goes deeper, in the end over everything, only if that is not enough.
+    """
+    span = time_bounds(silver, "fetched_at")
+    if span is None:
+        return []
+    first, last = span
+    for start in [*(last - depth for depth in _SEARCH_DEPTHS if last - first > depth), first]:
+        times = valid_polls(silver.where(F.col("fetched_at") >= start)).select(F.unix_micros("fetched_at").alias("at"))
+        newest = times.distinct().orderBy(F.desc("at")).take(count)
+        if len(newest) == count:
+            break
+    return [from_micros(row["at"]) for row in newest]
+
+
 def settle_info(silver: DataFrame) -> DataFrame:
     """One row per station and fetch, as ``settle_polls``; half a position counts as no position."""
     placed = is_on_globe("lat", "lon")
@@ -127,9 +148,9 @@ def with_validity_end(versions: DataFrame) -> DataFrame:
     return closed.select(*leading, *[name for name in versions.columns if name not in leading])
 
 
-def key_quarantine(silver: DataFrame, settled: DataFrame) -> DataFrame:
-    """The silver rows that settling set aside, with the ``reason``: ``missing_key`` or ``conflicting_key``."""
+def key_quarantine(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """The rows that settling set aside, with the ``reason``: ``missing_key`` or ``conflicting_key``."""
     conflicts = settled.where(CONFLICT).select(*POLL_KEY, CONFLICT)
     reason = F.when(lacks_poll_key(), "missing_key").when(F.col(CONFLICT), "conflicting_key")
-    judged = silver.join(conflicts, list(POLL_KEY), "left").withColumn("reason", reason)
+    judged = rows.join(conflicts, list(POLL_KEY), "left").withColumn("reason", reason)
     return judged.where("reason IS NOT NULL").drop(CONFLICT)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import NEW_YORK
-from stationflow.functions.columns import any_null, expressions, named
+from stationflow.functions.columns import any_null, any_true, expressions, named
 from stationflow.functions.instants import HOUR, Period, floor_time
 from stationflow.functions.transit import canonical_route
 from stationflow.operators.checks import Rules
 from stationflow.operators.keys import settle_repeats, without_conflicts
 from stationflow.operators.panels import for_every_hour, hour_calendar, touched_hours
 from stationflow.operators.subway import COMPLEX
+from stationflow.session import measured_side
 
 PANEL_KEY = ("station_id", "hour_utc")
 BIN_MINUTES = 15
 BINS_PER_HOUR = 60 // BIN_MINUTES
 
-ATTRIBUTED_LOSSES = ("lost", "partial_lost", "access_lost", "diverted")
-EXPOSURE_MEASURES = tuple(f"{name}_minutes" for name in (*ATTRIBUTED_LOSSES, "background_loss"))
+# Each measure, with the bins that count towards it.
+EXPOSURE_MEASURES = {
+    "lost_minutes": "kind = 'attributed' AND lost",
+    "partial_lost_minutes": "kind = 'attributed' AND partial_lost",
+    "access_lost_minutes": "kind = 'attributed' AND access_lost",
+    "diverted_minutes": "kind = 'attributed' AND diverted",
+    "background_loss_minutes": "kind = 'background'",
+}
 COVERAGE_FLAGS = ("alert_gap", "alert_coverage_missing", "train_data_missing")
 FEED_FLAGS = ("feed_problem", "feed_unjudged", "feed_status_missing", "feed_clock_ambiguous")
 EPISODE_FLAGS = ("unmeasured_episode", "censored_alert_state")
@@ -34,9 +41,8 @@ def exposure_minutes(bins: DataFrame, links: DataFrame, period: Period) -> DataF
     An hour's quarters are the bits of one small integer. OR-ing those counts repeated bins and
     overlapping complexes once, and shrinks a busy complex to one row an hour before the join.
     """
-    conditions = [*(f"kind = 'attributed' AND {name}" for name in ATTRIBUTED_LOSSES), "kind = 'background'"]
     quarter = f"shiftleft(1, int(minute(bin_utc) DIV {BIN_MINUTES}))"
-    quarters = {name: f"bit_or(if({test}, {quarter}, 0))" for name, test in zip(EXPOSURE_MEASURES, conditions, strict=True)}
+    quarters = {name: f"bit_or(if({counts}, {quarter}, 0))" for name, counts in EXPOSURE_MEASURES.items()}
     measured = bins.where(F.col("kind").isin("attributed", "background") & period.contains("bin_utc"))
     per_complex = measured.groupBy(COMPLEX, floor_time("bin_utc", HOUR).alias("hour_utc")).agg(*named(**quarters))
     minutes = {name: f"{BIN_MINUTES}L * bit_count(bit_or({name}))" for name in EXPOSURE_MEASURES}
@@ -72,24 +78,28 @@ def coverage_calendar(coverage: DataFrame, intervals: DataFrame, period: Period,
     )
 
 
-def feed_quality(coverage: DataFrame, feeds: DataFrame, period: Period, zone: str = NEW_YORK) -> DataFrame:
-    """Every station and hour, judged by the worst of the station's ``feeds``.
+def _hourly_feed_health(coverage: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each feed's bins summed up per UTC hour.
 
-    Feed health is logged on the local clock, so the two autumn hours that share a reading share their bins.
+    Bins are logged on the local clock, so the two autumn hours that share a reading share their bins.
     """
-    bins = coverage.where("kind = 'feed_bin'").groupBy("feed_group", "day_ny", F.substring("clock", 1, 2).alias("clock_hour"))
-    health = bins.agg(
+    bins = coverage.where("kind = 'feed_bin'").withColumn("clock_hour", F.substring("clock", 1, 2))
+    health = bins.groupBy("feed_group", "day_ny", "clock_hour").agg(
         *named(
             has_problem="bool_or(NOT feed_ok)",
             is_unjudged="bool_or(status = 'unjudged')",
-            is_complete=f"count(DISTINCT clock) = {BINS_PER_HOUR} AND every(feed_ok IS NOT NULL AND status IS NOT NULL)",
+            is_complete=(F.count_distinct("clock") == BINS_PER_HOUR) & ~F.bool_or(any_null(["feed_ok", "status"])),
         )
     )
-    calendar = hour_calendar(coverage.sparkSession, period, zone)
     clocked = calendar.select("hour_utc", "day_ny", F.format_string("%02d", "hour_local").alias("clock_hour"))
-    feed_hours = for_every_hour(feeds, "station_id", period).join(
-        health.join(clocked, ["day_ny", "clock_hour"]), ["feed_group", "hour_utc"], "left"
-    )
+    return health.join(clocked, ["day_ny", "clock_hour"])
+
+
+def feed_quality(coverage: DataFrame, feeds: DataFrame, period: Period, zone: str = NEW_YORK) -> DataFrame:
+    """Every station and hour, judged by the worst of the station's ``feeds``."""
+    calendar = hour_calendar(coverage.sparkSession, period, zone)
+    health = _hourly_feed_health(coverage, calendar)
+    feed_hours = for_every_hour(feeds, "station_id", period).join(health, ["feed_group", "hour_utc"], "left")
     worst = feed_hours.groupBy(*PANEL_KEY).agg(
         *named(
             feed_problem="bool_or(has_problem IS TRUE)",
@@ -98,7 +108,7 @@ def feed_quality(coverage: DataFrame, feeds: DataFrame, period: Period, zone: st
         )
     )
     ambiguity = calendar.select("hour_utc", F.col("is_ambiguous_hour").alias("feed_clock_ambiguous"))
-    return worst.join(ambiguity, "hour_utc").select(*PANEL_KEY, *FEED_FLAGS)
+    return worst.join(ambiguity, "hour_utc", "left").select(*PANEL_KEY, *FEED_FLAGS)
 
 
 def episode_uncertainty(intervals: DataFrame, routes: DataFrame, period: Period) -> DataFrame:
@@ -106,21 +116,21 @@ def episode_uncertainty(intervals: DataFrame, routes: DataFrame, period: Period)
 
     Intervals are reduced to one row per route and hour before they meet the stations on ``routes``.
     """
-    unmeasured, censored = "kind = 'episode' AND measure_status <> 'measured'", "kind = 'alert_state' AND NOT end_observed"
-    doubtful = intervals.where(f"{unmeasured} OR {censored}").withColumn("symbol", F.explode("disrupted_routes"))
-    per_route = doubtful.select("kind", "start_at", "end_at", canonical_route("symbol").alias("route_id"))
-    route_hours = (
-        touched_hours(per_route, "start_at", "end_at", period)
-        .groupBy("route_id", "hour_utc")
-        .agg(*named(unmeasured_episode="bool_or(kind = 'episode')", censored_alert_state="bool_or(kind = 'alert_state')"))
+    doubtful = intervals.where(
+        "(kind = 'episode' AND measure_status <> 'measured') OR (kind = 'alert_state' AND NOT end_observed)"
     )
-    touched = for_every_hour(routes, "station_id", period).join(route_hours, ["route_id", "hour_utc"])
+    per_route = doubtful.withColumn("symbol", F.explode("disrupted_routes")).select(
+        "kind", "start_at", "end_at", canonical_route("symbol").alias("route_id")
+    )
+    flags = named(unmeasured_episode="bool_or(kind = 'episode')", censored_alert_state="bool_or(kind = 'alert_state')")
+    route_hours = touched_hours(per_route, "start_at", "end_at", period).groupBy("route_id", "hour_utc").agg(*flags)
+    touched = for_every_hour(routes, "station_id", period).join(measured_side(route_hours), ["route_id", "hour_utc"])
     return touched.groupBy(*PANEL_KEY).agg(*[F.bool_or(flag).alias(flag) for flag in EPISODE_FLAGS])
 
 
-def screen_measures(panel: DataFrame, flags: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def screen_measures(panel: DataFrame, flags: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """Add ``exposure_usable`` and each measure: its ``recorded_`` value or 0 if no flag is set, otherwise null."""
-    usable = F.when(any_null(flags), F.raise_error("a quality flag is null")).otherwise(F.expr(f"NOT ({' OR '.join(flags)})"))
+    usable = F.when(any_null(flags), F.raise_error("a quality flag is null")).otherwise(~any_true(flags))
     screened = {name: f"if(exposure_usable, coalesce(recorded_{name}, 0), NULL)" for name in measures}
     return panel.withColumn("exposure_usable", usable).withColumns(expressions(screened))
 
@@ -135,9 +145,9 @@ def disruption_panel(feeds: DataFrame, calendar: DataFrame, uncertainty: DataFra
         .join(measurements, list(PANEL_KEY), "left")
         .fillna(False, [*EPISODE_FLAGS, "has_recorded_exposure"])
     )
-    return screen_measures(panel, QUALITY_FLAGS, EXPOSURE_MEASURES).select(
-        *PANEL_KEY, "day_ny", *QUALITY_FLAGS, "exposure_usable", "has_recorded_exposure", *recorded.values(), *EXPOSURE_MEASURES
-    )
+    flags = [*QUALITY_FLAGS, "exposure_usable", "has_recorded_exposure"]
+    screened = screen_measures(panel, QUALITY_FLAGS, EXPOSURE_MEASURES)
+    return screened.select(*PANEL_KEY, "day_ny", *flags, *recorded.values(), *EXPOSURE_MEASURES)
 
 
 def panel_usability(panel: DataFrame) -> DataFrame:

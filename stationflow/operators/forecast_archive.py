@@ -100,7 +100,12 @@ def monthly_coverage(forecasts: DataFrame) -> DataFrame:
         *named(n="count(*)", incomplete="count_if(weather_forecast_has_missing)")
     )
     slots = schedules.groupBy(ORIGIN, HORIZON).agg(
-        *named(n="sum(n)", incomplete="sum(incomplete)", fallback="sum(if(is_fallback_weather_run, n, 0))", schedules="count(*)")
+        *named(
+            n="sum(n)",
+            incomplete="sum(incomplete)",
+            fallback="sum(if(is_fallback_weather_run, n, 0))",
+            schedules="count(*)",
+        )
     )
     classes = forecasts.agg(F.count_distinct(CLASS)).scalar()
     counts = {
@@ -147,12 +152,14 @@ def forecast_sites(delivered: DataFrame) -> DataFrame:
     """The distinct request positions of each class, as ``lat`` and ``lon``; some may be invalid."""
     position = {"lat": "request_latitude", "lon": "request_longitude"}
     rounded = [F.round(source, SAME_PLACE_DECIMALS).alias(name) for name, source in position.items()]
-    return delivered.select(CLASS, *position.values()).dropna(subset=CLASS).distinct().select(CLASS, *rounded).distinct()
+    requests = delivered.select(CLASS, *position.values()).dropna(subset=CLASS).distinct()
+    return requests.select(CLASS, *rounded).distinct()
 
 
 def classes_without_one_site(sites: DataFrame) -> DataFrame:
     """The classes that have no valid position, or several."""
-    return sites.groupBy(CLASS).agg(F.count_if(is_on_globe("lat", "lon")).alias("valid_sites")).where("valid_sites <> 1")
+    counted = sites.groupBy(CLASS).agg(F.count_if(is_on_globe("lat", "lon")).alias("valid_sites"))
+    return counted.where("valid_sites <> 1")
 
 
 def map_to_classes(stations: DataFrame, sites: DataFrame, limit_km: float = CELL_LIMIT_KM) -> DataFrame:

@@ -83,7 +83,10 @@ def stockout_episodes(labels: DataFrame, rules: GridRules = DEFAULT_RULES) -> Da
     position = F.row_number().over(Window.partitionBy("station_id", "outcome").orderBy(TIME)).cast("bigint")
     runs = out.withColumn("_run", F.unix_micros(TIME) - position * micros(rules.step))
     spells = named(
-        start_time=f"min({TIME})", last_time=f"max({TIME})", steps="count(*)", minutes=f"count(*) * {rules.step // MINUTE}"
+        start_time=f"min({TIME})",
+        last_time=f"max({TIME})",
+        steps="count(*)",
+        minutes=f"count(*) * {rules.step // MINUTE}",
     )
     return runs.groupBy("outcome", "station_id", "_run").agg(*spells).drop("_run")
 

@@ -36,8 +36,8 @@ def last_day(df: DataFrame, time: str, now: datetime) -> DataFrame:
 
 def vital_signs(live_status: DataFrame, runs: DataFrame, predictions: DataFrame, now: datetime) -> DataFrame:
     """One row: the age and size of the newest snapshot, the age of the newest prediction, and a day of runs."""
-    snapshots = live_status.where(F.col("snapshot_ts") <= now).groupBy("snapshot_ts").agg(F.count("*").alias("stations"))
-    newest_snapshot = snapshots.agg(F.max(F.struct("snapshot_ts", "stations"))).scalar()
+    sizes = live_status.where(F.col("snapshot_ts") <= now).groupBy("snapshot_ts").agg(F.count("*").alias("stations"))
+    newest_snapshot = sizes.agg(F.max(F.struct("snapshot_ts", "stations"))).scalar()
     newest_score = predictions.where(F.col("scored_at") <= now).agg(F.max("scored_at")).scalar()
     counts = last_day(runs, "run_at", now).agg(
         F.count_if(F.col("status") == OK).alias("collector_runs_ok_24h"),
@@ -59,7 +59,9 @@ def _check(value: str, requirement: str) -> dict[str, Column | str]:
     }
 
 
-def health_checks(signs: DataFrame, outcomes: DataFrame, now: datetime, limits: HealthLimits = DEFAULT_LIMITS) -> DataFrame:
+def health_checks(
+    signs: DataFrame, outcomes: DataFrame, now: datetime, limits: HealthLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """One row per check. Freshness, volume and failures are fatal, also without input; calibration is advisory."""
     fail_rate = "try_divide(collector_runs_failed_24h, collector_runs_ok_24h + collector_runs_failed_24h)"
     fatal = {
@@ -77,5 +79,6 @@ def health_checks(signs: DataFrame, outcomes: DataFrame, now: datetime, limits:
     warnings = stack(drift, ["outcome"], "check_name", advisory).withColumns(
         {"check_name": F.expr("format_string(check_name, outcome)"), "fatal": F.lit(False)}
     )
-    checks = stack(signs, [], "check_name", fatal).withColumn("fatal", F.lit(True)).unionByName(warnings.drop("outcome"))
+    alarms = stack(signs, [], "check_name", fatal).withColumn("fatal", F.lit(True))
+    checks = alarms.unionByName(warnings.drop("outcome"))
     return checks.select(F.lit(now).alias("checked_at"), "check_name", "value", "ok", "fatal", "detail")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import ColumnOrName, any_null, column, named
+from stationflow.functions.columns import ColumnOrName, any_null, named
 from stationflow.session import task_count
 
 CONFLICT = "is_conflicting"
@@ -83,16 +83,19 @@ def match_summary(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def fan_out_join(
-    members: DataFrame, facts: DataFrame, keys: Sequence[str], member_id: ColumnOrName, slice_size: int = 64
+    members: DataFrame, facts: DataFrame, keys: Sequence[str], member_id: str, slice_size: int = 64
 ) -> DataFrame:
     """Give every member all the facts of its key, where one key may hold most of the members.
 
     A key's members are hashed into slices of about ``slice_size`` and its facts are copied once per
     slice, so the output of a crowded key is spread over many tasks at a small share of its size.
     """
-    keys = list(keys)
-    slices = members.groupBy(*keys).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
-    members = members.join(slices, keys).withColumn("_slice", F.pmod(F.xxhash64(column(member_id)), "_slices"))
-    spread = facts.join(slices, keys).repartition(task_count(facts.sparkSession), *facts.columns)
-    copies = spread.withColumn("_slice", F.expr("explode(sequence(0L, _slices - 1))"))
-    return members.drop("_slices").join(copies.drop("_slices"), [*keys, "_slice"]).drop("_slice")
+    keys, tasks = list(keys), task_count(facts.sparkSession)
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / slice_size).alias("_slices"))
+
+    def spread(df: DataFrame, slices: Column) -> DataFrame:
+        return df.join(sizes, keys).withColumn("_slice", slices).drop("_slices").repartition(tasks, *keys, "_slice")
+
+    sliced = spread(members, F.pmod(F.xxhash64(member_id), "_slices"))
+    copies = spread(facts, F.expr("explode(sequence(0L, _slices - 1))"))
+    return copies.join(sliced.hint("shuffle_hash"), [*keys, "_slice"]).drop("_slice")

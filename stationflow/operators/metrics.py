@@ -143,7 +143,9 @@ def transition_metrics(outcomes: DataFrame) -> DataFrame:
     summary = score_summary(
         cuts, by, precision="try_divide(sum(caught), sum(flagged))", recall="try_divide(sum(caught), sum(positives))"
     )
-    return summary.select(*by, "predictions", "events", "event_rate", "precision", "recall", "brier", "average_precision")
+    return summary.select(
+        *by, "predictions", "events", "event_rate", "precision", "recall", "brier", "average_precision"
+    )
 
 
 def skill_against_baselines(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -151,6 +153,7 @@ def skill_against_baselines(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     forecasts = {"model": "probability", "persistence": "persistence", "climatology": "climatology"}
     stacked = stack(scored, [*by, "observed"], "forecast", {k: {"probability": v} for k, v in forecasts.items()})
     summary = evaluate(stacked, [*by, "forecast"])
-    wide = widen(summary, [*by, "predictions", "event_rate"], "forecast", list(forecasts), ["average_precision", "brier"])
+    shared = [*by, "predictions", "event_rate"]
+    wide = widen(summary, shared, "forecast", list(forecasts), ["average_precision", "brier"])
     skills = {f"skill_vs_{name}": skill("brier_model", f"brier_{name}") for name in ("persistence", "climatology")}
     return wide.withColumns(skills).drop("average_precision_climatology")

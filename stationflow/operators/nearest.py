@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_KM, earth_centred_km, haversine_km, is_on_globe
 from stationflow.operators.keys import first_by
+from stationflow.session import measured_side
 
 _FARTHEST_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
 _FINEST_REACH_KM = 0.01
@@ -40,9 +41,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str, limit_km: fl
     # Places are made distinct first: many rows at one spot cost no more than one.
     places = points.where(on_globe).select(*_PLACE).distinct()
     located = sites.where(on_globe).groupBy(*_PLACE).agg(F.min(site_id).alias(site_id)).withColumns(position)
-    indexed = located.withColumn("_reach", F.explode(reaches)).select(
-        "_reach", _cube((0, 0, 0)).alias("_cube"), F.struct(*_PLACE, site_id).alias("_site")
-    )
+    scaled = located.withColumn("_reach", F.explode(reaches)).withColumn("_cube", _cube((0, 0, 0)))
+    indexed = measured_side(scaled.select(*_CUBE, F.struct(*_PLACE, site_id).alias("_site")))
 
     around = F.explode(F.array(*[_cube(corner) for corner in product((-0.5, 0.5), repeat=3)]))
     probes = places.withColumns(position).withColumn("_reach", F.explode(reaches)).withColumn("_cube", around)

@@ -1,32 +1,27 @@
 """Point-in-time predictors and onset targets over irregular polls.
 
 An *onset* is a station that has bikes (or docks) running out of them within the horizon.
-
-Spark recomputes a sliding window frame for every row, which is quadratic for a station that is polled
-many times a minute. Every frame here therefore starts at the beginning of its block and only grows:
-"is there a stockout in the next 30 minutes" is asked as "is the latest stockout up to 30 minutes from
-now later than now". Growing frames are updated incrementally, and they all share one sort.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import NEW_YORK, daily_harmonics
 from stationflow.functions.columns import expressions, named
 from stationflow.functions.geo import geographic_cell
-from stationflow.functions.instants import HOUR, MICROSECOND, MINUTE, elapsed, floor_time, micros, shift, time_steps
+from stationflow.functions.instants import HOUR, MINUTE, floor_time, shift, time_steps
+from stationflow.operators import poll_windows
+from stationflow.operators.poll_windows import OUTCOMES, OnsetRules
 from stationflow.operators.rows import stack
-from stationflow.operators.timeline import AT, DEFAULT_BLOCK, Timeline
 from stationflow.schemas import POLL_KEY
 
+DEFAULT_RULES = OnsetRules()
 # Each outcome, with the flag that says whether the station offers that service.
 SERVICE_FLAGS = {"bike": "is_renting", "dock": "is_returning"}
-OUTCOMES = tuple(SERVICE_FLAGS)
 
 
 def per_outcome(*patterns: str) -> list[str]:
@@ -39,36 +34,11 @@ RATE_COLUMNS = (*POLL_KEY, *per_outcome("num_{}s_available", "{}_stockout"), "ga
 TARGET_COLUMNS = (*per_outcome("{}_target"), "label_end_microseconds", "horizon_minutes")
 
 
-@dataclass(frozen=True)
-class OnsetRules:
-    """The durations that define rates and targets; training, scoring and monitoring must share them."""
-
-    horizon: timedelta = 30 * MINUTE
-    history: timedelta = 30 * MINUTE
-    min_history: timedelta = 20 * MINUTE
-    max_gap: timedelta = 10 * MINUTE
-    min_gap: timedelta = 60 * MICROSECOND
-    block: timedelta = DEFAULT_BLOCK
-
-    @property
-    def lookahead(self) -> timedelta:
-        """How far past a poll its label may look."""
-        return self.horizon + self.max_gap
-
-    @property
-    def timeline(self) -> Timeline:
-        """Each station's polls in time order."""
-        return Timeline(["station_id"], "fetched_at", self.block)
-
-
-DEFAULT_RULES = OnsetRules()
-
-
 def with_stockout_states(polls: DataFrame) -> DataFrame:
     """Add ``bike_stockout`` and ``dock_stockout``. Null means unknown: out of service, or no sane count."""
     states = {
-        f"{outcome}_stockout": f"if(is_installed AND {flag} AND {count} >= 0, {count} = 0, NULL)"
-        for (outcome, flag), count in zip(SERVICE_FLAGS.items(), per_outcome("num_{}s_available"), strict=True)
+        f"{x}_stockout": f"if(is_installed AND {flag} AND num_{x}s_available >= 0, num_{x}s_available = 0, NULL)"
+        for x, flag in SERVICE_FLAGS.items()
     }
     return polls.withColumns(expressions(states))
 
@@ -78,12 +48,15 @@ def state_name(stockout: str) -> Column:
     return F.expr(f"CASE {stockout} WHEN false THEN 'eligible' WHEN true THEN 'stocked_out' ELSE 'unknown' END")
 
 
+def _readings(polls: DataFrame) -> DataFrame:
+    return with_stockout_states(polls).select(*POLL_KEY, *per_outcome("num_{}s_available", "{}_stockout"))
+
+
 def poll_rates(polls: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFrame:
     """Each poll's states, its gap to the previous poll, and its short and trailing rates of change."""
     blocks = rules.timeline.split(_readings(polls), before=rules.history)
-    return rules.timeline.merge(_with_gap(_with_rates(_with_neighbours(blocks, rules), rules), rules)).select(
-        *RATE_COLUMNS
-    )
+    blocks = poll_windows.with_rates(poll_windows.with_neighbours(blocks, rules), rules)
+    return rules.timeline.merge(poll_windows.with_gap(blocks, rules)).select(*RATE_COLUMNS)
 
 
 def onset_targets(polls: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFrame:
@@ -93,8 +66,8 @@ def onset_targets(polls: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFr
     whose time is ``label_end_microseconds``. Positives need this too, or outages would bias the rate.
     """
     blocks = rules.timeline.split(_readings(polls), after=rules.lookahead)
-    labelled = rules.timeline.merge(_with_targets(_with_neighbours(blocks, rules), rules))
-    return labelled.select(*POLL_KEY, *per_outcome("{}_stockout"), *TARGET_COLUMNS)
+    blocks = poll_windows.with_targets(poll_windows.with_neighbours(blocks, rules), rules)
+    return rules.timeline.merge(blocks).select(*POLL_KEY, *per_outcome("{}_stockout"), *TARGET_COLUMNS)
 
 
 def target_table(polls: DataFrame, rules: OnsetRules = DEFAULT_RULES) -> DataFrame:
@@ -115,9 +88,11 @@ def build_predictors(
     """
     timeline = rules.timeline
     blocks = timeline.split(_readings(polls), rules.history, rules.lookahead if with_targets else timedelta(0))
-    described = timeline.with_version(blocks, versions, "info_at")
-    rated = _with_rates(_with_neighbours(described, rules), rules)
-    rows = timeline.merge(_with_gap(_with_targets(rated, rules) if with_targets else rated, rules))
+    blocks = timeline.with_version(blocks, versions, "info_at")
+    blocks = poll_windows.with_rates(poll_windows.with_neighbours(blocks, rules), rules)
+    if with_targets:
+        blocks = poll_windows.with_targets(blocks, rules)
+    rows = timeline.merge(poll_windows.with_gap(blocks, rules))
 
     capacity = "if(capacity > 0, capacity, NULL)"
     return rows.select(
@@ -127,7 +102,7 @@ def build_predictors(
             **daily_harmonics("fetched_at", zone),
             geographic_cell=geographic_cell("lat", "lon"),
             log_capacity=f"ln({capacity})",
-            **{f"{outcome}_available_fraction": f"_{outcome}s / {capacity}" for outcome in OUTCOMES},
+            **{f"{outcome}_available_fraction": f"{outcome}s / {capacity}" for outcome in OUTCOMES},
             **{f"{rate}_fraction": f"{rate} / {capacity}" for rate in _RATES},
         ),
         *(TARGET_COLUMNS if with_targets else ()),
@@ -155,87 +130,6 @@ def labelled_outcomes(targets: DataFrame) -> DataFrame:
 
 def label_summary(targets: DataFrame) -> DataFrame:
     """For each outcome: all polls, those with a target, and the share of these that are onsets."""
-    totals = targets.agg(
-        F.count("*").alias("polls"),
-        *[F.count(target).alias(f"count_{target}") for target in per_outcome("{}_target")],
-        *[F.avg(target).alias(f"mean_{target}") for target in per_outcome("{}_target")],
-    )
-    variants = {
-        outcome: {"polls": "polls", "labelled_polls": f"count_{target}", "onset_share": f"mean_{target}"}
-        for outcome, target in zip(OUTCOMES, per_outcome("{}_target"), strict=True)
-    }
-    return stack(totals, [], "outcome", variants)
-
-
-# What the windows track of a poll: its time, and each count where the state is known (else null).
-_TRACKED = (AT, *per_outcome("_{}s"))
-
-
-def _readings(polls: DataFrame) -> DataFrame:
-    return with_stockout_states(polls).select(*POLL_KEY, *per_outcome("num_{}s_available", "{}_stockout"))
-
-
-def _up_to(offset: int, rules: OnsetRules) -> WindowSpec:
-    """The growing frame that ends ``offset`` microseconds after the row."""
-    return rules.timeline.window.rangeBetween(Window.unboundedPreceding, offset)
-
-
-def _with_neighbours(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
-    known = {f"_{x}s": f"if({x}_stockout IS NULL, NULL, num_{x}s_available)" for x in OUTCOMES}
-    window = rules.timeline.window
-    return blocks.withColumns(expressions(known)).withColumns(
-        {
-            **{f"_previous{name}": F.lag(name).over(window) for name in _TRACKED},
-            **{f"_next{name}": F.lead(name).over(window) for name in _TRACKED},
-        }
-    )
-
-
-def _with_gap(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
-    previous = F.expr(f"coalesce(timestamp_micros(_previous{AT}), _before_block)")
-    timed = rules.timeline.with_time_before_block(blocks, "_before_block")
-    return timed.withColumn("gap_minutes", elapsed(previous, "fetched_at"))
-
-
-def _with_rates(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
-    so_far, before_history = _up_to(0, rules), _up_to(-micros(rules.history) - 1, rules)
-    gap, span, minute = f"({AT} - _previous{AT})", f"({AT} - _earliest{AT})", f"{micros(MINUTE)}D"
-
-    # The history opens with the successor of the last poll before it, or else with the block's first poll.
-    frames = {
-        f"_earliest{name}": F.when(F.count(AT).over(before_history) == 0, F.first(name).over(so_far)).otherwise(
-            F.last(f"_next{name}").over(before_history)
-        )
-        for name in _TRACKED
-    }
-    rates = {}
-    for outcome in OUTCOMES:
-        count, unbroken_since = f"_{outcome}s", f"_{outcome}_unbroken_since"
-        continues = f"_previous{count} IS NOT NULL AND {gap} BETWEEN {micros(rules.min_gap)} AND {micros(rules.max_gap)}"
-        frames[unbroken_since] = F.expr(f"max(if({continues}, NULL, {AT}))").over(so_far)
-        rates[f"{outcome}_change_per_minute"] = f"""
-            CASE WHEN {gap} <= {micros(rules.max_gap)} THEN ({count} - _previous{count}) / ({gap} / {minute}) END"""
-        rates[f"{outcome}_change_30min_per_minute"] = f"""
-            CASE WHEN {span} >= {max(micros(rules.min_history), 1)} AND {unbroken_since} <= _earliest{AT}
-                 THEN ({count} - _earliest{count}) / ({span} / {minute}) END"""
-    return blocks.withColumns(frames).withColumns(expressions(rates))
-
-
-def _with_targets(blocks: DataFrame, rules: OnsetRules) -> DataFrame:
-    horizon, max_gap = micros(rules.horizon), micros(rules.max_gap)
-    latest = {f"_last{AT}": f"max({AT})", **{f"_beyond{name}": f"last(_next{name})" for name in _TRACKED}}
-    ends_on_horizon = f"_last{AT} = {AT} + {horizon}"
-    label_end = f"""CASE WHEN {ends_on_horizon} THEN _last{AT}
-                         WHEN _beyond{AT} <= {AT} + {horizon + max_gap} THEN _beyond{AT} END"""
-    targets = {"label_end_microseconds": label_end, "horizon_minutes": F.lit(rules.horizon // MINUTE)}
-    for outcome in OUTCOMES:
-        count, last_break, last_stockout = f"_{outcome}s", f"_{outcome}_last_break", f"_{outcome}_last_stockout"
-        latest[last_break] = f"max(if({count} IS NOT NULL AND {AT} - _previous{AT} <= {max_gap}, NULL, {AT}))"
-        latest[last_stockout] = f"max(if({count} = 0, {AT}, NULL))"
-        targets[f"{outcome}_target"] = f"""
-            CASE WHEN {count} > 0 AND _last{AT} > {AT} AND {last_break} <= {AT}
-                  AND ({ends_on_horizon} OR _beyond{AT} - _last{AT} <= {max_gap} AND _beyond{count} IS NOT NULL)
-                 THEN if({last_stockout} > {AT}, 1D, 0D) END"""
-    through_horizon = _up_to(horizon, rules)
-    frames = {name: value.over(through_horizon) for name, value in expressions(latest).items()}
-    return blocks.withColumns(frames).withColumns(expressions(targets))
+    variants = {outcome: {"target": f"{outcome}_target"} for outcome in OUTCOMES}
+    counts = named(polls="count(*)", labelled_polls="count(target)", onset_share="avg(target)")
+    return stack(targets, [], "outcome", variants).groupBy("outcome").agg(*counts)

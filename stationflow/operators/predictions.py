@@ -55,9 +55,8 @@ def grid_outcomes(predictions: DataFrame, labels: DataFrame) -> DataFrame:
         for outcome in grid.OUTCOMES
     }
     rows = stack(matched, details, "outcome", variants).where("probability IS NOT NULL")
-    return rows.selectExpr(
-        "outcome", *details, "probability", "threshold", "int(probability >= threshold) AS predicted", "state_now", "observed"
-    )
+    predicted = F.expr("int(probability >= threshold)").alias("predicted")
+    return rows.select("outcome", *details, "probability", "threshold", predicted, "state_now", "observed")
 
 
 def latest_details(versions: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import any_null, expressions, named, ratio
-from stationflow.functions.instants import DAY, HOUR, elapsed, from_micros, utc
+from stationflow.functions.instants import elapsed, utc
 from stationflow.functions.scores import clip
 from stationflow.operators.cleaning import valid_polls
 from stationflow.operators.history import REPORTED_TOTAL, SLOT_COUNTS
 from stationflow.operators.ranking import exact_quantiles, top_k
-from stationflow.operators.rows import stack, time_bounds, union_all
+from stationflow.operators.rows import stack, union_all
 from stationflow.schemas import OPERATING_FLAGS
 
 NEAR_EMPTY_SHARE, NEAR_FULL_SHARE = 0.1, 0.9
@@ -24,26 +24,6 @@ SHARE_BUCKETS = 20
 BANDS = 6
 UNMAPPED = "unmapped"
 
-_SEARCH_DEPTHS = (HOUR, DAY, 30 * DAY)
-
-
-def newest_poll_times(silver: DataFrame, count: int) -> list[datetime]:
-    """Find the last ``count`` times that have a valid poll, newest first; fewer if there are fewer.
-
-    Whether a poll is valid depends only on rows of the same time. So only the last hour is typed and
-    settled, and the search goes deeper, in the end over everything, only if that is not enough.
-    """
-    span = time_bounds(silver, "fetched_at")
-    if span is None:
-        return []
-    first, last = span
-    for start in [*(last - depth for depth in _SEARCH_DEPTHS if last - first > depth), first]:
-        times = valid_polls(silver.where(F.col("fetched_at") >= start)).select(F.unix_micros("fetched_at").alias("at"))
-        newest = times.distinct().orderBy(F.desc("at")).take(count)
-        if len(newest) == count:
-            break
-    return [from_micros(row["at"]) for row in newest]
-
 
 def polls_at(silver: DataFrame, times: list[datetime]) -> DataFrame:
     """The valid polls of the given times."""
@@ -95,7 +75,8 @@ def snapshot_quality(snapshot: DataFrame) -> DataFrame:
     )
     quantiles = {"median_age_min": 0.5, "p95_age_min": 0.95}
     ages = exact_quantiles(rows, ["service_state"], "report_age_min", quantiles)
-    return counts.join(ages, "service_state", "left").select("service_state", "stations", *counted, *quantiles, "max_age_min")
+    report = counts.join(ages, "service_state", "left")
+    return report.select("service_state", "stations", *counted, *quantiles, "max_age_min")
 
 
 def _active_total(count: str) -> str:
@@ -135,8 +116,9 @@ def snapshot_changes(silver: DataFrame, times: list[datetime]) -> DataFrame:
     def change(name: str) -> Column:
         return count_at(current_at, name).cast("bigint") - count_at(previous_at, name)
 
+    is_current = F.max("fetched_at") == current_at
     comparison = named(
-        presence=F.when(F.count("*") == 2, "both").when(F.max("fetched_at") == current_at, "added").otherwise("removed"),
+        presence=F.when(F.count("*") == 2, "both").when(is_current, "added").otherwise("removed"),
         previous_at=previous_at,
         current_at=current_at,
         elapsed_minutes=elapsed(previous_at, current_at),

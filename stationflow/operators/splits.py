@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import named
-from stationflow.functions.instants import DAY, EPOCH, HOUR, MINUTE, WEEK, Period, micros, shift, time_steps
+from stationflow.functions.instants import DAY, EPOCH, HOUR, MINUTE, WEEK, Period, elapsed, micros, shift, time_steps
 from stationflow.operators.grid import TIME
 from stationflow.operators.rows import time_bounds
 from stationflow.session import materialize
@@ -121,31 +121,33 @@ def split_summary(examples: DataFrame) -> DataFrame:
 
 
 def expanding_folds(examples: DataFrame, rules: FoldRules = DEFAULT_FOLDS) -> DataFrame:
-    """Each outcome's whole folds, with their bounds and the examples and positives on either side."""
-    tallies = named(n="count(*)", positives="count_if(target = 1)")
+    """Each outcome's whole folds, with their bounds and the examples and positives on either side.
+
+    An example is counted under the first fold that trains on it, and a running sum over the folds,
+    which are as many as the calendar has weeks, hands it on to the later ones.
+    """
+    tallies = named(examples="count(*)", positives="count_if(target = 1)")
     per_poll = materialize(examples.groupBy("outcome", "fetched_at").agg(*tallies))
-    spans = per_poll.groupBy("outcome").agg(*named(first="min(fetched_at)", last="max(fetched_at)"))
-    train_ends = time_steps(
-        shift("first", rules.first_training), shift("last", -rules.gap - rules.validation), rules.validation
-    )
-    folds = spans.select("outcome", F.posexplode(train_ends).alias("fold", "train_end")).withColumns(
-        {
-            "validation_start": shift("train_end", rules.gap),
-            "validation_end": shift("train_end", rules.gap + rules.validation),
-        }
+    spans = per_poll.groupBy("outcome").agg(
+        shift(F.min("fetched_at"), rules.first_training).alias("first_end"),
+        shift(F.max("fetched_at"), -rules.gap - rules.validation).alias("last_end"),
     )
-    trains = "fetched_at < train_end"
-    validates = "fetched_at >= validation_start AND fetched_at < validation_end"
-    # The fold table has one row per outcome and week of the calendar.
-    return (
-        per_poll.join(F.broadcast(folds), "outcome")
-        .groupBy(*folds.columns)
-        .agg(
-            *named(
-                train_examples=f"sum(if({trains}, n, 0))",
-                train_positives=f"sum(if({trains}, positives, 0))",
-                validation_examples=f"sum(if({validates}, n, 0))",
-                validation_positives=f"sum(if({validates}, positives, 0))",
-            )
-        )
+    train_ends = F.posexplode(time_steps("first_end", "last_end", rules.validation)).alias("fold", "train_end")
+    folds = (
+        spans.select("outcome", train_ends)
+        .withColumn("validation_start", shift("train_end", rules.gap))
+        .withColumn("validation_end", shift("validation_start", rules.validation))
     )
+
+    def periods_since(start: Column) -> Column:
+        return F.floor(elapsed(start, "fetched_at", rules.validation))
+
+    def counted(side: str, fold: Column) -> DataFrame:
+        sums = [F.sum(name).alias(f"{side}_{name}") for name in ("examples", "positives")]
+        return per_poll.join(spans, "outcome").groupBy("outcome", fold.cast("int").alias("fold")).agg(*sums)
+
+    joining = counted("train", F.greatest(periods_since(F.col("first_end")) + 1, F.lit(0)))
+    validating = counted("validation", periods_since(shift("first_end", rules.gap)))
+    sides = folds.join(joining, ["outcome", "fold"], "left").join(validating, ["outcome", "fold"], "left").fillna(0)
+    so_far = Window.partitionBy("outcome").orderBy("fold")
+    return sides.withColumns({name: F.sum(name).over(so_far) for name in ("train_examples", "train_positives")})

@@ -33,8 +33,9 @@ def polls(run: Run, select_times: Callable[[DataFrame], DataFrame] = lambda rows
 
 def versions(run: Run) -> DataFrame:
     """What was known about each station, and from when."""
-    stored = run.stored_or("station_versions", lambda: cleaning.station_versions(cleaning.settle_info(silver_info(run))))
-    return stored.drop("next_info_at")
+    if run.can_reuse("station_versions"):
+        return run.warehouse.table("station_versions").read().drop("next_info_at")
+    return cleaning.station_versions(cleaning.settle_info(silver_info(run)))
 
 
 def listing(station_versions: DataFrame) -> DataFrame:
@@ -108,9 +109,8 @@ def live_status(run: Run) -> DataFrame:
 
 def selected_stations(run: Run, labels: DataFrame) -> DataFrame:
     """The cohort, chosen on the given grid labels."""
-    return run.stored_or(
-        "selected_stations", lambda: cohort.select_cohort(grid.station_quality(labels), live_status(run), run.settings.cohort)
-    )
+    quality, rules = grid.station_quality(labels), run.settings.cohort
+    return run.stored_or("selected_stations", lambda: cohort.select_cohort(quality, live_status(run), rules))
 
 
 def cell_lookup(run: Run, places: DataFrame) -> DataFrame:

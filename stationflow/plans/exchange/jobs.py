@@ -54,10 +54,9 @@ def import_exported_days(spark: SparkSession, data_dir: str, settings: Settings
 
 def clean_tables(run: Run, policies: Mapping[str, Retention]) -> DataFrame:
     """Apply each named table's retention policy, and account for the rows."""
-    tables = [run.warehouse.table(name) for name in policies]
-    return union_all(
-        map_concurrently(run.spark, lambda table: apply_retention(table, policies[table.name], run.settings.now), tables)
-    )
+    tables, now = [run.warehouse.table(name) for name in policies], run.settings.now
+    reports = map_concurrently(run.spark, lambda table: apply_retention(table, policies[table.name], now), tables)
+    return union_all(reports)
 
 
 def retention_cleanup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

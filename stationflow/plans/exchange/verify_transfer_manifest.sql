@@ -6,7 +6,8 @@ WITH members AS (
 ), entries AS (
     SELECT package, entry ->> 'path' AS relative_path, count(*) AS n,
            max(try_cast(entry ->> 'size' AS BIGINT)) AS size, max(entry ->> 'sha256') AS digest
-    FROM (SELECT package, unnest(json_extract(doc, '$.files[*]')) AS entry FROM members WHERE relative_path = 'manifest.json')
+    FROM (SELECT package, unnest(json_extract(doc, '$.files[*]')) AS entry FROM members
+        WHERE relative_path = 'manifest.json')
     WHERE (entry ->> 'path') IS NOT NULL
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH sound AS (
-    SELECT *, timezone('UTC', forecast_origin_utc) AS origin, list_count([*COLUMNS('.*_(f|in|mph)$')]) < 5 AS is_incomplete
+    SELECT *, timezone('UTC', forecast_origin_utc) AS origin,
+           list_count([*COLUMNS('.*_(f|in|mph)$')]) < 5 AS is_incomplete
     FROM judged_forecasts
     WHERE len(broken) = 0
 ), slots AS (
@@ -17,8 +18,10 @@ WITH sound AS (
 )
 SELECT year(origin)::INT AS origin_year, month(origin)::INT AS origin_month, count(DISTINCT origin) AS expected_origins,
        count(*) FILTER (n IS NULL) AS missing_origins, count(DISTINCT origin) * 6 * max(classes) AS expected_rows,
-       coalesce(sum(n), 0)::BIGINT AS class_rows, count(DISTINCT origin) FILTER (horizons < 6) AS origins_lacking_horizons,
-       count(*) FILTER (n < classes) AS slots_lacking_classes, count(*) FILTER (schedules > 1) AS slots_with_mixed_schedules,
+       coalesce(sum(n), 0)::BIGINT AS class_rows,
+       count(DISTINCT origin) FILTER (horizons < 6) AS origins_lacking_horizons,
+       count(*) FILTER (n < classes) AS slots_lacking_classes,
+       count(*) FILTER (schedules > 1) AS slots_with_mixed_schedules,
        coalesce(sum(incomplete), 0)::BIGINT AS incomplete_rows, coalesce(sum(fallback), 0)::BIGINT AS fallback_rows
 FROM expected LEFT JOIN slots USING (origin)
 GROUP BY ALL

@@ -21,6 +21,7 @@ from stationflow.sources.warehouse import Layout
 
 BY_MONTH = Layout(partition_by=archive.MONTH, comment="Forecasts per site, origin and horizon, as known at the origin.")
 MAPPING_POLICY = "nearest site to the station's latest position, by great-circle distance"
+_EXTENSION_COLUMNS = ("source_dataset_build_id", "is_added")
 
 
 def forecast_table(build_id: str) -> str:
@@ -56,7 +57,8 @@ def class_mapping(run: Run) -> DataFrame:
 def class_forecast_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every rule that a delivered forecast row breaks; a strict run fails on any."""
     run = Run(spark, data_dir, settings)
-    return run.enforce(archive.forecast_violations(archive.judge_forecasts(_delivered(run))), "forecast rows break rules")
+    violations = archive.forecast_violations(archive.judge_forecasts(_delivered(run)))
+    return run.enforce(violations, "forecast rows break rules")
 
 
 def vetted_delivery(run: Run) -> DataFrame:
@@ -84,19 +86,20 @@ def class_forecast_publish(spark: SparkSession, data_dir: str, settings: Setting
 
 def publish_extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFrame:
     """Save the base, with the delivered months replaced, as the run's build, unless an old row would be lost."""
-    delivery = archive.conform(delivery, base.drop("source_dataset_build_id", "is_added"))
+    delivery = archive.conform(delivery, base.drop(*_EXTENSION_COLUMNS))
     require_empty(archive.rows_lost_by_extension(base, delivery), "the delivery drops or changes published forecasts")
     extended = with_provenance(archive.extend_months(base.select(*delivery.columns), delivery), run.settings.build_id)
     table = run.warehouse.table(forecast_table(run.settings.build_id))
     stored = table.create(extended, BY_MONTH, lambda rows: require_sound(rows, table.name, archive.FORECAST_KEY))
     run.publish("missing_forecast_origins", archive.missing_origins(stored))
-    return stored.select(*archive.FORECAST_KEY, *archive.MONTH, *FORECAST_VALUES, archive.BUILD, "source_dataset_build_id", "is_added")
+    return stored.select(*archive.FORECAST_KEY, *archive.MONTH, *FORECAST_VALUES, archive.BUILD, *_EXTENSION_COLUMNS)
 
 
 def class_forecast_extension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extend build ``base_build_id`` by the delivered months into build ``build_id``, leaving the base as it is."""
     run = Run(spark, data_dir, settings)
-    return publish_extension(run, run.warehouse.table(forecast_table(settings.base_build_id)).read(), vetted_delivery(run))
+    base = run.warehouse.table(forecast_table(settings.base_build_id)).read()
+    return publish_extension(run, base, vetted_delivery(run))
 
 
 def class_forecast_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,11 +120,12 @@ def station_class_mapping(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings)
     sites = materialize(archive.forecast_sites(_delivered(run)))
     run.report("unclear_forecast_sites", archive.classes_without_one_site(sites), "classes lack a single valid site")
-    mapping = run.warehouse.table(f"station_classes_{settings.build_id}").create(
-        _map_stations(run, sites),
-        check=lambda rows: run.report("distant_stations", rows.where("NOT within_limit"), "stations are far from any site"),
-    )
-    return mapping.drop(archive.BUILD, "mapping_policy")
+
+    def report_distant(mapping: DataFrame) -> None:
+        run.report("distant_stations", mapping.where("NOT within_limit"), "stations are far from any site")
+
+    table = run.warehouse.table(f"station_classes_{settings.build_id}")
+    return table.create(_map_stations(run, sites), check=report_distant).drop(archive.BUILD, "mapping_policy")
 
 
 def station_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,12 +5,16 @@ WITH delivered AS (
            CASE WHEN NOT isnan(COLUMNS('.*_(f|in|mph)$')) THEN COLUMNS('.*_(f|in|mph)$') END AS "\0"
     FROM class_forecasts
 ), counted AS (
-    SELECT *, count(*) OVER (PARTITION BY weather_request_class, forecast_origin_utc, forecast_horizon) AS variants FROM delivered
+    SELECT *, count(*) OVER (PARTITION BY weather_request_class, forecast_origin_utc, forecast_horizon) AS variants
+    FROM delivered
 )
 SELECT * EXCLUDE (variants), [rule FOR rule IN [
-    if(list_count([weather_request_class, forecast_horizon, selected_run_age_hours, weather_lead_hours, selected_forecast_hours,
-                   representative_location_id, request_latitude, request_longitude, model_grid_latitude, model_grid_longitude]) < 10
-       OR list_count([forecast_origin_utc, target_hour_utc, valid_time_utc, selected_model_run_utc, selected_run_available_utc]) < 5
+    if(list_count([weather_request_class, forecast_horizon, selected_run_age_hours, weather_lead_hours,
+        selected_forecast_hours,
+                   representative_location_id, request_latitude, request_longitude, model_grid_latitude,
+                   model_grid_longitude]) < 10
+       OR list_count([forecast_origin_utc, target_hour_utc, valid_time_utc, selected_model_run_utc,
+           selected_run_available_utc]) < 5
        OR is_fallback_weather_run IS NULL OR selected_weather_source IS NULL OR selected_raw_json_relative_path IS NULL,
        'missing_metadata', NULL),
     if(variants > 1, 'conflicting_key', NULL),

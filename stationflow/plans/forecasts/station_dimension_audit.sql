@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT trim(i.station_id, ' ') AS id, fetched_at, {'name': name, 'lat': lat, 'lon': lon} AS details,
            lat IS NOT NULL AND lon IS NOT NULL AND NOT _has_invalid_coordinates AS is_placed,
-           CASE WHEN is_placed THEN (round(lat::VARCHAR::DECIMAL(30, 20), 5), round(lon::VARCHAR::DECIMAL(30, 20), 5)) END AS place,
+           CASE WHEN is_placed THEN (round(lat::VARCHAR::DECIMAL(30, 20), 5),
+               round(lon::VARCHAR::DECIMAL(30, 20), 5)) END AS place,
            fetched_at = max(fetched_at) OVER (PARTITION BY id) AS is_latest
     FROM typed_info AS i
     WHERE id <> '' AND fetched_at IS NOT NULL

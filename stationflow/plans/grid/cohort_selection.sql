@@ -1,6 +1,7 @@
 WITH candidates AS (
     SELECT *, empty_rate + full_rate AS event_rate,
-           row_number() OVER (ORDER BY round(event_rate * eligible_points) / eligible_points DESC, station_id) <= 50 AS is_busy
+           row_number() OVER (ORDER BY round(event_rate * eligible_points) / eligible_points DESC, station_id) <= 50
+               AS is_busy
     FROM station_quality
     WHERE coverage >= 0.9 AND station_id IN (SELECT station_id FROM live_status_merge)
 )

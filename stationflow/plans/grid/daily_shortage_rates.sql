@@ -1,3 +1,4 @@
-SELECT stratum, wall::DATE AS date_local, count(*) AS grid_rows, avg(is_empty_now) AS empty_rate, avg(is_full_now) AS full_rate
+SELECT stratum, wall::DATE AS date_local, count(*) AS grid_rows, avg(is_empty_now) AS empty_rate,
+       avg(is_full_now) AS full_rate
 FROM stratified_labels
 GROUP BY ALL

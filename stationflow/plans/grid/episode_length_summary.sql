@@ -8,6 +8,7 @@ WITH overall AS (
     SELECT outcome, minutes, count(*) AS episodes FROM stockout_episodes GROUP BY ALL
 )
 SELECT lengths.*,
-       sum(episodes) OVER (PARTITION BY outcome ORDER BY minutes DESC) / sum(episodes) OVER (PARTITION BY outcome) AS share_at_least,
+       sum(episodes) OVER (PARTITION BY outcome ORDER BY minutes DESC) / sum(episodes) OVER (PARTITION BY outcome)
+           AS share_at_least,
        overall.* EXCLUDE (outcome)
 FROM lengths JOIN overall USING (outcome)

@@ -63,7 +63,8 @@ def station_quality(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def _publish_cohort(run: Run, labels: DataFrame) -> DataFrame:
     quality, live = run.publish_all(
-        station_quality=grid.station_quality(labels), live_stations=datasets.live_status(run).select("station_id").distinct()
+        station_quality=grid.station_quality(labels),
+        live_stations=datasets.live_status(run).select("station_id").distinct(),
     )
     cohort.require_shared_stations(quality, live)
     return run.publish("selected_stations", cohort.select_cohort(quality, live, run.settings.cohort))

@@ -1,5 +1,6 @@
 WITH shortages AS (
-    SELECT 'empty' AS outcome, station_id, prediction_time_utc AS t FROM grid_labels WHERE eligible = 1 AND is_empty_now = 1
+    SELECT 'empty' AS outcome, station_id, prediction_time_utc AS t FROM grid_labels
+    WHERE eligible = 1 AND is_empty_now = 1
     UNION ALL
     SELECT 'full', station_id, prediction_time_utc FROM grid_labels WHERE eligible = 1 AND is_full_now = 1
 ), marked AS (

@@ -3,11 +3,13 @@ WITH train AS (
     FROM split_labels
     WHERE split = 'train'
 ), elsewhere AS (
-    SELECT held.fold, train.* EXCLUDE (fold) FROM (SELECT DISTINCT fold FROM train) AS held JOIN train ON held.fold <> train.fold
+    SELECT held.fold, train.* EXCLUDE (fold) FROM (SELECT DISTINCT fold FROM train) AS held
+    JOIN train ON held.fold <> train.fold
 ), rates AS (
     SELECT fold, avg(empty_label) AS g_empty, avg(full_label) AS g_full FROM elsewhere GROUP BY ALL
 ), habits AS (
-    SELECT fold, station_id, hour_local, is_weekend, count(*) AS n, sum(empty_label) AS s_empty, sum(full_label) AS s_full
+    SELECT fold, station_id, hour_local, is_weekend, count(*) AS n, sum(empty_label) AS s_empty,
+           sum(full_label) AS s_full
     FROM elsewhere
     GROUP BY ALL
 )

@@ -36,9 +36,10 @@ def key_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def valid_polls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give one typed row per station and poll, and quarantine the rows whose key is missing or disputed."""
     run = Run(spark, data_dir, settings)
-    silver = datasets.silver_status(run)
-    settled = run.publish("settled_polls", cleaning.settle_polls(silver))
-    run.publish("quarantined_polls", cleaning.key_quarantine(silver, settled))
+    settled = run.publish("settled_polls", cleaning.settle_polls(datasets.silver_status(run)))
+    # Rows are quarantined as they are stored, which spares typing them all a second time.
+    stored_rows = run.stored_or("silver_status", lambda: run.table("bronze_status"))
+    run.publish("quarantined_polls", cleaning.key_quarantine(stored_rows, settled))
     return keys.without_conflicts(settled)
 
 

@@ -1,3 +1,3 @@
-SELECT outcome, count(station_id) AS polls, count(target) AS labelled_polls, avg(target) AS onset_share
-FROM (VALUES ('bike'), ('dock')) AS outcomes(outcome) LEFT JOIN onset_examples USING (outcome)
+SELECT outcome, count(*) AS polls, count(target) AS labelled_polls, avg(target) AS onset_share
+FROM onset_examples
 GROUP BY ALL

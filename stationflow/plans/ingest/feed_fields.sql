@@ -13,7 +13,8 @@ WITH declared(feed, field_name, declared_shape) AS (
     UNION ALL SELECT 'info', unnest(['rental_methods', 'eightd_station_services']), 'ARRAY'
     UNION ALL SELECT 'info', 'rental_uris', 'OBJECT'
 ), found AS (
-    SELECT feed, file_path, modified_at, fetched_at, element, unnest(json_keys(element)) AS field_name FROM feed_elements
+    SELECT feed, file_path, modified_at, fetched_at, element, unnest(json_keys(element)) AS field_name
+    FROM feed_elements
 )
 SELECT * EXCLUDE (element), json_type(json_extract(element, field_name)) AS json_kind,
        CASE WHEN json_kind IN ('OBJECT', 'ARRAY') THEN json_kind WHEN json_kind <> 'NULL' THEN 'PRIMITIVE' END AS shape

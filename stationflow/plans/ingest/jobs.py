@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stationflow.functions.instants import HOUR
 from stationflow.operators import feeds
 from stationflow.operators.keys import key_violations
-from stationflow.operators.rows import time_slice, union_all
+from stationflow.operators.rows import union_all
 from stationflow.plans.run import Run
 from stationflow.schemas import FEEDS, INFO_FEED, INFO_FLAGS, POLL_KEY, STATUS_COUNTS, STATUS_FEED, STATUS_FLAGS, Feed
 from stationflow.session import map_concurrently
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.streaming import bronze, collector
-from stationflow.streaming.silver import refine_feed
+from stationflow.streaming.silver import fetched_since, refine_feed
 
 RECENT_KEY_WINDOW = 2 * HOUR
 
@@ -65,7 +65,7 @@ def silver_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Append new bronze status rows to silver, typed and flagged, then report recently repeated keys."""
     run = Run(spark, data_dir, settings)
     silver = refine_feed(run.stream("bronze_status"), STATUS_FEED, run.warehouse)
-    recent = time_slice(silver, "fetched_at", settings.now - RECENT_KEY_WINDOW)
+    recent = fetched_since(silver, settings.now - RECENT_KEY_WINDOW)
     run.report("recent_repeated_polls", key_violations(recent, POLL_KEY).where("row_count > 1"), "recent polls repeat")
     return silver.select(
         *("station_id", "legacy_id", "fetched_at", "feed_updated_at", "station_reported_at"),

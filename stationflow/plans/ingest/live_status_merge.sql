@@ -4,7 +4,8 @@ WITH offered AS (
     WHERE status = 'OK' AND station_id IS NOT NULL
 )
 SELECT station_id, snapshot_ts,
-       CASE WHEN regexp_full_match(last_reported, '\d{1,10}') THEN to_timestamp(last_reported::BIGINT) END AS last_reported,
+       CASE WHEN regexp_full_match(last_reported, '\d{1,10}')
+           THEN to_timestamp(last_reported::BIGINT) END AS last_reported,
        CASE WHEN COLUMNS('^(num_[bed]|is_).*') = 'true' THEN 1
             WHEN COLUMNS('^(num_[bed]|is_).*') = 'false' THEN 0
             WHEN regexp_full_match(COLUMNS('^(num_[bed]|is_).*'), '[+-]?\d+')

@@ -1,6 +1,7 @@
 -- Average precision is the mean, over positive rows, of the precision at each one's score.
 WITH cut AS (
-    SELECT outcome, model_version, probability, observed, sum(observed) OVER above AS hits, count(*) OVER above AS alarms,
+    SELECT outcome, model_version, probability, observed, sum(observed) OVER above AS hits,
+           count(*) OVER above AS alarms,
            count(*) OVER model AS predictions, (sum(observed) OVER model)::BIGINT AS positives
     FROM grid_outcomes
     WINDOW model AS (PARTITION BY outcome, model_version),

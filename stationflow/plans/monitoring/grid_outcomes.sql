@@ -6,7 +6,8 @@ WITH matched AS (
     JOIN grid_labels AS g ON p.station_id = g.station_id AND prediction_time = prediction_time_utc AND eligible = 1
 )
 SELECT outcome, station_id, prediction_time, model_version, least(greatest(score, 0), 1) AS probability,
-       if(NOT isnan(stored_threshold), stored_threshold, 0.5) AS threshold, (probability >= threshold)::INT AS predicted,
+       if(NOT isnan(stored_threshold), stored_threshold, 0.5) AS threshold,
+       (probability >= threshold)::INT AS predicted,
        state_now, observed
 FROM matched
 WHERE NOT isnan(score)

@@ -36,8 +36,11 @@ def _onset_outcomes(run: Run) -> DataFrame:
         # Whole hours are covered, and targets only look ahead, so older polls need not even be read.
         logged = time_slice(logged, "prediction_time", since - (since - EPOCH) % HOUR)
         oldest_poll = min(time_bounds(logged, "fetched_at") or [since])
-    polls = datasets.polls(run, lambda rows: onset.polls_deciding(time_slice(rows, "fetched_at", oldest_poll), logged, rules))
-    return predictions.onset_outcomes(logged, onset.onset_targets(polls, rules))
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return onset.polls_deciding(time_slice(rows, "fetched_at", oldest_poll), logged, rules)
+
+    return predictions.onset_outcomes(logged, onset.onset_targets(datasets.polls(run, needed), rules))
 
 
 def _grid_outcomes(run: Run) -> DataFrame:
@@ -130,7 +133,8 @@ def grid_classification_metrics(spark: SparkSession, data_dir: str, settings: Se
 
 def precision_recall_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give exact precision-recall curves for all rows, and for the hard ones where the station was not yet out."""
-    outcomes = with_overall(_live_outcomes(Run(spark, data_dir, settings)), "subset", F.when(F.col("state_now") == 0, "onset"))
+    onsets = F.when(F.col("state_now") == 0, "onset")
+    outcomes = with_overall(_live_outcomes(Run(spark, data_dir, settings)), "subset", onsets)
     by = ["outcome", "subset"]
     return curves.precision_recall_curve(curves.score_cuts(outcomes, by), by)
 
@@ -155,15 +159,17 @@ def stratum_skill(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     rates = priors.training_rates(splits.training_rows(examples))
     outcomes = predictions.grid_outcomes(_grid_predictions(run), examples.where(F.col("split") == splits.TEST))
     stratified = cohort.with_stratum(priors.with_yardsticks(outcomes, rates), datasets.selected_stations(run, labels))
-    return metrics.skill_against_baselines(with_overall(stratified, "stratum", F.col("stratum")), ["outcome", "stratum"])
+    groups = with_overall(stratified, "stratum", F.col("stratum"))
+    return metrics.skill_against_baselines(groups, ["outcome", "stratum"])
 
 
 def _vital_signs(run: Run) -> DataFrame:
-    return health.vital_signs(datasets.live_status(run), datasets.collector_runs(run), _grid_predictions(run), run.settings.now)
+    live, runs = datasets.live_status(run), datasets.collector_runs(run)
+    return health.vital_signs(live, runs, _grid_predictions(run), run.settings.now)
 
 
 def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check freshness, volume, failures and calibration, and log every check; a strict run then fails on a fatal one."""
+    """Check freshness, volume, failures and calibration, and log it all; a strict run then fails if need be."""
     run = Run(spark, data_dir, settings)
     outcomes, signs = run.publish_all(live_outcomes=_grid_outcomes(run), vital_signs=_vital_signs(run))
     checks = health.health_checks(signs, outcomes, settings.now, settings.health)

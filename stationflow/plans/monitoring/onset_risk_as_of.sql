@@ -3,7 +3,8 @@ WITH batch AS (
     WHERE horizon_minutes = 30 AND prediction_time <= timezone('America/New_York', TIMESTAMP '2025-11-06 16:30:00')
     QUALIFY prediction_time = max(prediction_time) OVER ()
 ), scores AS (
-    SELECT unnest(['bike', 'dock']) AS outcome, station_id, prediction_time, unnest([p_empty, p_full]) AS probability FROM batch
+    SELECT unnest(['bike', 'dock']) AS outcome, station_id, prediction_time, unnest([p_empty, p_full]) AS probability
+    FROM batch
 )
 SELECT s.*, (row_number() OVER (PARTITION BY outcome ORDER BY probability DESC, s.station_id))::INT AS risk_rank,
        risk_rank <= 15 AS is_top, station_name, lat, lon

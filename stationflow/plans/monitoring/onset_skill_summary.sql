@@ -5,7 +5,8 @@ WITH ranked AS (
     FROM outcome_losses
     WHERE is_onset
 )
-SELECT outcome, count(*) AS predictions, avg(observed) AS event_rate, avg(probability) AS mean_prediction, avg(loss) AS log_loss,
+SELECT outcome, count(*) AS predictions, avg(observed) AS event_rate, avg(probability) AS mean_prediction,
+       avg(loss) AS log_loss,
        CASE WHEN event_rate > 0 AND event_rate < 1
             THEN -(event_rate * ln(event_rate) + (1 - event_rate) * ln(1 - event_rate)) END AS baseline_log_loss,
        1 - log_loss / baseline_log_loss AS skill,

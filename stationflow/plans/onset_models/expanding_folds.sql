@@ -12,6 +12,7 @@ SELECT folds.*,
        count(*) FILTER (fetched_at < train_end) AS train_examples,
        count(*) FILTER (fetched_at < train_end AND target = 1) AS train_positives,
        count(*) FILTER (fetched_at >= validation_start AND fetched_at < validation_end) AS validation_examples,
-       count(*) FILTER (fetched_at >= validation_start AND fetched_at < validation_end AND target = 1) AS validation_positives
+       count(*) FILTER (fetched_at >= validation_start AND fetched_at < validation_end AND target = 1)
+           AS validation_positives
 FROM folds JOIN labelled USING (outcome)
 GROUP BY ALL

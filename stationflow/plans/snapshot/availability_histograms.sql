@@ -8,7 +8,8 @@ WITH moves AS (
     UNION ALL SELECT DISTINCT 'bike_change', unnest(generate_series(-reach, reach)), 0 FROM moves
     UNION ALL SELECT 'bike_change', least(greatest(bike_change, -reach), reach), 1 FROM moves
     UNION ALL
-    SELECT 'band', coalesce((bike_share > 0)::INT + (bike_share > 0.1)::INT + (bike_share >= 0.9)::INT + (bike_share >= 1)::INT, 5), 1
+    SELECT 'band', coalesce((bike_share > 0)::INT + (bike_share > 0.1)::INT + (bike_share >= 0.9)::INT
+               + (bike_share >= 1)::INT, 5), 1
     FROM latest_snapshot WHERE is_active
     UNION ALL
     SELECT 'bike_share', least(greatest(20 * num_bikes_available::BIGINT // available_slots, 0), 19), 1

@@ -1,4 +1,4 @@
-"""Jobs on the network's newest polls. Apart from ``network_summary`` they read only the end of the history."""
+"""Jobs on the network's newest polls. Apart from ``network_summary`` they type only the end of the history."""
 
 from __future__ import annotations
 
@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import snapshot, weather_joins
 from stationflow.operators.checks import require_empty
+from stationflow.operators.cleaning import newest_poll_times
 from stationflow.operators.keys import match_summary
 from stationflow.plans import datasets
 from stationflow.plans.run import Run
+from stationflow.schemas import INVENTORY_COUNTS
 from stationflow.settings import DEFAULTS, Settings
 
 
 def _newest_polls(run: Run) -> DataFrame:
     silver = datasets.silver_status(run)
-    return snapshot.polls_at(silver, snapshot.newest_poll_times(silver, 1))
+    return snapshot.polls_at(silver, newest_poll_times(silver, 1))
 
 
 def _newest_polls_and_changes(run: Run) -> tuple[DataFrame, DataFrame]:
     silver = datasets.silver_status(run)
-    times = snapshot.newest_poll_times(silver, 2)
+    times = newest_poll_times(silver, 2)
     return snapshot.polls_at(silver, times[:1]), snapshot.snapshot_changes(silver, times)
 
 
@@ -35,7 +37,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
     require_empty(matches.where("left_repeated + right_repeated > 0"), "stations and listing do not match one to one")
     return snapshot.enrich_snapshot(polls, listing).select(
         *("station_id", "fetched_at", "has_info", "station_name", "capacity", "lat", "lon"),
-        *("num_bikes_available", "num_ebikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled"),
+        *INVENTORY_COUNTS,
         *("is_active", "report_age_min", "capacity_gap", "available_slots", "bike_share"),
     )
 

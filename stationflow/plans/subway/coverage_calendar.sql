@@ -8,7 +8,8 @@ WITH alert_days AS (
 SELECT hour_utc, day_ny,
        NOT coalesce(alerts_covered, false) OR coalesce(partial_gap, false) OR EXISTS (
            SELECT 1 FROM subway_intervals
-           WHERE kind = 'alert_gap' AND start_at < end_at AND start_at < hour_utc + INTERVAL 1 HOUR AND end_at > hour_utc
+           WHERE kind = 'alert_gap' AND start_at < end_at AND start_at < hour_utc + INTERVAL 1 HOUR
+               AND end_at > hour_utc
        ) AS alert_gap,
        alerts_covered IS NULL OR partial_gap IS NULL AS alert_coverage_missing,
        coalesce(status, 'missing') = 'missing' AS train_data_missing

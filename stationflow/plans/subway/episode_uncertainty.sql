@@ -4,6 +4,7 @@ WITH doubtful AS (
     WHERE start_at < end_at
       AND (kind = 'episode' AND measure_status <> 'measured' OR kind = 'alert_state' AND end_observed = false)
 )
-SELECT station_id, hour_utc, bool_or(kind = 'episode') AS unmeasured_episode, bool_or(kind = 'alert_state') AS censored_alert_state
+SELECT station_id, hour_utc, bool_or(kind = 'episode') AS unmeasured_episode,
+       bool_or(kind = 'alert_state') AS censored_alert_state
 FROM doubtful LEFT JOIN route_aliases USING (symbol) JOIN station_routes ON route_id = coalesce(meaning, symbol)
 GROUP BY ALL

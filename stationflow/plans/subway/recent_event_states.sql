@@ -3,7 +3,8 @@ WITH latest AS (
     FROM visible_alerts
     WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY event_id, forecast_origin_utc ORDER BY published_at DESC, update_number DESC NULLS LAST, alert_id DESC
+        PARTITION BY event_id, forecast_origin_utc ORDER BY published_at DESC, update_number DESC NULLS LAST,
+        alert_id DESC
     ) = 1
 )
 SELECT event_id, forecast_origin_utc, alert_id, published_at AS publication_time_utc,

@@ -1,12 +1,14 @@
 WITH listed AS (
-    SELECT DISTINCT station_id, unnest(feed_groups) AS feed FROM subway_station_links JOIN subway_stops USING (station_complex_id)
+    SELECT DISTINCT station_id, unnest(feed_groups) AS feed FROM subway_station_links
+    JOIN subway_stops USING (station_complex_id)
 ), feeds AS (
     SELECT DISTINCT l.station_id, feed
     FROM subway_station_links AS l LEFT JOIN listed ON l.station_id = listed.station_id AND feed IS NOT NULL
 ), hours AS (
     SELECT *, count(*) OVER (PARTITION BY wall) > 1 AS is_repeated FROM study_hours
 ), per_feed AS (
-    SELECT feed, hour_utc, is_repeated, count(*) FILTER (NOT feed_ok) AS bad, count(*) FILTER (status = 'unjudged') AS unjudged,
+    SELECT feed, hour_utc, is_repeated, count(*) FILTER (NOT feed_ok) AS bad,
+           count(*) FILTER (status = 'unjudged') AS unjudged,
            count(DISTINCT clock) <> 4 OR count(feed_ok) < count(*) OR count(status) < count(*) AS is_incomplete
     FROM (SELECT * FROM (SELECT DISTINCT feed FROM feeds), hours) AS h
     LEFT JOIN subway_coverage AS c

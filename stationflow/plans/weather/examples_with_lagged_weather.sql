@@ -1,5 +1,6 @@
 WITH mean AS (
-    SELECT round(avg(lat), 4) AS y, round(avg(lon), 4) AS x FROM standard_station_info JOIN cohort_selection USING (station_id)
+    SELECT round(avg(lat), 4) AS y, round(avg(lon), 4) AS x FROM standard_station_info
+    JOIN cohort_selection USING (station_id)
 ), centre AS (
     SELECT if(x + y IS NULL, 40.7549, y) AS lat, if(x + y IS NULL, -73.984, x) AS lon FROM mean
 ), point AS (

@@ -2,7 +2,8 @@ WITH expected AS (
     SELECT DISTINCT location_id, unnest(range(TIMESTAMP '2025-09-22', TIMESTAMP '2025-11-07', INTERVAL 6 HOUR)) AS run
     FROM weather_cells
 ), archived AS (
-    SELECT split_part(file_path, '/', 3) AS folder, regexp_replace(split_part(file_path, '/', -1), '\.gz$', '') AS file_name
+    SELECT split_part(file_path, '/', 3) AS folder,
+           regexp_replace(split_part(file_path, '/', -1), '\.gz$', '') AS file_name
     FROM archive_files
     WHERE file_path LIKE 'weather/forecast/%/%'
 )

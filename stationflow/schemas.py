@@ -75,6 +75,14 @@ POLL_METADATA = {
 }
 BRONZE_LINEAGE = {"_source_file": "string", "_rescued_data": "string", "_ingested_at": "timestamp"}
 
+LIVE_STATUS_COLUMNS = {
+    "station_id": "string",
+    **typed("timestamp", "snapshot_ts", "last_reported"),
+    **typed("int", *INVENTORY_COUNTS, *OPERATING_FLAGS),
+    "fetched_at": "timestamp",
+    "run_id": "string",
+}
+
 # The weather values of the delivered forecast archive.
 FORECAST_VALUES = (
     "forecast_temperature_f",

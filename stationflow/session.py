@@ -18,14 +18,11 @@ from stationflow.sources.storage import StoragePath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Calendar expressions assume UTC, and Parquet keeps min/max statistics only for 64-bit timestamps.
-REQUIRED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# These tables compress tenfold and more. A small Parquet file is therefore worth splitting over cores, and
+# must not be taken for a table that is small enough to broadcast.
+PREFERRED_CONF = {"spark.sql.files.openCostInBytes": str(256 * 1024), "spark.sql.sources.fileCompressionFactor": "10"}
 
-# Feed text compresses about twentyfold, so even a small Parquet file is worth splitting over cores.
-PREFERRED_CONF = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+BROADCAST_ROWS = 500_000
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -35,6 +32,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Parquet keeps the min/max statistics that let time filters skip files only for 64-bit timestamps.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Jobs that run one after another share most of their generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("stationflow").config(map=options)
@@ -42,9 +43,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on, and its preferences where the caller has none."""
-    for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
+    """Set the time zone to UTC, as calendar expressions assume, and apply preferences where the caller has none."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     for key, value in PREFERRED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -94,13 +94,23 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_side(df: DataFrame) -> DataFrame:
+    """Compute and count the narrow side of a join, and have it broadcast if it is small, else sort-merged.
+
+    Use this where the other side has been exploded. Spark's size estimates ignore ``explode``, so left
+    to itself it may broadcast the side that is really the larger by far.
+    """
+    stored = freeze(df)
+    return stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread rows over before they multiply, which size-based planning cannot foresee."""
     return spark.sparkContext.defaultParallelism
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 10
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that short stages do not leave cores idle."""
     shared_folder(spark)

@@ -17,10 +17,9 @@ from stationflow.functions.calendar import NEW_YORK, local_date
 from stationflow.functions.columns import named
 from stationflow.functions.instants import DAY, HOUR
 from stationflow.operators.checks import require_columns, require_sound
-from stationflow.operators.cleaning import valid_polls
+from stationflow.operators.cleaning import newest_poll_times, valid_polls
 from stationflow.operators.compare import reconcile_counts
 from stationflow.operators.rows import literal_rows
-from stationflow.operators.snapshot import newest_poll_times
 from stationflow.schemas import BRONZE_LINEAGE, POLL_COLUMNS, POLL_KEY, ddl
 from stationflow.sources.storage import StoragePath
 from stationflow.sources.warehouse import Check, Layout, Table, Warehouse
@@ -131,7 +130,8 @@ class SharedExport:
 
     def reconcile_status(self, polls: DataFrame) -> DataFrame:
         """Each day's exported rows against its valid polls, and the run that exported it."""
-        counts = reconcile_counts(with_local_day(polls, self._zone), self.status.read(schema=ddl(POLL_COLUMNS)), DAY_COLUMN)
+        exported = self.status.read(schema=ddl(POLL_COLUMNS))
+        counts = reconcile_counts(with_local_day(polls, self._zone), exported, DAY_COLUMN)
         exported_by = self.log.read().select(F.explode("days").alias(DAY_COLUMN), "export_run")
         return counts.join(exported_by, DAY_COLUMN, "left").select(
             DAY_COLUMN, "exported_rows", "source_rows", "export_run", "is_match"
@@ -140,10 +140,8 @@ class SharedExport:
     def export_stations(self, silver_info: DataFrame) -> DataFrame:
         """Replace the station history and return it as read back; it is one file up to five million rows."""
         rows = silver_info.count()
-        files = max(1, math.ceil(rows / ROWS_PER_STATION_FILE))
-        return self.stations.replace(
-            portable(silver_info).repartition(files), check=lambda stored: require_sound(stored, STATION_TABLE, rows=rows)
-        )
+        history = portable(silver_info).repartition(max(1, math.ceil(rows / ROWS_PER_STATION_FILE)))
+        return self.stations.replace(history, check=lambda stored: require_sound(stored, STATION_TABLE, rows=rows))
 
     def import_into(self, warehouse: Warehouse) -> DataFrame:
         """Copy the days that the warehouse lacks, replace its station history, and take inventory of both."""

@@ -28,7 +28,9 @@ class LookupFiles:
         lookup = materialize(lookup)
         self._save(lookup, cell_representatives(lookup))
 
-    def extend(self, places: DataFrame, cells: DataFrame, strict: bool = False, max_new: int = MAX_NEW_PLACES) -> DataFrame:
+    def extend(
+        self, places: DataFrame, cells: DataFrame, strict: bool = False, max_new: int = MAX_NEW_PLACES
+    ) -> DataFrame:
         """Add unseen places and cells, keeping every old entry, and return the lookup with what changed.
 
         More than ``max_new`` additions set ``over_limit``, or fail if ``strict``. Without any, nothing is written.
@@ -42,7 +44,8 @@ class LookupFiles:
             new_cells = cell_representatives(additions).join(saved_cells, "location_id", "left_anti")
             self._save(saved.unionByName(additions.drop("is_new_cell")), saved_cells.unionByName(new_cells))
         old = saved.withColumns({"is_new": F.lit(False), "is_new_cell": F.lit(False)})
-        return old.unionByName(additions.withColumn("is_new", F.lit(True))).withColumn("over_limit", F.lit(added > max_new))
+        new = additions.withColumn("is_new", F.lit(True))
+        return old.unionByName(new).withColumn("over_limit", F.lit(added > max_new))
 
     def _save(self, lookup: DataFrame, cells: DataFrame) -> None:
         self.cells.replace(cells, Layout(file_format="json"))

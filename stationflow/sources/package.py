@@ -76,11 +76,12 @@ def verify_package(root: StoragePath) -> DataFrame:
     listed = root.spark.read.json(str(root / manifest["checksums"]), _CHECKSUM_SCHEMA)
     per_table = verify_files(listed, _checksums(root)).groupBy(F.col("package").alias("dataset"))
     found = per_table.agg(
-        *named(file_count="count(actual_size)", size_bytes="sum(actual_size)", is_verified=f"every(verdict = '{VERIFIED}')")
-    )
-    tables = literal_rows(
-        root.spark,
-        [(table["dataset"], table["folder"], ",".join(table["primary_key"]), table["row_count"]) for table in manifest["tables"]],
-        "dataset string, folder string, primary_key string, row_count bigint",
+        *named(
+            file_count="count(actual_size)",
+            size_bytes="sum(actual_size)",
+            is_verified=F.every(F.col("verdict") == VERIFIED),
+        )
     )
+    entries = [(t["dataset"], t["folder"], ",".join(t["primary_key"]), t["row_count"]) for t in manifest["tables"]]
+    tables = literal_rows(root.spark, entries, "dataset string, folder string, primary_key string, row_count bigint")
     return tables.join(found, "dataset", "left").fillna({"file_count": 0, "size_bytes": 0, "is_verified": False})

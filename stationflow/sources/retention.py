@@ -26,7 +26,8 @@ class Retention:
 
 def compacted(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """The same rows in evenly sized, sorted ranges, so that file statistics let readers skip most files."""
-    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    # The row's place in the stored table breaks ties, so even a mass of equal rows is split over several files.
+    return df.repartitionByRange(*cluster_by, F.monotonically_increasing_id()).sortWithinPartitions(*cluster_by)
 
 
 def apply_retention(table: Table, policy: Retention, now: datetime) -> DataFrame:

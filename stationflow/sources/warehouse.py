@@ -80,6 +80,11 @@ class Table:
         schema = StructType.fromJson(record["schema"])
         return self._load(self._versions.folder(record), schema, Layout(**record["layout"]))
 
+    def partitions(self) -> list[str]:
+        """The non-null values of the first partition column, sorted as text, from folder names alone."""
+        values = (name.partition("=")[2] for name in self.folder.children())
+        return [value for value in values if value not in ("", "__HIVE_DEFAULT_PARTITION__")]
+
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         schema = self.schema
@@ -150,8 +155,8 @@ class Table:
         stored already is skipped whole. ``time`` names a timestamp among the keys. Only the part of
         the table within the batch's time span is read, and that part is returned.
         """
-        if not self.exists():
-            return self.replace(batch)
+        if not (self.exists() and self.folder.children()):
+            return self.append(batch)
         batch = materialize(batch)
         span = time_bounds(batch, time)
         within_span = F.col(time).between(*span) if span else F.lit(False)

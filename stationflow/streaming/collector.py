@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.operators.documents import files_named
 from stationflow.operators.live import SNAPSHOT_KEY, collector_runs, daily_info_rows, live_status_rows, run_log
 from stationflow.operators.rows import time_bounds
-from stationflow.schemas import STATUS_FEED
+from stationflow.schemas import LIVE_STATUS_COLUMNS, STATUS_FEED, ddl
 from stationflow.session import materialize
 from stationflow.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ def collect_status(files: DataFrame, warehouse: Warehouse, min_stations: int = 1
     the next call offers the same files again, inserts nothing, and logs what the first call inserted.
     """
     live, log = warehouse.table(LIVE_STATUS), warehouse.table(RUN_LOG)
+    live.declare(StructType.fromDDL(ddl(LIVE_STATUS_COLUMNS)))
     pending = _unlogged(files_named(files, STATUS_FEED.name), log.read()) if log.exists() else files
     runs = materialize(collector_runs(pending, min_stations))
     merged = live.insert_absent(live_status_rows(runs), SNAPSHOT_KEY, time="snapshot_ts")

@@ -44,7 +44,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not ours.equals(theirs):
             row = next(i for i, (a, b) in enumerate(zip(ours, theirs, strict=True)) if a != b)
-            raise AssertionError(f"{name} differs: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {found} != {wanted}")
     return len(actual)
 
 

@@ -20,7 +20,9 @@ DAMAGE = {
     "exposure_bins": (["kind"], ["station_complex_id", "bin_utc"]),
     "subway_intervals": (["kind"], ["kind", "start_at"]),
     "subway_coverage": (["kind", "day_ny"], ["kind", "day_ny"]),
-    "billing_usage": (["record_id", "sku_name", "usage_date", "usage_start_time", "usage_end_time", "usage_quantity"], []),
+    "billing_usage": (
+        ["record_id", "sku_name", "usage_date", "usage_start_time", "usage_end_time", "usage_quantity"], []
+    ),
     "list_prices": (["sku_name", "price_start_time"], []),
 }
 # Tables whose rows with equal values in these columns are copies, and must stay so.
@@ -38,15 +40,13 @@ def roughen(source: Path, target: Path, seed: int = 7, share: float = 0.02) -> s
         # Wide tables get fewer nulls per column, so that most of their rows stay whole.
         null_share = share * min(1, 5 / table.num_columns) + 2 / len(table)
         donors = np.where(random.random(len(table)) < share, random.permutation(rows), rows)
-        columns = {
-            column: table[column].take(
-                pa.array(donors if column in key else rows, mask=(random.random(len(table)) < null_share) & (column not in filled))
-            )
-            for column in table.column_names
-        }
+        columns = {}
+        for column in table.column_names:
+            nulls = (random.random(len(table)) < null_share) & (column not in filled)
+            columns[column] = table[column].take(pa.array(donors if column in key else rows, mask=nulls))
         damaged = pa.table(columns)
         if key or name in COPY_KEYS:
-            hot = np.full(len(table) // 2, random.choice(rows))
-            damaged = damaged.take(random.permutation(np.concatenate([rows, random.choice(rows, len(table) // 20), hot])))
+            hot, repeats = np.full(len(table) // 2, random.choice(rows)), random.choice(rows, len(table) // 20)
+            damaged = damaged.take(random.permutation(np.concatenate([rows, repeats, hot])))
         pq.write_table(damaged, target / f"{name}.parquet")
     return str(target)

@@ -40,17 +40,23 @@ def table(spark):
 
 def forecast_file(name, retrieved, temperatures):
     hourly = {"time": ["2025-10-01T10:00", "2025-10-01T11:00", "soon"], "temperature_2m": temperatures}
-    body = {"fetched_at": at(retrieved).isoformat(), "location_id": "c", "model": "gfs_hrrr", "payload": {"hourly": hourly}}
+    body = {
+        "fetched_at": at(retrieved).isoformat(), "location_id": "c", "model": "gfs_hrrr", "payload": {"hourly": hourly}
+    }
     return archived(f"weather/forecast/c/hrrr_{name}.json", json.dumps(body))
 
 
 def test_one_bad_forecast_value_costs_only_itself(table):
     hours = weather.forecast_hours(table("archive_files", [forecast_file("a", 0, ["n/a", 2.5])]))
-    assert tuples(hours, "hour_index", "valid_at_utc", "temperature_2m") == [(0, at(0), None), (1, at(60), 2.5), (2, None, None)]
+    assert tuples(hours, "hour_index", "valid_at_utc", "temperature_2m") == [
+        (0, at(0), None), (1, at(60), 2.5), (2, None, None)
+    ]
 
 
 def test_an_example_gets_the_newest_forecast_that_it_could_have_known(frame, table):
-    files = [forecast_file("old", 1, [1, 2]), forecast_file("new", 30, [None, 20]), forecast_file("newest", 61, [100, 200])]
+    files = [
+        forecast_file("old", 1, [1, 2]), forecast_file("new", 30, [None, 20]), forecast_file("newest", 61, [100, 200])
+    ]
     examples = frame([("s", at(15 * i)) for i in range(8)], f"station_id string, {TIME} timestamp")
     cells = frame([("s", "c")], "station_id string, location_id string")
     enriched = weather_joins.with_known_forecast(examples, cells, weather.forecast_hours(table("archive_files", files)))
@@ -61,11 +67,19 @@ def test_an_example_gets_the_newest_forecast_that_it_could_have_known(frame, tab
 
 def test_every_verdict_on_a_delivery(table):
     sound = {"size": 2, "sha256": hashlib.sha256("é".encode()).hexdigest()}
-    entries = [{"path": path, **sound} for path in ("ok", "missing", "listed_twice", "listed_twice", "../unsafe_path", None)]
-    entries += [{"path": "size_mismatch", "sha256": sound["sha256"]}, {"path": "hash_mismatch", "size": 2, "sha256": "0"}]
-    files = [archived(f"in/p/{name}", "é") for name in ("ok", "unlisted", "listed_twice", "size_mismatch", "hash_mismatch")]
+    entries = [
+        {"path": path, **sound} for path in ("ok", "missing", "listed_twice", "listed_twice", "../unsafe_path", None)
+    ]
+    entries += [
+        {"path": "size_mismatch", "sha256": sound["sha256"]}, {"path": "hash_mismatch", "size": 2, "sha256": "0"}
+    ]
+    files = [
+        archived(f"in/p/{name}", "é") for name in ("ok", "unlisted", "listed_twice", "size_mismatch", "hash_mismatch")
+    ]
     files.append(archived("in/p/manifest.json", json.dumps({"files": entries})))
-    verdicts = tuples(manifests.verify_archived_packages(table("archive_files", files), "in/"), "relative_path", "verdict")
+    verdicts = tuples(
+        manifests.verify_archived_packages(table("archive_files", files), "in/"), "relative_path", "verdict"
+    )
     assert len(verdicts) == 7
     assert all(path.removeprefix("../") == verdict for path, verdict in verdicts)
 
@@ -73,7 +87,12 @@ def test_every_verdict_on_a_delivery(table):
 def class_forecast(origin, **changes):
     origin = utc(origin)
     run, target = origin - 7 * HOUR, origin + HOUR
-    row = {"weather_request_class": 1, "forecast_origin_utc": origin, "forecast_horizon": 1, "representative_location_id": 1}
+    row = {
+        "weather_request_class": 1,
+        "forecast_origin_utc": origin,
+        "forecast_horizon": 1,
+        "representative_location_id": 1,
+    }
     row |= {"target_hour_utc": target, "valid_time_utc": target, "is_fallback_weather_run": False}
     row |= {"selected_model_run_utc": run, "selected_run_available_utc": origin, "selected_run_age_hours": 7}
     row |= {"weather_lead_hours": 8, "selected_forecast_hours": 48}
@@ -84,7 +103,9 @@ def class_forecast(origin, **changes):
 
 def test_an_extension_must_bring_back_every_row_of_the_months_it_replaces(spark, tmp_path, settings, warehouse):
     october, november, later = (class_forecast(f"2025-{day}:00") for day in ("10-31T23", "11-01T00", "11-01T02"))
-    base_dir = deliver(tmp_path / "base", class_forecasts=[october, november, class_forecast("2025-10-01", forecast_horizon=9)])
+    base_dir = deliver(
+        tmp_path / "base", class_forecasts=[october, november, class_forecast("2025-10-01", forecast_horizon=9)]
+    )
     forecast_jobs.class_forecast_publish(spark, base_dir, settings)
     assert values(warehouse.table("quarantined_forecasts").read(), "forecast_horizon") == [9]
     with pytest.raises(AlreadyExistsError):
@@ -99,7 +120,9 @@ def test_an_extension_must_bring_back_every_row_of_the_months_it_replaces(spark,
     extended = extend("whole", [november, later])
     provenance = tuples(extended, "forecast_origin_utc", "dataset_build_id", "source_dataset_build_id", "is_added")
     assert [row[1:] for row in provenance] == [("v2", "v1", False), ("v2", "v2", False), ("v2", "v2", True)]
-    assert values(warehouse.table("missing_forecast_origins").read(), "forecast_origin_utc") == [utc("2025-11-01T01:00")]
+    assert values(warehouse.table("missing_forecast_origins").read(), "forecast_origin_utc") == [
+        utc("2025-11-01T01:00")
+    ]
     assert warehouse.table("class_forecasts_v1").read().count() == 2
 
 
@@ -112,7 +135,9 @@ def test_a_strict_mapping_refuses_distant_stations(spark, tmp_path, settings, wa
 
 
 def test_an_older_record_stands_in_only_before_a_cutoff(table):
-    rows = [info_row("a", at(0), lat="40.000004"), info_row("a", at(1), lat="40.000005"), info_row(" a ", at(2), lat="NaN")]
+    rows = [
+        info_row("a", at(0), lat="40.000004"), info_row("a", at(1), lat="40.000005"), info_row(" a ", at(2), lat="NaN")
+    ]
     silver = cleaning.refine_info(table("bronze_info", rows))
     columns = ("station_id", "lat", "invalid_coordinates", "location_versions")
     assert tuples(audit_stations(silver), *columns) == [("a", None, True, 2)]
@@ -155,16 +180,31 @@ def test_a_publication_is_visible_strictly_within_three_hours(table):
 def test_each_event_counts_once_however_many_routes_it_shares_with_a_station(frame, table):
     rng, lines = random.Random(8), ["1", "2", "3", "A", "B", "C", "GS", "H"]
     served = {f"s{i}": set(rng.sample(lines, i % 8)) for i in range(24)}
-    events = [(rng.randrange(1, 60), rng.sample([*lines, "S", "?"], rng.randrange(1, 8)), rng.random() < 0.5) for _ in range(40)]
+    events = [
+        (rng.randrange(1, 60), rng.sample([*lines, "S", "?"], rng.randrange(1, 8)), rng.random() < 0.5)
+        for _ in range(40)
+    ]
     published = [
-        {"alert_id": i, "event_id": i, "published_at": at(minute), "affected": " | ".join(symbols), "status_label": "Delays" * late}
+        {
+            "alert_id": i,
+            "event_id": i,
+            "published_at": at(minute),
+            "affected": " | ".join(symbols),
+            "status_label": "Delays" * late,
+        }
         for i, (minute, symbols, late) in enumerate(events)
     ]
     stations = frame([(station,) for station in served], "station_id string")
-    routes = frame([(station, route) for station in served for route in served[station]], "station_id string, route_id string")
-    features = records(alerts.station_alert_features(table("subway_alerts", published * 2), stations, routes, Period(at(0), at(61))))
-
-    assert [row["recent_event_count"] for row in features if row["forecast_origin_utc"] == at(0)] == [None] * len(served)
+    routes = frame(
+        [(station, route) for station in served for route in served[station]], "station_id string, route_id string"
+    )
+    features = records(
+        alerts.station_alert_features(table("subway_alerts", published * 2), stations, routes, Period(at(0), at(61)))
+    )
+
+    assert [
+        row["recent_event_count"] for row in features if row["forecast_origin_utc"] == at(0)
+    ] == [None] * len(served)
     for row in (row for row in features if row["forecast_origin_utc"] == at(60)):
         own = served[row["station_id"]]
         on_shuttle = bool(own & {"GS", "H"})
@@ -176,10 +216,15 @@ def test_each_event_counts_once_however_many_routes_it_shares_with_a_station(fra
 
 
 def test_the_newest_polls_are_found_behind_disputed_ones_and_long_outages(table):
-    rows = [status_row("a", at(0), 4), status_row("gone", at(0)), status_row("a", at(90_000), 1), status_row("new", at(90_000))]
+    rows = [
+        status_row("a", at(0), 4),
+        status_row("gone", at(0)),
+        status_row("a", at(90_000), 1),
+        status_row("new", at(90_000)),
+    ]
     rows += [status_row("a", at(95_000), bikes) for bikes in (1, 2)] + [status_row(None, at(99_000))]
     silver = cleaning.refine_status(table("bronze_status", rows))
-    times = snapshot.newest_poll_times(silver, 3)
+    times = cleaning.newest_poll_times(silver, 3)
     assert times == [at(90_000), at(0)]
     changes = tuples(snapshot.snapshot_changes(silver, times), "station_id", "presence", "bike_change")
     assert changes == [("a", "both", -3), ("gone", "removed", None), ("new", "added", None)]
@@ -197,7 +242,12 @@ def test_a_station_without_slots_has_a_band_but_no_share_bucket(frame):
 def test_usage_is_priced_by_every_period_in_force_but_counted_once(table):
     periods = [(0, 10, "1"), (10, 20, "2"), (15, 18, "0.5"), (30, None, "0.005"), (0, None, None), (9, 3, "100")]
     prices = [
-        {"sku_name": "s", "price_start_time": at(start), "price_end_time": end and at(end), "pricing": {"default": p and Decimal(p)}}
+        {
+            "sku_name": "s",
+            "price_start_time": at(start),
+            "price_end_time": end and at(end),
+            "pricing": {"default": p and Decimal(p)},
+        }
         for start, end, p in periods
     ]
     record = {"sku_name": "s", "usage_date": date(2025, 10, 1), "usage_quantity": Decimal(-1)}

@@ -47,7 +47,9 @@ def test_a_shorter_look_back_gives_the_same_hours(spark, data_root):
     first_hour = everything[len(everything) // 2]["hour_utc"]
     recent = records(jobs.hourly_log_loss(spark, data_dir, Settings(monitor_since=first_hour + 20 * MINUTE)), *key)
     expected = [row for row in everything if row["hour_utc"] >= first_hour]
-    assert [(row["hour_utc"], row["predictions"]) for row in recent] == [(row["hour_utc"], row["predictions"]) for row in expected]
+    assert [(row["hour_utc"], row["predictions"]) for row in recent] == [
+        (row["hour_utc"], row["predictions"]) for row in expected
+    ]
     assert [row["log_loss"] for row in recent] == pytest.approx([row["log_loss"] for row in expected])
 
 

@@ -35,8 +35,8 @@ def test_live_counts_take_booleans_but_no_padding(check):
 
 
 def test_booleans(check):
-    cases = {"1": True, " YES ": True, "t": True, "0": False, "False": False, "n": False, "2": None, "": None}
-    check(parsing.parse_bool("x"), cases)
+    cases = {"1": True, " YES ": True, "t": True, "0": False, "False": False, "n": False, "2": None, "y\n": None}
+    check(parsing.parse_bool("x"), {**cases, "true": True, "y": True, "f": False, "no": False, "on": None, "": None})
 
 
 def test_decimals(check):
@@ -47,11 +47,14 @@ def test_decimals(check):
 
 def test_epoch_seconds_refuse_milliseconds_and_signs(check):
     check(parsing.parse_epoch_seconds("x"), {" 1759312800 ": START, "1759312800000": None, "-5": None, "+5": None})
+    check(parsing.parse_epoch_seconds("x"), {"1759312800": START, "+759312800": None, "759312800\n": None})
 
 
 def test_iso_instants(check):
     same = ["2025-10-01T10:00", "2025-10-01T10:00Z", "2025-10-01T06:00:00-04:00", "2025-10-01T10:00:00.000+00:00"]
-    check(parsing.parse_instant("x"), {**dict.fromkeys(same, START), "2025": None, "2025-13-01T10:00": None, "now": None})
+    check(
+        parsing.parse_instant("x"), {**dict.fromkeys(same, START), "2025": None, "2025-13-01T10:00": None, "now": None}
+    )
 
 
 @pytest.mark.parametrize(

@@ -100,7 +100,9 @@ def test_nearest_site_matches_comparing_all_pairs(frame, limit_km):
 
 
 def test_repeats_agree_only_if_their_nulls_are_in_the_same_places(frame):
-    data = [("same", 1, None), ("same", 1, None), ("moved", 1, None), ("moved", None, 1), ("value", 1, 1), ("value", 1, 2)]
+    data = [
+        ("same", 1, None), ("same", 1, None), ("moved", 1, None), ("moved", None, 1), ("value", 1, 1), ("value", 1, 2)
+    ]
     settled = keys.settle_repeats(frame(data, "k string, a int, b int"), ["k"])
     assert values(settled.where("is_conflicting"), "k") == ["moved", "value"]
     assert records(keys.without_conflicts(settled)) == [{"k": "same", "a": 1, "b": None}]
@@ -162,7 +164,9 @@ def test_time_slices_and_batches(frame):
 
 
 def test_an_interval_touches_the_hours_that_it_overlaps(frame):
-    spans = {"ends on the hour": (30, 120), "clipped": (-600, 1), "empty": (5, 5), "reversed": (90, 10), "late": (300, 400)}
+    spans = {
+        "ends on the hour": (30, 120), "clipped": (-600, 1), "empty": (5, 5), "reversed": (90, 10), "late": (300, 400)
+    }
     data = [(name, at(start), at(end)) for name, (start, end) in spans.items()] + [("open", at(0), None)]
     hours = panels.touched_hours(frame(data, "name string, s timestamp, e timestamp"), "s", "e", Period(at(0), at(300)))
     assert Counter(values(hours, "name")) == {"ends on the hour": 2, "clipped": 1}

@@ -30,7 +30,10 @@ def readings(frame):
 
 def test_a_foreign_table_is_mapped_with_defaults_and_bounds(frame):
     millis = [int(at(m).timestamp() * 1000) for m in (0, 5)]
-    foreign = frame([(7, millis[0], "3", 4), (7, millis[1], "3", 4), (None, millis[0], "1", 1)], "id int, t long, bikes string, docks long")
+    foreign = frame(
+        [(7, millis[0], "3", 4), (7, millis[1], "3", 4), (None, millis[0], "1", 1)],
+        "id int, t long, bikes string, docks long",
+    )
     (row,) = records(standard.standard_status(standard.standard_readings(foreign, FOREIGN_MAP, at(0), at(5))))
     assert (row["station_id"], row["snapshot_ts"], row["num_bikes_available"]) == ("7", at(0), 3)
     assert (row["is_renting"], row["num_ebikes_available"], row["last_reported"]) == (1, None, None)
@@ -62,18 +65,24 @@ def test_a_tolerance_longer_than_the_step_carries_a_state_forward(readings):
 
 def test_unknown_states_end_episodes_and_exclude_their_neighbours(readings):
     bikes = [0, 0, 1, 0, 0, None, 0, 0, 0, 0]
-    labels = grid.with_labels(grid.grid_states(readings([("a", 15 * i, b) for i, b in enumerate(bikes) if b is not None])))
+    labels = grid.with_labels(
+        grid.grid_states(readings([("a", 15 * i, b) for i, b in enumerate(bikes) if b is not None]))
+    )
     assert values(grid_reports.stockout_episodes(labels), "minutes", "start_time") == [30, 15, 45]
-    assert values(labels, "exclusion_reason", grid.TIME)[3:6] == [None, "no_fresh_snapshot_at_t_plus_h", "no_fresh_snapshot_at_t"]
+    assert values(labels, "exclusion_reason", grid.TIME)[3:6] == [
+        None, "no_fresh_snapshot_at_t_plus_h", "no_fresh_snapshot_at_t"
+    ]
     require_sound(labels, "labels", grid.GRID_KEY, grid.example_defects())
     with pytest.raises(DataQualityError, match="snapshots_after_grid_time"):
-        require_sound(labels.withColumn("snapshot_ts", F.col("label_snapshot_ts")), "labels", (), grid.example_defects())
+        require_sound(
+            labels.withColumn("snapshot_ts", F.col("label_snapshot_ts")), "labels", (), grid.example_defects()
+        )
 
 
 def test_cadence_quantiles_keep_their_rank_bound(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    select = """SELECT (epoch(snapshot_ts) - lag(epoch(snapshot_ts)) OVER (PARTITION BY station_id ORDER BY snapshot_ts)) / 60
-                FROM standard_status"""
+    select = """SELECT (epoch(snapshot_ts) - lag(epoch(snapshot_ts)) OVER by_time) / 60
+                FROM standard_status WINDOW by_time AS (PARTITION BY station_id ORDER BY snapshot_ts)"""
     with connect(data_dir) as connection:
         every = [gap for (gap,) in connection.execute(with_definitions(select)).fetchall()]
     gaps = np.sort([gap for gap in every if gap is not None])
@@ -112,7 +121,9 @@ def test_the_embargo_is_the_hour_before_each_start(frame):
         test + WEEK + DAY - MINUTE: "test",
     }
     examples = frame([(time,) for time in expected], f"{grid.TIME} timestamp")
-    assert dict(tuples(splits.chronological_split(examples, splits.find_split_bounds(examples)), grid.TIME, "split")) == expected
+    assert dict(
+        tuples(splits.chronological_split(examples, splits.find_split_bounds(examples)), grid.TIME, "split")
+    ) == expected
 
     short = examples.where(F.col(grid.TIME) >= val)
     assert splits.find_split_bounds(short) is None
@@ -125,7 +136,8 @@ def labelled(frame):
 
     def build(rows):
         data = [(station, at(0) + week * WEEK, 0, 0, label, 0) for station, week, label in rows]
-        schema = f"station_id string, {grid.TIME} timestamp, is_empty_now int, is_full_now int, empty_label int, full_label int"
+        schema = f"""station_id string, {grid.TIME} timestamp,
+                     is_empty_now int, is_full_now int, empty_label int, full_label int"""
         return priors.with_habit_key(frame(data, schema))
 
     return build

@@ -40,7 +40,9 @@ def data_dir(spark, tmp_path_factory):
     files = [archived(f"z/status_{m}.json", envelope(at(END + m), live)) for m in (-3, 2)]
     files += [archived("z/status_closing.json", envelope(at(END + 600), live[3:]))]
     listed = [info_row(station, at(0), capacity="8") for station in "abc"]
-    return deliver(tmp_path_factory.mktemp("grid"), bronze_status=rows + rows[:99], bronze_info=listed, archive_files=files)
+    return deliver(
+        tmp_path_factory.mktemp("grid"), bronze_status=rows + rows[:99], bronze_info=listed, archive_files=files
+    )
 
 
 @pytest.fixture(scope="module")
@@ -75,10 +77,20 @@ def test_the_comparison_agrees_with_its_stored_test_predictions(comparison, publ
     predictions = published.table("grid_test_predictions").read().toArrow().to_pandas()
     assert len(comparison) == 10
     for (outcome, model), row in comparison.iterrows():
-        label, score = (predictions[predictions.model == model][f"{name}_{outcome}"] for name in ("observed", "probability"))
+        label, score = (
+            predictions[predictions.model == model][f"{name}_{outcome}"] for name in ("observed", "probability")
+        )
         found = (row.test_rows, row.test_average_precision, row.test_roc_auc, row.test_brier, row.test_f1)
         brier = ((score - label) ** 2).mean()
-        assert found == pytest.approx((len(label), average_precision(label, score), roc_auc(label, score), brier, f1(label, score >= row.threshold)))
+        assert found == pytest.approx(
+            (
+                len(label),
+                average_precision(label, score),
+                roc_auc(label, score),
+                brier,
+                f1(label, score >= row.threshold),
+            )
+        )
 
 
 def test_thresholds_are_chosen_on_validation_rows(spark, data_dir, options, comparison):
@@ -86,7 +98,9 @@ def test_thresholds_are_chosen_on_validation_rows(spark, data_dir, options, comp
     for model, name in (("persistence_calibrated", "p_calibrated_full"), ("station_hour_prior", "p_prior_full")):
         best = max(sorted(rows[name].unique()), key=lambda cut, score=rows[name]: f1(rows.full_label, score >= cut))
         row = comparison.loc["full", model]
-        assert (row.threshold, row.val_average_precision) == pytest.approx((best, average_precision(rows.full_label, rows[name])))
+        assert (row.threshold, row.val_average_precision) == pytest.approx(
+            (best, average_precision(rows.full_label, rows[name]))
+        )
 
 
 def test_the_better_learner_is_champion_and_beats_persistence(comparison, published):
@@ -111,11 +125,15 @@ def test_live_scoring_covers_unseen_stations_and_adds_nothing_twice(spark, data_
 
 
 def test_shuffling_finds_the_group_that_matters(spark, data_dir, options, comparison):
-    importance = pd.DataFrame(records(jobs.permutation_importance(spark, data_dir, options))).set_index(["outcome", "feature_group"])
+    importance = pd.DataFrame(records(jobs.permutation_importance(spark, data_dir, options))).set_index(
+        ["outcome", "feature_group"]
+    )
     for outcome in ("empty", "full"):
         groups, champion = importance.loc[outcome], comparison.loc[outcome].query("is_champion")
         assert groups.base_average_precision.tolist() == pytest.approx([champion.val_average_precision.item()] * 5)
-        assert (groups.drop_mean.idxmax(), groups.drop_mean["freshness"], groups.n_features.sum()) == ("current_state", 0, 24)
+        assert (groups.drop_mean.idxmax(), groups.drop_mean["freshness"], groups.n_features.sum()) == (
+            "current_state", 0, 24
+        )
 
 
 def test_both_learners_score_every_held_out_row(spark, data_dir, options, comparison):
@@ -127,7 +145,9 @@ def test_both_learners_score_every_held_out_row(spark, data_dir, options, compar
 
 
 def test_ablation_adds_groups_cumulatively(spark, data_dir, options, comparison):
-    steps = pd.DataFrame(records(jobs.feature_ablation(spark, data_dir, replace(options, boosting=Boosting(max_trees=2))), "step"))
+    steps = pd.DataFrame(
+        records(jobs.feature_ablation(spark, data_dir, replace(options, boosting=Boosting(max_trees=2))), "step")
+    )
     for outcome, rows in steps.groupby("outcome"):
         persistence, *learned = rows.val_average_precision
         assert rows.n_features.tolist() == [1, 10, 10, 16, 16, 21, 21, 23, 23, 24, 24]
@@ -137,19 +157,25 @@ def test_ablation_adds_groups_cumulatively(spark, data_dir, options, comparison)
 
 def test_each_repeat_is_another_permutation_of_all_rows(spark):
     rows = spark.range(45_000).selectExpr("id", "id AS v")
-    donated = explain.with_donors(rows, ["id"], ["v"], 2, seed=1).selectExpr("repeat", "id", "donor.v").toArrow().to_pandas()
+    donated = explain.with_donors(rows, ["id"], ["v"], 2, seed=1).selectExpr(
+        "repeat", "id", "donor.v"
+    ).toArrow().to_pandas()
     first, second = (group.sort_values("id").v.to_numpy() for _, group in donated.groupby("repeat"))
     assert sorted(first) == sorted(second) == list(range(45_000))
     assert (first == second).mean() < 0.01 and abs(np.corrcoef(first, np.arange(45_000))[0, 1]) < 0.03
 
 
 def test_reloaded_trees_score_the_same_even_if_no_row_could_be_held_out(frame, warehouse):
-    rows = frame([(None if i == 3 else i, float(i > 9), False) for i in range(20)], f"x int, label double, {HELD_OUT} boolean")
+    rows = frame(
+        [(None if i == 3 else i, float(i > 9), False) for i in range(20)], f"x int, label double, {HELD_OUT} boolean"
+    )
     preparation = Preparation(fit_scales(rows, ["x"]), mark_missing=True)
     model = fit_boosted_trees(preparation, preparation.vectors(rows, ["label", HELD_OUT]), Boosting(min_leaf_rows=1))
     ModelStore(warehouse).save("m", model, CHAMPION)
     reloaded = ModelStore(warehouse).load("m").model
-    assert values(reloaded.score(rows), "probability", "x") == values(model.score(rows), "probability", "x") == values(rows, "label", "x")
+    assert values(reloaded.score(rows), "probability", "x") == values(model.score(rows), "probability", "x") == values(
+        rows, "label", "x"
+    )
 
 
 def test_a_history_too_short_to_split_gives_no_champion_and_no_scores(spark, tmp_path):

@@ -33,7 +33,9 @@ def test_values_stay_as_written_and_misfits_are_rescued(spark):
     files = spark.createDataFrame(arrow_table("archive_files", [archived("info_1.json", body)]))
 
     first, *others = records(feeds.bronze_rows(files, INFO_FEED), "station_index")
-    expected = {"station_id": "7", "name": '[closed] É "x": 1.50', "short_name": ": 2.50", "lat": "40.70", "lon": "-7.4e1"}
+    expected = {
+        "station_id": "7", "name": '[closed] É "x": 1.50', "short_name": ": 2.50", "lat": "40.70", "lon": "-7.4e1"
+    }
     expected |= {"capacity": None, "has_kiosk": "true", "rental_methods": None, "fetched_at": at(0)}
     assert {name: first[name] for name in expected} == expected
     assert (first["rental_uris"]["ios"], first["eightd_station_services"][0]["id"]) == ("app://7", "1")
@@ -47,7 +49,9 @@ def test_values_stay_as_written_and_misfits_are_rescued(spark):
 def test_files_without_stations_leave_one_row(spark):
     sound = envelope(at(0), stations("a"))
     # Deliberately corrupted text, made up for the test.
-    unreadable = [sound[:-20], sound[:-1], sound + "}", sound + " x", sound + sound, "", "<html>", sound.replace('"', "'")]
+    unreadable = [
+        sound[:-20], sound[:-1], sound + "}", sound + " x", sound + sound, "", "<html>", sound.replace('"', "'")
+    ]
     empty = [envelope(at(0), listed) for listed in ([], None, {"station_id": "a"})]
     rows = [archived(f"status_{i:02}.json.gz", body) for i, body in enumerate([*unreadable, *empty, "[]"])]
     files = spark.createDataFrame(arrow_table("archive_files", [*rows, archived("status_dir/other.json", sound)]))
@@ -55,7 +59,9 @@ def test_files_without_stations_leave_one_row(spark):
     bronze = records(feeds.bronze_rows(files, STATUS_FEED), "_source_file")
     assert [(row["station_index"], row["station_id"]) for row in bronze] == [(-1, None)] * len(rows)
     assert [row["fetched_at"] for row in bronze] == [None] * len(unreadable) + [at(0)] * len(empty) + [None]
-    assert [json.loads(row["_rescued_data"])["_unreadable_text"] for row in bronze if row["_rescued_data"]] == unreadable
+    assert [
+        json.loads(row["_rescued_data"])["_unreadable_text"] for row in bronze if row["_rescued_data"]
+    ] == unreadable
 
 
 def test_raw_files_are_ingested_once_even_if_they_arrive_very_late(spark, tmp_path, settings):
@@ -94,7 +100,9 @@ def test_silver_takes_history_and_ingested_rows_once_and_reports_recent_repeats(
     settings = replace(settings, now=at(60), files_per_batch=1)
     deliver(tmp_path, bronze_status=[status_row("a", at(0), bikes="n/a"), status_row("b", None, bikes=None)])
     data_dir = deliver(tmp_path, bronze_status=[status_row("c", at(0), bikes=-1, last_reported="86400")])
-    flags = ("station_id", "_has_parse_error", "_required_value_missing", "_has_negative_count", "_last_reported_placeholder")
+    flags = (
+        "station_id", "_has_parse_error", "_required_value_missing", "_has_negative_count", "_last_reported_placeholder"
+    )
     expected = [("a", True, True, False, False), ("b", False, True, False, False), ("c", False, False, True, True)]
     assert tuples(jobs.silver_status(spark, data_dir, settings), *flags) == expected
 
@@ -107,7 +115,9 @@ def test_silver_takes_history_and_ingested_rows_once_and_reports_recent_repeats(
 
 
 def test_disputed_and_missing_keys_are_quarantined(spark, tmp_path, settings, warehouse):
-    rows = [status_row("agree", at(0), bikes) for bikes in ("5", " +5")] + [status_row("differ", at(0), b) for b in (5, None)]
+    rows = [status_row("agree", at(0), bikes) for bikes in ("5", " +5")] + [
+        status_row("differ", at(0), b) for b in (5, None)
+    ]
     data_dir = deliver(tmp_path, bronze_status=[*rows, status_row("  ", at(0)), status_row("timeless", None)])
     assert values(valid_polls(spark, data_dir, settings), "station_id") == ["agree"]
     quarantined = tuples(warehouse.table("quarantined_polls").read(), "reason", "station_id")
@@ -116,7 +126,9 @@ def test_disputed_and_missing_keys_are_quarantined(spark, tmp_path, settings, wa
 
 def test_a_collector_that_stops_before_logging_counts_nothing_twice(spark, tmp_path, settings, monkeypatch):
     settings = replace(settings, min_payload_stations=2)
-    data_dir = deliver(tmp_path, archive_files=[status_file(0, stations("a", "b", "a")), status_file(1, stations("z", None))])
+    data_dir = deliver(
+        tmp_path, archive_files=[status_file(0, stations("a", "b", "a")), status_file(1, stations("z", None))]
+    )
     jobs.live_status_merge(spark, data_dir, settings)
 
     def stop(*_):
@@ -127,7 +139,9 @@ def test_a_collector_that_stops_before_logging_counts_nothing_twice(spark, tmp_p
         patch.setattr(collector, "run_log", stop)
         jobs.live_status_merge(spark, data_dir, settings)
 
-    log = tuples(jobs.collector_run_log(spark, data_dir, settings), "run_at", "status", "stations_in_payload", "rows_inserted")
+    log = tuples(
+        jobs.collector_run_log(spark, data_dir, settings), "run_at", "status", "stations_in_payload", "rows_inserted"
+    )
     assert log == [(at(0), "OK", 3, 2), (at(1), "FAILED", 1, None), (at(5), "OK", 2, 1)]
     live = jobs.live_status_merge(spark, data_dir, settings)
     assert tuples(live, "station_id", "num_bikes_available") == [("a", 3), ("b", 3), ("c", 9)]
@@ -137,7 +151,9 @@ def test_only_the_first_listing_of_a_utc_day_is_kept(spark, tmp_path, settings):
     def listing(minutes, station):
         return archived(f"feeds/{station}/info_{minutes}.json", envelope(at(minutes), [{"station_id": station}]))
 
-    data_dir = deliver(tmp_path, archive_files=[listing(-5, None), listing(0, "a"), listing(0, "b"), listing(9, "late")])
+    data_dir = deliver(
+        tmp_path, archive_files=[listing(-5, None), listing(0, "a"), listing(0, "b"), listing(9, "late")]
+    )
     assert values(jobs.live_info_daily_append(spark, data_dir, settings), "station_id") == ["a", "b"]
     deliver(tmp_path, archive_files=[listing(-9, "straggler"), listing(14 * 60, "tomorrow")])
     assert values(jobs.live_info_daily_append(spark, data_dir, settings), "station_id") == ["a", "b", "tomorrow"]

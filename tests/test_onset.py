@@ -86,7 +86,9 @@ def test_rates_and_targets_do_not_depend_on_block_size(frame, history, polls, bl
 def test_one_pass_equals_joining_the_two_gold_tables(frame, polls):
     versions = frame([("a", at(500), "A", 20, 40.75, -73.99)], VERSION_SCHEMA)
     joined = onset.join_targets(onset.build_predictors(polls, versions), onset.target_table(polls))
-    assert records(onset.build_predictors(polls, versions, with_targets=True), "fetched_at") == records(joined, "fetched_at")
+    assert records(onset.build_predictors(polls, versions, with_targets=True), "fetched_at") == records(
+        joined, "fetched_at"
+    )
 
 
 def test_the_hours_around_scored_polls_give_their_exact_targets(frame, history, polls):

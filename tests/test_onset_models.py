@@ -15,6 +15,7 @@ from stationflow.functions.instants import DAY, MINUTE
 from stationflow.models import onset as onset_models
 from stationflow.models.features import fit_scales
 from stationflow.models.store import CHALLENGER, ModelStore
+from stationflow.models.tuning import C_GRID
 from stationflow.operators.splits import FoldRules
 from stationflow.plans.catalog import with_definitions
 from stationflow.plans.onset_models import jobs
@@ -42,7 +43,9 @@ def data_dir(spark, folder):
             tide = 0.4 * math.sin(i / 288 * math.tau + station)
             bikes = min(max(bikes + round(rng.gauss(tide, 1)), 0), 10 + station)
             rows.append(status_row(f"s{station}", at(5 * i), bikes, 10 + station - bikes))
-    rows += [status_row("stale", at(END - 11)), status_row("out", at(END), 0), status_row("shut", at(END), is_installed="0")]
+    rows += [
+        status_row("stale", at(END - 11)), status_row("out", at(END), 0), status_row("shut", at(END), is_installed="0")
+    ]
     listed = [info_row(f"s{i}", at(0), capacity=str(10 + i), lat=str(40.7 + i / 50)) for i in range(4)]
     return deliver(folder, bronze_status=[*rows, *rows[:50], status_row(None, None)], bronze_info=listed)
 
@@ -71,7 +74,8 @@ def exact_probabilities(train, rows, outcome, c=0.25, variant="geographic"):
     filled = numeric.fillna(numeric.median())
 
     def design(df):
-        scaled = (df[numeric.columns].astype(float).fillna(numeric.median()) - filled.mean()) / filled.std().replace(0, np.inf)
+        centred = df[numeric.columns].astype(float).fillna(numeric.median()) - filled.mean()
+        scaled = centred / filled.std().replace(0, np.inf)
         cells = [df.geographic_cell == cell for cell in train.geographic_cell.unique() if variant != "baseline"]
         waves = [df[name] for name in HARMONICS if variant == "geography_time"]
         products = [a * b for a, b in combinations(waves, 2)] + [cell * wave for cell in cells for wave in waves]
@@ -102,7 +106,9 @@ def test_stored_models_score_fresh_eligible_stations_once(spark, data_dir, share
     assert batch == records(jobs.score_latest_polls(spark, data_dir, shared_settings), "station_id")
     newest = examples[examples.fetched_at == at(END)].sort_values("station_id")
     assert [row["station_id"] for row in batch] == newest.station_id.tolist()
-    assert (batch[0]["bike_state"], batch[0]["dock_state"], batch[-1]["bike_state"]) == ("stocked_out", "eligible", "unknown")
+    assert (batch[0]["bike_state"], batch[0]["dock_state"], batch[-1]["bike_state"]) == (
+        "stocked_out", "eligible", "unknown"
+    )
     for outcome in ("bike", "dock"):
         for row, exact in zip(batch, exact_probabilities(examples, newest, outcome), strict=True):
             is_eligible = row[f"{outcome}_state"] == "eligible"
@@ -110,9 +116,14 @@ def test_stored_models_score_fresh_eligible_stations_once(spark, data_dir, share
             assert row[f"{outcome}_model_version"] == f"onset_{outcome}-v1"
 
 
-def test_a_refresh_resumes_after_a_stop_and_stores_each_batch_once(spark, folder, data_dir, shared_settings, trained, monkeypatch):
+def test_a_refresh_resumes_after_a_stop_and_stores_each_batch_once(
+    spark, folder, data_dir, shared_settings, trained, monkeypatch
+):
     flags = dict.fromkeys(("is_installed", "is_renting", "is_returning"), 1)
-    polled = [{"station_id": s, "num_bikes_available": n, "num_docks_available": 5, **flags} for s, n in (("s0", 1), ("s1", 9))]
+    polled = [
+        {"station_id": s, "num_bikes_available": n, "num_docks_available": 5, **flags}
+        for s, n in (("s0", 1), ("s1", 9))
+    ]
     deliver(folder, archive_files=[archived(f"z/status_{copy}.json", envelope(at(END + 11), polled)) for copy in "ab"])
 
     def stop(*_):
@@ -129,17 +140,21 @@ def test_a_refresh_resumes_after_a_stop_and_stores_each_batch_once(spark, folder
     assert records(jobs.refresh_predictions(spark, data_dir, shared_settings), "station_id") == batch
 
 
-def test_tuning_fits_each_fold_on_its_own_past_and_leaves_the_champion(spark, data_dir, shared_settings, trained, examples):
+def test_tuning_fits_each_fold_on_its_own_past_and_leaves_the_champion(
+    spark, data_dir, shared_settings, trained, examples
+):
     folds = FoldRules(first_training=2 * DAY, validation=DAY * 0.7)
     results = pd.DataFrame(records(jobs.tune_onset_model(spark, data_dir, replace(shared_settings, folds=folds))))
-    assert len(results) == 2 * 2 * len(onset_models.C_GRID)
+    assert len(results) == 2 * 2 * len(C_GRID)
     for row in results.itertuples():
         labelled = examples.dropna(subset=f"{row.outcome}_target")
         train_end = labelled.fetched_at.min() + folds.first_training + row.fold * folds.validation
         train = labelled[labelled.fetched_at < train_end]
         held = labelled[(labelled.fetched_at - train_end - 40 * MINUTE).between(0 * DAY, folds.validation, "left")]
         exact = mean_loss(exact_probabilities(train, held, row.outcome, row.c), held[f"{row.outcome}_target"])
-        assert (row.train_examples, row.validation_examples, row.log_loss) == (len(train), len(held), pytest.approx(exact, rel=0.01))
+        assert (row.train_examples, row.validation_examples, row.log_loss) == (
+            len(train), len(held), pytest.approx(exact, rel=0.01)
+        )
     for _, tried in results.groupby("outcome"):
         losses = tried.groupby("c").log_loss
         assert tried.std_log_loss.tolist() == pytest.approx(tried.c.map(losses.std(ddof=0)).tolist())
@@ -165,9 +180,13 @@ def test_variants_reach_their_optimum(spark, data_dir, examples):
     assert len(results) == 6
     for row in results:
         labelled = examples.dropna(subset=f"{row['outcome']}_target")
-        train, held = labelled[labelled.label_end_microseconds < cutoff.timestamp() * 1e6], labelled[labelled.fetched_at >= cutoff]
-        exact, target = exact_probabilities(train, held, row["outcome"], variant=row["variant"]), held[f"{row['outcome']}_target"]
-        assert (row["validation_examples"], row["log_loss"]) == (len(held), pytest.approx(mean_loss(exact, target), rel=0.01))
+        train = labelled[labelled.label_end_microseconds < cutoff.timestamp() * 1e6]
+        held = labelled[labelled.fetched_at >= cutoff]
+        exact = exact_probabilities(train, held, row["outcome"], variant=row["variant"])
+        target = held[f"{row['outcome']}_target"]
+        assert (row["validation_examples"], row["log_loss"]) == (
+            len(held), pytest.approx(mean_loss(exact, target), rel=0.01)
+        )
         assert row["constant_log_loss"] == pytest.approx(mean_loss(train[target.name].mean(), target))
         assert row["log_loss"] < row["constant_log_loss"] and row["roc_auc"] > 0.8
 

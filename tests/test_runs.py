@@ -41,7 +41,9 @@ def test_late_rows_show_in_a_rebuild_but_not_in_a_reused_table(spark, tmp_path,
 
 def test_the_command_line_runs_jobs_and_reports_refusals(spark, tmp_path, data_dir, capsys):
     assert cli.main(["run", "key_violations", "--data", data_dir, "--output", str(tmp_path / "out")]) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "out" / "key_violations")), "problem", "row_count") == [("repeated_key", 2)]
+    assert tuples(spark.read.parquet(str(tmp_path / "out" / "key_violations")), "problem", "row_count") == [
+        ("repeated_key", 2)
+    ]
     assert cli.main(["run", "key_violations", "--data", data_dir, "--strict"]) == 1
     assert "missing or repeated" in capsys.readouterr().err
 
@@ -56,7 +58,9 @@ def test_the_command_line_queries_what_a_job_published(spark, data_dir, settings
 
 
 def test_options_become_settings():
-    options = ["--now", "2025-10-01T06:00-04:00", "--study", "2025-10-01T10:00/2025-10-01T11:00", "--risk-as-of", "newest"]
+    options = [
+        "--now", "2025-10-01T06:00-04:00", "--study", "2025-10-01T10:00/2025-10-01T11:00", "--risk-as-of", "newest"
+    ]
     arguments = cli.build_parser().parse_args(["run", "daily_cost", "--data", "d", "--reuse", *options])
     assert cli.settings_from(arguments) == Settings(reuse=True, now=at(0), study=Period(at(0), at(60)), risk_as_of=None)
 
@@ -100,6 +104,8 @@ def test_the_newest_snapshot_is_filtered_at_the_scan(spark, data_root):
     assert re.search(r"PushedFilters: \[[^\]]*In\(fetched_at", final_plan(spark, data_root, "snapshot_changes"))
 
 
-@pytest.mark.parametrize("name", ["subway_station_links", "panel_usability", "examples_with_forecast", "usage_by_source"])
+@pytest.mark.parametrize(
+    "name", ["subway_station_links", "panel_usability", "examples_with_forecast", "usage_by_source"]
+)
 def test_range_and_distance_joins_are_equi_joins_inside_the_jvm(spark, data_root, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(spark, data_root, name))

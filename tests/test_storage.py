@@ -39,7 +39,9 @@ def test_a_replacement_is_seen_only_after_its_check_and_may_change_the_schema(sp
         table.replace(frame([("b",), ("b",)], "k string"), check=lambda rows: require_sound(rows, "things", ["k"]))
     assert values(table.read(), "k") == ["a"]
 
-    table.replace(frame([("007", 1)], "k string, v int"), Layout(["k"], comment="Things.", column_comments={"v": "A value."}))
+    table.replace(
+        frame([("007", 1)], "k string, v int"), Layout(["k"], comment="Things.", column_comments={"v": "A value."})
+    )
     assert (table.layout.comment, table.read().schema["v"].metadata["comment"]) == ("Things.", "A value.")
     assert warehouse.register_views() == ["things"]
     assert records(spark.sql("SELECT * FROM things")) == [{"k": "007", "v": 1}]
@@ -108,7 +110,9 @@ def test_days_are_exported_once_and_imported_once(spark, tmp_path, settings):
         return [row[1:] for row in tuples(result, *result.columns)]
 
     def fetch():
-        return tuples(jobs.import_exported_days(spark, "", receiver), "table_name", "row_count", "newest_day", "days_imported")
+        return tuples(
+            jobs.import_exported_days(spark, "", receiver), "table_name", "row_count", "newest_day", "days_imported"
+        )
 
     sender = replace(settings, export_folder=str(tmp_path / "shared"))
     receiver = replace(sender, mode="production")
@@ -138,7 +142,9 @@ def test_nested_station_columns_survive_the_export(spark, tmp_path, settings, wa
 
 def test_a_package_notices_a_file_that_its_manifest_lacks(spark, frame, warehouse):
     root = warehouse.root / "package"
-    tables = [Dataset(name, spark.range(size, numPartitions=2), ["id"]) for name, size in (("a", 10), ("b", 4), ("c", 0))]
+    tables = [
+        Dataset(name, spark.range(size, numPartitions=2), ["id"]) for name, size in (("a", 10), ("b", 4), ("c", 0))
+    ]
     write_package(tables, root)
     summary = tuples(verify_package(root), "dataset", "folder", "row_count", "is_verified")
     assert summary == [("a", "tables/a", 10, True), ("b", "tables/b", 4, True), ("c", "tables/c", 0, True)]
@@ -175,7 +181,9 @@ def test_the_lookup_keeps_ids_and_coordinates_exactly_and_only_grows(frame, ware
     places = old.union(frame([("007", 1.01, 0.0), ("far", 50.0, 0.0), ("further south", 0.29, 0.0)], place))
     with pytest.raises(DataQualityError, match="3 new"):
         files.extend(places, cells, strict=True, max_new=2)
-    added = tuples(files.extend(places, cells, max_new=2).where("is_new"), "station_id", "location_id", "is_new_cell", "over_limit")
+    added = tuples(
+        files.extend(places, cells, max_new=2).where("is_new"), "station_id", "location_id", "is_new_cell", "over_limit"
+    )
     assert added == [("007", "north", True, True), ("far", None, False, True), ("further south", "south", False, True)]
     assert tuples(files.cells.read(), "location_id", "lat") == [("north", 1.01), ("south", 0.1 + 0.2)]
 
