@@ -23,6 +23,8 @@ from stationflow.operators.splits import VAL, held_out_rows, training_rows
 from stationflow.schemas import INVENTORY_COUNTS
 from stationflow.session import map_concurrently, materialize, task_count
 
+# The names in the model store of the models that score live.
+MODEL_NAMES = {outcome: f"grid_{outcome}" for outcome in OUTCOMES}
 LOGISTIC = "logistic"
 LEARNERS = (LOGISTIC, "boosted_trees")
 LOGISTIC_C = 1.0
@@ -51,11 +53,6 @@ class Trial(NamedTuple):
     features: tuple[str, ...]
 
 
-def model_name(outcome: str) -> str:
-    """The name in the model store of the model that scores the outcome live."""
-    return f"grid_{outcome}"
-
-
 def feature_groups(rules: GridRules = DEFAULT_RULES) -> dict[str, tuple[str, ...]]:
     """The model features, grouped by what they tell."""
     return {

@@ -1,9 +1,15 @@
 """Exact nearest-neighbour search on the globe, made of equi-joins.
 
-Space is cut into cubes at several scales. A cube's edge is twice the scale's *reach*, so the eight
-cubes around a point hold every site within that reach. The first join compares each point with one
-site from each occupied cube around it, which bounds the distance to its nearest site. The second
-searches only the finest scale that reaches that far, so the candidates follow the local density.
+Space is cut into nested cubes at several scales. A cube's edge is twice its scale's *reach*, so the
+eight cubes around a point hold every site within that reach.
+
+1. Each point is compared with one site from each occupied cube around it, at every scale. That bounds
+   the distance to its nearest site, and only the finest scale that reaches so far is kept.
+2. Crowded cubes are replaced by their parts, again and again. Each step tightens the bound and drops
+   the cubes that lie wholly beyond it.
+3. The point is compared with the few sites in the remaining cubes.
+
+So even a point that is far from a dense city meets only the sites on the city's near edge.
 """
 
 from __future__ import annotations
@@ -11,47 +17,48 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import named
 from stationflow.functions.geo import EARTH_RADIUS_KM, earth_centred_km, haversine_km, is_on_globe
 from stationflow.operators.keys import first_by
-from stationflow.session import measured_side
+from stationflow.session import freeze, measured_side
 
 _FARTHEST_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
-_FINEST_REACH_KM = 0.01
+_FINEST_REACH_KM = 0.001
 _SCALE_STEP = 4
-# Cubes are a hair wider than they need be, so that rounding cannot lose a site at the very edge of reach.
-_EDGE = "(_reach * 2.000001D)"
+# Cubes are a hair wider, and bounds a millimetre looser, than they need be, so that rounding loses no site.
+_EDGE = "(reach * 2.000001D)"
+_SLACK_KM = 1e-6
 _PLACE = ["lat", "lon"]
-_CUBE = ["_reach", "_cube"]
+_CUBE = ["reach", "box"]
 
 
-def nearest_site(points: DataFrame, sites: DataFrame, site_id: str, limit_km: float | None = None) -> DataFrame:
+def nearest_site(
+    points: DataFrame, sites: DataFrame, site_id: str, limit_km: float | None = None, crowd: int = 256
+) -> DataFrame:
     """Add to each point its nearest site's id and ``distance_km``; ties go to the smallest id.
 
     Both inputs have ``lat`` and ``lon``. A point keeps its row, with nulls, if it has no valid place or
-    no site within ``limit_km`` (inclusive). Sites without a valid place are ignored.
+    no site within ``limit_km`` (inclusive). Sites without a valid place are ignored. A cube with more
+    than ``crowd`` sites is taken apart before it is searched, which never changes the result.
     """
-    limit = float(_FARTHEST_KM if limit_km is None else limit_km)
-    reaches = F.lit(_reaches(limit))
-    on_globe, position = is_on_globe(*_PLACE), earth_centred_km(*_PLACE)
-    distance = haversine_km("lat", "lon", "_site.lat", "_site.lon")
+    reaches = _reaches(float(_FARTHEST_KM if limit_km is None else limit_km))
+    index = measured_side(_index(sites, site_id, reaches))
+    cubes = index.groupBy(*_CUBE).agg(*named(site="min(site)", sites="count(*)"))
 
     # Places are made distinct first: many rows at one spot cost no more than one.
-    places = points.where(on_globe).select(*_PLACE).distinct()
-    located = sites.where(on_globe).groupBy(*_PLACE).agg(F.min(site_id).alias(site_id)).withColumns(position)
-    scaled = located.withColumn("_reach", F.explode(reaches)).withColumn("_cube", _cube((0, 0, 0)))
-    indexed = measured_side(scaled.select(*_CUBE, F.struct(*_PLACE, site_id).alias("_site")))
-
-    around = F.explode(F.array(*[_cube(corner) for corner in product((-0.5, 0.5), repeat=3)]))
-    probes = places.withColumns(position).withColumn("_reach", F.explode(reaches)).withColumn("_cube", around)
-    bounded = probes.join(first_by(indexed, _CUBE), _CUBE).groupBy(*_PLACE).agg(F.min(distance).alias("_bound"))
-
-    needed = F.array_min(F.filter(reaches, lambda reach: reach >= F.least("_bound", F.lit(limit))))
-    searches = bounded.withColumns({**position, "_reach": needed}).withColumn("_cube", around)
-    candidates = searches.join(indexed, _CUBE).select(*_PLACE, f"_site.{site_id}", distance.alias("distance_km"))
-    nearest = first_by(candidates, _PLACE, ["distance_km", site_id]).where(F.col("distance_km") <= limit)
+    places = points.where(is_on_globe(*_PLACE)).select(*_PLACE).distinct()
+    search = freeze(_starting_cubes(places, cubes, reaches))
+    is_crowded = (F.col("sites") > crowd) & (F.col("reach") > min(reaches))
+    while not search.where(is_crowded).isEmpty():
+        parts = _parts(search.where(is_crowded), cubes)
+        search = freeze(_within_bound(search.where(~is_crowded).drop("bound").unionByName(parts)))
+
+    candidates = search.select(*_PLACE, *_CUBE).join(index, _CUBE)
+    distances = candidates.select(*_PLACE, f"site.{site_id}", _distance_to_site().alias("distance_km"))
+    nearest = first_by(distances, _PLACE, ["distance_km", site_id]).where(F.col("distance_km") <= max(reaches))
     return points.join(nearest, _PLACE, "left").select(*points.columns, site_id, "distance_km")
 
 
@@ -62,7 +69,45 @@ def _reaches(limit_km: float) -> list[float]:
     return reaches
 
 
-def _cube(offset: tuple[float, ...]) -> Column:
+def _at_every_scale(places: DataFrame, reaches: list[float]) -> DataFrame:
+    return places.withColumns(earth_centred_km(*_PLACE)).withColumn("reach", F.explode(F.lit(reaches)))
+
+
+def _box(offset: tuple[float, ...]) -> Column:
     """The cube that holds the position moved by ``offset`` edges along each axis."""
     axes = ", ".join(f"floor({axis} / {_EDGE} + {step}D) AS {axis}" for axis, step in zip("xyz", offset, strict=True))
     return F.expr(f"struct({axes})")
+
+
+def _distance_to_site() -> Column:
+    return haversine_km("lat", "lon", "site.lat", "site.lon")
+
+
+def _index(sites: DataFrame, site_id: str, reaches: list[float]) -> DataFrame:
+    """Each distinct site position under its cube at every scale."""
+    located = sites.where(is_on_globe(*_PLACE)).groupBy(*_PLACE).agg(F.min(site_id).alias(site_id))
+    entry = named(box=_box((0, 0, 0)), site=F.struct(*_PLACE, site_id))
+    return _at_every_scale(located, reaches).select("reach", *entry)
+
+
+def _starting_cubes(places: DataFrame, cubes: DataFrame, reaches: list[float]) -> DataFrame:
+    """The occupied cubes around each place, at the finest scale that is sure to hold its nearest site."""
+    around = F.explode(F.array(*[_box(corner) for corner in product((-0.5, 0.5), repeat=3)]))
+    occupied = _at_every_scale(places, reaches).withColumn("box", around).join(cubes, _CUBE)
+    sufficient = F.filter(F.lit(reaches), lambda reach: reach >= F.least("bound", F.lit(max(reaches))))
+    return _within_bound(occupied).where(F.col("reach") == F.array_min(sufficient))
+
+
+def _parts(search: DataFrame, cubes: DataFrame) -> DataFrame:
+    """The same places with the occupied cubes one scale finer."""
+    whole = F.struct(*[F.floor(F.col(f"box.{axis}") / _SCALE_STEP).alias(axis) for axis in "xyz"])
+    parts = cubes.withColumn("parent", F.struct((F.col("reach") * _SCALE_STEP).alias("reach"), whole.alias("box")))
+    return search.select(*_PLACE, *"xyz", F.struct(*_CUBE).alias("parent")).join(parts, "parent").drop("parent")
+
+
+def _within_bound(search: DataFrame) -> DataFrame:
+    """Add each place's ``bound``, the distance to the best site seen, and drop the cubes wholly beyond it."""
+    bound = F.min(_distance_to_site()).over(Window.partitionBy(*_PLACE))
+    # The straight line to a cube is never longer than the way over the surface to any site in it.
+    gaps = [f"pow(greatest(abs({axis} - (box.{axis} + 0.5D) * {_EDGE}) - {_EDGE} / 2, 0D), 2)" for axis in "xyz"]
+    return search.withColumn("bound", bound).where(f"sqrt({' + '.join(gaps)}) <= bound + {_SLACK_KM}")

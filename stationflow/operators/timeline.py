@@ -83,7 +83,7 @@ class Timeline:
     def _opening_versions(self, blocks: DataFrame, changes: DataFrame) -> DataFrame:
         """For every block that has rows, the version in force when it opens."""
         closing = changes.select(*self.keys, BLOCK, F.struct(AT, "_version").alias("_change"))
-        wanted = blocks.select(*self.keys, BLOCK).distinct()
+        wanted = self._edges(blocks, F.max).where("_edge IS NOT NULL").drop("_edge")
         summary = wanted.unionByName(closing, allowMissingColumns=True).groupBy(*self.keys, BLOCK)
         earlier = self._block_order.rowsBetween(Window.unboundedPreceding, -1)
         opening = summary.agg(F.max("_change").alias("_change")).withColumn(
@@ -95,9 +95,12 @@ class Timeline:
         self, blocks: DataFrame, name: str, neighbour: Callable[[str], Column], edge: Callable[[str], Column]
     ) -> DataFrame:
         """Add the first or last time of the key's neighbouring occupied block."""
-        edges = self._own_rows(blocks).groupBy(*self.keys, BLOCK).agg(edge(self.time).alias(name))
-        beyond = edges.withColumn(name, neighbour(name).over(self._block_order))
-        return blocks.join(beyond, [*self.keys, BLOCK], "left")
+        beyond = self._edges(blocks, edge).withColumn(name, neighbour("_edge").over(self._block_order))
+        return blocks.join(beyond.drop("_edge"), [*self.keys, BLOCK], "left")
+
+    def _edges(self, blocks: DataFrame, edge: Callable[[str], Column]) -> DataFrame:
+        """The first or last time of every occupied block."""
+        return self._own_rows(blocks).groupBy(*self.keys, BLOCK).agg(edge(self.time).alias("_edge"))
 
     @property
     def _block_order(self) -> WindowSpec:

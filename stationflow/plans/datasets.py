@@ -1,4 +1,4 @@
-"""The derived tables that jobs of several subjects start from. Those with a ``stored_or`` can be reused."""
+"""The derived tables that jobs of several subjects start from."""
 
 from __future__ import annotations
 
@@ -27,14 +27,14 @@ def silver_info(run: Run) -> DataFrame:
 def polls(run: Run, select_times: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One trustworthy row per station and poll. ``select_times`` may drop whole fetch times before any shuffle."""
     if run.can_reuse("settled_polls"):
-        return select_times(without_conflicts(run.warehouse.table("settled_polls").read()))
+        return select_times(without_conflicts(run.stored("settled_polls")))
     return cleaning.valid_polls(select_times(silver_status(run)))
 
 
 def versions(run: Run) -> DataFrame:
     """What was known about each station, and from when."""
     if run.can_reuse("station_versions"):
-        return run.warehouse.table("station_versions").read().drop("next_info_at")
+        return run.stored("station_versions").drop("next_info_at")
     return cleaning.station_versions(cleaning.settle_info(silver_info(run)))
 
 
@@ -51,7 +51,7 @@ def targets(run: Run) -> DataFrame:
 def labelled_predictors(run: Run) -> DataFrame:
     """Every poll's predictors beside its targets: joined from the gold tables, or else derived in one pass."""
     if run.can_reuse("gold_predictors", "gold_onset_targets"):
-        return onset.join_targets(run.warehouse.table("gold_predictors").read(), targets(run), run.settings.onset)
+        return onset.join_targets(run.stored("gold_predictors"), targets(run), run.settings.onset)
     return onset.build_predictors(polls(run), versions(run), run.settings.onset, run.settings.zone, with_targets=True)
 
 

@@ -98,8 +98,7 @@ def publish_extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFra
 def class_forecast_extension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extend build ``base_build_id`` by the delivered months into build ``build_id``, leaving the base as it is."""
     run = Run(spark, data_dir, settings)
-    base = run.warehouse.table(forecast_table(settings.base_build_id)).read()
-    return publish_extension(run, base, vetted_delivery(run))
+    return publish_extension(run, run.stored(forecast_table(settings.base_build_id)), vetted_delivery(run))
 
 
 def class_forecast_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -84,7 +84,7 @@ def onset_label_summary(spark: SparkSession, data_dir: str, settings: Settings =
 
 def diff_against_saved_targets(run: Run, polls: DataFrame) -> DataFrame:
     """The target rows by which the saved table and a rebuild from ``polls`` differ; nothing is written."""
-    saved = run.warehouse.table("gold_onset_targets").read()
+    saved = run.stored("gold_onset_targets")
     return table_diff(saved, onset.target_table(polls, run.settings.onset)).drop("horizon_minutes")
 
 

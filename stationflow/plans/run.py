@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.models.store import ModelStore
+from stationflow.models.store import ModelStore, StoredModel
 from stationflow.operators.checks import require_empty
 from stationflow.session import map_concurrently, materialize, prepare, scratch_folder
 from stationflow.settings import Settings
@@ -45,15 +45,28 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The warehouse of the run's mode; a dry run, or a run without one, gets an empty one in scratch space."""
+        """Where the run writes: its mode's warehouse, or scratch space for a dry run or a run without one."""
         root = None if self.settings.dry_run else self.settings.warehouse_root
         return Warehouse(self.spark, root or str(scratch_folder(self.spark)))
 
+    @property
+    def _earlier_results(self) -> Warehouse:
+        root = self.settings.warehouse_root
+        return Warehouse(self.spark, root) if root else self.warehouse
+
     @property
     def models(self) -> ModelStore:
-        """The warehouse's models."""
+        """Where the run saves models."""
         return ModelStore(self.warehouse)
 
+    def champions(self, names: Mapping[str, str], train: Callable[[], object]) -> dict[str, StoredModel]:
+        """The stored champions of those outcomes that have one; ``train`` makes the first if there are none."""
+        store = ModelStore(self._earlier_results)
+        if not any(map(store.has, names.values())):
+            train()
+            store = self.models
+        return {outcome: store.load(name) for outcome, name in names.items() if store.has(name)}
+
     @property
     def export(self) -> SharedExport:
         """The folder through which history is shared."""
@@ -61,13 +74,18 @@ class Run:
         root = StoragePath(self.spark, folder) if folder else self.warehouse.root / "export"
         return SharedExport(root, self.settings.zone)
 
-    def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The published table of that name if the run may reuse it, otherwise a fresh derivation."""
-        return self.warehouse.table(name).read() if self.can_reuse(name) else derive()
+    def stored(self, name: str) -> DataFrame:
+        """A published table. A dry run sees its own trial results first, and then the real warehouse."""
+        own = self.warehouse.table(name)
+        return (own if own.exists() else self._earlier_results.table(name)).read()
 
     def can_reuse(self, *names: str) -> bool:
         """Whether the run may read earlier results, and all these tables are published."""
-        return self.settings.reuse and all(self.warehouse.table(name).exists() for name in names)
+        return self.settings.reuse and all(self._earlier_results.table(name).exists() for name in names)
+
+    def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The published table of that name if the run may reuse it, otherwise a fresh derivation."""
+        return self.stored(name) if self.can_reuse(name) else derive()
 
     def publish(self, name: str, df: DataFrame, layout: Layout = PLAIN, check: Check | None = None) -> DataFrame:
         """Replace a table, once ``check`` accepts the new rows, and return it. A dry run only checks."""
@@ -79,8 +97,6 @@ class Run:
 
     def publish_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables side by side."""
-        if self.settings.dry_run:
-            return list(tables.values())
         targets = [self.warehouse.table(name) for name in tables]
         return map_concurrently(self.spark, lambda target: target.replace(tables[target.name]), targets)
 

@@ -76,8 +76,8 @@ def great_circle_km(a, b):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(spread, 1)))
 
 
-@pytest.mark.parametrize("limit_km", [0.2, 10, None])
-def test_nearest_site_matches_comparing_all_pairs(frame, limit_km):
+@pytest.mark.parametrize(("limit_km", "crowd"), [(0.2, 256), (10, 256), (None, 256), (10, 2), (None, 2)])
+def test_nearest_site_matches_comparing_all_pairs(frame, limit_km, crowd):
     rng = random.Random(5)
 
     def around(lat, lon, spread, count):
@@ -91,7 +91,7 @@ def test_nearest_site_matches_comparing_all_pairs(frame, limit_km):
     points = frame([(i, *place) for i, place in enumerate(places + unusable)], "id int, lat double, lon double")
     targets = frame([(i, *place) for i, place in enumerate(sites + unusable)], "site int, lat double, lon double")
 
-    found = records(nearest_site(points, targets, "site", limit_km), "id")
+    found = records(nearest_site(points, targets, "site", limit_km, crowd), "id")
     assert [row["site"] for row in found[len(places) :]] == [None] * len(unusable)
     for place, row in zip(places, found, strict=False):
         distance, site = min((great_circle_km(place, site), i) for i, site in enumerate(sites))

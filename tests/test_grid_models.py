@@ -18,6 +18,7 @@ from stationflow.plans.grid_models import jobs
 from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
 from tests.builders import archived, at, deliver, envelope, info_row, records, status_row, values
+from tests.exact_models import average_precision, f1, roc_auc
 
 END = 14 * 24 * 60
 
@@ -61,18 +62,6 @@ def comparison(spark, data_dir, options):
     return pd.DataFrame(records(jobs.grid_model_comparison(spark, data_dir, options))).set_index(["outcome", "model"])
 
 
-def average_precision(label, score):
-    return np.mean([label[score >= cut].mean() for cut in score[label == 1]])
-
-
-def roc_auc(label, score):
-    return np.mean(np.sign(np.subtract.outer(score[label == 1].to_numpy(), score[label == 0].to_numpy())) + 1) / 2
-
-
-def f1(label, flagged):
-    return 2 * (label & flagged).sum() / (label.sum() + flagged.sum())
-
-
 def test_the_comparison_agrees_with_its_stored_test_predictions(comparison, published):
     predictions = published.table("grid_test_predictions").read().toArrow().to_pandas()
     assert len(comparison) == 10

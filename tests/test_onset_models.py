@@ -3,14 +3,12 @@
 import math
 import random
 from dataclasses import replace
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from stationflow.errors import NotEnoughDataError
-from stationflow.functions.calendar import HARMONICS
 from stationflow.functions.instants import DAY, MINUTE
 from stationflow.models import onset as onset_models
 from stationflow.models.features import fit_scales
@@ -23,6 +21,7 @@ from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
 from tests.builders import archived, at, deliver, envelope, info_row, records, status_row, values
 from tests.duck import connect
+from tests.exact_models import exact_probabilities, mean_loss
 
 POLLS, KEY = 1000, ["station_id", "fetched_at"]
 END = 5 * (POLLS - 1)
@@ -67,32 +66,6 @@ def trained(spark, data_dir, shared_settings):
     return jobs.train_onset_model(spark, data_dir, shared_settings).toArrow().to_pandas()
 
 
-def exact_probabilities(train, rows, outcome, c=0.25, variant="geographic"):
-    """What the penalised optimum, found by Newton's method on ``train``, predicts for ``rows``."""
-    train = train.dropna(subset=f"{outcome}_target")
-    numeric = train[onset_models.numeric_features(outcome)].astype(float)
-    filled = numeric.fillna(numeric.median())
-
-    def design(df):
-        centred = df[numeric.columns].astype(float).fillna(numeric.median()) - filled.mean()
-        scaled = centred / filled.std().replace(0, np.inf)
-        cells = [df.geographic_cell == cell for cell in train.geographic_cell.unique() if variant != "baseline"]
-        waves = [df[name] for name in HARMONICS if variant == "geography_time"]
-        products = [a * b for a, b in combinations(waves, 2)] + [cell * wave for cell in cells for wave in waves]
-        return np.column_stack([np.ones(len(df)), scaled, *cells, *products]).astype(float)
-
-    x, y = design(train), train[f"{outcome}_target"].to_numpy(float)
-    weights, penalty = np.zeros(x.shape[1]), np.r_[0, np.ones(x.shape[1] - 1)] / c
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + np.diag(penalty), x.T @ (p - y) + penalty * weights)
-    return 1 / (1 + np.exp(-design(rows) @ weights))
-
-
-def mean_loss(probability, target):
-    return -np.mean(np.log(np.where(target == 1, probability, 1 - probability)))
-
-
 @pytest.mark.parametrize("outcome", ["bike", "dock"])
 def test_training_reaches_the_optimum_on_all_examples(trained, examples, outcome):
     labelled = examples.dropna(subset=f"{outcome}_target").sort_values(KEY)

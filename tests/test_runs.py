@@ -36,7 +36,8 @@ def test_late_rows_show_in_a_rebuild_but_not_in_a_reused_table(spark, tmp_path,
     deliver(tmp_path, bronze_status=[status_row("a", at(20), 0)])
     changes = tuples(history.target_rebuild_diff(spark, data_dir, settings), "side", "fetched_at", "bike_target")
     assert changes == [("rebuilt", at(0), 1), ("rebuilt", at(20), None), ("saved", at(0), None)]
-    assert history.onset_label_summary(spark, data_dir, replace(settings, reuse=True)).first()["polls"] == 3
+    for options in (replace(settings, reuse=True), replace(settings, reuse=True, dry_run=True)):
+        assert history.onset_label_summary(spark, data_dir, options).first()["polls"] == 3
 
 
 def test_the_command_line_runs_jobs_and_reports_refusals(spark, tmp_path, data_dir, capsys):
