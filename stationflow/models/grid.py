@@ -178,7 +178,7 @@ def score_live(
     return rows.select(
         *GRID_KEY,
         shift(TIME, rules.horizon).alias("target_time_utc"),
-        *("snapshot_ts", "state_age_min", "num_bikes_available", "num_docks_available"),
+        "snapshot_ts", "state_age_min", "num_bikes_available", "num_docks_available",
         *[f"p_{y}" for y in OUTCOMES],
         *[F.lit(champions[y].threshold).alias(f"threshold_{y}") for y in OUTCOMES],
         *[(F.col(f"p_{y}") >= champions[y].threshold).cast("int").alias(f"pred_{y}") for y in OUTCOMES],

@@ -37,7 +37,7 @@ def price_schedule(prices: DataFrame) -> DataFrame:
     changes = stack(periods, ["sku_name"], "edge", edges).where("valid_from IS NOT NULL")
     in_order = Window.partitionBy("sku_name").orderBy("valid_from")
     spans = changes.select(
-        *("sku_name", "valid_from"),
+        "sku_name", "valid_from",
         F.lead("valid_from").over(in_order).alias("valid_to"),
         F.sum("price").over(in_order).cast("decimal(18, 4)").alias("price"),
         F.sum("periods").over(in_order).alias("periods"),

@@ -40,9 +40,9 @@ def audit_stations(silver_info: DataFrame, as_of: datetime | None = None) -> Dat
         )
     )
     return latest.selectExpr(
-        *("station_id", "latest_at", "if(has_conflict, NULL, details.name) AS station_name"),
+        "station_id", "latest_at", "if(has_conflict, NULL, details.name) AS station_name",
         *[f"if(has_conflict OR invalid_coordinates, NULL, details.{name}) AS {name}" for name in ("lat", "lon")],
-        *("has_conflict", "invalid_coordinates", "location_versions", "location_versions > 1 AS is_relocated"),
+        "has_conflict", "invalid_coordinates", "location_versions", "location_versions > 1 AS is_relocated",
     )
 
 

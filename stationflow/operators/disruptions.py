@@ -69,7 +69,7 @@ def coverage_calendar(coverage: DataFrame, intervals: DataFrame, period: Period,
         .join(touched_hours(gaps, "start_at", "end_at", period).distinct(), "hour_utc", "left")
     )
     return hours.select(
-        *("hour_utc", "day_ny"),
+        "hour_utc", "day_ny",
         *named(
             alert_gap="alerts_covered IS NOT TRUE OR partial_gap IS TRUE OR in_gap IS TRUE",
             alert_coverage_missing="alerts_covered IS NULL OR partial_gap IS NULL",

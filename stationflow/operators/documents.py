@@ -26,15 +26,16 @@ def parse_documents(files: DataFrame, schema: str, text: Column | None = None) -
     once; only those that the parser complains about get a second look.
     """
     text = F.col("body") if text is None else text
-    # The parser stops after the first value. A marker behind the text exposes anything that trails it.
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    frame = f"document struct<{schema}>, complete boolean, rejected string"
+    # The parser ignores whatever trails the first value. A marker that is put behind the text is found in
+    # second place only if the text is exactly one value.
+    framed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_end":true}]}'))
+    frame = f"parts array<struct<{schema}, _end: boolean>>, rejected string"
     parsed = evaluate_once(files, _parsed=F.from_json(framed, frame, _STRICT_JSON))
 
     fits = F.col("_parsed.rejected").isNull()
-    well_formed = F.try_variant_get(F.try_parse_json(framed), "$.complete", "boolean")
-    readable = F.when(fits, F.col("_parsed.complete")).otherwise(well_formed).isNotNull()
+    well_formed = F.try_variant_get(F.try_parse_json(framed), "$.parts[1]._end", "boolean")
+    readable = F.when(fits, F.get("_parsed.parts", 1)["_end"]).otherwise(well_formed).isNotNull()
     numbers_as_text = re.sub(r"\b(double|bigint)\b", "string", schema)
     salvaged = F.from_json(text, f"struct<{numbers_as_text}>").try_cast(f"struct<{schema}>")
-    document = F.when(readable, F.when(fits, F.col("_parsed.document")).otherwise(salvaged))
+    document = F.when(readable, F.when(fits, F.get("_parsed.parts", 0)).otherwise(salvaged))
     return evaluate_once(parsed, is_readable=readable, document=document).drop("_parsed")

@@ -107,7 +107,7 @@ def drift_findings(files: DataFrame, feed: Feed) -> DataFrame:
     found = station_records(files, feed).select("*", F.explode(offenders).alias("field_name", "value"))
     return found.select(
         *named(feed=F.lit(feed.name), finding=finding, station_id="fields['station_id']"),
-        *("field_name", "value", "file_path", "modified_at", "station_index"),
+        "field_name", "value", "file_path", "modified_at", "station_index",
     )
 
 

@@ -31,7 +31,7 @@ RUN_DELAY = 7 * HOUR
 DELIVERED_COLUMNS = tuple(INPUT_TABLES["class_forecasts"])
 # Which run serves an origin and horizon; the same for all classes.
 SCHEDULE_COLUMNS = (
-    *("target_hour_utc", "weather_lead_hours", "is_fallback_weather_run"),
+    "target_hour_utc", "weather_lead_hours", "is_fallback_weather_run",
     *(name for name in DELIVERED_COLUMNS if name.startswith("selected_")),
 )
 

@@ -138,9 +138,9 @@ def with_features(
 def feature_columns(rules: GridRules = DEFAULT_RULES) -> list[str]:
     """The columns of the feature table, besides its key."""
     return [
-        *(*INVENTORY_COUNTS, "capacity", "is_empty_now", "is_full_now", *rules.changes),
-        *("hour_local", "dow_local", "is_weekend", "fill_ratio", "ebike_share", "report_age_min"),
-        *("tod_sin", "tod_cos", "dow_sin", "dow_cos"),
+        *INVENTORY_COUNTS, "capacity", "is_empty_now", "is_full_now", *rules.changes,
+        "hour_local", "dow_local", "is_weekend", "fill_ratio", "ebike_share", "report_age_min",
+        "tod_sin", "tod_cos", "dow_sin", "dow_cos",
     ]
 
 

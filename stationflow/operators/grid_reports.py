@@ -54,7 +54,7 @@ def cadence_audit(snapshots: DataFrame, tolerance: timedelta = DEFAULT_RULES.tol
         )
     )
     return totals.select(
-        *("first_snapshot", "last_snapshot", "stations", "snapshots"),
+        "first_snapshot", "last_snapshot", "stations", "snapshots",
         *named(median_gap_min="quantiles[0]", p90_gap_min="quantiles[1]", p99_gap_min="quantiles[2]"),
         "share_gaps_over_tolerance",
         F.expr(f"(quantiles[0] > {limit}) IS NOT TRUE").alias("cadence_ok"),

@@ -56,7 +56,7 @@ def live_status_rows(runs: DataFrame) -> DataFrame:
         F.coalesce("feed_last_updated", "fetched_at").alias("snapshot_ts"),
         parse_epoch_seconds("station.last_reported", padded=False).alias("last_reported"),
         *[parse_count_or_flag(f"station.{name}").alias(name) for name in _READINGS],
-        *("fetched_at", "run_id", "run_at", "position"),
+        "fetched_at", "run_id", "run_at", "position",
     )
     return first_by(rows, SNAPSHOT_KEY, ["run_at", "run_id", "position"]).drop("run_at", "position")
 
@@ -65,7 +65,7 @@ def run_log(runs: DataFrame, live_status: DataFrame) -> DataFrame:
     """The audit row of each run. Insertions are counted from the live table, so a retry logs the same."""
     inserted = live_status.groupBy("run_id").agg(F.count("*").alias("inserted"))
     return runs.join(inserted, "run_id", "left").select(
-        *("run_id", "run_at", "fetched_at", "feed_last_updated", "status", "stations_in_payload"),
+        "run_id", "run_at", "fetched_at", "feed_last_updated", "status", "stations_in_payload",
         F.when(F.col("status") == OK, F.coalesce("inserted", F.lit(0))).alias("rows_inserted"),
         elapsed("feed_last_updated", "fetched_at", SECOND).alias("feed_age_sec"),
         "error",
@@ -77,10 +77,10 @@ def daily_info_rows(files: DataFrame) -> DataFrame:
     fields = _identified_stations(["name", "capacity", "lat", "lon"])
     polls = evaluate_once(feed_polls(files, INFO_FEED), identified=fields).where("fetched_at IS NOT NULL")
     rows = polls.select("*", F.posexplode("identified").alias("position", "station")).select(
-        *("station.station_id", "fetched_at", "station.name"),
+        "station.station_id", "fetched_at", "station.name",
         parse_int("station.capacity").alias("capacity"),
         *[parse_double(f"station.{name}").alias(name) for name in ("lat", "lon")],
-        *("file_path", "position"),
+        "file_path", "position",
     )
     fetches = first_by(rows, POLL_KEY, ["file_path", "position"]).drop("file_path", "position")
     dated = fetches.withColumn("fetch_day", floor_time("fetched_at", DAY))

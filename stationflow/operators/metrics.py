@@ -53,7 +53,7 @@ def skill_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Log loss, its skill over always forecasting the group's own event rate, and the area under the ROC curve."""
     baseline = constant_log_loss("event_rate", "event_rate")
     return evaluate(scored, by).select(
-        *(*by, "predictions", "event_rate", "mean_prediction", "log_loss"),
+        *by, "predictions", "event_rate", "mean_prediction", "log_loss",
         *named(baseline_log_loss=baseline, skill=skill("log_loss", baseline)),
         "roc_auc",
     )

@@ -97,7 +97,7 @@ def build_predictors(
     capacity = "if(capacity > 0, capacity, NULL)"
     return rows.select(
         *RATE_COLUMNS,
-        *("info_at", "station_name", "capacity", "lat", "lon"),
+        "info_at", "station_name", "capacity", "lat", "lon",
         *named(
             **daily_harmonics("fetched_at", zone),
             geographic_cell=geographic_cell("lat", "lon"),

@@ -76,8 +76,8 @@ def onset_risk(predictions: DataFrame, versions: DataFrame, as_of: datetime | No
     ranked = with_rank(scores, ["outcome"], [F.desc("probability"), "station_id"], "risk_rank")
     known_then = versions.where(F.col("info_at") <= batch.agg(F.max("prediction_time")).scalar())
     return ranked.join(latest_details(known_then), "station_id", "left").selectExpr(
-        *("outcome", "station_id", "prediction_time", "probability", "risk_rank"),
-        *(f"risk_rank <= {top} AS is_top", "station_name", "lat", "lon"),
+        "outcome", "station_id", "prediction_time", "probability", "risk_rank",
+        f"risk_rank <= {top} AS is_top", "station_name", "lat", "lon",
     )
 
 
@@ -90,14 +90,14 @@ def risk_board(
 ) -> DataFrame:
     """The newest grid predictions, ranked by their greater risk, with a label and the newest station details."""
     batch = newest_batch(predictions, "prediction_time").select(
-        *("station_id", "prediction_time"),
+        "station_id", "prediction_time",
         *[nan_to_null(name).alias(name) for name in _SCORES],
         *[threshold_or_default(name).alias(name) for name in _THRESHOLDS],
     )
     risks = batch.distinct().withColumn("max_risk", F.greatest(*_SCORES))
     ranked = with_rank(risks, ["prediction_time"], [F.desc_nulls_last("max_risk"), "station_id"], "risk_rank")
     return ranked.join(latest_details(versions), "station_id", "left").select(
-        *("station_id", "station_name", "capacity", "lat", "lon", *_SCORES, "max_risk"),
+        "station_id", "station_name", "capacity", "lat", "lon", *_SCORES, "max_risk",
         *named(
             risk="""CASE WHEN p_empty >= threshold_empty THEN 'likely_empty'
                          WHEN p_full >= threshold_full THEN 'likely_full' ELSE 'ok' END""",

@@ -41,8 +41,8 @@ def station_info_export(spark: SparkSession, data_dir: str, settings: Settings =
     """Replace the exported station history, flattened so that any Parquet reader can use it."""
     run = Run(spark, data_dir, settings)
     return run.export.export_stations(datasets.silver_info(run)).select(
-        *("station_id", "fetched_at", "name", "capacity", "lat", "lon"),
-        *("rental_methods", "eightd_station_services", "rental_uris"),
+        "station_id", "fetched_at", "name", "capacity", "lat", "lon",
+        "rental_methods", "eightd_station_services", "rental_uris",
     )
 
 

@@ -79,8 +79,8 @@ def class_forecast_publish(spark: SparkSession, data_dir: str, settings: Setting
     published = run.warehouse.table(forecast_table(settings.build_id)).create(vetted_delivery(run), BY_MONTH)
     return published.select(
         *archive.FORECAST_KEY,
-        *("target_hour_utc", "selected_model_run_utc", "selected_run_available_utc", "is_fallback_weather_run"),
-        *(*FORECAST_VALUES, *archive.MONTH, "weather_forecast_has_missing", archive.BUILD),
+        "target_hour_utc", "selected_model_run_utc", "selected_run_available_utc", "is_fallback_weather_run",
+        *FORECAST_VALUES, *archive.MONTH, "weather_forecast_has_missing", archive.BUILD,
     )
 
 

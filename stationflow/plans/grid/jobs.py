@@ -82,9 +82,9 @@ def cohort_examples(spark: SparkSession, data_dir: str, settings: Settings = DEF
     labels = materialize(datasets.grid_labels(run))
     members = labels.join(_publish_cohort(run, labels).select("station_id", "selection_stratum"), "station_id")
     examples = datasets.with_grid_features(run, members).select(
-        *(*grid.GRID_KEY, "snapshot_ts", "state_age_min"),
+        *grid.GRID_KEY, "snapshot_ts", "state_age_min",
         *grid.feature_columns(settings.grid),
-        *(*_LABELS, "eligible", "exclusion_reason", "selection_stratum"),
+        *_LABELS, "eligible", "exclusion_reason", "selection_stratum",
     )
     return run.publish(
         "cohort_examples",

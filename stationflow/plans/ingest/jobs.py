@@ -68,11 +68,11 @@ def silver_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     recent = fetched_since(silver, settings.now - RECENT_KEY_WINDOW)
     run.report("recent_repeated_polls", key_violations(recent, POLL_KEY).where("row_count > 1"), "recent polls repeat")
     return silver.select(
-        *("station_id", "legacy_id", "fetched_at", "feed_updated_at", "station_reported_at"),
+        "station_id", "legacy_id", "fetched_at", "feed_updated_at", "station_reported_at",
         *STATUS_COUNTS,
         *STATUS_FLAGS,
-        *("_has_parse_error", "_last_reported_placeholder", "_required_value_missing"),
-        *("_has_negative_count", "_ebikes_exceed_total", "_source_file"),
+        "_has_parse_error", "_last_reported_placeholder", "_required_value_missing",
+        "_has_negative_count", "_ebikes_exceed_total", "_source_file",
     )
 
 
@@ -80,9 +80,9 @@ def silver_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Append new bronze station information to silver, typed and flagged."""
     run = Run(spark, data_dir, settings)
     return refine_feed(run.stream("bronze_info"), INFO_FEED, run.warehouse).select(
-        *("station_id", "name", "region_id", "fetched_at", "feed_updated_at", "lat", "lon", "capacity"),
+        "station_id", "name", "region_id", "fetched_at", "feed_updated_at", "lat", "lon", "capacity",
         *INFO_FLAGS,
-        *("_has_parse_error", "_required_value_missing", "_has_negative_capacity", "_has_invalid_coordinates"),
+        "_has_parse_error", "_required_value_missing", "_has_negative_capacity", "_has_invalid_coordinates",
         "_source_file",
     )
 

@@ -36,9 +36,9 @@ def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
     matches = run.publish("snapshot_matches", match_summary(polls, listing, ["station_id"]))
     require_empty(matches.where("left_repeated + right_repeated > 0"), "stations and listing do not match one to one")
     return snapshot.enrich_snapshot(polls, listing).select(
-        *("station_id", "fetched_at", "has_info", "station_name", "capacity", "lat", "lon"),
+        "station_id", "fetched_at", "has_info", "station_name", "capacity", "lat", "lon",
         *INVENTORY_COUNTS,
-        *("is_active", "report_age_min", "capacity_gap", "available_slots", "bike_share"),
+        "is_active", "report_age_min", "capacity_gap", "available_slots", "bike_share",
     )
 
 

@@ -22,7 +22,7 @@ MODES = ("development", "production")
 
 @dataclass(frozen=True)
 class Settings:
-    """The options shared by all jobs. No job reads the clock, so a run can be repeated exactly.
+    """The options shared by all jobs. No result depends on the clock, so a run can be repeated exactly.
 
     Attributes:
         warehouse: Folder for tables, models and stream progress. Without one, a job writes to scratch

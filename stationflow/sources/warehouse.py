@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationflow.errors import AlreadyExistsError, DataQualityError, NotFoundError
+from stationflow.errors import AlreadyExistsError, DataQualityError, NotFoundError, SchemaError
 from stationflow.operators.checks import require_empty, require_same_schema
 from stationflow.operators.compare import table_diff
 from stationflow.operators.rows import time_bounds
@@ -110,7 +111,7 @@ class Table:
         for name, comment in layout.column_comments.items():
             df = df.withMetadata(name, {"comment": comment})
         folder = self._versions.new_folder()
-        _save(df, folder, layout, "errorifexists")
+        _save(df, folder, layout)
         stored = self._load(folder, df.schema, layout)
         if check:
             check(stored)
@@ -141,11 +142,18 @@ class Table:
         return stored
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Add rows, creating the table if it is absent, and return the whole table."""
+        """Add rows to an unpartitioned table, creating it if it is absent, and return the whole table.
+
+        The rows are written to a hidden subfolder that is then renamed, so they appear all or not at all.
+        """
         if not self.exists():
             return self.replace(df)
         require_same_schema(self.schema, df.schema)
-        _save(df, self.folder, self.layout, "append")
+        folder, layout, batch = self.folder, self.layout, f"batch-{uuid.uuid4().hex}"
+        if layout.partition_by:
+            raise SchemaError(f"table {self.name} is partitioned, and takes rows only from a stream or as whole days")
+        _save(df, folder / f"_{batch}", layout)
+        (folder / f"_{batch}").move_to(folder / batch)
         return self.read()
 
     def insert_absent(self, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -180,14 +188,15 @@ class Table:
         self._versions.publish(folder, schema=schema.toNullable().jsonValue(), layout=asdict(layout))
 
     def _load(self, folder: StoragePath, schema: StructType, layout: Layout) -> DataFrame:
-        options = FORMAT_OPTIONS[layout.file_format]
-        rows = self.spark.read.load(str(folder), layout.file_format, schema, **options)
-        return rows.select(*schema.names) if layout.partition_by else rows
+        reader = self.spark.read.format(layout.file_format).schema(schema).options(**FORMAT_OPTIONS[layout.file_format])
+        if layout.partition_by:
+            return reader.load(str(folder)).select(*schema.names)
+        return reader.load(str(folder), recursiveFileLookup=True)
 
 
-def _save(df: DataFrame, folder: StoragePath, layout: Layout, mode: str) -> None:
-    options = FORMAT_OPTIONS[layout.file_format]
-    df.write.save(str(folder), layout.file_format, mode, list(layout.partition_by), **options)
+def _save(df: DataFrame, folder: StoragePath, layout: Layout) -> None:
+    writer = df.write.format(layout.file_format).options(**FORMAT_OPTIONS[layout.file_format])
+    writer.partitionBy(*layout.partition_by).save(str(folder))
 
 
 class Warehouse:

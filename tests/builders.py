@@ -43,6 +43,11 @@ def tuples(df: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(df.select(*names), *names)]
 
 
+def interrupt(*_: object) -> None:
+    """Stands in for the step at which a job is stopped."""
+    raise InterruptedError
+
+
 def poll(minutes: float, bikes: int | None, docks: int | None = 10, station: str = "a", renting: bool | None = True):
     """A typed poll, in the order of ``POLL_SCHEMA``."""
     return (station, at(minutes), at(minutes), bikes, 0, 0, docks, 0, True, renting, True)

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import random
 from dataclasses import replace
 
 import pytest
@@ -13,7 +14,7 @@ from stationflow.plans.history.jobs import valid_polls
 from stationflow.plans.ingest import jobs
 from stationflow.schemas import INFO_FEED, STATUS_FEED
 from stationflow.streaming import collector
-from tests.builders import archived, arrow_table, at, deliver, envelope, records, status_row, tuples, values
+from tests.builders import archived, arrow_table, at, deliver, envelope, interrupt, records, status_row, tuples, values
 
 
 def stations(*ids, **fields):
@@ -64,6 +65,41 @@ def test_files_without_stations_leave_one_row(spark):
     ] == unreadable
 
 
+def expected_stations(body):
+    """What Python's own parser finds: ``None`` if the text is not JSON, else each station's id and latitude."""
+    try:
+        found = json.loads(body, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+    for name in ("payload", "data", "stations"):
+        found = found.get(name) if isinstance(found, dict) else None
+    elements = [item if isinstance(item, dict) else {} for item in found] if isinstance(found, list) else []
+    fields = [[element.get(name) for name in ("station_id", "lat")] for element in elements or [{}]]
+    return [tuple(value if isinstance(value, str) else None for value in row) for row in fields]
+
+
+def test_randomly_corrupted_files_are_read_as_another_parser_reads_them(spark):
+    # Deliberately corrupted text, made up for the test.
+    rng, bodies = random.Random(9), []
+    sound = '{"payload": {"data": {"stations": [{"station_id": "a", "lat": 40.70}, {"lat": [1e2], "x": {"y": 2}}]}}}'
+    shapes = [sound, sound.replace('{"data"', '[{"data"').replace("}}}", "}}]}"), '{"payload": {"data": 1.50}, "v": 1}']
+    for _ in range(3000):
+        text = rng.choice(shapes)
+        for _ in range(rng.choice([1, 1, 2])):
+            i = rng.randrange(len(text) + 1)
+            text = text[:i] + rng.choice(["", "", *'{}[]",:.0e- \n\\']) + text[i + rng.choice([0, 1, 1, 9]) :]
+        bodies.append(text)
+    rows = [archived(f"info_{i}.json", body) for i, body in enumerate(bodies)]
+    bronze = feeds.bronze_rows(spark.createDataFrame(arrow_table("archive_files", rows)), INFO_FEED)
+
+    found = {}
+    for row in records(bronze, "station_index"):
+        if "_unreadable_text" not in (row["_rescued_data"] or ""):
+            found.setdefault(row["_source_file"], []).append((row["station_id"], row["lat"]))
+    assert 300 < len(found) < 2700
+    assert [row["body"] for row in rows if found.get(row["file_path"]) != expected_stations(row["body"])] == []
+
+
 def test_raw_files_are_ingested_once_even_if_they_arrive_very_late(spark, tmp_path, settings):
     folder = tmp_path / "raw + files" / "year=2025" / "day=01"
     folder.mkdir(parents=True)
@@ -131,12 +167,9 @@ def test_a_collector_that_stops_before_logging_counts_nothing_twice(spark, tmp_p
     )
     jobs.live_status_merge(spark, data_dir, settings)
 
-    def stop(*_):
-        raise InterruptedError
-
     deliver(tmp_path, archive_files=[status_file(5, stations("a", "c", num_bikes_available=9), version=at(0))])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(collector, "run_log", stop)
+        patch.setattr(collector, "run_log", interrupt)
         jobs.live_status_merge(spark, data_dir, settings)
 
     log = tuples(

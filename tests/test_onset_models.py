@@ -19,7 +19,7 @@ from stationflow.plans.catalog import with_definitions
 from stationflow.plans.onset_models import jobs
 from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
-from tests.builders import archived, at, deliver, envelope, info_row, records, status_row, values
+from tests.builders import archived, at, deliver, envelope, info_row, interrupt, records, status_row, values
 from tests.duck import connect
 from tests.exact_models import exact_probabilities, mean_loss
 
@@ -99,12 +99,9 @@ def test_a_refresh_resumes_after_a_stop_and_stores_each_batch_once(
     ]
     deliver(folder, archive_files=[archived(f"z/status_{copy}.json", envelope(at(END + 11), polled)) for copy in "ab"])
 
-    def stop(*_):
-        raise InterruptedError
-
-    monkeypatch.setattr(onset_models, "fit_models", stop)
+    monkeypatch.setattr(onset_models, "fit_models", interrupt)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(jobs, "refine_feed", stop)
+        patch.setattr(jobs, "refine_feed", interrupt)
         jobs.refresh_predictions(spark, data_dir, shared_settings)
 
     low, high = batch = records(jobs.refresh_predictions(spark, data_dir, shared_settings), "station_id")

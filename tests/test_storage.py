@@ -17,9 +17,10 @@ from stationflow.plans.ingest.jobs import silver_info
 from stationflow.sources.lookup import LookupFiles
 from stationflow.sources.package import Dataset, verify_package, write_package
 from stationflow.sources.retention import Retention, apply_retention
+from stationflow.sources.storage import StoragePath
 from stationflow.sources.tables import read_dataset
 from stationflow.sources.warehouse import Layout
-from tests.builders import at, deliver, info_row, records, status_row, tuples, values
+from tests.builders import at, deliver, info_row, interrupt, records, status_row, tuples, values
 from tests.duck import connect
 
 TIMED = "k string, t timestamp"
@@ -75,6 +76,17 @@ def test_inserting_by_row_key_and_by_batch(frame, warehouse):
         assert values(warehouse.table(name).read(), "k") == expected
 
 
+def test_an_interrupted_append_shows_no_row_and_its_retry_shows_all(frame, warehouse, monkeypatch):
+    table, batch = warehouse.table("batches"), frame([("b", at(5)), ("c", at(5))], TIMED).repartition(2)
+    table.append(frame([("a", at(0))], TIMED))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", interrupt)
+        table.insert_absent(batch, ["t"], "t")
+    assert values(table.read(), "k") == ["a"]
+    table.insert_absent(batch, ["t"], "t")
+    assert values(table.read(), "k") == ["a", "b", "c"]
+
+
 def test_deliveries_are_found_by_name_at_any_depth(spark, frame, tmp_path):
     frame([(1,)], "v int").write.parquet(str(tmp_path / "a" / "b"), compression="zstd")
     frame([(2,)], "v int").write.parquet(str(tmp_path / "c"), compression="snappy")
