@@ -37,5 +37,5 @@ def parse_documents(files: DataFrame, schema: str, text: Column | None = None) -
     readable = F.when(fits, F.get("_parsed.parts", 1)["_end"]).otherwise(well_formed).isNotNull()
     numbers_as_text = re.sub(r"\b(double|bigint)\b", "string", schema)
     salvaged = F.from_json(text, f"struct<{numbers_as_text}>").try_cast(f"struct<{schema}>")
-    document = F.when(readable, F.when(fits, F.get("_parsed.parts", 0)).otherwise(salvaged))
+    document = F.when(readable, F.when(fits, F.get("_parsed.parts", 0).dropFields("_end")).otherwise(salvaged))
     return evaluate_once(parsed, is_readable=readable, document=document).drop("_parsed")
