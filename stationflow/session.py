@@ -106,7 +106,8 @@ def measured_side(df: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread rows over before they multiply, which size-based planning cannot foresee."""
-    return spark.sparkContext.defaultParallelism
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
 def map_concurrently(

@@ -19,7 +19,7 @@ from stationflow.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
