@@ -169,7 +169,10 @@ def _vital_signs(run: Run) -> DataFrame:
 
 
 def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check freshness, volume, failures and calibration, and log it all; a strict run then fails if need be."""
+    """Check freshness, volume, failures and calibration, and log every check.
+
+    A strict run fails, after logging, if a fatal check is not ok.
+    """
     run = Run(spark, data_dir, settings)
     outcomes, signs = run.publish_all(live_outcomes=_grid_outcomes(run), vital_signs=_vital_signs(run))
     checks = health.health_checks(signs, outcomes, settings.now, settings.health)

@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from stationflow.operators.documents import files_named
 from stationflow.operators.live import SNAPSHOT_KEY, collector_runs, daily_info_rows, live_status_rows, run_log
 from stationflow.operators.rows import time_bounds
-from stationflow.schemas import LIVE_STATUS_COLUMNS, STATUS_FEED, ddl
+from stationflow.schemas import INFO_FEED, LIVE_STATUS_COLUMNS, STATUS_FEED, Feed, ddl
 from stationflow.session import materialize
-from stationflow.sources.warehouse import Warehouse
+from stationflow.sources.warehouse import Table, Warehouse
 
-LIVE_STATUS, LIVE_INFO, RUN_LOG = "live_status", "live_info", "collector_runs"
+LIVE_STATUS, RUN_LOG = "live_status", "collector_runs"
+LIVE_INFO, INFO_LOG = "live_info", "collected_info_files"
+_LOG_KEY = ("run_id", "run_at")
 
 
 def collect_status(files: DataFrame, warehouse: Warehouse, min_stations: int = 1000) -> None:
@@ -24,23 +26,25 @@ def collect_status(files: DataFrame, warehouse: Warehouse, min_stations: int = 1
     """
     live, log = warehouse.table(LIVE_STATUS), warehouse.table(RUN_LOG)
     live.declare(StructType.fromDDL(ddl(LIVE_STATUS_COLUMNS)))
-    pending = _unlogged(files_named(files, STATUS_FEED.name), log.read()) if log.exists() else files
-    runs = materialize(collector_runs(pending, min_stations))
+    runs = materialize(collector_runs(_unlogged(files, STATUS_FEED, log), min_stations))
     merged = live.insert_absent(live_status_rows(runs), SNAPSHOT_KEY, time="snapshot_ts")
-    log.insert_absent(run_log(runs, merged), ["run_id", "run_at"], time="run_at")
-
-
-def _unlogged(files: DataFrame, log: DataFrame) -> DataFrame:
-    """The files without a log row. Names are compared first, so that the text of old files is not read."""
-    names = files.select("file_path", "modified_at").join(log, F.expr("file_path = run_id"), "left_anti")
-    span = time_bounds(names, "modified_at")
-    if span is None:
-        return files.limit(0)
-    return files.where(F.col("modified_at") >= span[0]).join(log, F.expr("file_path = run_id"), "left_anti")
+    log.insert_absent(run_log(runs, merged), _LOG_KEY, time="run_at")
 
 
 def collect_info(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the first information fetch of each UTC day that the live table lacks, and return the table."""
-    table = warehouse.table(LIVE_INFO)
-    table.insert_absent(daily_info_rows(files), ["fetch_day"], time="fetch_day")
-    return table.read().drop("fetch_day")
+    """From unseen information files, append each UTC day's first fetch unless the day is stored; return the table."""
+    live, log = warehouse.table(LIVE_INFO), warehouse.table(INFO_LOG)
+    pending = _unlogged(files, INFO_FEED, log)
+    live.insert_absent(daily_info_rows(pending), ["fetch_day"], time="fetch_day")
+    log.insert_absent(pending.selectExpr("file_path AS run_id", "modified_at AS run_at"), _LOG_KEY, time="run_at")
+    return live.read().drop("fetch_day")
+
+
+def _unlogged(files: DataFrame, feed: Feed, log: Table) -> DataFrame:
+    """The feed's files without a log row. Names are compared first, so that the text of old files is not read."""
+    files = files_named(files, feed.name)
+    if not log.exists():
+        return files
+    unseen = files.join(log.read(), F.expr("file_path = run_id"), "left_anti")
+    span = time_bounds(unseen, "modified_at")
+    return unseen.where(F.col("modified_at") >= span[0]) if span else files.limit(0)
