@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationflow.errors import StationflowError
-from stationflow.sources.storage import StoragePath
+from stationflow.sources.storage import ScratchFolder, StoragePath
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -70,12 +70,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> StoragePath:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """Make a new folder on shared storage that lasts as long as this application."""
-    folder = StoragePath(spark, shared_folder(spark)) / f"scratch-{uuid.uuid4().hex}"
-    folder.make_folder()
-    folder.discard_at_exit()
-    return folder
+    return ScratchFolder(StoragePath(spark, shared_folder(spark)))
 
 
 def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:

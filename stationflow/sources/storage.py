@@ -69,20 +69,41 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, content: Any) -> None:
-        """Create a small JSON file, which readers see either whole or not at all."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which readers see either whole or not at all."""
         draft = StoragePath(self.spark, self._text.rpartition("/")[0]) / f"_draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())
+
+    def write_json(self, content: Any) -> None:
+        """Create a small JSON file, as ``write_bytes`` does."""
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
+
+class ScratchFolder(StoragePath):
+    """A new folder under ``parent``, made here, and removed when the application ends at the latest."""
+
+    def __init__(self, parent: StoragePath) -> None:
+        super().__init__(parent.spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.make_folder()
+        self.discard_at_exit()
+
+    def discard(self) -> None:
+        """Remove the folder now, once nothing will read from it again."""
+        self._file_system.delete(self._path, True)
