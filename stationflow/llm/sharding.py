@@ -84,6 +84,7 @@ def find_splitters(keys: DataFrame, tolerances: np.ndarray, whole_groups: float)
     """
     shares = np.arange(1, len(tolerances) + 1) / (len(tolerances) + 1)
     probes = _spread(0, _KEY_LIMIT - 1, _PROBES_PER_SPLITTER * (len(tolerances) + 1))
+    heavy_texts = np.empty(0, np.int64)
     for rounds in count(1):
         sizes, rows, lows, highs = _histogram(keys, probes)
         bounds, below = np.append(lows, _KEY_LIMIT), offsets_of(sizes)
@@ -92,8 +93,10 @@ def find_splitters(keys: DataFrame, tolerances: np.ndarray, whole_groups: float)
         total, targets = below[-1], shares * below[-1]
         cells = np.searchsorted(below, targets, "right") - 1
         nearest = cells + (below[cells + 1] - targets < targets - below[cells])
-        has_many_texts = lows >> _ID_BITS < highs >> _ID_BITS
-        is_divisible = has_many_texts | ((lows < highs) & (sizes > whole_groups * total))
+        texts = lows >> _ID_BITS
+        has_one_text = texts == highs >> _ID_BITS
+        heavy_texts = np.union1d(heavy_texts, texts[has_one_text & (sizes > whole_groups * total)])
+        is_divisible = ~has_one_text | ((lows < highs) & np.isin(texts, heavy_texts))
         open_cells = np.unique(cells[is_divisible[cells] & (np.abs(below[nearest] - targets) > tolerances * total)])
         if not len(open_cells):
             cuts = np.concatenate([[0], nearest, [len(sizes)]])
