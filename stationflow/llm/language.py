@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.errors import DataQualityError
@@ -129,7 +129,9 @@ def _sample(usable: DataFrame, counts: dict[str, int], training: Training) -> pa
     drawn = usable.select("lang", (draw / 2**53 / shares[F.col("lang")]).alias("draw"), excerpt.alias("excerpt"))
     # Copies share a slot, and all rows beyond the quota share one more.
     slots = drawn.groupBy("lang", F.least("draw", F.lit(1.0))).agg(F.min(F.struct("draw", "excerpt")).alias("best"))
-    return slots.orderBy("best", "lang").limit(training.max_documents).select("lang", "best.excerpt").toArrow()
+    ranked = slots.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("best")))
+    sample = ranked.where(F.col("rank") <= quota).select("lang", "rank", "best.excerpt").toArrow()
+    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
 def _sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
