@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import group_sums, slices
-from stationflow.llm.frames import digest, text_or_empty, with_computed, with_lookup
-from stationflow.llm.runtime import workspace
+from stationflow.llm.frames import digest, row_key, text_or_empty, with_computed, with_lookup
+from stationflow.llm.runtime import Store, settle, workspace
 from stationflow.llm.words import Words, single_spaced
 from stationflow.sources.storage import StoragePath
 
@@ -41,7 +41,7 @@ _SPACE_DROPPING_SPLITTERS = [
 ]
 
 # A worker remembers the counts of words up to this size, and then starts afresh.
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 90
 # The libraries need some hundred times the size of what they encode at once.
 _ENCODE_BYTES = 1 << 16
@@ -113,13 +113,13 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_path: str) -> Dat
     A null text counts as empty and has no tokens. Equal texts are encoded once, and each row gets its count
     whatever its ID. An empty table gives an empty result and leaves the cache as it is.
     """
-    update_cache(docs, counter, cache_path)
-    # Writers that ran side by side may have stored a count twice.
-    counts = _cached(docs.sparkSession, counter, cache_path).groupBy(F.col("content_digest").alias("key"))
-    counts = counts.agg(F.min("n_tokens").alias("n_tokens"))
-    sized = docs.withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
-    key = digest(counter.normalised(text_or_empty()))
-    return with_lookup(sized, key, counts, lambda found: {"n_tokens": found.n_tokens})
+    with workspace(docs.sparkSession) as store:
+        contents = store(_contents(docs, counter))
+        _append_misses(docs, contents, counter, cache_path, store)
+        # Writers that ran side by side may have stored a count twice, and rows may repeat.
+        known = contents.join(_cached(docs.sparkSession, counter, cache_path), "content_digest")
+        counts = settle(known.select("key", "n_bytes", "n_tokens").distinct())
+    return with_lookup(docs, row_key(), counts, lambda found: {"n_bytes": found.n_bytes, "n_tokens": found.n_tokens})
 
 
 def update_cache(docs: DataFrame, counter: TokenCounter, cache_path: str) -> int:
@@ -128,19 +128,26 @@ def update_cache(docs: DataFrame, counter: TokenCounter, cache_path: str) -> int
     The cache is an append-only Parquet table of ``CACHE_SCHEMA``, partitioned by tokenizer. It holds no text,
     and what an interrupted run leaves in it is valid.
     """
+    with workspace(docs.sparkSession) as store:
+        return _append_misses(docs, _contents(docs, counter), counter, cache_path, store)
+
+
+def _contents(docs: DataFrame, counter: TokenCounter) -> DataFrame:
+    content, size = digest(counter.normalised(text_or_empty())), F.octet_length(text_or_empty()).cast("long")
+    return docs.select(row_key().alias("key"), content.alias("content_digest"), size.alias("n_bytes"))
+
+
+def _append_misses(docs: DataFrame, contents: DataFrame, counter: TokenCounter, cache_path: str, store: Store) -> int:
+    """Misses are found on digests alone. Texts are read again only if there are any, one row for each."""
     spark = docs.sparkSession
-    contents = docs.select(counter.normalised(text_or_empty()).alias("text"))
-    contents = contents.withColumn("content_digest", digest(F.col("text")))
-    with workspace(spark) as store:
-        wanted = contents.select("content_digest").distinct()
-        missing = store(wanted.join(_cached(spark, counter, cache_path), "content_digest", "left_anti"))
-        n_missing = missing.count()
-        if n_missing:
-            texts = contents.dropDuplicates(["content_digest"]).join(missing, "content_digest", "left_semi")
-            shared = spark.sparkContext.broadcast(counter)
-            counted = with_computed(texts, F.col("text"), "n_tokens long", lambda batch: [shared.value.counts(batch)])
-            entries = counted.select("content_digest", "n_tokens", F.lit(counter.version).alias("tokenizer_digest"))
-            entries.write.mode("append").partitionBy("tokenizer_digest").parquet(cache_path)
+    wanted = contents.groupBy("content_digest").agg(F.min("key").alias("key"))
+    missing = store(wanted.join(_cached(spark, counter, cache_path), "content_digest", "left_anti"))
+    if n_missing := missing.count():
+        texts = docs.select(row_key().alias("key"), "text").join(missing, "key").dropDuplicates(["key"])
+        shared, text = spark.sparkContext.broadcast(counter), F.make_valid_utf8(text_or_empty())
+        counted = with_computed(texts, text, "n_tokens long", lambda batch: [shared.value.counts(batch)])
+        entries = counted.select("content_digest", "n_tokens", F.lit(counter.version).alias("tokenizer_digest"))
+        entries.write.mode("append").partitionBy("tokenizer_digest").parquet(cache_path)
     return n_missing
 
 
