@@ -30,7 +30,7 @@ class Training:
 
     max_documents: int = 8000
     excerpt_bytes: int = 1024
-    units: int = 16
+    units: int = 12
     steps: int = 250
     batch: int = 64
     sequence_bytes: int = 48
