@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import any_true
 from stationflow.llm import robust
 from stationflow.llm.arrays import group_sums, owners, run_starts
 from stationflow.llm.frames import digest, text_or_empty, with_computed, with_lookup
@@ -36,9 +37,10 @@ FEATURES = {
 class QualityRules:
     """The fixed rules, and what makes an outlier.
 
-    A group's estimate rests on the ``support`` share of its documents. An outlier lies further from it than
-    all but ``tail`` of normally distributed documents would. A group below ``min_group`` documents borrows
-    the estimate of the next wider one: without the last of ``group_by``, and so on up to the whole corpus.
+    A group's estimate rests on the ``support`` share of its documents. An outlier lies more than
+    ``max_distance`` from it. That is far beyond the textbook chi-square cut of about 4, because the statistics
+    of sound but short texts have heavy tails. A group below ``min_group`` documents borrows the estimate of
+    the next wider one: without the last of ``group_by``, and so on up to the whole corpus.
     """
 
     min_words: int = 50
@@ -46,7 +48,7 @@ class QualityRules:
     group_by: tuple[str, ...] = ("lang", "source")
     min_group: int = 50
     support: float = 0.75
-    tail: float = 1e-9
+    max_distance: float = 10.0
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -86,8 +88,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         distance = F.min_by(F.sqrt(robust.squared_distance(len(FEATURES))), "width").alias("distance")
         distances = points.join(robust.join_side(estimates), "group").groupBy("key").agg(distance)
         judged = settle(measured.drop("groups").dropDuplicates(["key"]).join(distances, "key", "left"))
-    limit = robust.chi_square_quantile(1 - rules.tail, len(FEATURES)) ** 0.5
-    judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
+    judged = judged.withColumn("kept", ~any_true(["base_failed", F.col("distance") > rules.max_distance]))
     return with_lookup(docs, key, judged, lambda found: {name: found[name] for name in judged.drop("key").columns})
 
 

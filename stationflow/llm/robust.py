@@ -96,12 +96,13 @@ def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> Data
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(size)]
     groups = points.groupBy("group").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= min_points)
     scales = [F.hypot(F.expr(f"(q{i}[2] - q{i}[0]) / 1.349"), F.lit(floor)) for i, floor in enumerate(floors)]
+    diagonal = (1 / scales[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size))
     return groups.select(
         "group",
         F.expr("inline(array(struct('medians', false), struct('moments', true))) AS (start, is_plain)"),
         F.lit(math.inf).alias("before"),
         F.array(*(F.col(f"q{i}")[1] for i in range(size))).alias("centre"),
-        F.array(*(1 / scales[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size))).alias("whitening"),
+        F.array(*diagonal).alias("whitening"),
     )
 
 
