@@ -111,7 +111,7 @@ def format_conversations(
         F.sort_array(F.collect_list(F.struct("offset", written.alias("written")))).written.alias("written"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("spans"),
     )
-    shifted = F.transform("spans", lambda s: F.struct(*((s[end] + F.col("shift")).alias(end) for end in ("start", "end"))))
+    shifted = F.expr("transform(spans, span -> struct(span.start + shift AS start, span.end + shift AS end))")
     return parts.select(
         "conv_id",
         F.struct("block", "piece").alias("part"),
