@@ -47,6 +47,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def _plain(value: object) -> object:
+    if isinstance(value, dict):
+        return _plain(sorted(value.items()))
     if isinstance(value, list | tuple):
         return tuple(map(_plain, value))
     return bytes(value) if isinstance(value, bytearray) else value
