@@ -8,20 +8,20 @@ these are compared with the benchmark's word for word, so a hash collision canno
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import named
 from stationflow.llm.frames import row_key, text_or_empty, with_lookup
 from stationflow.llm.runtime import settle, workspace
-from stationflow.operators.rows import evaluate_once
+from stationflow.operators.rows import evaluate_once, union_all
 from stationflow.session import BROADCAST_ROWS
 
-# Everything in ASCII but digits and letters.
-_SEPARATOR = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]++"
 _BROADCAST_BYTES = 32 << 20
 
 
@@ -48,96 +48,126 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         strategy = "broadcast" if rows <= BROADCAST_ROWS and size <= _BROADCAST_BYTES else "merge"
 
         texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-        index = windows.groupBy("span", "fingerprint").agg(F.collect_set("length").alias("lengths"))
-        hits = _fingerprints(texts, spans).join(index.hint(strategy), ["span", "fingerprint"])
-        hits = store(hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "lengths")).alias("hits")))
-
-        matches = _extended(texts.join(hits, "key")).join(windows.select("passage", "item_id").hint(strategy), "passage")
+        scanned = store(_hits(texts, store(_benchmark_fingerprints(windows, spans)).hint(strategy), spans))
+        candidates = _extended(texts.join(scanned.where("size(hits) > 0"), "key"))
+        matches = candidates.join(windows.select("passage", "item_id").hint(strategy), "passage")
+        covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
         found = matches.groupBy("key").agg(
-            F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("words"),
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        found = settle(found.withColumn("words", F.sort_array(F.array_distinct(F.flatten("words")))))
+        results = settle(scanned.drop("hits").join(found, "key", "left"))
 
     above, below = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
 
-    def verdict(found: Column) -> dict[str, Column]:
-        words = F.coalesce(found.words, F.array())
+    def verdict(result: Column) -> dict[str, Column]:
+        words = F.coalesce(result.words, F.array())
         n_hit = F.size(words).cast("long")
         return {
+            "n_words": result.n_words,
             "n_hit": n_hit,
             "hit_spans": _runs(words),
-            "item_ids": F.coalesce(found.item_ids, F.array()),
-            "contaminated": (n_hit > 0) & (n_hit * below >= F.col("n_words") * above),
+            "item_ids": F.coalesce(result.item_ids, F.array()),
+            "contaminated": (n_hit > 0) & (n_hit * below >= result.n_words * above),
         }
 
-    n_words = F.regexp_count(text_or_empty(), F.lit(f"([^{_SEPARATOR}]+)")).cast("long")
-    return with_lookup(docs.withColumn("n_words", n_words), row_key(), found, verdict)
+    return with_lookup(docs, row_key(), results, verdict)
 
 
 def _words(text: Column) -> Column:
-    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lower, f"[{_SEPARATOR}]+"), "")
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _folded(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _gram_length(span: Column) -> Column:
-    return F.least(span, F.shiftright(span, 1) + 1)
+def _with_minima(rows: DataFrame, span: int) -> DataFrame:
+    """Add ``minima``: for each ``span`` consecutive ``words``, the least hash of their k-grams of about half that."""
+    gram_length = span // 2 + 1
+    # Lowering all letters is much faster than lowering A to Z alone, and can only add hits.
+    hashed = rows.withColumn("minima", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    grams = _combined(hashed, "minima", gram_length, lambda left, right: F.xxhash64(left, right))
+    return _combined(grams, "minima", span - gram_length + 1, lambda left, right: F.least(left, right))
 
 
-def _gram_hashes(words: Column, span: Column) -> Column:
-    """The hash of each k-gram of at least ``span`` words."""
-    length = _gram_length(span)
-    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.xxhash64(F.slice(words, i, length)))
+def _combined(rows: DataFrame, name: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Reduce each ``width`` consecutive items of an array to one, in passes that each double the width covered."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left = F.greatest(F.size(name) - step, F.lit(0))
+        rows = rows.withColumn(name, F.zip_with(F.slice(name, 1, left), F.slice(name, step + 1, left), combine))
+        covered += step
+    return rows
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's distinct windows, with the fingerprint that their first ``span`` words are sure to yield.
+    """Each item's distinct windows: the ``passage``, its ``length``, and the ``span`` by which it is sought.
 
     The corpus is winnowed once for each span. Short items round theirs down to a power of two, so they add
     few passes, and the long ones keep their sparse fingerprints.
     """
-    items = evaluate_once(benchmark.select("item_id", "text"), words=_words(text_or_empty())).where("size(words) > 0")
+    items = evaluate_once(benchmark.select("item_id", "text"), words=_words(_folded(text_or_empty())))
+    items = items.where("size(words) > 0")
     length = F.least(F.size("words"), F.lit(window))
-    cut = F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), lambda i: F.slice("words", i, length))
-    length = F.size("words")
-    power_of_two = F.pow(2, F.length(F.bin(length)) - 1).cast("int")
-    span = F.when(length == window, length).otherwise(power_of_two)
-    windows = items.select("item_id", F.explode(cut).alias("words")).withColumns({"length": length, "span": span})
-    fingerprint = F.array_min(_gram_hashes(F.slice("words", 1, F.col("span")), F.col("span")))
-    columns = {"fingerprint": fingerprint, "passage": F.array_join("words", " ")}
-    return windows.withColumns(columns).drop("words").distinct()
+    span = F.when(length == window, length).otherwise(F.pow(2, F.length(F.bin(length)) - 1).cast("int"))
+    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    passages = F.explode(F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " ")))
+    return items.select("item_id", length.alias("length"), span.alias("span"), passages.alias("passage")).distinct()
+
+
+def _benchmark_fingerprints(windows: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """The fingerprint that the first ``span`` words of a window are sure to yield, with the windows' ``lengths``."""
+    split = windows.withColumn("words", F.split("passage", " "))
+    rows = union_all(_with_minima(split.where(F.col("span") == span), span) for span in spans)
+    return rows.groupBy("span", F.get("minima", 0).alias("fingerprint")).agg(F.collect_set("length").alias("lengths"))
+
+
+def _hits(texts: DataFrame, index: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Each text's ``n_words`` and the ``hits`` among its fingerprints, from one pass over its words."""
+    is_hit = F.col("lengths").isNotNull()
+    matched = _fingerprints(texts, spans).join(index, ["span", "fingerprint"], "left")
+    hits = F.collect_set(F.when(is_hit, F.struct("first", "last", "lengths")))
+    # A text's first row passes in any case, to bring its word count along.
+    per_text = matched.where(is_hit | (F.coalesce("first", F.lit(0)) == 0)).groupBy("key")
+    return per_text.agg(F.max("n_words").alias("n_words"), hits.alias("hits"))
 
 
 def _fingerprints(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """The winnowed fingerprints, each with the ``first`` and ``last`` start of the windows whose minimum it is."""
-    span, minima, firsts = F.col("span"), F.col("minima"), F.col("firsts")
-    rows = evaluate_once(texts, words=_words(F.col("text")))
-    rows = rows.select("key", "words", F.explode(F.lit(list(spans))).alias("span")).where(F.size("words") >= span)
-    rows = evaluate_once(rows, hashes=_gram_hashes(F.col("words"), span), width=span - _gram_length(span) + 1)
-    starts = F.sequence(F.lit(1), F.size("hashes") - F.col("width") + 1)
-    rows = evaluate_once(rows, minima=F.transform(starts, lambda i: F.array_min(F.slice("hashes", i, F.col("width")))))
-    starts = F.sequence(F.lit(0), F.size(minima) - 1)
-    rows = evaluate_once(rows, firsts=F.filter(starts, lambda i: (i == 0) | (F.get(minima, i) != F.get(minima, i - 1))))
+    """The winnowed fingerprints, each with the ``first`` and ``last`` start of the windows whose minimum it is.
+
+    A text that is too short for any has one row of nulls.
+    """
+    rows = texts.withColumn("words", _words(F.col("text"))).withColumn("n_words", F.size("words").cast("long"))
+    minima, firsts = F.col("minima"), F.col("firsts")
+    opens = F.transform(minima, lambda value, i: F.when(~F.get(minima, i - 1).eqNullSafe(value), i))
 
-    def run(first: Column, i: Column) -> Column:
-        last = F.coalesce(F.get(firsts, i + 1), F.size(minima)) - 1
-        return F.struct(F.get(minima, first).alias("fingerprint"), first.alias("first"), last.alias("last"))
+    def runs(span: int) -> Column:
+        def run(first: Column, i: Column) -> Column:
+            last = F.coalesce(F.get(firsts, i + 1), F.size(minima)) - 1
+            return F.struct(*named(span=F.lit(span), fingerprint=F.get(minima, first), first=first, last=last))
 
-    return rows.select("key", "span", F.inline(F.transform(firsts, run)))
+        return F.transform(firsts, run)
+
+    for span in spans:
+        rows = _with_minima(rows, span).withColumn("firsts", F.array_compact(opens))
+        rows = rows.withColumn(f"by_{span}", runs(span))
+    return rows.select("key", "n_words", F.inline_outer(F.flatten(F.array(*(f"by_{span}" for span in spans)))))
 
 
 def _extended(hit_texts: DataFrame) -> DataFrame:
     """The words from each window start of each hit, at each length that the benchmark has for the fingerprint."""
 
-    def passages(hit: Column) -> Column:
-        def passage(start: Column, length: Column) -> Column:
-            words = F.slice("words", start + 1, length)
-            return F.struct(start.alias("start"), F.size(words).alias("length"), F.array_join(words, " ").alias("passage"))
+    def passage(start: Column, length: Column) -> Column:
+        words = F.slice("words", start + 1, length)
+        return F.struct(*named(start=start, length=F.size(words), passage=F.array_join(words, " ")))
 
+    def passages(hit: Column) -> Column:
         starts = F.sequence(hit["first"], hit["last"])
         return F.flatten(F.transform(hit.lengths, lambda n: F.transform(starts, lambda start: passage(start, n))))
 
-    rows = evaluate_once(hit_texts, words=_words(F.col("text")))
+    rows = evaluate_once(hit_texts, words=_words(_folded(F.col("text"))))
     return rows.select("key", F.inline(F.flatten(F.transform("hits", passages))))
 
 
