@@ -10,18 +10,15 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import as_bytes, offsets_of, unpacked
 from stationflow.llm.frames import text_or_empty, with_computed
 from stationflow.llm.perfect_hash import PerfectHash
+from stationflow.llm.pretokens import split_pretokens
 from stationflow.sources.storage import StoragePath
 
-# The split pattern that the public byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A worker remembers merged pre-tokens up to this size, and then starts afresh.
 _MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 120
@@ -34,10 +31,10 @@ class BytePairCodec:
     tokens. The rest are merged from their bytes, lowest rank first and leftmost on ties.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks = dict(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._hash = PerfectHash(list(ranks))
@@ -47,17 +44,17 @@ class BytePairCodec:
         self._memo_bytes = 0
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def read(cls, spark: SparkSession, path: str) -> BytePairCodec:
         """Load a ``.tiktoken`` file: on each line a token in Base64 and its rank."""
         lines = (line.split() for line in StoragePath(spark, path).read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The IDs of each non-null text. Special tokens do not exist here; their spelling is ordinary text."""
-        pieces = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
-        distinct = pieces.values.cast(pa.binary()).dictionary_encode()
+        pieces, per_text = split_pretokens(texts)
+        distinct = pieces.dictionary_encode()
         ids, offsets = unpacked(self._look_up(distinct.dictionary).take(distinct.indices), np.int32)
-        return pa.ListArray.from_arrays(offsets[pieces.offsets.to_numpy()], ids)
+        return pa.ListArray.from_arrays(offsets[per_text], ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of IDs, or null if one of its IDs is null or unknown."""
@@ -107,15 +104,21 @@ class BytePairCodec:
         return [rank_of(piece[start:end]) for start, end in enumerate(after) if end != gone]
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: BytePairCodec, decode_again: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text. Nothing is shuffled.
 
-    A null or empty text has no tokens, and invalid UTF-8 is read as U+FFFD. Rows are encoded one by one, so
-    repeats, null IDs and empty tables need no rule.
+    With ``decode_again``, the same worker also adds ``decoded``, as ``decode_documents`` would. A null or empty
+    text has no tokens, and invalid UTF-8 is read as U+FFFD. Rows are encoded one by one, so repeats, null IDs
+    and empty tables need no rule.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    texts = F.make_valid_utf8(text_or_empty())
-    return with_computed(docs, texts, "token_ids array<int>", lambda batch: [shared.value.encode(batch)])
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)] if decode_again else [ids]
+
+    columns = "token_ids array<int>, decoded binary" if decode_again else "token_ids array<int>"
+    return with_computed(docs, F.make_valid_utf8(text_or_empty()), columns, encode)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

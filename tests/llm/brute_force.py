@@ -14,7 +14,7 @@ from pathlib import Path
 
 import tiktoken
 
-from stationflow.llm.bpe import SPLIT_PATTERN
+from stationflow.llm.pretokens import SPLIT_PATTERN
 
 Text = str | None
 

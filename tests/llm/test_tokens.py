@@ -1,9 +1,11 @@
 """Byte-pair encoding and cached token counts, against the tokenizer libraries."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from stationflow.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from stationflow.llm.perfect_hash import PerfectHash
+from stationflow.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from stationflow.llm.queries import BYTE_PAIR_VOCABULARY, COUNTING_VOCABULARY
 from stationflow.llm.runtime import tokenizer_file
 from stationflow.llm.token_counts import TokenCounter, count_tokens, update_cache
@@ -41,13 +44,21 @@ def test_the_perfect_hash_uses_each_slot_once(keys):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("ab ' \nstl1é") | st.sampled_from(TRICKY[:9]), min_size=1))
+@given(st.lists(st.text() | st.text("' \n\xa0strelvd1é!") | st.sampled_from(TRICKY[:9]), min_size=1))
 def test_any_text_encodes_as_in_the_library_and_decodes_to_itself(codec, library, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_pretokens_are_the_matches_of_the_pattern():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("''  \n\xa0stmrelvd1é!😀", k=rng.randrange(9))) for _ in range(30_000)]
+    pieces, offsets = split_pretokens(pa.array(texts))
+    found = pa.ListArray.from_arrays(offsets, pieces.cast(pa.string())).to_pylist()
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_odd_rows_make_the_round_trip(frame, codec, library):
     rows = [*odd_corpus(), *enumerate(TRICKY)]
     decoded = decode_documents(encode_documents(frame(rows, DOCUMENTS), codec), codec)
@@ -55,7 +66,7 @@ def test_odd_rows_make_the_round_trip(frame, codec, library):
 
 
 def test_unknown_ids_decode_to_null(frame, codec, library):
-    rows = [(None, b""), ([], b""), ([-1], None), ([10**6], None), ([None], None), (library.encode("é")[:1], "é".encode())]
+    rows = [(None, b""), ([], b""), ([-1], None), ([10**6], None), ([None], None), (library.encode("a b"), b"a b")]
     assert_rows(decode_documents(frame([row[:1] for row in rows], "token_ids array<int>"), codec), rows)
 
 
