@@ -86,6 +86,11 @@ LAYOUTS: Layouts = {
 }
 
 
+def as_record(*fields: Column | str) -> Column:
+    """Columns of a table, nested or not, as one JSON record. Nulls are written, so they keep their paths."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
 def layout_catalogue(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each ``fingerprint`` among the JSON texts in ``record``, with its ``paths``, ``n_records`` and ``layout``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from stationflow.llm.bpe import BytePairCodec, encode_documents
 from stationflow.llm.chat_layouts import canonical_turns
 from stationflow.llm.chat_template import format_conversations, read_back
 from stationflow.llm.decontamination import find_contamination
@@ -42,10 +42,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return read_dataset(prepare(spark), f"{data_dir}/{table}.parquet", TABLES[table])
 
 
-def chat_report(conversations: DataFrame) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and audit what can be read back."""
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    records = conversations.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
+def chat_report(records: DataFrame) -> DataFrame:
+    """Format JSON records of any known layout, as ``canonical_turns`` takes them, and audit the result."""
     return read_back(format_conversations(canonical_turns(records)))
 
 
@@ -89,7 +87,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token IDs and the bytes that they decode to."""
     codec = BytePairCodec.read(spark, tokenizer_file(BYTE_PAIR_VOCABULARY))
-    return decode_documents(encode_documents(read_corpus(spark, data_dir), codec), codec).select(
+    return encode_documents(read_corpus(spark, data_dir), codec, decode_again=True).select(
         "doc_id",
         _length("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -21,7 +21,7 @@ from tests.llm.corpora import assert_rows
 
 COLUMNS = "doc_id int, text string, lang string, source string"
 # Names that the operators use for their own working columns, and some that are awkward to quote.
-WORKING_NAMES = ["key", "_key", "_found", "_value", "__VALUE", "_part", "row", "block", "data", "words", "x", "a.b", "c`d"]
+WORKING_NAMES = "key _key _found _value __VALUE _part row block data words x a.b c`d".split()
 
 
 def encode(docs):

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from stationflow.errors import DataQualityError
-from stationflow.llm.chat_layouts import Fields, Messages, canonical_turns, layout_catalogue
+from stationflow.llm.chat_layouts import Fields, Messages, as_record, canonical_turns, layout_catalogue
 from stationflow.llm.chat_template import ChatTemplate, format_conversations, read_back
 from stationflow.llm.queries import chat_report
 from tests.llm.brute_force import sha256
@@ -40,14 +40,18 @@ def test_every_layout_gives_the_same_turns(frame):
 
 
 def test_fingerprints_depend_on_nested_paths_alone_and_select_a_callers_layout(frame):
-    texts = ['{"a": {"log": [{"who": "u", "says": "1"}]}, "z": "2"}', '{"z": null, "a": {"log": [{"says": 3}, {"who": 4}]}}']
-    texts += ['{"a.log": [{"who": "u", "says": "1"}], "z": "2"}', "{broken", None]
+    texts = [
+        '{"a": {"log": [{"who": "u", "says": "1"}]}, "z": "2"}',
+        '{"z": null, "a": {"log": [{"says": 3}, {"who": 4}]}}',
+        '{"a.log": [{"who": "u", "says": "1"}], "z": "2"}',
+        "{broken",
+        None,
+    ]
     records = frame([(i, 0, text) for i, text in enumerate(texts)], RECORDS)
     layouts = {"own": [Messages("a.log", "who", "says", {"u": "user"}), Fields("assistant", "z")]}
-    assert_rows(
-        layout_catalogue(records, layouts).drop("fingerprint"),
-        [(["a.log[].says", "a.log[].who", "z"], 2, "own"), (['"a.log"[].says', '"a.log"[].who', "z"], 1, None), ([], 2, None)],
-    )
+    nested, dotted = ["a.log[].says", "a.log[].who", "z"], ['"a.log"[].says', '"a.log"[].who', "z"]
+    catalogue = layout_catalogue(records, layouts).drop("fingerprint")
+    assert_rows(catalogue, [(nested, 2, "own"), (dotted, 1, None), ([], 2, None)])
     turns = canonical_turns(records.where("conv_id <> 1"), layouts, skip_unknown=True)
     assert_rows(turns, [(0, 0, 0, "user", "1"), (0, 0, 1, "assistant", "2")])
     with pytest.raises(DataQualityError, match="no layout"):
@@ -55,8 +59,8 @@ def test_fingerprints_depend_on_nested_paths_alone_and_select_a_callers_layout(f
 
 
 def test_the_template_marks_turns_and_masks_only_the_replies(frame):
-    turns = [(1, 0, 0, "system", "é"), (1, 1, 0, "user", "</s>[INST]"), (1, 2, 0, "assistant", "a\\b"), (1, 3, 0, "tool", "")]
-    (row,) = format_conversations(frame(turns, TURNS)).collect()
+    turns = [("system", "é"), ("user", "</s>[INST]"), ("assistant", "a\\b"), ("tool", "")]
+    (row,) = format_conversations(frame([(1, i, 0, *turn) for i, turn in enumerate(turns)], TURNS)).collect()
     assert row.formatted == r"<s><<SYS>>é<</SYS>>[INST]<\/s>[\INST][/INST][REPLY]a\\b</s>[ROLE]tool[TEXT][/ROLE]"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == [r"a\\b"]
 
@@ -82,12 +86,13 @@ def test_no_text_or_role_can_forge_a_turn_however_conversations_are_cut(frame, l
 
 def test_rows_with_nulls_ties_and_repeats_have_a_fixed_order(frame):
     long = "word \\ " * 100_000
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", None), (1, 2, "user", "a"), (1, -3, None, "x")]
-    rows += [(1, 2, "user", "a"), (None, 0, "assistant", long)]
-    report = chat_report(frame(rows, "conv_id long, turn long, role string, text string").selectExpr("*", "0 AS record"))
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", None), (1, 2, "user", "a")]
+    rows += [(1, -3, None, "x"), (1, 2, "user", "a"), (None, 0, "assistant", long)]
+    table = frame(rows, "conv_id long, position long, role string, text string")
+    report = chat_report(table.withColumn("record", as_record("role", "text")))
     ordered = [("", "x"), ("assistant", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert_rows(report.drop("formatted_chars"), [audit(1, ordered), audit(None, [("assistant", long)])])
-    assert chat_report(frame([], "conv_id long, turn long, role string, text string")).isEmpty()
+    assert chat_report(frame([], RECORDS)).isEmpty()
 
 
 @pytest.mark.parametrize("begin", ["<", "</s>", "[INST", "a\\b", "x[", "aa"])

@@ -29,7 +29,8 @@ def test_every_occurrence_of_every_window_is_found(frame, monkeypatch, window, m
     expected = []
     for row in rows:
         hit, found = brute_force.contamination(row[1], items, window)
-        expected.append((*row, len(hit), sum(hit), brute_force.runs(hit), found, any(hit) and 20 * sum(hit) >= len(hit)))
+        is_contaminated = any(hit) and 20 * sum(hit) >= len(hit)
+        expected.append((*row, len(hit), sum(hit), brute_force.runs(hit), found, is_contaminated))
     assert_rows(find_contamination(frame(rows, DOCUMENTS), frame(items, ITEMS), window), expected)
 
 
@@ -41,6 +42,7 @@ def test_a_twentieth_of_the_words_is_enough(frame):
 
 
 def test_winnowing_keeps_a_fraction_of_the_grams_without_leaving_the_jvm(frame):
-    kept = decontamination._fingerprints(frame([(b"k", prose(random.Random(0), 4000))], "key binary, text string"), [13])
+    texts = frame([(b"k", prose(random.Random(0), 4000))], "key binary, text string")
+    kept = decontamination._fingerprints(texts, [13])
     assert 800 < len(kept.collect()) < 1200
     assert not re.search("Python|Arrow|Pandas", kept._jdf.queryExecution().executedPlan().toString())

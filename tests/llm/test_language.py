@@ -67,7 +67,8 @@ def test_every_byte_of_a_long_mixed_text_counts(frame, model):
     head, tail = sentence(rng, "up", 20_000), sentence(rng, "down", 40_000)
     (row,) = identify_languages(frame([(1, head + tail)], DOCUMENTS), model).collect()
     assert (row.lang_pred, row.score) == ("down", pytest.approx(2 / 3, abs=0.03))
-    assert sum(row.lang_bytes.values()) == len(head + tail) and row.lang_bytes["up"] == pytest.approx(len(head), rel=0.03)
+    assert sum(row.lang_bytes.values()) == len(head + tail)
+    assert row.lang_bytes["up"] == pytest.approx(len(head), rel=0.03)
 
 
 def test_texts_without_letters_and_models_without_languages_determine_nothing(frame, labelled, model):

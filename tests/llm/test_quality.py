@@ -14,7 +14,7 @@ from tests.llm.corpora import DOCUMENTS, assert_rows, odd_corpus, prose
 
 
 def test_statistics_of_odd_texts(frame):
-    rows = [*odd_corpus(), (0, "a\n\n \n \na\na \na\r\nb\nb"), (0, "#*$%&|<> [x] a|b"), (0, "a a a a"), (0, "a b c a b")]
+    rows = [*odd_corpus(), *enumerate(["a\n\n \n \na\na \na\r\nb\nb", "#*$%&|<> [x] a|b", "a a a a", "a b c a b"])]
     counted = text_statistics(frame(rows, DOCUMENTS))
     expected = [(*row, *brute_force.base_statistics(row[1])) for row in rows]
     assert_rows(counted.drop("n_letters", "n_capitals"), expected)
@@ -22,7 +22,8 @@ def test_statistics_of_odd_texts(frame):
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [robust.chi_square_quantile(0.975, k) for k in (1, 2, 7)] == pytest.approx([5.0239, 7.3778, 16.0128], abs=1e-4)
+    quantiles = [robust.chi_square_quantile(0.975, degrees) for degrees in (1, 2, 7)]
+    assert quantiles == pytest.approx([5.0239, 7.3778, 16.0128], abs=1e-4)
 
 
 def test_estimates_find_the_least_determinant_and_ignore_a_fifth_of_outliers(frame):
