@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from stationflow.llm.bpe import BytePairCodec, encode_documents
 from stationflow.llm.decontamination import find_contamination
 from stationflow.llm.frames import text_or_empty
 from stationflow.llm.jaccard import JaccardRules, drop_similar
@@ -24,12 +24,11 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts among them, and those that no language explains well.
 
-    The model learns from the documents' own ``lang``, so if none has one, none is kept. A document whose
-    ``lang`` is null gets the predicted one.
+    The model learns from the documents' own ``lang``, so if none has one, none is kept.
     """
     judged = identify_languages(_wrapped(docs), train_language_model(docs))
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return _unwrapped(kept, docs, lang=F.coalesce("others.lang", "lang_pred"))
+    return _unwrapped(kept, docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens.
     """
     codec = BytePairCodec.read(spark, tokenizer_file(BYTE_PAIR_VOCABULARY))
-    decoded = decode_documents(encode_documents(_wrapped(docs), codec), codec)
+    decoded = encode_documents(_wrapped(docs), codec, decode_again=True)
     round_trip = F.col("decoded") == text_or_empty().cast("binary")
     tokens = {"token_ids": F.col("token_ids"), "n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
     return _unwrapped(decoded, docs, **tokens).drop("text")
