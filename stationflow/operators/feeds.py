@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.functions.columns import named
 from stationflow.functions.parsing import parse_instant
 from stationflow.operators.documents import files_named, parse_documents
 from stationflow.operators.rows import evaluate_once
-from stationflow.schemas import POLL_METADATA, Feed, typed
+from stationflow.schemas import BRONZE_LINEAGE, POLL_METADATA, Feed
 
 NO_STATION = -1
 NEW_FIELD, WRONG_SHAPE, UNREADABLE_FILE = "new_field", "wrong_shape", "unreadable_file"
@@ -22,16 +25,34 @@ ENVELOPE = """
     payload: struct<last_updated: string, data: struct<stations: array<string>>>
 """
 
-# A field's value that has a fraction or an exponent. In valid JSON, a quote after a letter closes a string,
-# so the colon behind it cannot be inside one.
-_DECIMAL_VALUE = r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,8}:)\s*(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# The members that each object on the way to the stations is known to have; the last leads to the next object.
+_ENVELOPE_MEMBERS = {
+    "root": ("fetched_at", "feed_last_updated", "version", "git_sha", "payload"),
+    "payload": ("last_updated", "ttl", "data"),
+    "data": ("stations",),
+}
+
+# A field's value that has a fraction or an exponent. In valid JSON, a quote that follows none of these
+# characters closes a string, so the colon behind it cannot be inside one.
+_DECIMAL_VALUE = r'("(?<=[^\\\s,:\[{]")\s*+:)\s*+(?=-?\d++[.eE])(-?(?:0|[1-9]\d*+)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# A brace right behind a quote can only stand inside a string.
+_QUOTED_BRACE = r'"(?=\{|\\u007[bB])'
+
+# The metadata key under which an added column names its field.
+SOURCE_FIELD = "feed_field"
+_BOOKKEEPING = ("station_index", *POLL_METADATA, *BRONZE_LINEAGE)
 
 
 def feed_polls(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file of the feed: its envelope, and its ``stations`` as an array of JSON texts."""
+    """One row per file of the feed: its envelope, and its ``stations`` as an array of JSON texts.
+
+    Only an element that is an object begins with a brace. ``envelope_misfits`` has, as JSON, whatever else the
+    envelope holds that these columns do not.
+    """
     # The parser would print 40.70 back as 40.7; quoted, a number stays as it was written.
-    as_written = F.regexp_replace("body", _DECIMAL_VALUE, ':"$1"')
-    polls = parse_documents(files_named(files, feed.name), ENVELOPE, as_written).select(
+    written = evaluate_once(files_named(files, feed.name), text=F.regexp_replace("body", _DECIMAL_VALUE, '$1"$2"'))
+    text, stations = F.col("text"), F.col("document.payload.data.stations")
+    polls = parse_documents(written, ENVELOPE, text).select(
         "file_path",
         "modified_at",
         "is_readable",
@@ -43,22 +64,47 @@ def feed_polls(files: DataFrame, feed: Feed) -> DataFrame:
             git_sha="document.git_sha",
             fetched_at=parse_instant("document.fetched_at"),
             payload_ts="document.payload.last_updated",
-            stations="document.payload.data.stations",
+            stations=_with_lookalikes_quoted(text, stations),
+            envelope_misfits=F.when(F.col("is_readable"), _envelope_misfits(text, stations)),
         ),
     )
     return polls.withColumn("snapshot_date", F.to_date("fetched_at"))
 
 
+def _with_lookalikes_quoted(text: Column, elements: Column) -> Column:
+    """The parser drops the quotes of a string element; put them back where it would pass for an object."""
+    spaced = F.from_json(F.regexp_replace(text, _QUOTED_BRACE, '" '), f"struct<{ENVELOPE}>").payload.data.stations
+
+    def restore(element: Column, twin: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        return F.when(~twin.startswith("{") & element.rlike(r"\A\s*\{"), quoted).otherwise(element)
+
+    return F.zip_with(elements, F.when(text.rlike(_QUOTED_BRACE), spaced).otherwise(elements), restore)
+
+
+def _envelope_misfits(text: Column, stations: Column) -> Column:
+    """Each level's unknown members, or its whole value if that is not of the declared shape; null if all fits."""
+    found = {}
+    for level, known in _ENVELOPE_MEMBERS.items():
+        members = F.from_json(text, "map<string, string>")
+        unknown = F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*known)))
+        found[level] = F.nullif(F.coalesce(unknown, text), F.lit("{}"))
+        text = members[known[-1]]
+    found["stations"] = F.when(stations.isNull(), text)
+    return F.nullif(F.to_json(F.struct(*named(**found)), {"ignoreNullFields": "true"}), F.lit("{}"))
+
+
 def station_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per station of each poll, with all its ``fields`` and the ``misfits`` among them as maps.
+    """One row per ``element`` of each poll, with all its ``fields`` and the ``misfits`` among them as maps.
 
     A misfit is a field that the feed does not declare, or a value of another shape than declared.
     A file without stations keeps one row, so that empty polls and unreadable files leave a trace.
     """
     elements = feed_polls(files, feed).select("*", F.posexplode_outer("stations").alias("station_index", "element"))
-    records = evaluate_once(elements.drop("stations"), fields=F.from_json("element", "map<string, string>"))
+    fields = F.when(F.col("element").startswith("{"), F.from_json("element", "map<string, string>"))
+    records = evaluate_once(elements.drop("stations"), fields=fields)
     misfits = F.map_filter("fields", lambda name, value: _is_misfit(feed, name, value))
-    return evaluate_once(records, misfits=misfits).fillna({"station_index": NO_STATION}).drop("element")
+    return evaluate_once(records, misfits=misfits).fillna({"station_index": NO_STATION})
 
 
 def _is_misfit(feed: Feed, name: Column, value: Column) -> Column:
@@ -78,21 +124,50 @@ def content_columns(feed: Feed) -> list[str]:
     return ["_source_file", "station_index", *feed.fields, *POLL_METADATA]
 
 
+def column_for(field: str) -> str:
+    """The column of a field that a feed has gained: its own name if that is plain, else one made from it.
+
+    A made name has two underscores, which no plain one has, and then a hash of the field's name. So it is the
+    same in every run, and fields that differ only in case or punctuation get columns of their own.
+    """
+    if re.fullmatch(r"[a-z](_?[a-z0-9])*", field) and field not in _BOOKKEEPING:
+        return field
+    stem = "_".join(re.findall(r"[a-z][a-z0-9]*", field.lower())) or "field"
+    return f"{stem}__{hashlib.sha256(field.encode()).hexdigest()[:16]}"
+
+
+def added_fields(bronze: StructType, feed: Feed) -> list[str]:
+    """The fields by which a bronze table of this schema has been widened."""
+    added = (column for column in bronze if column.name not in (*feed.fields, *_BOOKKEEPING))
+    return [column.metadata.get(SOURCE_FIELD, column.name) for column in added]
+
+
 def bronze_rows(files: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's bronze table. Misfits and the text of unreadable files go to ``_rescued_data`` as JSON."""
+    """The feed's bronze table. What its columns cannot hold goes to ``_rescued_data``, a JSON object.
+
+    That has the station's misfits by name, ``_element`` for an element that is no object, ``_unreadable_text``
+    for a file that is not JSON, and, in a file's first row, ``_envelope`` for the envelope's misfits.
+    """
     fitting = F.expr("if(size(misfits) = 0, fields, map_filter(fields, (name, value) -> misfits[name] IS NULL))")
     fields = []
-    for name, data_type in {**feed.fields, **typed("string", *feed.added)}.items():
+    for name, data_type in feed.fields.items():
         text = F.col("fitting")[name]
         fields.append((text if data_type == "string" else F.from_json(text, data_type)).alias(name))
-    rescued = """CASE WHEN NOT is_readable THEN to_json(named_struct('_unreadable_text', unreadable_text))
-                      WHEN size(misfits) > 0 THEN to_json(misfits) END"""
+    fields += [F.col("fitting")[name].alias(column_for(name), metadata={SOURCE_FIELD: name}) for name in feed.added]
+    others = {
+        "_element": F.expr("if(fields IS NULL, element, NULL)"),
+        "_unreadable_text": F.col("unreadable_text"),
+        "_envelope": F.expr("if(station_index <= 0, envelope_misfits, NULL)"),
+    }
+    objects = [F.to_json("misfits"), F.to_json(F.struct(*named(**others)), {"ignoreNullFields": "true"})]
+    members = F.concat_ws(",", *(F.regexp_substr(text, F.lit(r'(?s)".*(?=\})')) for text in objects))
+    has_any = (F.size("misfits") > 0) | F.coalesce(*others.values()).isNotNull()
     return station_records(files, feed).withColumn("fitting", fitting).select(
         F.col("file_path").alias("_source_file"),
         "station_index",
         *fields,
         *POLL_METADATA,
-        *named(_rescued_data=rescued, _ingested_at=F.current_timestamp()),
+        *named(_rescued_data=F.when(has_any, F.format_string("{%s}", members)), _ingested_at=F.current_timestamp()),
     )
 
 

@@ -23,7 +23,7 @@ _READINGS = (*INVENTORY_COUNTS, *OPERATING_FLAGS)
 def _identified_stations(fields: Sequence[str]) -> Column:
     """A poll's stations that have an id, as structs of text."""
     schema = ddl(typed("string", "station_id", *fields))
-    parsed = F.transform("stations", lambda element: F.from_json(element, schema))
+    parsed = F.transform("stations", lambda element: F.when(element.startswith("{"), F.from_json(element, schema)))
     return F.filter(parsed, lambda station: station["station_id"].isNotNull())
 
 
@@ -48,12 +48,17 @@ def collector_runs(files: DataFrame, min_stations: int = 1000) -> DataFrame:
     return judged.withColumn("status", F.when(F.col("error").isNull(), OK).otherwise(FAILED))
 
 
+def snapshot_time() -> Column:
+    """The feed version that a run delivers, or null if the run was rejected."""
+    return F.when(F.col("status") == OK, F.coalesce("feed_last_updated", "fetched_at"))
+
+
 def live_status_rows(runs: DataFrame) -> DataFrame:
     """One row per station and feed version, from the first accepted run that holds it."""
     accepted = runs.where(F.col("status") == OK)
     rows = accepted.select("*", F.posexplode("stations").alias("position", "station")).select(
         "station.station_id",
-        F.coalesce("feed_last_updated", "fetched_at").alias("snapshot_ts"),
+        snapshot_time().alias("snapshot_ts"),
         parse_epoch_seconds("station.last_reported", padded=False).alias("last_reported"),
         *[parse_count_or_flag(f"station.{name}").alias(name) for name in _READINGS],
         "fetched_at", "run_id", "run_at", "position",

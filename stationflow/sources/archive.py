@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stationflow.operators.rows import literal_rows
 from stationflow.sources.storage import StoragePath
 
+_JSON_FILES = {"pathGlobFilter": "*.json*", "recursiveFileLookup": True}
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every unseen file; by default, Spark skips those a week older than the newest."""
@@ -18,9 +21,9 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def read_archive(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
     """One row per plain or gzip JSON file at any depth under ``folder``, with its path relative to it.
 
-    Pass a ``file_stream`` to read them incrementally. Spark does not list files of zero bytes.
+    Pass a ``file_stream`` to read them incrementally. Files of zero bytes give no row; see ``empty_files``.
     """
-    files = (stream or spark.read).text(folder, wholetext=True, pathGlobFilter="*.json*", recursiveFileLookup=True)
+    files = (stream or spark.read).text(folder, wholetext=True, **_JSON_FILES)
     return files.select(
         relative_path(StoragePath(spark, folder)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -28,8 +31,16 @@ def read_archive(spark: SparkSession, folder: str, stream: DataStreamReader | No
     )
 
 
-def relative_path(root: StoragePath) -> Column:
-    """The path under ``root`` of the file that a row is read from."""
-    # The metadata column is a URI, in which a plus sign is itself and not an encoded space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each JSON file of zero bytes: Spark lists these, but never hands them to a task."""
+    files = spark.read.load(folder, "binaryFile", **_JSON_FILES)
+    root = StoragePath(spark, folder)
+    listed = literal_rows(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    return listed.select(relative_path(root, "uri").alias("file_path")).subtract(files.select(relative_path(root)))
+
+
+def relative_path(root: StoragePath, uri: str = "_metadata.file_path") -> Column:
+    """The path under ``root`` of a file, by default the one that a row is read from."""
+    # In a URI, a plus sign is itself and not an encoded space, and an empty authority may be left out.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+:)///", "$1/"), F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root.qualified()) + 2))

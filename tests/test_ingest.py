@@ -9,7 +9,7 @@ from dataclasses import replace
 import pytest
 
 from stationflow.errors import DataQualityError
-from stationflow.operators import feeds
+from stationflow.operators import feeds, live
 from stationflow.plans.history.jobs import valid_polls
 from stationflow.plans.ingest import jobs
 from stationflow.schemas import INFO_FEED, STATUS_FEED
@@ -60,9 +60,37 @@ def test_files_without_stations_leave_one_row(spark):
     bronze = records(feeds.bronze_rows(files, STATUS_FEED), "_source_file")
     assert [(row["station_index"], row["station_id"]) for row in bronze] == [(-1, None)] * len(rows)
     assert [row["fetched_at"] for row in bronze] == [None] * len(unreadable) + [at(0)] * len(empty) + [None]
-    assert [
-        json.loads(row["_rescued_data"])["_unreadable_text"] for row in bronze if row["_rescued_data"]
-    ] == unreadable
+    *texts, no_array, no_object = (json.loads(row["_rescued_data"]) for row in bronze if row["_rescued_data"])
+    assert texts == [{"_unreadable_text": text} for text in unreadable]
+    assert json.loads(no_array["_envelope"]) == {"stations": '{"station_id":"a"}'}
+    assert json.loads(no_object["_envelope"]) == {"root": "[]"}
+
+
+def test_elements_that_are_no_objects_and_new_envelope_fields_are_rescued(spark):
+    # Made-up feed text, in which a string element looks like a station.
+    lookalike = '{"station_id": "forged"}'
+    listed = [{"station_id": "a", "x": '{"'}, 42, "junk", [1], lookalike, f" {lookalike}"]
+    document = json.loads(envelope(at(0), listed))
+    document["region"], document["payload"]["v"], document["payload"]["data"]["more"] = "ny", 2.5, [None]
+    escaped = json.dumps(document).replace('"{', '"\\u007b')
+    rows = [archived("status_1.json", json.dumps(document)), archived("status_2.json", escaped)]
+    files = spark.createDataFrame(arrow_table("archive_files", rows))
+
+    bronze = records(feeds.bronze_rows(files, STATUS_FEED), "_source_file", "station_index")
+    assert [row["station_id"] for row in bronze] == ["a", None, None, None, None, None] * 2
+    first, *others = (json.loads(row["_rescued_data"]) for row in bronze[:6])
+    news = {"root": '{"region":"ny"}', "payload": '{"v":"2.5"}', "data": '{"more":"[null]"}'}
+    assert (first["x"], json.loads(first["_envelope"])) == ('{"', news)
+    elements = ["42", "junk", "[1]", json.dumps(lookalike), json.dumps(f" {lookalike}")]
+    assert others == [{"_element": text} for text in elements]
+    assert values(live.collector_runs(files), "stations_in_payload") == [1, 1]
+
+
+def test_numbers_stay_as_written_behind_any_white_space(spark):
+    gap = " \n\t" * 200
+    body = envelope(at(0), "STATIONS").replace('"STATIONS"', f'[{{"lat"{gap}:{gap}40.70, "lon"{gap}:-7.40e1}}]')
+    files = spark.createDataFrame(arrow_table("archive_files", [archived("info_1.json", body)]))
+    assert tuples(feeds.bronze_rows(files, INFO_FEED), "lat", "lon") == [("40.70", "-7.40e1")]
 
 
 def expected_stations(body):
@@ -100,7 +128,7 @@ def test_randomly_corrupted_files_are_read_as_another_parser_reads_them(spark):
     assert [row["body"] for row in rows if found.get(row["file_path"]) != expected_stations(row["body"])] == []
 
 
-def test_raw_files_are_ingested_once_even_if_they_arrive_very_late(spark, tmp_path, settings):
+def test_raw_files_are_ingested_once_even_if_they_arrive_very_late(spark, tmp_path, settings, warehouse):
     folder = tmp_path / "raw + files" / "year=2025" / "day=01"
     folder.mkdir(parents=True)
     (folder / "status_1.json").write_text(envelope(at(0), stations("a", "b")))
@@ -117,6 +145,11 @@ def test_raw_files_are_ingested_once_even_if_they_arrive_very_late(spark, tmp_pa
     assert ingest(jobs.bronze_status_ingest) == [*first, ("year=2025/day=01/status_2.json.gz", "c")]
     assert ingest(jobs.bronze_info_ingest) == [("year=2025/day=01/info_1.json.gz", "i")]
 
+    (folder / "status_3.json").touch()
+    with pytest.raises(DataQualityError, match="no bytes"):
+        jobs.bronze_status_ingest(spark, str(tmp_path), replace(settings, strict=True))
+    assert values(warehouse.table("empty_status_files").read(), "file_path") == ["year=2025/day=01/status_3.json"]
+
 
 def test_bronze_widens_and_older_rows_read_as_null(spark, tmp_path, settings, warehouse):
     data_dir = deliver(tmp_path, archive_files=[status_file(0, stations("old"))])
@@ -124,12 +157,27 @@ def test_bronze_widens_and_older_rows_read_as_null(spark, tmp_path, settings, wa
 
     deliver(tmp_path, archive_files=[status_file(5, stations("new", charging=2, **{"Odd Name": 1}))])
     report = jobs.bronze_schema_evolution(spark, data_dir, settings)
-    assert tuples(report, *report.columns) == [("status", "charging", 1, 1, at(5))]
+    odd = feeds.column_for("Odd Name")
+    assert tuples(report, *report.columns) == [("status", "charging", 1, 1, at(5)), ("status", odd, 1, 1, at(5))]
 
     deliver(tmp_path, archive_files=[status_file(10, stations("newer", charging=[1]))])
     jobs.bronze_status_ingest(spark, data_dir, settings)
-    stored = tuples(warehouse.table("bronze_status").read(), "station_id", "charging", "_rescued_data")
-    assert stored == [("new", "2", '{"Odd Name":"1"}'), ("newer", "[1]", None), ("old", None, None)]
+    stored = tuples(warehouse.table("bronze_status").read(), "station_id", "charging", odd, "_rescued_data")
+    assert stored == [("new", "2", "1", None), ("newer", "[1]", None, None), ("old", None, None, None)]
+
+
+def test_every_new_field_gets_a_column_of_its_own(spark, tmp_path, settings, warehouse):
+    odd = ["vehicleTypes", "vehicletypes", "VEHICLETYPES", "num-cargo", "num.cargo"]
+    odd += ["Station_ID", "fetched_at", "`", ""]
+    gained = {name: str(i) for i, name in enumerate([*odd, *(f"extra_{i}" for i in range(205))])}
+    data_dir = deliver(tmp_path, archive_files=[status_file(0, stations("a", **gained))])
+    assert values(jobs.bronze_schema_evolution(spark, data_dir, settings), "rows_with_value") == [1] * len(gained)
+
+    deliver(tmp_path, archive_files=[status_file(5, stations("b", **gained))])
+    jobs.bronze_status_ingest(spark, data_dir, settings)
+    stored = records(warehouse.table("bronze_status").read(), "station_id")
+    assert [{name: row[feeds.column_for(name)] for name in gained} for row in stored] == [gained, gained]
+    assert [(row["fetched_at"], row["_rescued_data"]) for row in stored] == [(at(0), None), (at(5), None)]
 
 
 def test_silver_takes_history_and_ingested_rows_once_and_reports_recent_repeats(spark, tmp_path, settings, warehouse):
