@@ -8,8 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from stationflow.functions.columns import named
+from stationflow.functions.instants import DAY, floor_time
 from stationflow.operators.rows import stack
 
 
@@ -39,18 +41,30 @@ def price_schedule(prices: DataFrame) -> DataFrame:
     spans = changes.select(
         "sku_name", "valid_from",
         F.lead("valid_from").over(in_order).alias("valid_to"),
-        F.sum("price").over(in_order).cast("decimal(18, 4)").alias("price"),
+        F.sum("price").over(in_order).cast(_summed_price_type(prices)).alias("price"),
         F.sum("periods").over(in_order).alias("periods"),
     )
     return spans.where("periods > 0").drop("periods")
 
 
+def _summed_price_type(prices: DataFrame) -> DataType:
+    """The list's own scale, with room for overlaps. Spark's wider type for a sum would round the costs."""
+    listed = prices.schema["pricing"].dataType["default"].dataType
+    return DecimalType(min(listed.precision + 3, 38), listed.scale) if isinstance(listed, DecimalType) else listed
+
+
 def price_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add each record's ``cost`` at the price in force when it began; null where there was none."""
-    schedule = price_schedule(prices).withColumnRenamed("sku_name", "priced_sku")
-    in_force = """sku_name = priced_sku AND usage_start_time >= valid_from
+    """Add each record's ``cost`` at the price in force when it began; null where there was none.
+
+    Records meet prices by SKU and day, which spreads a dominant SKU and leaves a record few spans to test.
+    """
+    dated = usage.withColumn("_day", floor_time("usage_start_time", DAY))
+    days = dated.selectExpr("sku_name", "_day AS priced_day").distinct().join(price_schedule(prices), "sku_name")
+    begun = days.where(floor_time("valid_from", DAY) <= F.col("priced_day"))
+    schedule = begun.where("(valid_to > priced_day) IS NOT FALSE").withColumnRenamed("sku_name", "priced_sku")
+    in_force = """sku_name = priced_sku AND _day = priced_day AND usage_start_time >= valid_from
                   AND (usage_start_time < valid_to OR valid_to IS NULL)"""
-    return usage.join(schedule, F.expr(in_force), "left").selectExpr(*usage.columns, "usage_quantity * price AS cost")
+    return dated.join(schedule, F.expr(in_force), "left").selectExpr(*usage.columns, "usage_quantity * price AS cost")
 
 
 def _total(amount: str, condition: Column | None = None) -> Column:
