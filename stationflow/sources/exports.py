@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterable
 from datetime import date, datetime, time
@@ -27,7 +26,6 @@ from stationflow.sources.warehouse import Check, Layout, Table, Warehouse
 STATUS_TABLE, STATION_TABLE = "station_status", "station_information"
 DAY_COLUMN = "nyc_date"
 MAX_POLL_AGE = 26 * HOUR
-ROWS_PER_STATION_FILE = 5_000_000
 _LOG_SCHEMA = "export_run int, run_at timestamp, had_recent_poll boolean, days array<date>"
 
 
@@ -138,9 +136,9 @@ class SharedExport:
         )
 
     def export_stations(self, silver_info: DataFrame) -> DataFrame:
-        """Replace the station history and return it as read back; it is one file up to five million rows."""
+        """Replace the station history and return it as read back; it is one Parquet dataset of evenly sized files."""
         rows = silver_info.count()
-        history = portable(silver_info).repartition(max(1, math.ceil(rows / ROWS_PER_STATION_FILE)))
+        history = portable(silver_info).hint("rebalance")
         return self.stations.replace(history, check=lambda stored: require_sound(stored, STATION_TABLE, rows=rows))
 
     def import_into(self, warehouse: Warehouse) -> DataFrame:
