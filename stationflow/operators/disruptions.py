@@ -12,10 +12,9 @@ from stationflow.functions.columns import any_null, any_true, expressions, named
 from stationflow.functions.instants import HOUR, Period, floor_time
 from stationflow.functions.transit import canonical_route
 from stationflow.operators.checks import Rules
-from stationflow.operators.keys import settle_repeats, without_conflicts
+from stationflow.operators.keys import fan_out_join, settle_repeats, without_conflicts
 from stationflow.operators.panels import for_every_hour, hour_calendar, touched_hours
 from stationflow.operators.subway import COMPLEX
-from stationflow.session import measured_side
 
 PANEL_KEY = ("station_id", "hour_utc")
 BIN_MINUTES = 15
@@ -124,7 +123,7 @@ def episode_uncertainty(intervals: DataFrame, routes: DataFrame, period: Period)
     )
     flags = named(unmeasured_episode="bool_or(kind = 'episode')", censored_alert_state="bool_or(kind = 'alert_state')")
     route_hours = touched_hours(per_route, "start_at", "end_at", period).groupBy("route_id", "hour_utc").agg(*flags)
-    touched = for_every_hour(routes, "station_id", period).join(measured_side(route_hours), ["route_id", "hour_utc"])
+    touched = fan_out_join(routes, route_hours, ["route_id"], "station_id")
     return touched.groupBy(*PANEL_KEY).agg(*[F.bool_or(flag).alias(flag) for flag in EPISODE_FLAGS])
 
 
