@@ -12,7 +12,7 @@ SELECT source_file, doc IS NOT NULL AS is_readable,
            AS run_matches,
        coalesce(h.time = [strftime(run + to_hours(i), '%Y-%m-%dT%H:%M') FOR i IN range(49)], false) AS times_match,
        coalesce(len(h.time), 0)::INT AS hours,
-       len([1 FOR v IN levels || [h.precipitation, h.snowfall] IF len(v) IS DISTINCT FROM 49])::INT
+       len([1 FOR v IN levels || [h.precipitation, h.snowfall] IF doc IS NOT NULL AND len(v) IS DISTINCT FROM 49])::INT
            AS wrong_length_variables,
        len([1 FOR v IN flatten(levels || [h.precipitation[2:], h.snowfall[2:]]) IF v IS NULL])::INT AS missing_values,
        location_matches AND run_matches AND times_match AND wrong_length_variables = 0 AND missing_values = 0 AS is_ok
