@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import DAY
-from stationflow.operators import alerts, disruptions, forecast_archive, manifests, subway
-from stationflow.operators.rows import union_all
+from stationflow.operators import alerts, disruptions, forecast_archive, grid, manifests, subway
+from stationflow.operators.rows import literal_rows, union_all
 from stationflow.operators.weather import FORECAST_FOLDER
 from stationflow.plans import datasets
 from stationflow.plans.forecasts import jobs as forecasts
@@ -18,13 +19,24 @@ from stationflow.plans.subway import jobs as subway_context
 from stationflow.session import map_concurrently
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.sources.package import Dataset, verify_package, write_package
-from stationflow.sources.retention import Retention, apply_retention
-from stationflow.streaming.collector import LIVE_INFO, LIVE_STATUS
+from stationflow.sources.retention import REPORT_SCHEMA, Retention, apply_retention
+from stationflow.sources.warehouse import Table
+from stationflow.streaming.collector import INFO_LOG, LIVE_INFO, LIVE_STATUS, RUN_LOG
 
 STATUS_RETENTION = Retention("fetched_at", 14 * DAY, cluster_by=("fetched_at", "station_id"))
 INFO_RETENTION = Retention("fetched_at", 14 * DAY)
 PREDICTION_RETENTION = Retention("prediction_time", 90 * DAY)
-LIVE_RETENTION = {LIVE_STATUS: STATUS_RETENTION, LIVE_INFO: INFO_RETENTION, "onset_predictions": PREDICTION_RETENTION}
+# The logs are the collectors' record of progress, so they are only compacted.
+LOG_RETENTION = Retention("run_at", None, cluster_by=("run_at",))
+LIVE_RETENTION = {
+    LIVE_STATUS: STATUS_RETENTION,
+    LIVE_INFO: INFO_RETENTION,
+    datasets.ONSET_PREDICTIONS: PREDICTION_RETENTION,
+    datasets.REPLAYED_PREDICTIONS: PREDICTION_RETENTION,
+    datasets.GRID_PREDICTIONS: replace(PREDICTION_RETENTION, time=grid.TIME),
+    RUN_LOG: LOG_RETENTION,
+    INFO_LOG: LOG_RETENTION,
+}
 
 
 def weekly_status_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,14 +65,18 @@ def import_exported_days(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def clean_tables(run: Run, policies: Mapping[str, Retention]) -> DataFrame:
-    """Apply each named table's retention policy, and account for the rows."""
-    tables, now = [run.warehouse.table(name) for name in policies], run.settings.now
-    reports = map_concurrently(run.spark, lambda table: apply_retention(table, policies[table.name], now), tables)
-    return union_all(reports)
+    """Apply the retention policy of each named table that exists, and account for the rows."""
+    options, tables = run.settings, [run.published(name) for name in policies]
+
+    def clean(table: Table) -> DataFrame:
+        return apply_retention(table, policies[table.name], options.now, options.dry_run)
+
+    reports = map_concurrently(run.spark, clean, filter(Table.exists, tables))
+    return union_all(reports or [literal_rows(run.spark, [], REPORT_SCHEMA)])
 
 
 def retention_cleanup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Expire old polls, listings and predictions from the live tables, and compact the polls."""
+    """Expire old polls, listings and predictions, and compact the polls and logs; a dry run only counts."""
     return clean_tables(Run(spark, data_dir, settings), LIVE_RETENTION)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.models.store import ModelStore, StoredModel
+from stationflow.models.store import CHAMPION, ModelStore, StoredModel
 from stationflow.operators.checks import require_empty
 from stationflow.session import map_concurrently, materialize, prepare, scratch_folder
 from stationflow.settings import Settings
@@ -15,7 +17,7 @@ from stationflow.sources.archive import file_stream, read_archive
 from stationflow.sources.exports import SharedExport
 from stationflow.sources.storage import StoragePath
 from stationflow.sources.tables import read_table, stream_table
-from stationflow.sources.warehouse import PLAIN, Check, Layout, Warehouse
+from stationflow.sources.warehouse import PLAIN, Check, Layout, Table, Warehouse
 
 
 class Run:
@@ -59,13 +61,15 @@ class Run:
         """Where the run saves models."""
         return ModelStore(self.warehouse)
 
-    def champions(self, names: Mapping[str, str], train: Callable[[], object]) -> dict[str, StoredModel]:
-        """The stored champions of those outcomes that have one; ``train`` makes the first if there are none."""
+    def models_by_alias(
+        self, names: Mapping[str, str], train: Callable[[], object], alias: str = CHAMPION
+    ) -> dict[str, StoredModel]:
+        """The stored model of each outcome that has one under the alias; ``train`` makes the first if none has."""
         store = ModelStore(self._earlier_results)
-        if not any(map(store.has, names.values())):
+        if not any(store.has(name, alias) for name in names.values()):
             train()
             store = self.models
-        return {outcome: store.load(name) for outcome, name in names.items() if store.has(name)}
+        return {outcome: store.load(name, alias) for outcome, name in names.items() if store.has(name, alias)}
 
     @property
     def export(self) -> SharedExport:
@@ -74,10 +78,20 @@ class Run:
         root = StoragePath(self.spark, folder) if folder else self.warehouse.root / "export"
         return SharedExport(root, self.settings.zone)
 
-    def stored(self, name: str) -> DataFrame:
-        """A published table. A dry run sees its own trial results first, and then the real warehouse."""
+    def published(self, name: str) -> Table:
+        """A table to read. A dry run sees its own trial results first, and then the real warehouse."""
         own = self.warehouse.table(name)
-        return (own if own.exists() else self._earlier_results.table(name)).read()
+        return own if own.exists() else self._earlier_results.table(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """The rows of a ``published`` table."""
+        return self.published(name).read()
+
+    def with_settings(self, **changes: object) -> Run:
+        """The same run, with its inputs and its warehouse, under other settings."""
+        other = copy(self)
+        other.warehouse, other.settings = self.warehouse, replace(self.settings, **changes)
+        return other
 
     def can_reuse(self, *names: str) -> bool:
         """Whether the run may read earlier results, and all these tables are published."""

@@ -3,49 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.errors import StationflowError
-from stationflow.functions.columns import named
+from stationflow.functions.columns import is_true, named
 from stationflow.operators.checks import require_sound
 from stationflow.sources.warehouse import Table
 
+REPORT_SCHEMA = """
+    table_name string, rows_before bigint, rows_deleted bigint, rows_kept bigint, null_time_rows bigint,
+    oldest_kept timestamp
+"""
+
 
 @dataclass(frozen=True)
 class Retention:
-    """How long a table keeps its rows, by which time, and the columns by which its files are clustered."""
+    """How long a table keeps its rows (``None`` is for ever), by which time, and how its files are clustered."""
 
     time: str
-    keep: timedelta
+    keep: timedelta | None
     cluster_by: Sequence[str] = ()
 
 
-def compacted(df: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-    """The same rows in evenly sized, sorted ranges, so that file statistics let readers skip most files."""
-    # The row's place in the stored table breaks ties, so even a mass of equal rows is split over several files.
-    return df.repartitionByRange(*cluster_by, F.monotonically_increasing_id()).sortWithinPartitions(*cluster_by)
-
-
-def apply_retention(table: Table, policy: Retention, now: datetime) -> DataFrame:
+def apply_retention(table: Table, policy: Retention, now: datetime, dry_run: bool = False) -> DataFrame:
     """Publish the table without its expired rows, and return one row that accounts for them.
 
-    Rows without a time are kept. The new version is counted before it replaces the old one, whose
-    files are left for storage to reclaim (``Table.superseded_folders``).
+    Rows without a time are kept. With ``cluster_by``, the rest is compacted into evenly sized, sorted ranges, so
+    that readers can skip most files. Nothing is written in a dry run, or if the table has neither expired rows
+    nor any that wait for compaction. The new version is counted before it replaces the old one, whose files
+    are left for storage to reclaim (``Table.superseded_folders``).
     """
     if (table.folder / "_spark_metadata").exists():
         raise StationflowError(f"table {table.name} is fed by a stream, which would lose track of rewritten files")
     before, time = table.read(), F.col(policy.time)
-    cutoff = now - policy.keep
-    rows_before, rows_deleted = before.agg(F.count("*"), F.count_if(time < cutoff)).first()
-    kept = before.where((time >= cutoff) | time.isNull())
-    if rows_deleted or policy.cluster_by:
+    is_expired = F.lit(False) if policy.keep is None else is_true(time < now - policy.keep)
+    rows_before, rows_deleted = before.agg(F.count("*"), F.count_if(is_expired)).first()
+    kept, order = before.where(~is_expired), list(policy.cluster_by)
+    needs_compaction = order and (list(table.layout.sorted_by) != order or table.has_appended_batches())
+    if (rows_deleted or needs_compaction) and not dry_run:
         kept = table.replace(
-            compacted(kept, policy.cluster_by) if policy.cluster_by else kept,
-            table.layout,
+            kept,
+            replace(table.layout, sorted_by=order),
             lambda stored: require_sound(stored, table.name, rows=rows_before - rows_deleted),
         )
     return kept.agg(

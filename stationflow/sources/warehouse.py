@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.errors import AlreadyExistsError, DataQualityError, NotFoundError, SchemaError
+from stationflow.functions.columns import is_true
+from stationflow.functions.instants import DAY, EPOCH
 from stationflow.operators.checks import require_empty, require_same_schema
 from stationflow.operators.compare import table_diff
+from stationflow.operators.forecast_archive import station_forecasts
+from stationflow.operators.keys import first_by
 from stationflow.operators.rows import time_bounds
 from stationflow.session import materialize
-from stationflow.sources.storage import StoragePath
+from stationflow.sources.storage import ScratchFolder, StoragePath
 from stationflow.sources.versions import Record, Versions
 
 Check = Callable[[DataFrame], object]
@@ -37,16 +43,34 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored and described."""
+    """How a table is stored and described.
+
+    ``day_of`` names a timestamp by whose UTC day the rows are filed, in place of ``partition_by``. Such a table
+    can be read and replaced a span of time at a time. ``sorted_by`` records how compaction ordered the rows.
+    """
 
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     comment: str = ""
     column_comments: Mapping[str, str] = field(default_factory=dict)
+    day_of: str | None = None
+    sorted_by: Sequence[str] = ()
 
 
 PLAIN = Layout()
 
+# How each kind of view derives its rows from its tables.
+VIEW_KINDS: dict[str, Callable[..., DataFrame]] = {"station_forecasts": station_forecasts}
+
+_DAY, _NULL_PARTITION, _BATCH = "utc_day", "__HIVE_DEFAULT_PARTITION__", "batch-"
+
+
+class Merged(NamedTuple):
+    """How many rows a merge has added, and the stored rows within the time span of its batch."""
+
+    inserted: int
+    rows: DataFrame
+
 
 class Table:
     """One stored table. Replacing it publishes a new version; files are never overwritten or removed."""
@@ -78,13 +102,22 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of the current version."""
         record = self._current()
-        schema = StructType.fromJson(record["schema"])
-        return self._load(self._versions.folder(record), schema, Layout(**record["layout"]))
+        return self._load([record["folder"], *record.get("kept", [])], record)
+
+    def between(self, time: str, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The rows within optional inclusive bounds. Of a table filed by that time, other days are not listed."""
+        return self._days_around(time, first, last).where(_within(time, first, last))
+
+    def has_appended_batches(self) -> bool:
+        """Whether rows have been appended since the current version was written."""
+        record = self._current()
+        folders = self._day_folders(record) if self.layout.day_of else [record["folder"]]
+        return any(name.startswith(_BATCH) for folder in folders for name in (self._versions.home / folder).children())
 
     def partitions(self) -> list[str]:
         """The non-null values of the first partition column, sorted as text, from folder names alone."""
         values = (name.partition("=")[2] for name in self.folder.children())
-        return [value for value in values if value not in ("", "__HIVE_DEFAULT_PARTITION__")]
+        return [value for value in values if value not in ("", _NULL_PARTITION)]
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
@@ -101,22 +134,31 @@ class Table:
         current = self.schema
         added = [column for column in schema if column.name not in current.names]
         if added:
-            self._publish(self.folder, StructType([*current, *added]), self.layout)
+            self._publish(self.folder, StructType([*current, *added]), self.layout, self._current().get("kept", []))
 
     def replace(self, df: DataFrame, layout: Layout = PLAIN, check: Check | None = None) -> DataFrame:
         """Publish ``df``, schema included, and return it as read back.
 
         ``check`` sees the written rows before any reader does; if it raises, the old version stays.
         """
-        for name, comment in layout.column_comments.items():
-            df = df.withMetadata(name, {"comment": comment})
-        folder = self._versions.new_folder()
-        _save(df, folder, layout)
-        stored = self._load(folder, df.schema, layout)
-        if check:
-            check(stored)
-        self._publish(folder, df.schema, layout)
-        return stored
+        return self._write_version(df, layout, check)
+
+    def replace_between(
+        self, df: DataFrame, first: datetime | None, last: datetime | None, layout: Layout, check: Check | None = None
+    ) -> DataFrame:
+        """Replace the rows whose ``layout.day_of`` lies within optional inclusive bounds; return the whole table.
+
+        Only the days that the bounds touch are written and checked. The new version shares the others.
+        """
+        within, kept = _within(layout.day_of, first, last), []
+        rows = df.where(within)
+        if self.exists():
+            require_same_schema(self.schema, df.schema)
+            rows = rows.unionByName(self._days_around(layout.day_of, first, last).where(~is_true(within)))
+            if self.layout.day_of == layout.day_of:
+                kept = [day for day in self._day_folders(self._current()) if not _may_hold(day, first, last)]
+        self._write_version(rows, layout, check, kept)
+        return self.read()
 
     def create(self, df: DataFrame, layout: Layout = PLAIN, check: Check | None = None) -> DataFrame:
         """Publish an immutable build: refuse an existing table, and require every computed row to be saved."""
@@ -141,42 +183,49 @@ class Table:
         require_empty(table_diff(stored, df), f"table {self.name} differs from its rebuild")
         return stored
 
-    def append(self, df: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, creating it if it is absent, and return the whole table.
+    def append(self, df: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+        """Add rows to a table without ``partition_by``, creating it with ``layout`` if absent; return the table.
 
-        The rows are written to a hidden subfolder that is then renamed, so they appear all or not at all.
+        The rows are written to a hidden subfolder that is then renamed, so they appear all or not at all; in a
+        table filed by day, day by day.
         """
-        if not self.exists():
-            return self.replace(df)
-        require_same_schema(self.schema, df.schema)
-        folder, layout, batch = self.folder, self.layout, f"batch-{uuid.uuid4().hex}"
-        if layout.partition_by:
-            raise SchemaError(f"table {self.name} is partitioned, and takes rows only from a stream or as whole days")
-        _save(df, folder / f"_{batch}", layout)
-        (folder / f"_{batch}").move_to(folder / batch)
+        self._add(df, layout)
         return self.read()
 
-    def insert_absent(self, batch: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-        """Append the rows whose key values the table lacks, so that a retry adds nothing.
+    def insert_absent(self, batch: DataFrame, keys: Sequence[str], time: str, layout: Layout = PLAIN) -> Merged:
+        """An insert-only merge: add one row for each key that the table lacks, so that a retry adds nothing.
 
-        With a row key this is an insert-only merge. With a batch column as the key, a batch that is
-        stored already is skipped whole. ``time`` names a timestamp among the keys. Only the part of
-        the table within the batch's time span is read, and that part is returned.
+        Of a key's rows in the batch the least is taken, and null keys equal each other. ``time`` names a
+        timestamp among the keys; only the part of the table within the batch's time span is read.
         """
-        if not (self.exists() and self.folder.children()):
-            return self.append(batch)
+        return self.append_once(first_by(batch, keys), keys, time, layout)
+
+    def append_once(self, batch: DataFrame, keys: Sequence[str], time: str, layout: Layout = PLAIN) -> Merged:
+        """Append all rows of each part of the batch, as ``keys`` divide it, unless any row of that part is stored."""
         batch = materialize(batch)
-        span = time_bounds(batch, time)
-        within_span = F.col(time).between(*span) if span else F.lit(False)
-        absent = batch.join(self.read().where(within_span).select(*keys).distinct(), list(keys), "left_anti")
-        if not absent.isEmpty():
-            self.append(absent.select(*batch.columns))
-        return self.read().where(within_span)
+        span = time_bounds(batch, time) or (EPOCH, EPOCH)
+
+        def within_span() -> DataFrame:
+            return self._days_around(time, *span).where(_within(time, *span) | F.isnull(time))
+
+        if self.exists() and not within_span().isEmpty():
+            stored_keys = within_span().select(F.struct(*keys).alias("_key")).distinct()
+            batch = materialize(batch.join(stored_keys, F.struct(*keys) == F.col("_key"), "left_anti"))
+        inserted = batch.count()
+        if inserted or not self.exists():
+            self._add(batch, layout)
+        return Merged(inserted, within_span())
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a storage lifecycle rule to reclaim."""
-        current = self.folder.name
-        return [str(folder) for folder in self._versions.folders() if folder.name != current]
+        record = self._current()
+        kept, unused = record.get("kept", []), []
+        for folder in self._versions.folders():
+            if any(day.startswith(f"{folder.name}/") for day in kept):
+                unused += [folder / day for day in folder.children() if f"{folder.name}/{day}" not in kept]
+            elif folder.name != record["folder"]:
+                unused.append(folder)
+        return [str(folder) for folder in unused]
 
     def _current(self) -> Record:
         record = next(self._versions.history(), None)
@@ -184,19 +233,116 @@ class Table:
             raise NotFoundError(f"table {self.name} has not been published in {self._versions.home}")
         return record
 
-    def _publish(self, folder: StoragePath, schema: StructType, layout: Layout) -> None:
-        self._versions.publish(folder, schema=schema.toNullable().jsonValue(), layout=asdict(layout))
+    def _add(self, df: DataFrame, layout: Layout) -> None:
+        if not self.exists():
+            self.replace(df, layout)
+            return
+        require_same_schema(self.schema, df.schema)
+        folder, layout, batch = self.folder, replace(self.layout, sorted_by=()), f"{_BATCH}{uuid.uuid4().hex}"
+        if layout.partition_by:
+            raise SchemaError(f"table {self.name} is partitioned, and takes rows only from a stream or as whole days")
+        draft = ScratchFolder(self._versions.home / "_drafts")
+        _save(df, draft / batch, layout)
+        for part in (draft / batch).children() if layout.day_of else [""]:
+            (folder / part).make_folder()
+            (draft / batch / part).move_to(folder / part / batch)
+        draft.discard()
+
+    def _write_version(self, df: DataFrame, layout: Layout, check: Check | None, kept: Sequence[str] = ()) -> DataFrame:
+        for name, comment in layout.column_comments.items():
+            df = df.withMetadata(name, {"comment": comment})
+        folder = self._versions.new_folder()
+        _save(df, folder, layout)
+        stored = self._load([folder.name], _description(df.schema, layout))
+        if check:
+            check(stored)
+        self._publish(folder, df.schema, layout, kept)
+        return stored
+
+    def _publish(self, folder: StoragePath, schema: StructType, layout: Layout, kept: Sequence[str] = ()) -> None:
+        self._versions.publish(folder, kept=kept, **_description(schema, layout))
+
+    def _day_folders(self, record: Record) -> list[str]:
+        own = (f"{record['folder']}/{day}" for day in self._versions.folder(record).children())
+        return [*own, *record.get("kept", [])]
 
-    def _load(self, folder: StoragePath, schema: StructType, layout: Layout) -> DataFrame:
+    def _days_around(self, time: str, first: datetime | None, last: datetime | None) -> DataFrame:
+        """At least the rows within the bounds, and those without a time."""
+        record = self._current()
+        if record["layout"].get("day_of") != time:
+            return self.read()
+        return self._load([day for day in self._day_folders(record) if _may_hold(day, first, last)], record)
+
+    def _load(self, folders: Sequence[str], description: Record) -> DataFrame:
+        schema, layout = StructType.fromJson(description["schema"]), Layout(**description["layout"])
         reader = self.spark.read.format(layout.file_format).schema(schema).options(**FORMAT_OPTIONS[layout.file_format])
+        paths = [str(self._versions.home / folder) for folder in folders]
         if layout.partition_by:
-            return reader.load(str(folder)).select(*schema.names)
-        return reader.load(str(folder), recursiveFileLookup=True)
+            return reader.load(paths).select(*schema.names)
+        return reader.load(paths, recursiveFileLookup=True)
+
+
+def _description(schema: StructType, layout: Layout) -> Record:
+    return {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)}
+
+
+def _within(time: str, first: datetime | None, last: datetime | None) -> Column:
+    at = F.col(time)
+    return (at.isNotNull() if first is None else at >= first) & (at.isNotNull() if last is None else at <= last)
+
+
+def _may_hold(day_folder: str, first: datetime | None, last: datetime | None) -> bool:
+    day = day_folder.rpartition("=")[2]
+    earliest, latest = (bound.astimezone(UTC).date().isoformat() if bound else day for bound in (first, last))
+    return day == _NULL_PARTITION or earliest <= day <= latest
 
 
 def _save(df: DataFrame, folder: StoragePath, layout: Layout) -> None:
+    partitions = list(layout.partition_by)
+    if layout.day_of:
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(layout.day_of) / DAY.total_seconds()).cast("int"))
+        df, partitions = df.withColumn(_DAY, day), [_DAY]
+    if layout.sorted_by:
+        # The row's place in the input breaks ties, so even a mass of equal rows is split over several files.
+        ranged = df.repartitionByRange(*layout.sorted_by, F.monotonically_increasing_id())
+        df = ranged.sortWithinPartitions(*partitions, *layout.sorted_by)
+    elif layout.day_of:
+        # Otherwise every task would write a file for every day. A large day is split, and small ones share a task.
+        df = df.hint("rebalance", _DAY)
     writer = df.write.format(layout.file_format).options(**FORMAT_OPTIONS[layout.file_format])
-    writer.partitionBy(*layout.partition_by).save(str(folder))
+    writer.partitionBy(*partitions).save(str(folder))
+
+
+class View:
+    """A stored recipe for rows that are too many to store, which any later session can read by name."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.name, self._warehouse = name, warehouse
+        self._versions = Versions(warehouse.root / "views" / name)
+
+    def exists(self) -> bool:
+        """Whether the view has been published."""
+        return next(self._versions.history(), None) is not None
+
+    def publish(self, kind: str, tables: Sequence[str], rows: int) -> DataFrame:
+        """Define the view as one of ``VIEW_KINDS`` over these tables, note its size, and return it."""
+        self._versions.publish(self._versions.home, kind=kind, tables=tables, rows=rows)
+        return self.read()
+
+    def tables(self) -> list[DataFrame]:
+        """The tables behind the view."""
+        return [self._warehouse.table(name).read() for name in self.definition["tables"]]
+
+    def read(self) -> DataFrame:
+        """The view's rows, which are computed only as far as the caller needs them."""
+        return VIEW_KINDS[self.definition["kind"]](*self.tables())
+
+    @property
+    def definition(self) -> Record:
+        """The view's ``kind`` and ``tables``, and the ``rows`` that it had when it was published."""
+        if not self.exists():
+            raise NotFoundError(f"view {self.name} has not been published")
+        return next(self._versions.history())
 
 
 class Warehouse:
@@ -218,9 +364,17 @@ class Warehouse:
         """The checkpoint of the one stream that feeds a table."""
         return str(self.root / "streams" / table_name)
 
+    def view(self, name: str) -> View:
+        """The view of that name, whether or not it exists yet."""
+        return View(self, name)
+
+    def view_names(self) -> list[str]:
+        """The names of the published views."""
+        return [name for name in (self.root / "views").children() if self.view(name).exists()]
+
     def register_views(self) -> list[str]:
-        """Make every table available to ``spark.sql`` under its own name, and return the names."""
-        names = self.table_names()
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(name)
-        return names
+        """Make every table and view available to ``spark.sql`` under its own name, and return the names."""
+        published = [*map(self.table, self.table_names()), *map(self.view, self.view_names())]
+        for source in published:
+            source.read().createOrReplaceTempView(f"`{source.name}`")
+        return [source.name for source in published]

@@ -11,7 +11,7 @@ from stationflow.operators.live import SNAPSHOT_KEY, collector_runs, daily_info_
 from stationflow.operators.rows import time_bounds
 from stationflow.schemas import INFO_FEED, LIVE_STATUS_COLUMNS, STATUS_FEED, Feed, ddl
 from stationflow.session import materialize
-from stationflow.sources.warehouse import Table, Warehouse
+from stationflow.sources.warehouse import Layout, Table, Warehouse
 
 LIVE_STATUS, RUN_LOG = "live_status", "collector_runs"
 LIVE_INFO, INFO_LOG = "live_info", "collected_info_files"
@@ -25,17 +25,17 @@ def collect_status(files: DataFrame, warehouse: Warehouse, min_stations: int = 1
     the next call offers the same files again, inserts nothing, and logs what the first call inserted.
     """
     live, log = warehouse.table(LIVE_STATUS), warehouse.table(RUN_LOG)
-    live.declare(StructType.fromDDL(ddl(LIVE_STATUS_COLUMNS)))
+    live.declare(StructType.fromDDL(ddl(LIVE_STATUS_COLUMNS)), Layout(day_of="snapshot_ts"))
     runs = materialize(collector_runs(_unlogged(files, STATUS_FEED, log), min_stations))
-    merged = live.insert_absent(live_status_rows(runs), SNAPSHOT_KEY, time="snapshot_ts")
-    log.insert_absent(run_log(runs, merged), _LOG_KEY, time="run_at")
+    merged = live.append_once(live_status_rows(runs), SNAPSHOT_KEY, time="snapshot_ts")
+    log.insert_absent(run_log(runs, merged.rows), _LOG_KEY, time="run_at")
 
 
 def collect_info(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """From unseen information files, append each UTC day's first fetch unless the day is stored; return the table."""
     live, log = warehouse.table(LIVE_INFO), warehouse.table(INFO_LOG)
     pending = _unlogged(files, INFO_FEED, log)
-    live.insert_absent(daily_info_rows(pending), ["fetch_day"], time="fetch_day")
+    live.append_once(daily_info_rows(pending), ["fetch_day"], time="fetch_day")
     log.insert_absent(pending.selectExpr("file_path AS run_id", "modified_at AS run_at"), _LOG_KEY, time="run_at")
     return live.read().drop("fetch_day")
 

@@ -24,6 +24,7 @@ from tests.builders import at, deliver, info_row, interrupt, records, status_row
 from tests.duck import connect
 
 TIMED = "k string, t timestamp"
+LAYOUTS = [Layout(), Layout(day_of="t")]
 MINUTES_PER_DAY = DAY // MINUTE
 
 
@@ -68,25 +69,42 @@ def test_an_empty_partitioned_build_keeps_its_columns(frame, warehouse):
     assert (stored.columns, stored.count()) == (["k", "t"], 0)
 
 
-def test_inserting_by_row_key_and_by_batch(frame, warehouse):
-    first, second = frame([("a", at(0))], TIMED), frame([("a", at(0)), ("b", at(0)), ("c", at(5))], TIMED)
-    for name, keys, expected in [("rows", ["k", "t"], ["a", "b", "c"]), ("batches", ["t"], ["a", "c"])]:
-        for batch in (first, second, second):
-            warehouse.table(name).insert_absent(batch, keys, "t")
-        assert values(warehouse.table(name).read(), "k") == expected
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_inserting_by_row_key_and_by_batch(frame, warehouse, layout):
+    batches = [frame([("a", at(0))], TIMED), *[frame([("a", at(0)), ("b", at(0)), ("c", at(5000))], TIMED)] * 2]
+    rows, whole = warehouse.table("rows"), warehouse.table("batches")
+    assert [rows.insert_absent(batch, ["k", "t"], "t", layout).inserted for batch in batches] == [1, 2, 0]
+    assert [whole.append_once(batch, ["t"], "t", layout).inserted for batch in batches] == [1, 1, 0]
+    assert (values(rows.read(), "k"), values(whole.read(), "k")) == (["a", "b", "c"], ["a", "c"])
 
 
-def test_an_interrupted_append_shows_no_row_and_its_retry_shows_all(frame, warehouse, monkeypatch):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_merge_stores_repeated_and_null_keys_once(frame, warehouse, layout):
+    batch, table = frame([("a", at(0)), ("a", at(0)), (None, at(0)), ("a", None)], TIMED), warehouse.table("rows")
+    assert [table.insert_absent(batch, ["k", "t"], "t", layout).inserted for _ in range(2)] == [3, 0]
+    assert tuples(table.read(), "k", "t") == [("a", at(0)), ("a", None), (None, at(0))]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_interrupted_append_shows_no_row_and_its_retry_shows_all(frame, warehouse, monkeypatch, layout):
     table, batch = warehouse.table("batches"), frame([("b", at(5)), ("c", at(5))], TIMED).repartition(2)
-    table.append(frame([("a", at(0))], TIMED))
+    table.append(frame([("a", at(0))], TIMED), layout)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoragePath, "move_to", interrupt)
-        table.insert_absent(batch, ["t"], "t")
+        table.append_once(batch, ["t"], "t")
     assert values(table.read(), "k") == ["a"]
-    table.insert_absent(batch, ["t"], "t")
+    table.append_once(batch, ["t"], "t")
     assert values(table.read(), "k") == ["a", "b", "c"]
 
 
+def test_a_table_filed_by_day_lists_only_the_days_asked_for(frame, warehouse):
+    table = warehouse.table("days")
+    table.replace(frame([(str(day), at(day * MINUTES_PER_DAY)) for day in range(5)], TIMED), Layout(day_of="t"))
+    recent = table.between("t", at(3 * MINUTES_PER_DAY), None)
+    assert (values(recent, "k"), len(recent.inputFiles()), recent.columns) == (["3", "4"], 2, ["k", "t"])
+    assert table.between("t", None, at(-MINUTES_PER_DAY)).isEmpty()
+
+
 def test_deliveries_are_found_by_name_at_any_depth(spark, frame, tmp_path):
     frame([(1,)], "v int").write.parquet(str(tmp_path / "a" / "b"), compression="zstd")
     frame([(2,)], "v int").write.parquet(str(tmp_path / "c"), compression="snappy")
@@ -96,17 +114,34 @@ def test_deliveries_are_found_by_name_at_any_depth(spark, frame, tmp_path):
 
 
 def test_retention_keeps_the_boundary_and_rows_without_a_time(spark, frame, settings, warehouse):
-    for name, policy in jobs.LIVE_RETENTION.items():
+    assert jobs.retention_cleanup(spark, "", settings).isEmpty()
+    for name in ("live_status", "live_info", "onset_predictions", "grid_predictions"):
+        policy = jobs.LIVE_RETENTION[name]
         cutoff = settings.now - policy.keep
         rows = [("a", cutoff - MINUTE), ("a", cutoff), ("a", cutoff), ("a", None)]
         warehouse.table(name).replace(frame(rows, f"station_id string, {policy.time} timestamp").repartition(4))
 
-    counts = ("rows_before", "rows_deleted", "rows_kept", "null_time_rows")
-    assert tuples(jobs.retention_cleanup(spark, "", settings), *counts) == [(4, 1, 3, 1)] * 3
-    assert tuples(jobs.retention_cleanup(spark, "", settings), *counts) == [(3, 0, 3, 1)] * 3
+    def clean(options):
+        before = files_under(warehouse.root)
+        report = jobs.retention_cleanup(spark, "", options)
+        counts = tuples(report, "rows_before", "rows_deleted", "rows_kept", "null_time_rows")
+        return counts, files_under(warehouse.root) != before
+
+    assert clean(replace(settings, dry_run=True)) == ([(4, 1, 3, 1)] * 4, False)
+    assert clean(settings) == ([(4, 1, 3, 1)] * 4, True)
+    assert clean(settings) == ([(3, 0, 3, 1)] * 4, False)
     assert len(files_under(warehouse.table("live_status").folder)) == 1
 
 
+def test_the_run_log_never_expires_and_is_compacted_whenever_it_has_grown(spark, frame, settings, warehouse):
+    log = warehouse.table("collector_runs")
+    for runs in (2, 4):
+        for minute in range(runs - 2, runs):
+            log.append(frame([(at(minute - 10**6),)], "run_at timestamp"))
+        assert values(jobs.retention_cleanup(spark, "", settings), "rows_kept") == [runs]
+        assert len(files_under(log.folder)) == 1
+
+
 def test_retention_refuses_a_table_that_a_stream_feeds(spark, tmp_path, settings, warehouse):
     silver_info(spark, deliver(tmp_path, bronze_info=[info_row("a", at(0))]), settings)
     with pytest.raises(StationflowError, match="stream"):
