@@ -14,7 +14,7 @@ from stationflow.functions.instants import Period, utc
 from stationflow.models.store import ModelStore
 from stationflow.plans.catalog import all_jobs, jobs_by_subject
 from stationflow.session import build_session
-from stationflow.settings import MODES, Settings
+from stationflow.settings import ALIASES, MODES, Settings
 from stationflow.sources.warehouse import Warehouse
 
 
@@ -55,6 +55,10 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--strict", action="store_true", help="fail on findings that are otherwise only reported")
     run.add_argument("--reuse", action="store_true", help="read what earlier jobs have published")
     run.add_argument("--overwrite", action="store_true", help="allow the weather cell lookup to be replaced")
+    run.add_argument("--promote", action="store_true", help="let the review promote a better challenger")
+    run.add_argument("--own-predictions", action="store_true", help="monitor the warehouse's own predictions")
+    run.add_argument("--model-alias", choices=ALIASES, help="which onset models to score with")
+    run.add_argument("--build-run", type=int, help="number with which an incremental grid build marks its rows")
     run.add_argument("--build-id", help="name of the immutable build to publish")
     run.add_argument("--base-build-id", help="build of the forecast archive to extend")
     run.add_argument("--min-payload-stations", type=int, help="reject status files with fewer stations")
@@ -65,7 +69,10 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     times.add_argument("--study", type=period, metavar="START/END", help="hours of the subway and context tables")
     times.add_argument("--validation-cutoff", type=utc, help="start of the onset models' held-out period")
     times.add_argument("--forecast-archive-start", type=utc, help="first model run that should be archived")
-    times.add_argument("--monitor-since", type=utc, help="evaluate only onset predictions from then on")
+    times.add_argument("--grid-start", type=utc, help="first grid time to build")
+    times.add_argument("--grid-end", type=utc, help="last grid time to build")
+    times.add_argument("--score-at", type=utc, help="score the onset models as of this past moment")
+    times.add_argument("--monitor-since", type=utc, help="evaluate only the predictions from then on")
     times.add_argument("--risk-as-of", type=lambda text: None if text == "newest" else utc(text), help="or 'newest'")
 
 
@@ -91,7 +98,7 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    """Run Spark SQL over the tables of a warehouse."""
+    """Run Spark SQL over the tables and views of a warehouse."""
     warehouse = _warehouse(arguments)
     warehouse.register_views()
     warehouse.spark.sql(arguments.statement).show(truncate=False)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.instants import HOUR
 from stationflow.operators import feeds
+from stationflow.operators.documents import files_named
 from stationflow.operators.keys import key_violations
 from stationflow.operators.rows import union_all
 from stationflow.plans.run import Run
 from stationflow.schemas import FEEDS, INFO_FEED, INFO_FLAGS, POLL_KEY, STATUS_COUNTS, STATUS_FEED, STATUS_FLAGS, Feed
 from stationflow.session import map_concurrently
 from stationflow.settings import DEFAULTS, Settings
+from stationflow.sources.archive import empty_files
 from stationflow.streaming import bronze, collector
 from stationflow.streaming.silver import fetched_since, refine_feed
 
@@ -20,7 +22,11 @@ RECENT_KEY_WINDOW = 2 * HOUR
 
 
 def _ingest(run: Run, feed: Feed) -> DataFrame:
-    return bronze.ingest_feed(run.stream("archive_files"), feed, run.warehouse).select(*feeds.content_columns(feed))
+    table = bronze.ingest_feed(run.stream("archive_files"), feed, run.warehouse)
+    if folder := run.settings.archive_folder:
+        empty = files_named(empty_files(run.spark, folder), feed.name)
+        run.report(f"empty_{feed.name}_files", empty, "archived files have no bytes")
+    return table.select(*feeds.content_columns(feed))
 
 
 def bronze_status_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +61,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, settings: Settin
     def widen_and_ingest(feed: Feed) -> DataFrame:
         new_fields = bronze.fields_to_adopt(findings, feed, run.warehouse)
         table = bronze.ingest_feed(run.stream("archive_files"), feed, run.warehouse, new_fields)
-        usage = feeds.column_usage(table, bronze.added_columns(run.warehouse, feed))
+        usage = feeds.column_usage(table, [*map(feeds.column_for, bronze.added_fields(run.warehouse, feed))])
         return usage.select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(map_concurrently(spark, widen_and_ingest, FEEDS))
@@ -88,7 +94,7 @@ def silver_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def _collect(run: Run, table: str) -> DataFrame:
-    collector.collect_status(run.table("archive_files"), run.warehouse, run.settings.min_payload_stations)
+    collector.collect_status(run.table("archive_files"), run.warehouse, run.settings.station_floor)
     return run.warehouse.table(table).read()
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 from stationflow.functions.calendar import NEW_YORK
-from stationflow.functions.instants import MICROSECOND, Period, utc
+from stationflow.functions.instants import DAY, MICROSECOND, WEEK, Period, utc
 from stationflow.models.learners import Boosting
+from stationflow.models.store import CHALLENGER, CHAMPION
 from stationflow.operators.cohort import CohortRules
 from stationflow.operators.costs import Budget
 from stationflow.operators.grid import GridRules
@@ -17,12 +18,18 @@ from stationflow.operators.onset import OnsetRules
 from stationflow.operators.splits import FoldRules, SplitRules
 from stationflow.operators.standard import SILVER_STATUS_MAP, ColumnMap
 
-MODES = ("development", "production")
+MODES = DEVELOPMENT, PRODUCTION = "development", "production"
+ALIASES = (CHAMPION, CHALLENGER)
+# The fewest stations in a sound status file: of one zone of the sample, and of a city-wide feed.
+_STATION_FLOORS = {DEVELOPMENT: 5, PRODUCTION: 1000}
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The options shared by all jobs. No result depends on the clock, so a run can be repeated exactly.
+    """The options shared by all jobs. No job reads the clock, so the same settings repeat a run exactly.
+
+    In development, the times default to those of the sample history. Production never uses these: ``now``
+    defaults to the moment the settings are made, and the other times follow from ``now``.
 
     Attributes:
         warehouse: Folder for tables, models and stream progress. Without one, a job writes to scratch
@@ -43,11 +50,16 @@ class Settings:
         validation_cutoff: Where the onset models' held-out period begins.
         risk_as_of: The moment for which the risk map is drawn, or ``None`` for the newest batch.
         monitor_since: Evaluate only the predictions made from this moment on.
-        grid_start: Build the grid only from snapshots at or after this moment.
-        grid_end: Build the grid only from snapshots before this moment.
+        grid_start: Build only the grid times at or after this moment.
+        grid_end: Build only the grid times at or before this moment.
+        build_run: The number with which an incremental build of the grid marks its rows.
+        score_at: Score the onset models as of this past moment, instead of the newest poll.
+        model_alias: Which onset models to score with: the champions or the challengers.
+        promote: Let the review make a challenger that beats its champion the new champion.
+        own_predictions: Monitor the predictions in the warehouse instead of the ``prediction_log`` input.
         stations_as_of: Place stations among forecast sites and subway stops as they stood at this moment.
-        min_payload_stations: The fewest stations that a sound status file has. The default suits feeds
-            that are polled zone by zone; use about 1000 for one city-wide feed.
+        min_payload_stations: The fewest stations that a sound status file has. The default is 1000 in
+            production, and 5 in development, where feeds are polled zone by zone.
         files_per_batch: Split a stream's backlog into batches of this many files.
         status_columns: The silver column behind each standard status column that is spelled differently.
     """
@@ -60,6 +72,10 @@ class Settings:
     strict: bool = False
     reuse: bool = False
     overwrite: bool = False
+    promote: bool = False
+    own_predictions: bool = False
+    model_alias: str = CHAMPION
+    build_run: int = 1
     build_id: str = "v1"
     base_build_id: str = "v1"
 
@@ -72,8 +88,9 @@ class Settings:
     monitor_since: datetime | None = None
     grid_start: datetime | None = None
     grid_end: datetime | None = None
+    score_at: datetime | None = None
     stations_as_of: datetime | None = None
-    min_payload_stations: int = 5
+    min_payload_stations: int | None = None
     files_per_batch: int | None = None
     status_columns: ColumnMap = field(default_factory=lambda: SILVER_STATUS_MAP)
 
@@ -89,6 +106,30 @@ class Settings:
     def __post_init__(self) -> None:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {self.mode!r}")
+        if self.model_alias not in ALIASES:
+            raise ValueError(f"model_alias must be one of {', '.join(ALIASES)}, not {self.model_alias!r}")
+        if self.mode == PRODUCTION:
+            self._replace_sample_times()
+
+    def _replace_sample_times(self) -> None:
+        # A time that the caller gave is another object than the default, even if it is equal.
+        now = datetime.now(UTC) if self.now is Settings.now else self.now
+        midnight = now.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
+        defaults = {
+            "now": now,
+            "study": Period(midnight - 45 * DAY, midnight),
+            "forecast_archive_start": midnight - 45 * DAY,
+            "validation_cutoff": midnight - WEEK,
+            "risk_as_of": None,
+        }
+        for name, value in defaults.items():
+            if getattr(self, name) is getattr(Settings, name):
+                object.__setattr__(self, name, value)
+
+    @property
+    def station_floor(self) -> int:
+        """``min_payload_stations``, or the mode's default."""
+        return _STATION_FLOORS[self.mode] if self.min_payload_stations is None else self.min_payload_stations
 
     @property
     def warehouse_root(self) -> str | None:

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 
 from stationflow import cli
 from stationflow.errors import StationflowError
-from stationflow.functions.instants import Period
+from stationflow.functions.instants import DAY, MINUTE, Period, utc
 from stationflow.plans.catalog import all_jobs
 from stationflow.plans.history import jobs as history
 from stationflow.session import materialize, shared_folder
@@ -97,8 +98,25 @@ def test_predictors_read_the_polls_once_and_never_hold_a_stations_history_in_one
     assert set(re.findall(r"RangeFrame, ([^,]+),", plan)) == {"unboundedpreceding$()"}
 
 
-def test_the_grid_and_its_episodes_take_two_shuffles(spark, data_root):
-    assert final_plan(spark, data_root, "stockout_episodes").count("Exchange hashpartitioning") == 2
+def test_the_grid_reads_the_status_once_and_its_dense_rows_share_one_shuffle(spark, data_root):
+    plan = final_plan(spark, data_root, "stockout_episodes")
+    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(station_id#\d+, _block", plan)) == 1
+    assert all("_block" in keys for keys in re.findall(r"lead\([^)]*\) windowspecdefinition\(([^)]*?) ASC", plan))
+
+
+def test_monitoring_shuffles_only_the_snapshots_around_predicted_times(spark, data_root):
+    plan = final_plan(spark, data_root, "grid_outcomes")
+    assert re.search(r"Exchange hashpartitioning\(station_id#\d+, _needed", plan)
+    assert re.search(r"BroadcastHashJoin [^\n]*_needed", plan)
+
+
+def test_production_never_falls_back_to_the_samples_clock_or_station_floor():
+    for options in (Settings(mode="production"), replace(Settings(), mode="production")):
+        assert abs(options.now - datetime.now(UTC)) < MINUTE and options.station_floor == 1000
+        assert options.now - options.study.end < DAY and options.risk_as_of is None
+    given = Settings(mode="production", now=utc("2025-11-07"), min_payload_stations=5)
+    assert (given.now, given.station_floor) == (Settings().now, Settings().station_floor)
 
 
 def test_the_newest_snapshot_is_filtered_at_the_scan(spark, data_root):
