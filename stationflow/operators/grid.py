@@ -2,24 +2,27 @@
 
 Snapshots are first reduced to one per station and grid step by an aggregate, which absorbs a station
 that is polled very often. From there on a station has one row per step of the calendar however many
-polls it had, and every window and per-station report shares a single partitioning by station.
+polls it had. Gaps are filled, and all windows run, by station and block of time, with a few steps of margin. So
+even a wrong feed time that stretches a station's history over decades makes work that spreads over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import NEW_YORK, calendar_cycles
 from stationflow.functions.columns import expressions, named, ratio
-from stationflow.functions.instants import MINUTE, ceil_time, elapsed, micros, shift, time_steps
+from stationflow.functions.instants import MINUTE, WEEK, ceil_time, elapsed, floor_time, micros, shift, time_steps
 from stationflow.operators.checks import Rules
 from stationflow.operators.keys import first_by
+from stationflow.operators.timeline import asof_join
 from stationflow.schemas import INVENTORY_COUNTS, OPERATING_FLAGS
+from stationflow.session import task_count
 
 TIME = "prediction_time_utc"
 GRID_KEY = ("station_id", TIME)
@@ -28,21 +31,33 @@ STATE_COLUMNS = ("snapshot_ts", "last_reported", *INVENTORY_COUNTS, *OPERATING_F
 # Each outcome, with what the station has run out of.
 SHORTAGES = {"empty": "bikes", "full": "docks"}
 OUTCOMES = tuple(SHORTAGES)
+LABEL_COLUMNS = ("empty_label", "full_label", "label_snapshot_ts", "horizon_offset_min")
+
+_BLOCK_KEY = ("station_id", "_block")
 
 
 @dataclass(frozen=True)
 class GridRules:
-    """The grid's spacing, how old a snapshot may be and still count, and how far features and labels look."""
+    """The grid's spacing, how old a snapshot may be and still count, and how far features and labels look.
+
+    ``block_steps`` is the length of the blocks that the work is divided into, and never changes a result.
+    """
 
     step: timedelta = 15 * MINUTE
     tolerance: timedelta = 10 * MINUTE
     horizon: timedelta = 15 * MINUTE
     lag_steps: Sequence[int] = (1, 2, 4)
+    block_steps: int = 2048
 
     def __post_init__(self) -> None:
         if self.horizon % self.step:
             raise ValueError("the horizon must be a whole number of grid steps")
 
+    @property
+    def lookback(self) -> timedelta:
+        """How many whole steps before a grid time its oldest snapshot of use can be due."""
+        return (max(self.lag_steps, default=0) - self.tolerance // -self.step) * self.step
+
     @property
     def changes(self) -> dict[str, tuple[str, int]]:
         """Each change feature, with the count that it follows and the steps that it looks back."""
@@ -56,29 +71,101 @@ class GridRules:
 DEFAULT_RULES = GridRules()
 
 
-def station_order() -> WindowSpec:
-    """A station's grid rows in time order."""
-    return Window.partitionBy("station_id").orderBy(TIME)
+def grid_examples(
+    readings: DataFrame,
+    rules: GridRules = DEFAULT_RULES,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    fill_outages: bool = True,
+) -> DataFrame:
+    """One row per station and grid time between its first and last snapshot: state, changes and labels.
+
+    The state is the whole latest snapshot in ``(t - tolerance, t]``, or all null. ``readings`` are in the
+    standard schema; where a feed version repeats, the reading fetched first counts. The inclusive bounds only
+    select rows, which still look past them. Without ``fill_outages``, rows without a state are left out.
+    """
+    latest = _latest_per_step(readings, rules, start, end)
+    rows = _with_labels(_with_changes(_block_states(latest, rules, fill_outages), rules), rules)
+    wanted = floor_time(TIME, rules.block_steps * rules.step) == F.col("_block")
+    if not fill_outages:
+        wanted &= F.isnotnull("snapshot_ts")
+    time = F.col(TIME)
+    return rows.where(wanted & time.between(start or time, end or time)).drop("_block")
 
 
 def grid_states(readings: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
-    """One row per station and grid time between its first and last snapshot, with the state then.
+    """The states of ``grid_examples`` alone."""
+    return states_of(grid_examples(readings, rules))
 
-    The state is the whole latest snapshot in ``(t - tolerance, t]``, or all null. ``readings`` are in the
-    standard schema; where a feed version repeats, the reading fetched first counts.
-    """
-    due = readings.select("station_id", ceil_time("snapshot_ts", rules.step).alias(TIME), "fetched_at", *STATE_COLUMNS)
-    latest = first_by(due, GRID_KEY, [-F.unix_micros("snapshot_ts"), "fetched_at"])
 
+def states_of(examples: DataFrame) -> DataFrame:
+    """The key and state columns."""
+    return examples.select(*GRID_KEY, *STATE_COLUMNS, "state_age_min")
+
+
+def readings_deciding(readings: DataFrame, times: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
+    """Enough of ``readings`` for the exact states and labels at the grid times in the one column of ``times``.
+
+    These are the snapshots around those times, and each station's last one, which says where its grid ends.
+    """
+    (time,) = times.columns
+    needed = time_steps(ceil_time(shift(time, -rules.tolerance), rules.step), shift(time, rules.horizon), rules.step)
+    steps = times.distinct().select(F.explode(needed).alias("_needed")).distinct()
+    # There is at most one row per step of the calendar.
+    marked = readings.join(F.broadcast(steps), ceil_time("snapshot_ts", rules.step) == F.col("_needed"), "left")
+    return first_by(marked, ["station_id", "_needed"], _latest_first()).drop("_needed")
+
+
+def _latest_first() -> list[Column | str]:
+    return [-F.unix_micros("snapshot_ts"), "fetched_at"]
+
+
+def _latest_per_step(readings: DataFrame, rules: GridRules, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Each station's last snapshot that is due at each grid time; all beyond a bound's reach count as one step."""
+    due = ceil_time("snapshot_ts", rules.step)
+    if start:
+        due = F.greatest(due, floor_time(F.lit(start - rules.lookback), rules.step))
+    if end:
+        due = F.least(due, ceil_time(F.lit(end + rules.horizon + rules.step), rules.step))
+    rows = readings.select("station_id", due.alias(TIME), "fetched_at", *STATE_COLUMNS)
+    return first_by(rows, GRID_KEY, _latest_first()).drop("fetched_at")
+
+
+def _block_states(latest: DataFrame, rules: GridRules, fill_outages: bool) -> DataFrame:
+    """The states of each station and block, and of the margins that its changes and labels look into."""
+    block, before, after = rules.block_steps * rules.step, rules.lookback, rules.horizon
+
+    def blocks(first: Column | str, last: Column | str) -> Column:
+        return F.explode(time_steps(floor_time(first, block), last, block))
+
+    snapshots = latest.withColumn("_block", blocks(shift(TIME, -after), shift(TIME, before)))
+    spans = latest.groupBy("station_id").agg(*named(first=F.min(TIME), last=F.max(F.least(TIME, "snapshot_ts"))))
+    # A row without a state opens each block of a station's span, also where no snapshot falls.
+    openings = spans.withColumn("_block", blocks("first", "last")).select(
+        *_BLOCK_KEY,
+        F.greatest("first", shift("_block", -before)).alias(TIME),
+        F.least("last", shift("_block", block - rules.step + after)).alias("_closes"),
+    )
     # A snapshot stands for every grid time until the next one is due, which fills the gaps without a join.
-    until = F.coalesce(shift(F.lead(TIME).over(station_order()), -rules.step), "snapshot_ts")
-    dense = latest.withColumn("_until", until).withColumn(TIME, F.explode(time_steps(TIME, "_until", rules.step)))
+    in_order = Window.partitionBy(*_BLOCK_KEY).orderBy(TIME, "snapshot_ts")
+    limits = [shift(F.lead(TIME).over(in_order), -rules.step), F.first("_closes").over(in_order)]
+    if not fill_outages:
+        limits.append(shift(TIME, before + after))
+    rows = snapshots.unionByName(openings, allowMissingColumns=True)
+    rows = rows.repartition(task_count(rows.sparkSession), *_BLOCK_KEY).withColumn("_until", F.least(*limits))
+    dense = rows.withColumn(TIME, F.explode(time_steps(TIME, "_until", rules.step)))
 
     fresh = f"unix_micros({TIME}) - unix_micros(snapshot_ts) < {micros(rules.tolerance)}"
-    states = dense.selectExpr(*GRID_KEY, *[f"if({fresh}, {name}, NULL) AS {name}" for name in STATE_COLUMNS])
+    states = dense.selectExpr(*_BLOCK_KEY, TIME, *[f"if({fresh}, {name}, NULL) AS {name}" for name in STATE_COLUMNS])
     return states.withColumn("state_age_min", elapsed("snapshot_ts", TIME))
 
 
+def _with_changes(states: DataFrame, rules: GridRules) -> DataFrame:
+    window = Window.partitionBy(*_BLOCK_KEY).orderBy(TIME)
+    earlier = {name: (count, F.lag(count, steps).over(window)) for name, (count, steps) in rules.changes.items()}
+    return states.withColumns({name: F.try_subtract(*pair) for name, pair in earlier.items()})
+
+
 def _shortages_now() -> dict[str, Column]:
     return expressions({f"is_{outcome}_now": f"int(num_{stock}_available = 0)" for outcome, stock in SHORTAGES.items()})
 
@@ -92,9 +179,9 @@ def state_problem() -> Column:
     )
 
 
-def with_labels(states: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
+def _with_labels(states: DataFrame, rules: GridRules) -> DataFrame:
     """Add whether the station is empty or full now and at the horizon, and why a row is not ``eligible``."""
-    steps, window = rules.horizon // rules.step, station_order()
+    steps, window = rules.horizon // rules.step, Window.partitionBy(*_BLOCK_KEY).orderBy(TIME)
     now = states.withColumns({**_shortages_now(), "_problem": state_problem()})
     later = now.withColumns(
         {
@@ -114,25 +201,28 @@ def with_labels(states: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFram
     return judged.drop("_problem", "_later_problem")
 
 
-def with_features(
-    states: DataFrame, stations: DataFrame, rules: GridRules = DEFAULT_RULES, zone: str = NEW_YORK
-) -> DataFrame:
-    """Add the model features; training and live scoring both get theirs from here."""
-    window = station_order()
-    changes = {
-        name: F.try_subtract(count, F.lag(count, steps).over(window)) for name, (count, steps) in rules.changes.items()
-    }
+def with_features(examples: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """Add the model features that a row gives by itself; training and live scoring both get theirs from here."""
     slots = F.col("num_bikes_available").cast("bigint") + F.col("num_docks_available")
-    featured = states.withColumns(changes).withColumns(
+    return examples.withColumns(
         {
-            **_shortages_now(),
             **calendar_cycles(TIME, zone),
             "fill_ratio": ratio("num_bikes_available", slots),
             "ebike_share": ratio("num_ebikes_available", "num_bikes_available"),
             "report_age_min": elapsed("last_reported", TIME),
         }
     )
-    return featured.join(stations.select("station_id", "capacity"), "station_id", "left")
+
+
+def with_capacity(examples: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add each station's one ``capacity``."""
+    return examples.join(stations.select("station_id", "capacity"), "station_id", "left")
+
+
+def with_capacity_then(examples: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the ``capacity`` of the station's newest listing fetched at or before the grid time."""
+    versions = listings.select("station_id", F.col("fetched_at").alias("_listed_at"), "capacity")
+    return asof_join(examples, versions, ["station_id"], TIME, "_listed_at", WEEK).drop("_listed_at")
 
 
 def feature_columns(rules: GridRules = DEFAULT_RULES) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import any_null, named
@@ -37,16 +37,18 @@ def _mapped(source: DataFrame, standard: Columns, column_map: ColumnMap, require
     """Rename and cast to a standard schema. Absent operating flags are 1, other absent columns null."""
     require_columns(source, [column_map.get(name, name) for name in required], "the source table")
     types = {field.name: field.dataType for field in source.schema}
-    columns = {}
-    for name, data_type in standard.items():
+
+    def mapped(name: str, data_type: str) -> Column:
         origin = column_map.get(name, name)
         if origin not in types:
-            columns[name] = F.lit(1 if name in OPERATING_FLAGS else None).cast(data_type)
-        elif data_type == "timestamp":
-            columns[name] = to_instant(origin, types[origin])
-        else:
-            columns[name] = F.col(origin).try_cast(data_type)
-    return source.select(*named(**columns))
+            return F.lit(1 if name in OPERATING_FLAGS else None).cast(data_type).alias(name)
+        if data_type == "timestamp":
+            return to_instant(origin, types[origin]).alias(name)
+        # An idle alias survives in the first branch of a union only, after which the branches share no work.
+        is_standard = origin == name and types[origin].simpleString() == data_type
+        return F.col(name) if is_standard else F.col(origin).try_cast(data_type).alias(name)
+
+    return source.select(*(mapped(*column) for column in standard.items()))
 
 
 def standard_readings(

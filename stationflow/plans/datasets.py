@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stationflow.functions.instants import EPOCH
 from stationflow.operators import cleaning, cohort, dimension, grid, live, onset, standard, weather, weather_joins
 from stationflow.operators.keys import without_conflicts
-from stationflow.operators.rows import newest_batch
+from stationflow.operators.rows import newest_batch, time_bounds
 from stationflow.plans.run import Run
 from stationflow.session import materialize
 from stationflow.streaming.collector import LIVE_STATUS, RUN_LOG
 
+GRID_EXAMPLES = "grid_examples"
+ONSET_PREDICTIONS, GRID_PREDICTIONS = "onset_predictions", "grid_predictions"
+REPLAYED_PREDICTIONS = "replayed_predictions"
+
 
 def silver_status(run: Run) -> DataFrame:
     """Every status row, typed and flagged."""
@@ -57,8 +63,14 @@ def labelled_predictors(run: Run) -> DataFrame:
 
 def readings(run: Run) -> DataFrame:
     """The unflagged status rows in the standard schema."""
-    options = run.settings
-    return standard.standard_readings(silver_status(run), options.status_columns, options.grid_start, options.grid_end)
+    return standard.standard_readings(silver_status(run), run.settings.status_columns)
+
+
+def grid_readings(run: Run) -> DataFrame:
+    """The ``readings``, or the published standard status, in which repeated feed versions are settled already."""
+    if run.can_reuse("standard_status"):
+        return run.stored("standard_status").withColumn("fetched_at", F.col("snapshot_ts"))
+    return readings(run)
 
 
 def stations(run: Run) -> DataFrame:
@@ -71,14 +83,12 @@ def placed_stations(run: Run) -> DataFrame:
     return dimension.placed_stations(dimension.audit_stations(silver_info(run), run.settings.stations_as_of))
 
 
-def grid_states(run: Run) -> DataFrame:
-    """Every station's state at every grid time."""
-    return grid.grid_states(readings(run), run.settings.grid)
-
-
 def grid_labels(run: Run) -> DataFrame:
-    """The grid states with their labels."""
-    return grid.with_labels(grid_states(run), run.settings.grid)
+    """Every station's state, changes and labels at every grid time within the run's bounds."""
+    options = run.settings
+    if run.can_reuse(GRID_EXAMPLES):
+        return run.published(GRID_EXAMPLES).between(grid.TIME, options.grid_start, options.grid_end)
+    return grid.grid_examples(grid_readings(run), options.grid, options.grid_start, options.grid_end)
 
 
 def stored_labels(run: Run) -> DataFrame:
@@ -88,18 +98,34 @@ def stored_labels(run: Run) -> DataFrame:
     return materialize(grid_labels(run).select(*grid.GRID_KEY, "state_age_min", *states, *labels, "eligible"))
 
 
-def with_grid_features(run: Run, states: DataFrame) -> DataFrame:
-    """Dense grid rows with the model features added."""
-    return grid.with_features(states, stations(run), run.settings.grid, run.settings.zone)
+def with_grid_features(run: Run, examples: DataFrame) -> DataFrame:
+    """Grid rows with all model features; those of a published grid have them already."""
+    if "capacity" in examples.columns:
+        return examples
+    return grid.with_features(grid.with_capacity(examples, stations(run)), run.settings.zone)
 
 
-def _parsed_runs(run: Run) -> DataFrame:
-    return live.collector_runs(run.table("archive_files"), run.settings.min_payload_stations)
+def _parsed_runs(run: Run, files: DataFrame | None = None) -> DataFrame:
+    return live.collector_runs(run.table("archive_files") if files is None else files, run.settings.station_floor)
 
 
 def collector_runs(run: Run) -> DataFrame:
-    """The time and ``status`` of every collector run."""
-    return run.stored_or(RUN_LOG, lambda: _parsed_runs(run)).select("run_id", "run_at", "status")
+    """The time and ``status`` of every collector run, and the ``snapshot_ts`` that it delivered."""
+    columns = ["run_id", "run_at", "status", live.snapshot_time().alias("snapshot_ts")]
+    if run.can_reuse(RUN_LOG):
+        return run.stored(RUN_LOG).select(*columns)
+    return materialize(_parsed_runs(run).select(*columns))
+
+
+def newest_live_status(run: Run, runs: DataFrame) -> DataFrame:
+    """The live rows of the newest snapshot as of now, which ``collector_runs`` name; no older one is read."""
+    newest = newest_batch(runs, "snapshot_ts", run.settings.now)
+    moment, _ = time_bounds(newest, "snapshot_ts") or (EPOCH, EPOCH)
+    if run.can_reuse(LIVE_STATUS):
+        return run.published(LIVE_STATUS).between("snapshot_ts", moment, moment)
+    arrived = F.col("modified_at").between(*time_bounds(newest, "run_at") or (EPOCH, EPOCH))
+    rows = live.live_status_rows(_parsed_runs(run, run.table("archive_files").where(arrived)))
+    return rows.where(F.col("snapshot_ts") == moment)
 
 
 def live_status(run: Run) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import is_weekend, local_date, local_hour
 from stationflow.functions.columns import named
@@ -14,7 +15,7 @@ from stationflow.session import materialize
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.sources.warehouse import Layout
 
-_LABELS = ("empty_label", "full_label", "label_snapshot_ts", "horizon_offset_min")
+BY_GRID_DAY = Layout(day_of=grid.TIME, comment="State, features and labels of every station at every grid time.")
 
 
 def standard_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,20 +40,48 @@ def cadence_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def grid_states(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Resample the history to every station's latest fresh state at each quarter hour."""
-    return datasets.grid_states(Run(spark, data_dir, settings))
+    return grid.states_of(datasets.grid_labels(Run(spark, data_dir, settings)))
 
 
 def grid_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the model features of every station and quarter hour."""
     run = Run(spark, data_dir, settings)
-    features = datasets.with_grid_features(run, datasets.grid_states(run))
+    features = datasets.with_grid_features(run, datasets.grid_labels(run))
     return features.select(*grid.GRID_KEY, *grid.feature_columns(settings.grid))
 
 
 def grid_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every station and quarter hour with its state at the horizon, or say why the row is unusable."""
     labels = datasets.grid_labels(Run(spark, data_dir, settings))
-    return labels.select(*grid.GRID_KEY, "is_empty_now", "is_full_now", *_LABELS, "exclusion_reason", "eligible")
+    states = ("is_empty_now", "is_full_now")
+    return labels.select(*grid.GRID_KEY, *states, *grid.LABEL_COLUMNS, "exclusion_reason", "eligible")
+
+
+def build_grid_range(run: Run, silver: DataFrame) -> DataFrame:
+    """Replace the published examples within the run's bounds by those of ``silver``, and return the table."""
+    options = run.settings
+    bounds = options.grid_start, options.grid_end
+    examples = grid.grid_examples(standard.standard_readings(silver, options.status_columns), options.grid, *bounds)
+    rows = datasets.with_grid_features(run, examples).withColumn("build_run", F.lit(options.build_run))
+
+    def check(stored: DataFrame) -> None:
+        require_sound(stored, datasets.GRID_EXAMPLES, grid.GRID_KEY, grid.example_defects(options.grid))
+
+    return run.warehouse.table(datasets.GRID_EXAMPLES).replace_between(rows, *bounds, BY_GRID_DAY, check).select(
+        *grid.GRID_KEY, "build_run", "snapshot_ts", "state_age_min",
+        "num_bikes_available", "num_docks_available", "capacity", *options.grid.changes,
+        "empty_label", "full_label", "label_snapshot_ts", "exclusion_reason", "eligible",
+    )
+
+
+def grid_examples_incremental(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring the published grid up to date from ``grid_start`` to ``grid_end``, and leave its other rows alone.
+
+    The new rows equal that slice of a full build, and carry ``build_run``. With ``reuse``, the other grid jobs
+    read this table instead of the status history.
+    """
+    run = Run(spark, data_dir, settings)
+    return build_grid_range(run, datasets.silver_status(run))
 
 
 def station_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,7 +113,7 @@ def cohort_examples(spark: SparkSession, data_dir: str, settings: Settings = DEF
     examples = datasets.with_grid_features(run, members).select(
         *grid.GRID_KEY, "snapshot_ts", "state_age_min",
         *grid.feature_columns(settings.grid),
-        *_LABELS, "eligible", "exclusion_reason", "selection_stratum",
+        *grid.LABEL_COLUMNS, "eligible", "exclusion_reason", "selection_stratum",
     )
     return run.publish(
         "cohort_examples",

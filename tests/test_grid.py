@@ -1,5 +1,8 @@
 """The standard schema, the grid, splits and priors."""
 
+import random
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from stationflow.operators.checks import require_sound
 from stationflow.plans.catalog import with_definitions
 from stationflow.plans.grid import jobs
 from stationflow.settings import Settings
-from tests.builders import at, deliver, records, status_row, tuples, values
+from tests.builders import at, deliver, info_row, records, status_row, tuples, values
 from tests.duck import connect
 
 FOREIGN_MAP = {"station_id": "id", "snapshot_ts": "t", "num_bikes_available": "bikes", "num_docks_available": "docks"}
@@ -65,9 +68,7 @@ def test_a_tolerance_longer_than_the_step_carries_a_state_forward(readings):
 
 def test_unknown_states_end_episodes_and_exclude_their_neighbours(readings):
     bikes = [0, 0, 1, 0, 0, None, 0, 0, 0, 0]
-    labels = grid.with_labels(
-        grid.grid_states(readings([("a", 15 * i, b) for i, b in enumerate(bikes) if b is not None]))
-    )
+    labels = grid.grid_examples(readings([("a", 15 * i, b) for i, b in enumerate(bikes) if b is not None]))
     assert values(grid_reports.stockout_episodes(labels), "minutes", "start_time") == [30, 15, 45]
     assert values(labels, "exclusion_reason", grid.TIME)[3:6] == [
         None, "no_fresh_snapshot_at_t_plus_h", "no_fresh_snapshot_at_t"
@@ -79,6 +80,68 @@ def test_unknown_states_end_episodes_and_exclude_their_neighbours(readings):
         )
 
 
+def test_changes_look_back_exactly_so_many_steps(readings):
+    bikes = {0: 9, 15: 7, 45: 4, 60: 5, 75: 1}
+    examples = grid.grid_examples(readings([("a", minute, count) for minute, count in bikes.items()]))
+    assert values(examples, "d_bikes_15", grid.TIME) == [None, -2, None, None, 1, -4]
+    assert values(examples, "d_bikes_30", grid.TIME) == [None, None, None, -3, None, -3]
+    assert values(examples, "d_bikes_60", grid.TIME) == [None, None, None, None, -4, -6]
+
+
+@pytest.mark.parametrize("rules", [grid.GridRules(), grid.GridRules(tolerance=40 * MINUTE, horizon=45 * MINUTE)])
+def test_blocks_bounds_and_shortcuts_give_slices_of_the_full_grid(frame, readings, rules):
+    rng, rows = random.Random(2), [("silent across", 0, 1), ("silent across", 2000, 2)]
+    for station in "abcdefgh":
+        minute = rng.randrange(900)
+        for _ in range(rng.randint(1, 50)):
+            minute += rng.choice([1, 5, 5, 5, 9, 15, 30, 200])
+            rows.append((station, minute, rng.randrange(3)))
+    source = readings(rows)
+    full = records(grid.grid_examples(source, rules), *grid.GRID_KEY)
+    small_blocks = replace(rules, block_steps=3)
+    assert records(grid.grid_examples(source, small_blocks), *grid.GRID_KEY) == full
+
+    bounded = grid.grid_examples(source, small_blocks, at(592), at(900))
+    assert records(bounded, *grid.GRID_KEY) == [row for row in full if at(592) <= row[grid.TIME] <= at(900)]
+
+    times = [at(15 * step) for step in range(0, 200, 7)]
+    nearby = grid.readings_deciding(source, frame([(time,) for time in times], "t timestamp"), rules)
+    sparse = grid.grid_examples(nearby, rules, fill_outages=False).where(F.col(grid.TIME).isin(times))
+    names = [name for name in sparse.columns if name not in rules.changes]
+    expected = [{name: row[name] for name in names} for row in full if row[grid.TIME] in times and row["snapshot_ts"]]
+    assert records(sparse.select(*names), *grid.GRID_KEY) == expected != []
+
+
+def test_a_feed_time_of_zero_keeps_its_rows_and_spreads_them_over_tasks(readings):
+    minutes = int(at(0).timestamp()) // 60
+    states = grid.grid_states(readings([("a", -minutes, 1), ("a", 0, 2)]))
+    per_task = values(states.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == minutes // 15 + 1 and max(per_task) < sum(per_task) / 4
+
+
+def test_an_incremental_build_replaces_its_range_and_shares_the_other_days(spark, tmp_path, settings, warehouse):
+    def build(**options):
+        rows = jobs.grid_examples_incremental(spark, data_dir, replace(settings, **options))
+        return tuples(rows.where("snapshot_ts IS NOT NULL"), grid.TIME, "build_run", "d_bikes_15", "empty_label")
+
+    later = 3 * 24 * 60
+    polls = [status_row("a", at(minute), bikes) for minute, bikes in {0: 5, later: 4, later + 15: 0}.items()]
+    data_dir = deliver(tmp_path, bronze_status=polls, bronze_info=[info_row("a", at(0))])
+    first = build(grid_end=at(later))
+    assert first == [(at(0), 1, None, None), (at(later), 1, None, 1)]
+    table = warehouse.table("grid_examples")
+    files = set(table.read().inputFiles())
+
+    deliver(tmp_path, bronze_status=[status_row("a", at(15), 0), status_row("a", at(later + 30), 2)])
+    second = [*first, (at(later + 15), 2, -4, 0), (at(later + 30), 2, 2, None)]
+    assert build(grid_start=at(later + 15), build_run=2) == build(grid_start=at(later + 15), build_run=2) == second
+    assert len(files & set(table.read().inputFiles())) == len(files) - 1 == 3
+    assert not any(folder in file for folder in table.superseded_folders() for file in table.read().inputFiles())
+
+    reused = jobs.grid_features(spark, "no inputs", replace(settings, reuse=True, grid_start=at(later + 15)))
+    assert tuples(reused, "capacity", "d_bikes_15") == [(10, -4), (10, 2)] and len(reused.inputFiles()) == 1
+
+
 def test_cadence_quantiles_keep_their_rank_bound(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     select = """SELECT (epoch(snapshot_ts) - lag(epoch(snapshot_ts)) OVER by_time) / 60
