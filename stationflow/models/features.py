@@ -12,14 +12,18 @@ from dataclasses import dataclass
 from itertools import combinations
 from typing import Any
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stationflow.errors import DataQualityError
 from stationflow.operators.rows import literal_rows
 from stationflow.session import materialize
 
 LABEL, VECTOR = "label", "features"
 SCALE_SCHEMA = "feature string, examples bigint, missing bigint, fill_value double, mean double, std double"
+MAX_LEVELS = 500_000
 # Medians are right to a rank of 0.05%.
 _MEDIAN_ACCURACY = 2000
 
@@ -107,25 +111,35 @@ class Preparation:
         """The inputs that have a coefficient for each level of the category, as SQL."""
         return ["1D", *self.crossed] if self.category else []
 
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector: the shared terms, then each level's terms. Rows of other levels are dropped."""
+        shared = list(self.shared_terms.values())
+        if not self.category:
+            return _with_vector(rows, VECTOR, shared)
+        levels = literal_rows(rows.sparkSession, list(enumerate(self.levels)), f"_index int, {self.category} string")
+        # The encoder wants two levels at least, so a spare one is declared and then dropped.
+        levels = levels.withMetadata("_index", {"ml_attr": {"type": "nominal", "num_vals": len(self.levels) + 1}})
+        indicators = OneHotEncoder(inputCol="_index", outputCol="_level").fit(levels).transform(levels)
+        terms = {f"_term_{i}": F.expr(term) for i, term in enumerate(self.level_terms)}
+        parts = _with_vector(rows.join(indicators, self.category), "_shared", shared).withColumns(terms)
+        parts = VectorAssembler(inputCols=list(terms), outputCol="_terms").transform(parts)
+        parts = Interaction(inputCols=["_level", "_terms"], outputCol="_crossed").transform(parts)
+        assembled = VectorAssembler(inputCols=["_shared", "_crossed"], outputCol=VECTOR).transform(parts)
+        return assembled.select(*rows.columns, VECTOR).withMetadata(VECTOR, {})
+
     def vectors(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Write the examples once as a ``features`` vector: the shared terms, then each level's terms.
-
-        The vector is written as the struct that MLlib keeps it as in Parquet, and read back as a
-        vector. That stays in generated code, where indexing, encoding and assembling would each call
-        a function per row on every pass of every fit.
-        """
-        shared, width = list(self.shared_terms.values()), len(self.level_terms)
-        layout = "1Y AS type, int(NULL) AS size, CAST(NULL AS ARRAY<INT>) AS indices"
-        if self.category:
-            offsets = [(level, len(shared) + i * width) for i, level in enumerate(self.levels)]
-            lookup = literal_rows(examples.sparkSession, offsets, f"{self.category} string, _offset int")
-            examples = examples.join(lookup, self.category)
-            indices = ", ".join([*map(str, range(len(shared))), *(f"_offset + {i}" for i in range(width))])
-            layout = f"0Y AS type, {len(shared) + len(self.levels) * width} AS size, array({indices}) AS indices"
-        vector = f"struct({layout}, array({', '.join([*shared, *self.level_terms])}) AS `values`) AS {VECTOR}"
-        return materialize(examples.selectExpr(*keep, vector), examples.select(*keep).schema.add(VECTOR, VectorUDT()))
-
-
-def category_levels(examples: DataFrame, category: str) -> list[str]:
-    """Collect a category's distinct values. Each becomes a coefficient, so they are as many as a model can hold."""
-    return sorted(row[0] for row in examples.select(category).distinct().collect())
+        """Write the examples once with their vector, so that no pass of a fit has to build it again."""
+        return materialize(self.with_vector(examples).select(*keep, VECTOR))
+
+
+def _with_vector(rows: DataFrame, name: str, terms: Sequence[str]) -> DataFrame:
+    vectors = rows.withColumn(name, array_to_vector(F.expr(f"array({', '.join(terms)})")))
+    return VectorSizeHint(inputCol=name, size=len(terms), handleInvalid="optimistic").transform(vectors)
+
+
+def category_levels(examples: DataFrame, category: str, limit: int = MAX_LEVELS) -> list[str]:
+    """Collect a category's distinct values, or fail if they are more than a model can have coefficients for."""
+    levels = examples.select(category).distinct().take(limit + 1)
+    if len(levels) > limit:
+        raise DataQualityError(f"{category} has over {limit} values, and each would need a coefficient")
+    return sorted(row[0] for row in levels)

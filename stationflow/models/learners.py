@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.scores import clip
-from stationflow.models.features import LABEL, VECTOR, Preparation
+from stationflow.errors import NotEnoughDataError
+from stationflow.models.calibration import Calibration, fit_calibration
+from stationflow.models.features import LABEL, Preparation
 from stationflow.operators.rows import literal_rows
 
 HELD_OUT = "is_held_out"
@@ -28,8 +28,8 @@ _TOLERANCE = 1e-3
 class Boosting:
     """Gradient boosting; a depth of 5 allows 32 leaves.
 
-    Boosting stops once a tree improves the loss on the ``holdout`` share of the rows by less than the
-    share ``min_gain``.
+    Boosting stops once ``patience`` trees together improve the loss on the ``holdout`` share of the rows by
+    less than the share ``min_gain``, and the trees after the best round are dropped.
     """
 
     learning_rate: float = 0.06
@@ -37,7 +37,8 @@ class Boosting:
     depth: int = 5
     min_leaf_rows: int = 200
     holdout: float = 0.1
-    min_gain: float = 1e-4
+    patience: int = 10
+    min_gain: float = 1e-3
     seed: int = 622
 
 
@@ -46,11 +47,12 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted logistic regression. It scores in plain SQL, with no vector and no function call per row."""
+    """A logistic regression fitted with penalty ``c``. It scores in plain SQL, with no function call per row."""
 
     preparation: Preparation
     intercept: float
     coefficients: Sequence[float]
+    c: float | None = None
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of the label 1, and nothing else."""
@@ -72,16 +74,16 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Fitted boosted trees, whose sum estimates the probability itself."""
+    """Fitted boosted trees, and the calibration that makes a probability of their sum."""
 
     preparation: Preparation
     trees: GBTRegressionModel
+    calibration: Calibration = Calibration()
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of the label 1, and nothing else."""
-        inputs = array_to_vector(F.expr(f"array({', '.join(self.preparation.shared_terms.values())})"))
-        scored = self.trees.transform(rows.withColumn(VECTOR, inputs))
-        return scored.select(*rows.columns, clip(self.trees.getPredictionCol(), 0.0, 1.0).alias(name))
+        scored = self.trees.transform(self.preparation.with_vector(rows))
+        return scored.select(*rows.columns, self.calibration.apply(F.col(self.trees.getPredictionCol())).alias(name))
 
 
 Model = LogisticModel | TreeModel
@@ -97,29 +99,49 @@ def fit_logistic(preparation: Preparation, vectors: DataFrame, c: float, label:
     penalty = 1 / (c * preparation.examples)
     learner = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=_TOLERANCE)
     fitted = learner.fit(vectors.coalesce(preparation.examples // _LOGISTIC_ROWS_PER_TASK + 1))
-    return LogisticModel(preparation, fitted.intercept, fitted.coefficients.toArray().tolist())
+    return LogisticModel(preparation, fitted.intercept, fitted.coefficients.toArray().tolist(), float(c))
 
 
 def fit_boosted_trees(
     preparation: Preparation, vectors: DataFrame, boosting: Boosting = DEFAULT_BOOSTING, label: str = LABEL
 ) -> TreeModel:
-    """Boost on the Brier score until the rows marked ``is_held_out`` stop improving.
+    """Boost on the Brier score; the rows marked ``is_held_out`` only decide when to stop, and calibrate.
 
-    MLlib's trees take plain gradient steps, so under log loss their margins need hundreds of trees to
-    grow to the size of log odds. Under squared loss the sum is calibrated from the first tree on.
+    MLlib's trees take plain gradient steps, so under log loss their margins need hundreds of trees to grow to
+    the size of log odds. Under squared loss a few dozen do. MLlib starts from one unshrunk tree rather than
+    from a constant, and applies the learning rate from the second on.
     """
+    if not has_both_classes(vectors, HELD_OUT):
+        raise NotEnoughDataError(f"{preparation.examples} training rows are too few to hold some out for boosting")
     rows = vectors.coalesce(preparation.examples // _TREE_ROWS_PER_TASK + 1)
-    if not has_both_classes(rows, HELD_OUT):
-        # Too few rows to spare any: the same rows serve both purposes.
-        rows = rows.withColumn(HELD_OUT, F.explode(F.lit([False, True])))
+    train, holdout = rows.where(~F.col(HELD_OUT)), rows.where(HELD_OUT)
     learner = GBTRegressor(
         labelCol=label,
-        validationIndicatorCol=HELD_OUT,
         stepSize=boosting.learning_rate,
-        maxIter=boosting.max_trees,
         maxDepth=boosting.depth,
         minInstancesPerNode=boosting.min_leaf_rows,
-        validationTol=boosting.min_gain,
         seed=boosting.seed,
     )
-    return TreeModel(preparation, learner.fit(rows))
+    # MLlib's own stop has no patience, and a fit cannot be continued. So fits grow until one holds the stop.
+    rounds, stop = 2 * boosting.patience, None
+    while stop is None:
+        rounds = min(2 * rounds, boosting.max_trees)
+        fitted = learner.setMaxIter(rounds).fit(train)
+        losses = list(fitted.evaluateEachIteration(holdout, "squared"))
+        stop = stopping_round(losses, boosting) or (rounds if rounds == boosting.max_trees else None)
+    trees = first_trees(fitted, losses.index(min(losses[:stop])) + 1)
+    return TreeModel(preparation, trees, fit_calibration(trees.transform(holdout), trees.getPredictionCol(), label))
+
+
+def stopping_round(losses: Sequence[float], boosting: Boosting) -> int | None:
+    """The first number of trees of which the last ``patience`` have gained too little, or ``None``."""
+    best = list(accumulate(losses, min))
+    gains = enumerate(zip(best, best[boosting.patience :], strict=False), boosting.patience + 1)
+    return next((trees for trees, (before, after) in gains if after >= before * (1 - boosting.min_gain)), None)
+
+
+def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The ensemble after ``count`` rounds. MLlib's constructor for this is public, but only on the JVM."""
+    fitted = model._java_obj
+    ensemble = getattr(SparkSession.active()._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
+    return GBTRegressionModel(ensemble(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count]))

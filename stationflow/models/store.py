@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.regression import GBTRegressionModel
 
 from stationflow.errors import NotFoundError
+from stationflow.models.calibration import Calibration
 from stationflow.models.features import Preparation
 from stationflow.models.learners import LogisticModel, Model, TreeModel
 from stationflow.sources.storage import StoragePath
@@ -51,7 +52,7 @@ class ModelStore:
         return StoredModel(model, f"{name}-v{record['version']}", record["threshold"])
 
     def promote(self, name: str) -> None:
-        """Make the newest challenger the champion."""
+        """Make the challenger the champion, which leaves the model without a challenger."""
         record = self._holder(name, CHALLENGER)
         if record is None:
             raise NotFoundError(f"model {name} has no challenger")
@@ -59,19 +60,29 @@ class ModelStore:
         versions.publish(versions.folder(record), role=CHAMPION, threshold=record["threshold"])
 
     def _holder(self, name: str, role: str) -> Record | None:
-        return next((record for record in Versions(self._root / name).history() if record["role"] == role), None)
+        """The newest record of the role, unless its model has been given another role since."""
+        reassigned = set()
+        for record in Versions(self._root / name).history():
+            if record["role"] == role:
+                return None if record["folder"] in reassigned else record
+            reassigned.add(record["folder"])
+        return None
 
 
 def _write(model: Model, folder: StoragePath) -> None:
     (folder / "preparation.json").write_json(asdict(model.preparation))
     if isinstance(model, TreeModel):
         model.trees.save(str(folder / "trees"))
+        (folder / "calibration.json").write_json(asdict(model.calibration))
     else:
-        (folder / "weights.json").write_json({"intercept": model.intercept, "coefficients": model.coefficients})
+        weights = {"intercept": model.intercept, "coefficients": model.coefficients, "c": model.c}
+        (folder / "weights.json").write_json(weights)
 
 
 def _read(folder: StoragePath) -> Model:
     preparation = Preparation.from_dict((folder / "preparation.json").read_json())
     if (folder / "trees").exists():
-        return TreeModel(preparation, GBTRegressionModel.load(str(folder / "trees")))
+        saved = folder / "calibration.json"
+        calibration = Calibration(**saved.read_json()) if saved.exists() else Calibration()
+        return TreeModel(preparation, GBTRegressionModel.load(str(folder / "trees")), calibration)
     return LogisticModel(preparation, **(folder / "weights.json").read_json())
