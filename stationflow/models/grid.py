@@ -107,7 +107,7 @@ class Experiment:
 
     def fit(self, trials: Sequence[Trial]) -> dict[Trial, Model]:
         """Fit the trials side by side, each on all training rows. Trials with the same features share vectors."""
-        scales = fit_scales(self.train, self.features)
+        scales = fit_scales(self.train, list(dict.fromkeys(name for trial in trials for name in trial.features)))
         examples = self.train.withColumn(HELD_OUT, is_drawn(GRID_KEY, self._boosting.holdout, self._boosting.seed))
         labels = [f"{outcome}_label" for outcome in OUTCOMES]
 
@@ -151,15 +151,14 @@ class Experiment:
 
 def live_features(
     live_status: DataFrame,
-    stations: DataFrame,
     now: datetime,
     rules: GridRules = DEFAULT_RULES,
     zone: str = NEW_YORK,
     window: timedelta = SCORING_WINDOW,
 ) -> DataFrame:
-    """The features of the operating stations at the newest grid time; it is an error if there are none."""
-    states = grid.grid_states(live_status.where(F.col("snapshot_ts").between(now - window, now)), rules)
-    featured = grid.with_features(states, stations, rules, zone).withColumn("problem", grid.state_problem())
+    """All features but the capacity, of the stations operating at the newest grid time; none is an error."""
+    examples = grid.grid_examples(live_status.where(F.col("snapshot_ts").between(now - window, now)), rules)
+    featured = grid.with_features(examples, zone).withColumn("problem", grid.state_problem())
     newest = newest_batch(materialize(featured), TIME)
     # One count per kind of problem, and one for none.
     tally = dict(newest.groupBy("problem").count().collect())
@@ -183,4 +182,5 @@ def score_live(
         *[F.lit(champions[y].threshold).alias(f"threshold_{y}") for y in OUTCOMES],
         *[(F.col(f"p_{y}") >= champions[y].threshold).cast("int").alias(f"pred_{y}") for y in OUTCOMES],
         *[F.lit(champions[y].version).alias(f"model_version_{y}") for y in OUTCOMES],
+        "capacity",
     )

@@ -89,9 +89,9 @@ def calibration(scored: DataFrame, by: Sequence[str], bins: int, min_rows: int =
     )
 
 
-def hourly_performance(outcomes: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    """Losses and rates per outcome and UTC hour of prediction, labelled with the local time."""
-    hourly = outcomes.groupBy("outcome", floor_time("prediction_time", HOUR).alias("hour_utc")).agg(
+def hourly_performance(outcomes: DataFrame, zone: str = NEW_YORK, by: Sequence[str] = ("outcome",)) -> DataFrame:
+    """Losses and rates per group and UTC hour of prediction, labelled with the local time."""
+    hourly = outcomes.groupBy(*by, floor_time("prediction_time", HOUR).alias("hour_utc")).agg(
         *named(
             predictions="count(*)",
             log_loss=F.avg(log_loss()),
@@ -100,7 +100,8 @@ def hourly_performance(outcomes: DataFrame, zone: str = NEW_YORK) -> DataFrame:
             predicted_rate="avg(probability)",
         )
     )
-    return hourly.select(*hourly.columns[:2], local_label("hour_utc", zone).alias("hour_local"), *hourly.columns[2:])
+    measures = hourly.drop(*by, "hour_utc").columns
+    return hourly.select(*by, "hour_utc", local_label("hour_utc", zone).alias("hour_local"), *measures)
 
 
 def residuals(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

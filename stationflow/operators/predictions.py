@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import NEW_YORK, local_label
 from stationflow.functions.columns import named, nan_to_null
-from stationflow.functions.instants import MINUTE, shift
+from stationflow.functions.instants import MINUTE, elapsed, shift
 from stationflow.functions.scores import clip, threshold_or_default
 from stationflow.operators import grid
 from stationflow.operators.keys import last_by
@@ -28,6 +28,54 @@ def for_horizon(log: DataFrame, horizon: timedelta) -> DataFrame:
     return log.where(F.col("horizon_minutes") == horizon // MINUTE)
 
 
+def onset_log(stored: DataFrame) -> DataFrame:
+    """The onset scorer's stored rows in the columns of the prediction log."""
+    scores = {score: f"p_{outcome}_stockout" for outcome, score in ONSET_SCORES.items()}
+    versions = F.concat_ws("+", *(f"{outcome}_model_version" for outcome in ONSET_SCORES))
+    details = ["station_id", "prediction_time", "fetched_at", "horizon_minutes"]
+    return stored.select(*details, *named(**scores, model_version=versions))
+
+
+def grid_log(stored: DataFrame) -> DataFrame:
+    """The grid scorer's stored rows in the columns of the prediction log."""
+    derived = named(
+        prediction_time=grid.TIME,
+        horizon_minutes=elapsed(grid.TIME, "target_time_utc").cast("int"),
+        model_version=F.concat_ws("+", *(f"model_version_{outcome}" for outcome in grid.OUTCOMES)),
+    )
+    return stored.select("station_id", *derived, *_SCORES, *_THRESHOLDS, "scored_at")
+
+
+def alias_outcomes(stored: DataFrame, targets: DataFrame) -> DataFrame:
+    """As ``onset_outcomes``, for stored rows with a ``model_alias``; each outcome names its own model."""
+    sources = {
+        "probability": "p_{}_stockout",
+        "observed": "int({}_target)",
+        "model_version": "{}_model_version",
+        "c": "{}_c",
+    }
+    variants = {outcome: {name: text.format(outcome) for name, text in sources.items()} for outcome in ONSET_SCORES}
+    rows = stack(stored.join(targets, list(POLL_KEY)), ["model_alias", "prediction_time"], "outcome", variants)
+    return rows.where("probability IS NOT NULL AND observed IS NOT NULL")
+
+
+def with_observed_states(stored: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per outcome and stored grid prediction, with what was then ``observed``, or null if unknown."""
+    shortages = [name.format(outcome) for outcome in grid.OUTCOMES for name in ("is_{}_now", "{}_label")]
+    matched = stored.join(labels.select(*grid.GRID_KEY, *shortages, "eligible"), list(grid.GRID_KEY), "left")
+    sources = {
+        "state_now": "is_{}_now",
+        "probability": "p_{}",
+        "threshold": "threshold_{}",
+        "predicted": "pred_{}",
+        "model_version": "model_version_{}",
+        "observed": "if(eligible = 1, {}_label, NULL)",
+    }
+    variants = {outcome: {name: text.format(outcome) for name, text in sources.items()} for outcome in grid.OUTCOMES}
+    details = [*grid.GRID_KEY, "snapshot_ts", "capacity"]
+    return stack(matched, details, "outcome", variants).select("outcome", *details, *sources)
+
+
 def onset_outcomes(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per outcome and onset prediction that has both a score and a target."""
     details = ["station_id", "prediction_time", "fetched_at", "model_version"]

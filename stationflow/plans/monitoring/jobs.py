@@ -1,4 +1,7 @@
-"""Jobs that watch the live system. Outcomes are always recomputed by the rule that training uses."""
+"""Jobs that watch the live system. Outcomes are always recomputed by the rule that training uses.
+
+The jobs read the ``prediction_log`` input, or with ``own_predictions`` what this warehouse's scorers have stored.
+"""
 
 from __future__ import annotations
 
@@ -7,44 +10,71 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import local_hour
 from stationflow.functions.instants import DAY, EPOCH, HOUR
-from stationflow.operators import cohort, curves, health, metrics, onset, predictions, priors, splits
+from stationflow.models.grid import PREDICTION_SCHEMA
+from stationflow.operators import cleaning, cohort, curves, grid, health, metrics, onset, predictions, priors, splits
 from stationflow.operators.ranking import top_k
-from stationflow.operators.rows import time_bounds, time_slice, with_overall
+from stationflow.operators.rows import literal_rows, time_bounds, time_slice, with_overall
 from stationflow.operators.timeline import asof_join
 from stationflow.plans import datasets
-from stationflow.plans.grid_models.jobs import CALIBRATION_BINS, split_examples
+from stationflow.plans.grid_models.jobs import CALIBRATION_BINS, live_champions, score_and_store, split_examples
+from stationflow.plans.onset_models.jobs import ONSET_CALIBRATION_BINS
 from stationflow.plans.run import Run
 from stationflow.session import materialize
 from stationflow.settings import DEFAULTS, Settings
+from stationflow.sources.warehouse import Layout
+from stationflow.streaming import collector
 
 MONITORING_LOG = "monitoring_log"
-ONSET_CALIBRATION_BINS = 20
 WORST_STATIONS = 10
 
 
 def _onset_predictions(run: Run) -> DataFrame:
-    return predictions.for_horizon(run.table("prediction_log"), run.settings.onset.horizon)
+    own = run.settings.own_predictions
+    logged = predictions.onset_log(run.stored(datasets.ONSET_PREDICTIONS)) if own else run.table("prediction_log")
+    return predictions.for_horizon(logged, run.settings.onset.horizon)
+
+
+def _stored_grid_predictions(run: Run) -> DataFrame:
+    table = run.published(datasets.GRID_PREDICTIONS)
+    schema = f"{PREDICTION_SCHEMA}, capacity int, scored_at timestamp"
+    return table.read() if table.exists() else literal_rows(run.spark, [], schema)
 
 
 def _grid_predictions(run: Run) -> DataFrame:
-    return predictions.for_horizon(run.table("prediction_log"), run.settings.grid.horizon)
+    own = run.settings.own_predictions
+    logged = predictions.grid_log(_stored_grid_predictions(run)) if own else run.table("prediction_log")
+    return predictions.for_horizon(logged, run.settings.grid.horizon)
+
+
+def _monitored(run: Run, logged: DataFrame) -> DataFrame:
+    """The predictions of the whole hours from ``monitor_since`` on."""
+    since = run.settings.monitor_since
+    return time_slice(logged, "prediction_time", since and since - (since - EPOCH) % HOUR)
 
 
 def _onset_outcomes(run: Run) -> DataFrame:
-    logged, rules, oldest_poll = _onset_predictions(run), run.settings.onset, None
+    logged, rules, oldest_poll = _monitored(run, _onset_predictions(run)), run.settings.onset, None
     if since := run.settings.monitor_since:
-        # Whole hours are covered, and targets only look ahead, so older polls need not even be read.
-        logged = time_slice(logged, "prediction_time", since - (since - EPOCH) % HOUR)
+        # Targets only look ahead, so older polls need not even be read.
         oldest_poll = min(time_bounds(logged, "fetched_at") or [since])
 
     def needed(rows: DataFrame) -> DataFrame:
         return onset.polls_deciding(time_slice(rows, "fetched_at", oldest_poll), logged, rules)
 
-    return predictions.onset_outcomes(logged, onset.onset_targets(datasets.polls(run, needed), rules))
+    # The polls that followed the warehouse's own predictions are in the silver table that the refresh feeds.
+    refreshed = run.settings.own_predictions and run.published("silver_status").exists()
+    polls = cleaning.valid_polls(needed(run.stored("silver_status"))) if refreshed else datasets.polls(run, needed)
+    return predictions.onset_outcomes(logged, onset.onset_targets(polls, rules))
 
 
 def _grid_outcomes(run: Run) -> DataFrame:
-    return predictions.grid_outcomes(_grid_predictions(run), datasets.grid_labels(run))
+    """Own predictions are judged by the live feed, logged ones by the history; only around predicted times."""
+    logged, rules = _monitored(run, _grid_predictions(run)), run.settings.grid
+    if run.can_reuse(datasets.GRID_EXAMPLES) and not run.settings.own_predictions:
+        return predictions.grid_outcomes(logged, datasets.grid_labels(run))
+    readings = datasets.live_status(run) if run.settings.own_predictions else datasets.grid_readings(run)
+    nearby = grid.readings_deciding(readings, logged.select("prediction_time"), rules)
+    return predictions.grid_outcomes(logged, grid.grid_examples(nearby, rules, fill_outages=False))
 
 
 def _live_outcomes(run: Run) -> DataFrame:
@@ -164,8 +194,19 @@ def stratum_skill(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def _vital_signs(run: Run) -> DataFrame:
-    live, runs = datasets.live_status(run), datasets.collector_runs(run)
-    return health.vital_signs(live, runs, _grid_predictions(run), run.settings.now)
+    runs = datasets.collector_runs(run)
+    return health.vital_signs(datasets.newest_live_status(run, runs), runs, _grid_predictions(run), run.settings.now)
+
+
+def _log_health(run: Run) -> DataFrame:
+    outcomes, signs = run.publish_all(live_outcomes=_grid_outcomes(run), vital_signs=_vital_signs(run))
+    checks = health.health_checks(signs, outcomes, run.settings.now, run.settings.health)
+    run.warehouse.table(MONITORING_LOG).append(checks, Layout(day_of="checked_at"))
+    return checks
+
+
+def _require_health(run: Run, checks: DataFrame) -> None:
+    run.enforce(checks.where("fatal AND NOT ok"), "the live system is unhealthy")
 
 
 def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,18 +215,41 @@ def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     A strict run fails, after logging, if a fatal check is not ok.
     """
     run = Run(spark, data_dir, settings)
-    outcomes, signs = run.publish_all(live_outcomes=_grid_outcomes(run), vital_signs=_vital_signs(run))
-    checks = health.health_checks(signs, outcomes, settings.now, settings.health)
-    run.warehouse.table(MONITORING_LOG).append(checks)
-    run.enforce(checks.where("fatal AND NOT ok"), "the live system is unhealthy")
+    checks = _log_health(run)
+    _require_health(run, checks)
     return checks.select("check_name", "value", "ok", "fatal")
 
 
+def live_grid_monitoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the quarter-hour service end to end: collect, score every grid time, and judge by the live feed.
+
+    Health is logged even if scoring fails. The risk board and hourly losses are published beside the result,
+    which has every stored prediction and, where it is known by now, what was observed.
+    """
+    run = Run(spark, data_dir, settings)
+    collector.collect_status(run.table("archive_files"), run.warehouse, settings.station_floor)
+    collector.collect_info(run.table("archive_files"), run.warehouse)
+    live = run.with_settings(reuse=True, own_predictions=True)
+    examples = materialize(grid.grid_examples(datasets.live_status(live), settings.grid, fill_outages=False))
+    try:
+        if champions := live_champions(run):
+            operating = examples.where(grid.state_problem().isNull())
+            score_and_store(live, grid.with_features(operating, settings.zone), champions)
+    finally:
+        checks = _log_health(live)
+    logged, versions = _grid_predictions(live), datasets.versions(run)
+    board = predictions.risk_board(logged, versions, settings.grid.horizon, settings.zone)
+    losses = metrics.hourly_performance(run.stored("live_outcomes"), settings.zone)
+    run.publish_all(live_risk_board=board, live_hourly_losses=losses)
+    _require_health(run, checks)
+    return predictions.with_observed_states(_stored_grid_predictions(run), examples)
+
+
 def health_dashboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the dashboard's headline tiles, and publish the last day of the monitoring log, newest first."""
     run = Run(spark, data_dir, settings)
     checks = run.warehouse.table(MONITORING_LOG)
     if checks.exists():
-        recent = health.last_day(checks.read(), "checked_at", settings.now)
+        recent = checks.between("checked_at", settings.now - DAY, settings.now)
         run.publish("recent_health_checks", recent.orderBy(F.desc("checked_at"), "check_name"))
     return _vital_signs(run).drop("stations_in_latest_snapshot")

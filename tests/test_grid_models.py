@@ -1,6 +1,7 @@
 """The quarter-hour models on a made-up network whose near future depends on its current state alone."""
 
 import random
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -11,13 +12,14 @@ from stationflow.errors import NotEnoughDataError
 from stationflow.functions.instants import DAY
 from stationflow.models import explain
 from stationflow.models.features import Preparation, fit_scales
-from stationflow.models.learners import HELD_OUT, Boosting, fit_boosted_trees
+from stationflow.models.learners import HELD_OUT, Boosting, TreeModel, first_trees, fit_boosted_trees, stopping_round
 from stationflow.models.store import CHAMPION, ModelStore
 from stationflow.operators.splits import SplitRules
 from stationflow.plans.grid_models import jobs
+from stationflow.plans.monitoring import jobs as monitoring
 from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
-from tests.builders import archived, at, deliver, envelope, info_row, records, status_row, values
+from tests.builders import archived, at, deliver, envelope, info_row, records, status_row, tuples, values
 from tests.exact_models import average_precision, f1, roc_auc
 
 END = 14 * 24 * 60
@@ -154,17 +156,80 @@ def test_each_repeat_is_another_permutation_of_all_rows(spark):
     assert (first == second).mean() < 0.01 and abs(np.corrcoef(first, np.arange(45_000))[0, 1]) < 0.03
 
 
-def test_reloaded_trees_score_the_same_even_if_no_row_could_be_held_out(frame, warehouse):
-    rows = frame(
-        [(None if i == 3 else i, float(i > 9), False) for i in range(20)], f"x int, label double, {HELD_OUT} boolean"
-    )
-    preparation = Preparation(fit_scales(rows, ["x"]), mark_missing=True)
-    model = fit_boosted_trees(preparation, preparation.vectors(rows, ["label", HELD_OUT]), Boosting(min_leaf_rows=1))
+def boost(rows, boosting=Boosting()):
+    preparation = Preparation(fit_scales(rows, rows.drop("label", HELD_OUT).columns), mark_missing=True)
+    return fit_boosted_trees(preparation, preparation.vectors(rows, ["label", HELD_OUT]), boosting)
+
+
+def test_the_ensemble_beats_its_first_tree_is_never_certain_and_reloads(spark, warehouse):
+    rng = np.random.default_rng(3)
+    table = pd.DataFrame(rng.normal(size=(12_000, 8)), columns=list("abcdefgh"))
+    table["label"] = (table.sum(axis=1) + rng.logistic(size=len(table)) > 2).astype(float)
+    table[HELD_OUT] = table.index % 5 == 0
+    model = boost(spark.createDataFrame(table[:8000]), Boosting(max_trees=25, min_leaf_rows=50))
+    unseen = spark.createDataFrame(table[8000:])
+
+    def brier(candidate):
+        return candidate.score(unseen).selectExpr("avg(pow(probability - label, 2))").first()[0]
+
+    assert model.trees.treeWeights == [1.0] + [0.06] * 24
+    assert brier(model) < 0.9 * brier(TreeModel(model.preparation, first_trees(model.trees, 1)))
     ModelStore(warehouse).save("m", model, CHAMPION)
-    reloaded = ModelStore(warehouse).load("m").model
-    assert values(reloaded.score(rows), "probability", "x") == values(model.score(rows), "probability", "x") == values(
-        rows, "label", "x"
-    )
+    scores = values(model.score(unseen), "probability", "a")
+    assert scores == values(ModelStore(warehouse).load("m").model.score(unseen), "probability", "a")
+    assert 0 < min(scores) and max(scores) < 1 and np.mean(scores) == pytest.approx(table.label.mean(), abs=0.03)
+
+
+def test_boosting_outlasts_a_few_rounds_without_gain():
+    patient = Boosting(patience=3)
+    assert stopping_round([9, 9, 9, 8, 8, 8, 7], patient) is None
+    assert stopping_round([9, 8, 8.5, 8, 7.999, 1], patient) == 5
+
+
+def test_boosting_refuses_to_stop_on_its_own_training_rows(frame):
+    rows = frame([(i, float(i > 9), False) for i in range(20)], f"x int, label double, {HELD_OUT} boolean")
+    with pytest.raises(NotEnoughDataError, match="hold some out"):
+        boost(rows)
+
+
+def test_the_live_service_finds_its_own_scores_in_the_losses_and_health_checks(spark, tmp_path, options, comparison):
+    def poll(minute, bikes):
+        listed = [{"station_id": "a", "num_bikes_available": bikes, "num_docks_available": 8 - bikes}]
+        return archived(f"status_{minute}.json", envelope(at(minute), listed), minute)
+
+    def monitor(minute):
+        rows = monitoring.live_grid_monitoring(spark, data_dir, replace(live, now=at(minute)))
+        return records(rows.where("outcome = 'empty'"), "prediction_time_utc")
+
+    live = replace(options, warehouse=str(tmp_path / "live"))
+    for part in ("models", "tables/station_hour_priors"):
+        shutil.copytree(f"{options.warehouse_root}/{part}", f"{live.warehouse_root}/{part}")
+    listing = archived("info_1.json", envelope(at(10), [{"station_id": "a", "capacity": 8}]), 10)
+    data_dir = deliver(tmp_path, archive_files=[poll(0, 4), poll(15, 0), listing], bronze_info=[])
+    early = monitor(16)
+    assert [(row["capacity"], row["state_now"], row["observed"]) for row in early] == [(None, 0, 1), (8, 1, None)]
+
+    deliver(tmp_path, archive_files=[poll(30, 3)])
+    later = monitor(31)
+    assert [row["observed"] for row in later] == [1, 0, None]
+    first, second = (row["probability"] for row in early)
+    assert [row["probability"] for row in later[:2]] == [first, second]
+
+    stored, brier = Warehouse(spark, live.warehouse_root), pytest.approx(((1 - first) ** 2 + second**2) / 2)
+    assert values(stored.table("live_hourly_losses").read().where("outcome = 'empty'"), "brier") == [brier]
+    checks = dict(tuples(stored.table("monitoring_log").between("checked_at", at(31), None), "check_name", "value"))
+    assert (checks["live_brier_empty_24h"], checks["prediction_age_min"], checks["snapshot_age_min"]) == (brier, 0, 1)
+    assert values(stored.table("live_risk_board").read(), "p_empty") == [later[2]["probability"]]
+
+
+def test_context_that_no_row_has_changes_nothing(spark, tmp_path, data_dir, options, comparison):
+    shutil.copytree(data_dir, tmp_path / "data")
+    gains = records(jobs.context_model_gain(spark, deliver(tmp_path, subway_stops=[], subway_alerts=[]), options))
+    assert sorted(row["feature_set"] for row in gains) == ["base"] * 2 + ["subway"] * 2 + ["weather"] * 2
+    for row in gains:
+        plain = comparison.loc[row["outcome"], "logistic"]
+        assert (row["test_rows"], row["context_rows"]) == (plain.test_rows, 0)
+        assert (row["brier"], row["brier_gain"]) == pytest.approx((plain.test_brier, 0), abs=1e-4)
 
 
 def test_a_history_too_short_to_split_gives_no_champion_and_no_scores(spark, tmp_path):

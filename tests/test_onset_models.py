@@ -8,18 +8,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stationflow.errors import NotEnoughDataError
+from stationflow.errors import DataQualityError, NotEnoughDataError
 from stationflow.functions.instants import DAY, MINUTE
 from stationflow.models import onset as onset_models
-from stationflow.models.features import fit_scales
-from stationflow.models.store import CHALLENGER, ModelStore
+from stationflow.models.features import category_levels, fit_scales
+from stationflow.models.store import CHALLENGER, CHAMPION, ModelStore
 from stationflow.models.tuning import C_GRID
 from stationflow.operators.splits import FoldRules
 from stationflow.plans.catalog import with_definitions
+from stationflow.plans.monitoring.jobs import hourly_log_loss
 from stationflow.plans.onset_models import jobs
 from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
-from tests.builders import archived, at, deliver, envelope, info_row, interrupt, records, status_row, values
+from tests.builders import archived, at, deliver, envelope, info_row, interrupt, records, status_row, tuples, values
 from tests.duck import connect
 from tests.exact_models import exact_probabilities, mean_loss
 
@@ -142,6 +143,77 @@ def test_a_promoted_challenger_becomes_the_champion(spark, shared_settings, trai
     assert store.load("m") is None
     store.promote("m")
     assert (store.load("m").model, store.load("m").threshold) == (model, 0.3)
+    assert store.load("m", CHALLENGER) is None
+
+
+def live_poll(minute, **bikes):
+    flags = dict.fromkeys(("is_installed", "is_renting", "is_returning"), 1)
+    listed = [{"station_id": s, "num_bikes_available": n, "num_docks_available": 5, **flags} for s, n in bikes.items()]
+    return archived(f"z/status_{minute}.json", envelope(at(minute), listed))
+
+
+@pytest.fixture
+def rivals(spark, tmp_path, shared_settings, trained, warehouse):
+    """A short history, and a warehouse in which the bike champion is far too sure that nothing will happen."""
+    fitted, store = ModelStore(Warehouse(spark, shared_settings.warehouse_root)), ModelStore(warehouse)
+    for name, bias in {"onset_bike": -9, "onset_dock": 0}.items():
+        model = fitted.load(name).model
+        store.save(name, replace(model, intercept=model.intercept + bias), CHAMPION)
+        store.save(name, replace(model, c=2.0), CHALLENGER)
+    history = [status_row(station, at(minute), 4) for station in ("s0", "s1") for minute in range(-40, 1, 5)]
+    return deliver(tmp_path, bronze_status=history, bronze_info=[info_row("s0", at(-60))])
+
+
+def test_a_replay_stores_what_each_run_would_have_scored_at_its_own_time(spark, tmp_path, rivals, settings, warehouse):
+    polls = [live_poll(7, s0=3), live_poll(9, s0=2), live_poll(11, s0=0), live_poll(25, s0=1, s1=2)]
+    deliver(tmp_path, archive_files=polls)
+    replayed = jobs.replay_scoring_runs(spark, rivals, settings)
+    challenger = replayed.where("model_alias = 'challenger'")
+    runs = [(5, 0, "s0", 0), (5, 0, "s1", 0), (10, 9, "s0", 9), (10, 9, "s1", 0), (15, 11, "s0", 11)]
+    runs += [(25, 25, "s0", 25), (25, 25, "s1", 25)]
+    expected = [(at(run), at(batch), station, at(poll)) for run, batch, station, poll in runs]
+    assert tuples(challenger, "run_at", "prediction_time", "station_id", "fetched_at") == expected
+    assert jobs.replay_scoring_runs(spark, rivals, settings).count() == replayed.count() == 2 * len(runs)
+
+    chosen = replace(settings, reuse=True, dry_run=True, model_alias=CHALLENGER, score_at=at(10))
+    scores = values(challenger.where(challenger.run_at == at(10)), "p_bike_stockout", "station_id")
+    assert values(jobs.score_latest_polls(spark, rivals, chosen), "p_bike_stockout", "station_id") == scores
+    assert not warehouse.table("onset_predictions").exists()
+    with pytest.raises(NotEnoughDataError):
+        jobs.score_latest_polls(spark, rivals, replace(chosen, score_at=at(81)))
+
+
+def test_the_review_judges_stored_scores_and_promotes_only_on_request(spark, tmp_path, rivals, settings, warehouse):
+    deliver(tmp_path, archive_files=[live_poll(minute, s0=int(minute != 20), s1=6) for minute in range(5, 45, 5)])
+    review = records(jobs.challenger_review(spark, rivals, settings), "outcome", "model_alias")
+    verdicts = [(row["model_version"], row["c"], row["predictions"], row["is_best"]) for row in review]
+    assert verdicts == [
+        ("onset_bike-v2", 2, 4, True), ("onset_bike-v1", 0.25, 4, False),
+        ("onset_dock-v2", 2, 4, False), ("onset_dock-v1", 0.25, 4, True),
+    ]
+    stored = warehouse.table("replayed_predictions").between("prediction_time", None, at(10)).toPandas()
+    scored = stored[stored.model_alias == CHALLENGER]
+    assert review[0]["log_loss"] == pytest.approx(mean_loss(scored.p_bike_stockout, scored.station_id.eq("s0") * 1))
+    assert (review[0]["last_prediction_time"], review[0]["event_rate"]) == (at(10), 0.5)
+
+    store = ModelStore(warehouse)
+    assert store.load("onset_bike").model.c == 0.25
+    jobs.challenger_review(spark, rivals, replace(settings, promote=True))
+    assert [store.load(name).model.c for name in ("onset_bike", "onset_dock")] == [2, 0.25]
+
+
+def test_production_scores_reach_the_hourly_losses(spark, tmp_path, rivals, settings):
+    scored = records(jobs.score_latest_polls(spark, rivals, settings), "station_id")
+    deliver(tmp_path, archive_files=[live_poll(minute, s0=0, s1=6) for minute in range(5, 35, 5)])
+    jobs.refresh_predictions(spark, rivals, settings)
+    losses = hourly_log_loss(spark, rivals, replace(settings, own_predictions=True)).where("outcome = 'bike'")
+    expected = mean_loss(np.array([row["p_bike_stockout"] for row in scored]), np.array([1, 0]))
+    assert tuples(losses, "hour_utc", "predictions", "log_loss") == [(at(0), 2, pytest.approx(expected))]
+
+
+def test_more_cells_than_a_model_can_hold_are_refused(frame):
+    with pytest.raises(DataQualityError, match="over 2 values"):
+        category_levels(frame([("a",), ("b",), ("c",)], "cell string"), "cell", limit=2)
 
 
 def test_variants_reach_their_optimum(spark, data_dir, examples):
