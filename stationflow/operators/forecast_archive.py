@@ -18,6 +18,7 @@ from stationflow.operators.checks import require_columns
 from stationflow.operators.compare import table_diff
 from stationflow.operators.keys import fan_out_join
 from stationflow.operators.nearest import nearest_site
+from stationflow.operators.rows import newest_batch
 from stationflow.operators.weather_joins import CELL_LIMIT_KM, SAME_PLACE_DECIMALS
 from stationflow.schemas import FORECAST_VALUES, INPUT_TABLES
 
@@ -78,9 +79,13 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def accepted_forecasts(judged: DataFrame) -> DataFrame:
-    """The rows that break no rule, with their origin's month and whether a weather value is missing."""
-    sound = judged.where("size(broken_rules) = 0").drop("broken_rules")
-    return _with_month(sound).withColumn("weather_forecast_has_missing", any_null(FORECAST_VALUES))
+    """The rows that break no rule, as they are published."""
+    return with_derived_columns(judged.where("size(broken_rules) = 0").drop("broken_rules"))
+
+
+def with_derived_columns(forecasts: DataFrame) -> DataFrame:
+    """Add the origin's month, and whether a weather value is missing."""
+    return _with_month(forecasts).withColumn("weather_forecast_has_missing", any_null(FORECAST_VALUES))
 
 
 def missing_origins(forecasts: DataFrame) -> DataFrame:
@@ -128,18 +133,37 @@ def monthly_coverage(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def typed_delivery(delivered: DataFrame) -> DataFrame:
+    """The delivered columns in the archive's types. A value that cannot be read as its type becomes null."""
+    require_columns(delivered, DELIVERED_COLUMNS, "the delivery")
+    return delivered.select(*[F.col(name).try_cast(kind) for name, kind in INPUT_TABLES["class_forecasts"].items()])
+
+
 def conform(delivery: DataFrame, base: DataFrame) -> DataFrame:
     """The delivery with the base's columns, order and types."""
     require_columns(delivery, base.columns, "the delivery")
     return delivery.select(*[F.col(field.name).cast(field.dataType) for field in base.schema])
 
 
+def _in_delivered_months(base: DataFrame, delivery: DataFrame) -> DataFrame:
+    return base.join(delivery.select(*MONTH).distinct(), list(MONTH), "left_semi")
+
+
 def rows_lost_by_extension(base: DataFrame, delivery: DataFrame) -> DataFrame:
     """The base's rows in the delivered months that the delivery lacks or has changed."""
-    replaced = base.join(delivery.select(*MONTH).distinct(), list(MONTH), "left_semi")
+    replaced = _in_delivered_months(base, delivery)
     return table_diff(replaced.select(*DELIVERED_COLUMNS), delivery.select(*DELIVERED_COLUMNS)).where("side = 'saved'")
 
 
+def delivery_changes(base: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Each key of the delivered months, with its ``old`` and its ``new`` row and the ``change`` between them."""
+    row, keys = F.struct(*DELIVERED_COLUMNS), list(FORECAST_KEY)
+    old = _in_delivered_months(base, delivery).select(*keys, row.alias("old"))
+    change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'missing'
+                     WHEN old <=> new THEN 'kept' ELSE 'changed' END"""
+    return old.join(delivery.select(*keys, row.alias("new")), keys, "full").withColumn("change", F.expr(change))
+
+
 def extend_months(base: DataFrame, delivery: DataFrame) -> DataFrame:
     """The base's months that the delivery does not touch, and the delivery; ``is_added`` marks new keys."""
     retained = base.join(delivery.select(*MONTH).distinct(), list(MONTH), "left_anti")
@@ -181,3 +205,23 @@ def expansion_size(mapping: DataFrame, forecasts: DataFrame) -> int:
     stations = mapping.where("within_limit").groupBy(CLASS, BUILD).agg(F.count("*").alias("stations"))
     rows = forecasts.groupBy(CLASS, BUILD).agg(F.count("*").alias("n"))
     return stations.join(rows, [CLASS, BUILD]).selectExpr("sum(stations * n)").first()[0] or 0
+
+
+def forecasts_per_station(mapping: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """What ``station_forecasts`` holds for each station, worked out once per class instead of from its rows."""
+    per_class = forecasts.withColumn("_last", forecasts.agg(F.max(ORIGIN)).scalar()).groupBy(CLASS, BUILD)
+    counts = {
+        "forecast_rows": "count(*)",
+        "incomplete_rows": "count_if(weather_forecast_has_missing)",
+        "last_origin_rows": f"count_if({ORIGIN} = _last)",
+    }
+    span = {"first_origin_utc": f"min({ORIGIN})", "last_origin_utc": f"max({ORIGIN})"}
+    stations = mapping.where("within_limit").join(per_class.agg(*named(**counts, **span)), [CLASS, BUILD], "left")
+    return stations.select(BUILD, "station_id", CLASS, *counts, *span).fillna(0, list(counts))
+
+
+def stations_lacking_horizons(mapping: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Expand the last origin alone, and give the stations that have fewer than all ``horizons`` there."""
+    found = station_forecasts(mapping, newest_batch(forecasts, ORIGIN)).groupBy("station_id")
+    counted = mapping.where("within_limit").join(found.agg(F.count("*").alias("horizons")), "station_id", "left")
+    return counted.select("station_id", CLASS, "horizons").fillna({"horizons": 0}).where(F.col("horizons") < HORIZONS)

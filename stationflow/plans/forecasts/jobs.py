@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.errors import AlreadyExistsError
 from stationflow.functions.instants import HOUR
 from stationflow.operators import dimension
 from stationflow.operators import forecast_archive as archive
 from stationflow.operators.checks import require_empty, require_sound
 from stationflow.operators.cleaning import lacks_poll_key
 from stationflow.operators.compare import fingerprint
-from stationflow.operators.rows import with_provenance
+from stationflow.operators.rows import union_all, with_provenance
 from stationflow.plans import datasets
 from stationflow.plans.run import Run
 from stationflow.schemas import FORECAST_VALUES
-from stationflow.session import materialize
+from stationflow.session import map_concurrently, materialize
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.sources.tables import read_table
-from stationflow.sources.warehouse import Layout
+from stationflow.sources.warehouse import Layout, Warehouse
 
 BY_MONTH = Layout(partition_by=archive.MONTH, comment="Forecasts per site, origin and horizon, as known at the origin.")
 MAPPING_POLICY = "nearest site to the station's latest position, by great-circle distance"
+STATION_VIEW = "station_forecasts"
 _EXTENSION_COLUMNS = ("source_dataset_build_id", "is_added")
 
 
@@ -29,8 +34,13 @@ def forecast_table(build_id: str) -> str:
     return f"class_forecasts_{build_id}"
 
 
+def mapping_table(build_id: str) -> str:
+    """The name of one build's station mapping."""
+    return f"station_classes_{build_id}"
+
+
 def _delivered(run: Run) -> DataFrame:
-    return read_table(run.spark, run.data_dir, "class_forecasts", pattern="*.parquet")
+    return archive.typed_delivery(read_table(run.spark, run.data_dir, "class_forecasts", pattern="*.parquet"))
 
 
 def _accepted(run: Run) -> DataFrame:
@@ -50,7 +60,7 @@ def _map_stations(run: Run, sites: DataFrame) -> DataFrame:
 
 def class_mapping(run: Run) -> DataFrame:
     """Each station's forecast class in the run's build."""
-    name = f"station_classes_{run.settings.build_id}"
+    name = mapping_table(run.settings.build_id)
     return run.stored_or(name, lambda: _map_stations(run, archive.forecast_sites(_delivered(run))))
 
 
@@ -65,10 +75,14 @@ def vetted_delivery(run: Run) -> DataFrame:
     """Quarantine the delivered rows that break a rule, and stamp the others with the run's build."""
     judged = materialize(archive.judge_forecasts(_delivered(run)))
     run.report("quarantined_forecasts", archive.rejected_forecasts(judged), "forecast rows break rules")
+    return _stamped(run, archive.accepted_forecasts(judged), source=judged)
+
+
+def _stamped(run: Run, forecasts: DataFrame, source: DataFrame) -> DataFrame:
     return with_provenance(
-        archive.accepted_forecasts(judged),
+        forecasts,
         run.settings.build_id,
-        source_hash=fingerprint(judged.select(*archive.DELIVERED_COLUMNS)),
+        source_hash=fingerprint(source.select(*archive.DELIVERED_COLUMNS)),
         assumed_delay_hours=archive.RUN_DELAY // HOUR,
     )
 
@@ -84,11 +98,16 @@ def class_forecast_publish(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
-def publish_extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Save the base, with the delivered months replaced, as the run's build, unless an old row would be lost."""
+def extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The base with the delivered months replaced, as the run's build; fails if an old row would be lost."""
     delivery = archive.conform(delivery, base.drop(*_EXTENSION_COLUMNS))
     require_empty(archive.rows_lost_by_extension(base, delivery), "the delivery drops or changes published forecasts")
-    extended = with_provenance(archive.extend_months(base.select(*delivery.columns), delivery), run.settings.build_id)
+    return with_provenance(archive.extend_months(base.select(*delivery.columns), delivery), run.settings.build_id)
+
+
+def publish_extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Save the ``extension``, and report the origins that it lacks."""
+    extended = extension(run, base, delivery)
     table = run.warehouse.table(forecast_table(run.settings.build_id))
     stored = table.create(extended, BY_MONTH, lambda rows: require_sound(rows, table.name, archive.FORECAST_KEY))
     run.publish("missing_forecast_origins", archive.missing_origins(stored))
@@ -101,6 +120,30 @@ def class_forecast_extension(spark: SparkSession, data_dir: str, settings: Setti
     return publish_extension(run, run.stored(forecast_table(settings.base_build_id)), vetted_delivery(run))
 
 
+def review_delivery(run: Run, base: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Compare a delivery of any column types with the base; save it as the run's build if it only adds rows."""
+    delivery = materialize(archive.with_derived_columns(archive.typed_delivery(delivered)))
+    changes = archive.delivery_changes(base, delivery).select(
+        *archive.FORECAST_KEY, "change",
+        "new.target_hour_utc", "new.is_fallback_weather_run", "new.forecast_temperature_f",
+        F.col("old.forecast_temperature_f").alias("base_temperature_f"),
+    )
+    changes = materialize(changes)
+    is_accepted = changes.where(F.col("change").isin("missing", "changed")).isEmpty()
+    if is_accepted:
+        publish_extension(run, base, _stamped(run, delivery, source=delivery))
+    return changes.select(F.lit(run.settings.build_id).alias("delivery"), "*", F.lit(is_accepted).alias("is_accepted"))
+
+
+def forecast_delivery_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what the sound delivered rows add to, lose of or change in build ``base_build_id``.
+
+    A delivery that loses and changes nothing is saved as build ``build_id``; for any other, no build is written.
+    """
+    run = Run(spark, data_dir, settings)
+    return review_delivery(run, run.stored(forecast_table(settings.base_build_id)), vetted_delivery(run))
+
+
 def class_forecast_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show month by month where the sound forecasts fall short of a full panel."""
     return archive.monthly_coverage(materialize(_accepted(Run(spark, data_dir, settings))))
@@ -123,15 +166,70 @@ def station_class_mapping(spark: SparkSession, data_dir: str, settings: Settings
     def report_distant(mapping: DataFrame) -> None:
         run.report("distant_stations", mapping.where("NOT within_limit"), "stations are far from any site")
 
-    table = run.warehouse.table(f"station_classes_{settings.build_id}")
+    table = run.warehouse.table(mapping_table(settings.build_id))
     return table.create(_map_stations(run, sites), check=report_distant).drop(archive.BUILD, "mapping_policy")
 
 
+def _publish_view(run: Run, name: str, tables: Sequence[str]) -> DataFrame:
+    """Publish the join of a stored mapping and stored forecasts, without running it.
+
+    If both have unique keys then so has the view, and its size follows from the stations and rows per class.
+    """
+    mapping, forecasts = (run.warehouse.table(table).read() for table in tables)
+    steps = [
+        lambda: archive.expansion_size(mapping, forecasts),
+        lambda: require_sound(mapping, tables[0], ["station_id"]),
+        lambda: require_sound(forecasts, tables[1], archive.FORECAST_KEY),
+    ]
+    size, *_ = map_concurrently(run.spark, lambda step: step(), steps)
+    return run.warehouse.view(name).publish(STATION_VIEW, tables, size)
+
+
 def station_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Expose forecasts per station as the view ``station_forecasts``; only its two compact factors are stored."""
+    """Publish forecasts per station as the view ``station_forecasts``; only its two compact factors are stored."""
+    run = Run(spark, data_dir, settings)
+    factors = {f"{STATION_VIEW}_mapping": class_mapping(run), f"{STATION_VIEW}_by_class": class_forecasts(run)}
+    run.publish_all(**factors)
+    return _publish_view(run, STATION_VIEW, list(factors))
+
+
+def _unreleased_names(run: Run) -> tuple[str, list[str]]:
+    """The names of the build's view and of its two tables, none of which may be taken."""
+    build_id, warehouse = run.settings.build_id, run.warehouse
+    view, tables = f"{STATION_VIEW}_{build_id}", [mapping_table(build_id), forecast_table(build_id)]
+    if taken := [place.name for place in (warehouse.view(view), *map(warehouse.table, tables)) if place.exists()]:
+        raise AlreadyExistsError(f"build {build_id} cannot be released over {', '.join(taken)}")
+    return view, tables
+
+
+def release_build(run: Run, delivery: DataFrame) -> None:
+    """Store the build's forecasts and mapping, publish their view, and report the stations that lack a horizon.
+
+    A build with another base extends that one's forecasts by the vetted ``delivery``, and carries its mapping over.
+    """
+    view, tables = _unreleased_names(run)
+    build_id, base_id = run.settings.build_id, run.settings.base_build_id
+    if base_id == build_id:
+        mapping, forecasts = class_mapping(run), delivery
+    else:
+        mapping = with_provenance(run.stored(mapping_table(base_id)), build_id)
+        forecasts = extension(run, run.stored(forecast_table(base_id)), delivery)
+    mapping = run.warehouse.table(tables[0]).create(mapping)
+    forecasts = run.warehouse.table(tables[1]).create(forecasts, BY_MONTH)
+    _publish_view(run, view, tables)
+    lacking = archive.stations_lacking_horizons(mapping, forecasts)
+    run.report(f"stations_lacking_horizons_{build_id}", lacking, "stations lack horizons at the last origin")
+
+
+def released_builds(warehouse: Warehouse) -> DataFrame:
+    """What each released build's view holds for each station, from storage alone."""
+    views = (warehouse.view(name) for name in warehouse.view_names() if name.startswith(f"{STATION_VIEW}_"))
+    return union_all(archive.forecasts_per_station(*view.tables()) for view in views)
+
+
+def station_forecast_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Release build ``build_id`` with its own mapping and lasting station view, and take stock of all releases."""
     run = Run(spark, data_dir, settings)
-    mapping, forecasts = run.materialize_all(class_mapping(run), class_forecasts(run))
-    view = archive.station_forecasts(mapping, forecasts)
-    require_sound(view, "station_forecasts", rows=archive.expansion_size(mapping, forecasts))
-    view.createOrReplaceTempView("station_forecasts")
-    return view
+    _unreleased_names(run)
+    release_build(run, vetted_delivery(run))
+    return released_builds(run.warehouse)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stationflow.functions.instants import MINUTE, utc
-from stationflow.schemas import INPUT_TABLES, POLL_COLUMNS, ddl
+from stationflow.functions.instants import HOUR, MINUTE, utc
+from stationflow.schemas import FORECAST_VALUES, INPUT_TABLES, POLL_COLUMNS, ddl
 
 START = utc("2025-10-01T10:00")
 POLL_SCHEMA = ddl(POLL_COLUMNS)
@@ -104,3 +104,21 @@ def deliver(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
         table_folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder / "data")
+
+
+def class_forecast(origin, **changes):
+    """A sound delivered forecast, with any columns changed."""
+    origin = utc(origin)
+    run, target = origin - 7 * HOUR, origin + HOUR
+    row = {
+        "weather_request_class": 1,
+        "forecast_origin_utc": origin,
+        "forecast_horizon": 1,
+        "representative_location_id": 1,
+    }
+    row |= {"target_hour_utc": target, "valid_time_utc": target, "is_fallback_weather_run": False}
+    row |= {"selected_model_run_utc": run, "selected_run_available_utc": origin, "selected_run_age_hours": 7}
+    row |= {"weather_lead_hours": 8, "selected_forecast_hours": 48}
+    row |= dict.fromkeys(("selected_weather_source", "selected_raw_json_relative_path"), "test")
+    row |= dict.fromkeys(("request_latitude", "request_longitude", "model_grid_latitude", "model_grid_longitude"), 1.0)
+    return {**row, **dict.fromkeys(FORECAST_VALUES, 1.0), **changes}

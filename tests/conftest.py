@@ -14,6 +14,7 @@ from stationflow.operators.rows import literal_rows
 from stationflow.session import build_session
 from stationflow.settings import Settings
 from stationflow.sources.warehouse import Warehouse
+from tests.builders import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,12 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     return partial(literal_rows, spark)
 
 
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds an input table from dictionaries."""
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+
+
 @pytest.fixture
 def settings(tmp_path: Path) -> Settings:
     """Default settings with a warehouse that lasts for the test."""

@@ -16,12 +16,11 @@ from stationflow.operators.dimension import audit_stations
 from stationflow.operators.grid import TIME
 from stationflow.plans.forecasts import jobs as forecast_jobs
 from stationflow.plans.subway import jobs as subway_jobs
-from stationflow.schemas import FORECAST_VALUES
 from tests.builders import (
     POLL_SCHEMA,
     archived,
-    arrow_table,
     at,
+    class_forecast,
     deliver,
     info_row,
     poll,
@@ -32,12 +31,6 @@ from tests.builders import (
 )
 
 
-@pytest.fixture(scope="module")
-def table(spark):
-    """Builds an input table from dictionaries."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
-
-
 def forecast_file(name, retrieved, temperatures):
     hourly = {"time": ["2025-10-01T10:00", "2025-10-01T11:00", "soon"], "temperature_2m": temperatures}
     body = {
@@ -84,23 +77,6 @@ def test_every_verdict_on_a_delivery(table):
     assert all(path.removeprefix("../") == verdict for path, verdict in verdicts)
 
 
-def class_forecast(origin, **changes):
-    origin = utc(origin)
-    run, target = origin - 7 * HOUR, origin + HOUR
-    row = {
-        "weather_request_class": 1,
-        "forecast_origin_utc": origin,
-        "forecast_horizon": 1,
-        "representative_location_id": 1,
-    }
-    row |= {"target_hour_utc": target, "valid_time_utc": target, "is_fallback_weather_run": False}
-    row |= {"selected_model_run_utc": run, "selected_run_available_utc": origin, "selected_run_age_hours": 7}
-    row |= {"weather_lead_hours": 8, "selected_forecast_hours": 48}
-    row |= dict.fromkeys(("selected_weather_source", "selected_raw_json_relative_path"), "test")
-    row |= dict.fromkeys(("request_latitude", "request_longitude", "model_grid_latitude", "model_grid_longitude"), 1.0)
-    return {**row, **dict.fromkeys(FORECAST_VALUES, 1.0), **changes}
-
-
 def test_an_extension_must_bring_back_every_row_of_the_months_it_replaces(spark, tmp_path, settings, warehouse):
     october, november, later = (class_forecast(f"2025-{day}:00") for day in ("10-31T23", "11-01T00", "11-01T02"))
     base_dir = deliver(
