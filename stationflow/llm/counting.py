@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.llm.arrays import group_sums, owners, packed, run_starts, unpacked
 from stationflow.llm.runtime import ship_package
@@ -47,12 +48,17 @@ class Block(Protocol):
 
 
 def count_fingerprints(
-    docs: DataFrame, open_block: Callable[[pa.Table], Block], schema: str, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    open_block: Callable[[pa.Table], Block],
+    schema: StructType | str,
+    block_bytes: int = BLOCK_BYTES,
+    hash_type: type = np.uint64,
 ) -> DataFrame:
     """The union of ``open_block(rows).finish(counts)`` over blocks of ``docs``, whose ``text`` is not null.
 
     A block adds at most 255 to a count, and a count stops at 65,535. So small counts are exact, and all
-    blocks see the same count for a fingerprint.
+    blocks see the same count for a fingerprint. A shorter ``hash_type`` shuffles less; with 32 bits, about one
+    count in 10,000 is too high, and none is too low.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -60,19 +66,26 @@ def count_fingerprints(
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
     tasks = max(task_count(spark), math.ceil(n_blocks / BLOCKS_PER_TASK))
 
+    def tally(block: Block) -> _Tally:
+        hashes, routes = block.fingerprints
+        return _Tally((hashes >> 64 - np.iinfo(hash_type).bits).astype(hash_type), routes, n_blocks)
+
     def send(rows: pa.Table) -> pa.Table:
-        return _Tally(*open_block(rows).fingerprints, n_blocks).parcels(rows["block"][0])
+        return tally(open_block(rows)).parcels(rows["block"][0])
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        return _add_up(parcels, hash_type)
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = open_block(rows)
         totals, _ = unpacked(answers.sort_by("bucket")["totals"], np.uint16)
-        return block.finish(totals[_Tally(*block.fingerprints, n_blocks).index])
+        return block.finish(totals[tally(block).index])
 
     # Both uses of ``blocks`` read the same shuffle files.
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks)).repartition(tasks, "block")
     parcels = blocks.groupBy("block").applyInArrow(send, "block long, bucket long, hashes binary, counts binary")
     buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
-    answers = buckets.applyInArrow(_add_up, "block long, bucket long, totals binary").repartition(tasks, "block")
+    answers = buckets.applyInArrow(answer, "block long, bucket long, totals binary").repartition(tasks, "block")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
@@ -104,8 +117,8 @@ class _Tally:
         )
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    hashes, offsets = unpacked(parcels["hashes"], np.uint64)
+def _add_up(parcels: pa.Table, hash_type: type) -> pa.Table:
+    hashes, offsets = unpacked(parcels["hashes"], hash_type)
     counts, _ = unpacked(parcels["counts"], np.uint8)
     order = np.argsort(hashes)
     bounds = np.append(run_starts(hashes[order]), len(order))

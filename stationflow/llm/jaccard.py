@@ -91,7 +91,8 @@ def _classes(docs: DataFrame, rules: JaccardRules) -> DataFrame:
     texts = docs.select("doc_id", row_key().alias("key"), text_or_empty().alias("text"))
     block = partial(_ShingleBlock, rules=rules)
     with workspace(docs.sparkSession) as store:
-        sets = store(count_fingerprints(texts, block, f"doc_id {id_type}, {_SETS}", rules.block_bytes))
+        # Frequencies only order the shingles, so one that is too high can cost a candidate but never a link.
+        sets = store(count_fingerprints(texts, block, f"doc_id {id_type}, {_SETS}", rules.block_bytes, np.uint32))
         components = _link_sets(sets.where(F.col("skipped").isNotNull()).dropDuplicates(["set_id"]), rules, store)
         members = sets.select("key", "doc_id", "size", F.coalesce("set_id", "key").alias("component"))
         members = store(relabel(members, "component", components))
