@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     merges = []
     links = store(links.where(F.col("a") != F.col("b")))
     while not links.isEmpty():
-        merges.append(store(_best_within_two_links(links, seed=len(merges))))
+        merges.append(store(_best_within_two_links(links, len(merges), store)))
         merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
         links = store(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not merges:
@@ -35,7 +35,7 @@ def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return df.join(lookup, column, "left").withColumn(column, F.coalesce("_relabelled", column)).select(*df.columns)
 
 
-def _best_within_two_links(links: DataFrame, seed: int) -> DataFrame:
+def _best_within_two_links(links: DataFrame, seed: int, store: Store) -> DataFrame:
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("priority"), F.col(node).alias("node"))
 
@@ -44,4 +44,5 @@ def _best_within_two_links(links: DataFrame, seed: int) -> DataFrame:
 
     ends = links.select(F.inline(F.array(end("a", "b"), end("b", "a"))))
     near = ends.groupBy("neighbour").agg(F.min(F.least(ranked("node"), ranked("neighbour"))).alias("best"))
-    return ends.join(near, "neighbour").groupBy("node").agg(F.min("best")["node"].alias("component"))
+    # A join that reuses an aggregate's partitions cannot have its large ones split.
+    return ends.join(store(near), "neighbour").groupBy("node").agg(F.min("best")["node"].alias("component"))
