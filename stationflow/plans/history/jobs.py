@@ -65,13 +65,14 @@ def gold_predictors(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run = Run(spark, data_dir, settings)
     run.report("key_violations", _key_findings(run), _BAD_KEYS)
     predictors = onset.build_predictors(datasets.polls(run), datasets.versions(run), settings.onset, settings.zone)
-    return run.publish("gold_predictors", predictors, Layout(comment="Point-in-time features of every valid poll."))
+    layout = Layout(day_of="fetched_at", comment="Point-in-time features of every valid poll.")
+    return run.publish("gold_predictors", predictors, layout)
 
 
 def gold_onset_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the target table and its summary. Targets look ahead, so they are stored apart from predictors."""
     run = Run(spark, data_dir, settings)
-    layout = Layout(comment="Whether a station that has bikes, or docks, runs out within the horizon.")
+    layout = Layout(day_of="fetched_at", comment="Whether a station with bikes, or docks, runs out within the horizon.")
     targets = run.publish("gold_onset_targets", onset.target_table(datasets.polls(run), settings.onset), layout)
     run.publish("onset_label_summary", onset.label_summary(targets))
     return targets
