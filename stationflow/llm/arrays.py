@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -36,9 +35,10 @@ def as_bytes(values: pa.Array) -> list[bytes]:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
-    """Each array as one binary value, which Spark moves far more cheaply than a row or list item per number."""
-    return pa.array([array.tobytes() for array in arrays], pa.binary())
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The numbers between each pair of offsets as one binary value, which Spark moves far faster than a list."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def unpacked(values: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -105,14 +104,13 @@ class _Tally:
 
     def parcels(self, block: pa.Scalar) -> pa.Table:
         firsts = run_starts(self.buckets)
-        parts = [slice(*bounds) for bounds in pairwise([*firsts, len(self.buckets)])]
-        counts = np.minimum(self.counts, 255).astype(np.uint8)
+        offsets = np.append(firsts, len(self.buckets))
         return pa.table(
             {
-                "block": pa.repeat(block, len(parts)),
+                "block": pa.repeat(block, len(firsts)),
                 "bucket": self.buckets[firsts].astype(np.int64),
-                "hashes": packed(self.hashes[part] for part in parts),
-                "counts": packed(counts[part] for part in parts),
+                "hashes": packed(self.hashes, offsets),
+                "counts": packed(np.minimum(self.counts, 255).astype(np.uint8), offsets),
             }
         )
 
@@ -124,4 +122,4 @@ def _add_up(parcels: pa.Table, hash_type: type) -> pa.Table:
     bounds = np.append(run_starts(hashes[order]), len(order))
     totals = np.empty(len(order), np.uint16)
     totals[order] = np.repeat(np.minimum(group_sums(counts[order], bounds), 65_535), np.diff(bounds))
-    return parcels.select(["block", "bucket"]).append_column("totals", packed(np.split(totals, offsets[1:-1])))
+    return parcels.select(["block", "bucket"]).append_column("totals", packed(totals, offsets))

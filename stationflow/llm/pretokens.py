@@ -14,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-from stationflow.llm.arrays import flat_bytes
+from stationflow.llm.arrays import flat_bytes, packed
 
 # The split pattern that the public byte-level vocabularies were trained with, and the endings that it names.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,8 +29,7 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     points = _code_points(data.tobytes().decode())
     cuts = first_bytes[_match_starts(points, np.searchsorted(first_bytes, offsets))]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pieces.cast(pa.binary()), np.searchsorted(cuts, offsets)
+    return packed(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _match_starts(points: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

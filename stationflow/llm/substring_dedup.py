@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationflow.llm.arrays import flat_bytes, group_sums, merge_windows, offsets_of, ranges
+from stationflow.llm.arrays import flat_bytes, group_sums, merge_windows, offsets_of, packed, ranges
 from stationflow.llm.counting import BLOCK_BYTES, count_fingerprints
 from stationflow.llm.frames import text_or_empty
 from stationflow.llm.words import Words
@@ -84,5 +84,4 @@ def _without_words(texts: pa.Array, starts: np.ndarray, ends: np.ndarray, docs:
     keep = np.ones(len(data), bool)
     keep[ranges(word_bytes[starts], lengths)] = False
     cut_before = offsets_of(lengths)[np.searchsorted(docs, np.arange(len(offsets)))]
-    kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - cut_before), pa.py_buffer(data[keep]))
-    return kept.cast(texts.type)
+    return packed(data[keep], offsets - cut_before).view(pa.string())
