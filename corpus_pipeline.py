@@ -17,8 +17,8 @@ from stationflow.llm.queries import BYTE_PAIR_VOCABULARY, read_corpus
 from stationflow.llm.runtime import settle, tokenizer_file, workspace
 from stationflow.llm.substring_dedup import remove_repeated_windows
 
-# A text that is half one language and half another still passes.
-MIN_LANGUAGE_SCORE = 0.4
+# A text stays if one language accounts for most of it.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
