@@ -95,7 +95,7 @@ class Run:
 
     def can_reuse(self, *names: str) -> bool:
         """Whether the run may read earlier results, and all these tables are published."""
-        return self.settings.reuse and all(self._earlier_results.table(name).exists() for name in names)
+        return self.settings.reuse and all(self.published(name).exists() for name in names)
 
     def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """The published table of that name if the run may reuse it, otherwise a fresh derivation."""
