@@ -38,11 +38,11 @@ def _extreme_row(
     return chosen.selectExpr(*[f"`{name}`" if name in keys else f"_row.`{name}`" for name in df.columns])
 
 
-def settle_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def settle_repeats(df: DataFrame, keys: Sequence[str], counted: bool = False) -> DataFrame:
     """One row per key, with ``is_conflicting`` set where the key's rows differ (null equals null).
 
     The other columns of a conflicting key mean nothing. Rows agree exactly when each column's least
-    and greatest value are equal and all rows have their nulls in the same places.
+    and greatest value are equal and all rows have their nulls in the same places. ``counted`` adds ``row_count``.
     """
     values = [name for name in df.columns if name not in keys]
     null_masks = [
@@ -52,7 +52,8 @@ def settle_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     terms = [*(f"`{name}`" for name in values), *null_masks]
     differs = " OR ".join(f"NOT min({term}) <=> max({term})" for term in terms)
     # The test comes first and needs every aggregate, so plans that read different columns still share one shuffle.
-    return df.groupBy(*keys).agg(*named(**{CONFLICT: differs}, **{name: f"max(`{name}`)" for name in values}))
+    settled = named(**{CONFLICT: differs}, **{name: f"max(`{name}`)" for name in values})
+    return df.groupBy(*keys).agg(*settled, *(named(row_count="count(*)") if counted else []))
 
 
 def without_conflicts(settled: DataFrame) -> DataFrame:
@@ -62,8 +63,12 @@ def without_conflicts(settled: DataFrame) -> DataFrame:
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold a null (``missing_key``) or occur more than once (``repeated_key``)."""
+    return violations_among(df.groupBy(*keys).agg(F.count("*").alias("row_count")), keys)
+
+
+def violations_among(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``key_violations`` from one row per key that has its ``row_count`` already."""
     problem = F.when(any_null(keys), "missing_key").when(F.col("row_count") > 1, "repeated_key")
-    counted = df.groupBy(*keys).agg(F.count("*").alias("row_count"))
     return counted.select(*keys, problem.alias("problem"), "row_count").where("problem IS NOT NULL")
 
 

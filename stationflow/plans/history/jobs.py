@@ -12,25 +12,25 @@ from stationflow.operators.rows import union_all
 from stationflow.plans import datasets
 from stationflow.plans.ingest.jobs import RECENT_KEY_WINDOW
 from stationflow.plans.run import Run
-from stationflow.schemas import POLL_KEY
+from stationflow.schemas import POLL_COLUMNS, POLL_KEY
+from stationflow.session import materialize
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.sources.warehouse import Layout
 
 _BAD_KEYS = "station-poll keys are missing or repeated"
 
 
-def _key_findings(run: Run) -> DataFrame:
-    findings = union_all(
-        keys.key_violations(run.table(name), POLL_KEY).select(F.lit(name).alias("table_name"), "*")
-        for name in ("bronze_status", "bronze_info")
-    )
+def _key_findings(run: Run, status_violations: DataFrame) -> DataFrame:
+    info_violations = keys.key_violations(run.table("bronze_info"), POLL_KEY)
+    by_table = {"bronze_status": status_violations, "bronze_info": info_violations}
+    findings = union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in by_table.items())
     return findings.withColumn("is_recent", is_true(F.col("fetched_at") >= run.settings.now - RECENT_KEY_WINDOW))
 
 
 def key_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the missing and repeated station-poll keys of both bronze tables; a strict run fails on any."""
     run = Run(spark, data_dir, settings)
-    return run.enforce(_key_findings(run), _BAD_KEYS)
+    return run.enforce(_key_findings(run, keys.key_violations(run.table("bronze_status"), POLL_KEY)), _BAD_KEYS)
 
 
 def valid_polls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,8 +63,12 @@ def poll_change_rates(spark: SparkSession, data_dir: str, settings: Settings = D
 def gold_predictors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the inputs' keys, then rebuild the predictor table in full, which takes in rows that came late."""
     run = Run(spark, data_dir, settings)
-    run.report("key_violations", _key_findings(run), _BAD_KEYS)
-    predictors = onset.build_predictors(datasets.polls(run), datasets.versions(run), settings.onset, settings.zone)
+    # One aggregate both settles the repeats and counts them for the check.
+    rows = datasets.silver_status(run).select(*POLL_COLUMNS)
+    settled = materialize(keys.settle_repeats(rows, POLL_KEY, counted=True))
+    run.report("key_violations", _key_findings(run, keys.violations_among(settled, POLL_KEY)), _BAD_KEYS)
+    polls = keys.without_conflicts(settled).where(~cleaning.lacks_poll_key())
+    predictors = onset.build_predictors(polls, datasets.versions(run), settings.onset, settings.zone)
     layout = Layout(day_of="fetched_at", comment="Point-in-time features of every valid poll.")
     return run.publish("gold_predictors", predictors, layout)
 
