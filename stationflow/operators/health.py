@@ -34,20 +34,19 @@ def last_day(df: DataFrame, time: str, now: datetime) -> DataFrame:
     return df.where(F.col(time).between(now - DAY, now))
 
 
-def vital_signs(live_status: DataFrame, runs: DataFrame, predictions: DataFrame, now: datetime) -> DataFrame:
-    """One row: the age and size of the newest snapshot, the age of the newest prediction, and a day of runs."""
-    sizes = live_status.where(F.col("snapshot_ts") <= now).groupBy("snapshot_ts").agg(F.count("*").alias("stations"))
-    newest_snapshot = sizes.agg(F.max(F.struct("snapshot_ts", "stations"))).scalar()
+def vital_signs(runs: DataFrame, predictions: DataFrame, now: datetime) -> DataFrame:
+    """One row: the age of the newest snapshot that a run delivered and of the newest prediction, and a day of runs."""
+    is_recent = F.col("run_at").between(now - DAY, now)
     newest_score = predictions.where(F.col("scored_at") <= now).agg(F.max("scored_at")).scalar()
-    counts = last_day(runs, "run_at", now).agg(
-        F.count_if(F.col("status") == OK).alias("collector_runs_ok_24h"),
-        F.count_if(F.col("status") == FAILED).alias("collector_runs_failed_24h"),
+    totals = runs.agg(
+        F.max(F.when(F.col("snapshot_ts") <= now, F.col("snapshot_ts"))).alias("_newest"),
+        F.count_if(is_recent & (F.col("status") == OK)).alias("collector_runs_ok_24h"),
+        F.count_if(is_recent & (F.col("status") == FAILED)).alias("collector_runs_failed_24h"),
     )
-    return counts.withColumn("_newest", newest_snapshot).select(
-        elapsed("_newest.snapshot_ts", F.lit(now)).alias("snapshot_age_min"),
-        F.coalesce("_newest.stations", F.lit(0)).alias("stations_in_latest_snapshot"),
+    return totals.select(
+        elapsed("_newest", F.lit(now)).alias("snapshot_age_min"),
         elapsed(newest_score, F.lit(now)).alias("prediction_age_min"),
-        *counts.columns,
+        *totals.columns[1:],
     )
 
 

@@ -193,13 +193,13 @@ def stratum_skill(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return metrics.skill_against_baselines(groups, ["outcome", "stratum"])
 
 
-def _vital_signs(run: Run) -> DataFrame:
-    runs = datasets.collector_runs(run)
-    return health.vital_signs(datasets.newest_live_status(run, runs), runs, _grid_predictions(run), run.settings.now)
-
-
 def _log_health(run: Run) -> DataFrame:
-    outcomes, signs = run.publish_all(live_outcomes=_grid_outcomes(run), vital_signs=_vital_signs(run))
+    runs = datasets.collector_runs(run)
+    size = datasets.newest_live_status(run, runs).agg(F.count("*")).scalar()
+    signs = health.vital_signs(runs, _grid_predictions(run), run.settings.now)
+    outcomes, signs = run.publish_all(
+        live_outcomes=_grid_outcomes(run), vital_signs=signs.withColumn("stations_in_latest_snapshot", size)
+    )
     checks = health.health_checks(signs, outcomes, run.settings.now, run.settings.health)
     run.warehouse.table(MONITORING_LOG).append(checks, Layout(day_of="checked_at"))
     return checks
@@ -252,4 +252,4 @@ def health_dashboard(spark: SparkSession, data_dir: str, settings: Settings = DE
     if checks.exists():
         recent = checks.between("checked_at", settings.now - DAY, settings.now)
         run.publish("recent_health_checks", recent.orderBy(F.desc("checked_at"), "check_name"))
-    return _vital_signs(run).drop("stations_in_latest_snapshot")
+    return health.vital_signs(datasets.collector_runs(run), _grid_predictions(run), settings.now)

@@ -11,11 +11,13 @@ import pytest
 from stationflow import cli
 from stationflow.errors import StationflowError
 from stationflow.functions.instants import DAY, MINUTE, Period, utc
+from stationflow.plans import datasets
 from stationflow.plans.catalog import all_jobs
 from stationflow.plans.history import jobs as history
+from stationflow.plans.run import Run
 from stationflow.session import materialize, shared_folder
 from stationflow.settings import Settings
-from tests.builders import at, deliver, status_row, tuples
+from tests.builders import archived, at, deliver, envelope, status_row, tuples
 
 
 @pytest.fixture
@@ -111,6 +113,21 @@ def test_monitoring_shuffles_only_the_snapshots_around_predicted_times(spark, da
     assert re.search(r"BroadcastHashJoin [^\n]*_needed", plan)
 
 
+def test_health_tiles_parse_stations_only_from_the_files_of_the_newest_snapshot(spark, data_root):
+    run = Run(spark, str(data_root / "sf0.001"), Settings())
+    newest = datasets.newest_live_status(run, datasets.collector_runs(run))
+    assert len({row.snapshot_ts for row in newest.collect()}) == 1
+    assert re.search(r"Filter [^\n]*modified_at#\d+ >= ", newest._jdf.queryExecution().optimizedPlan().toString())
+    assert "Generate" not in final_plan(spark, data_root, "health_dashboard")
+
+
+def test_gold_and_live_tables_are_filed_by_day(spark, tmp_path, data_dir, settings, warehouse):
+    deliver(tmp_path, archive_files=[archived("status_1.json", envelope(at(0), [{"station_id": "a"}]))])
+    for job, name in {"gold_onset_targets": "gold_onset_targets", "live_status_merge": "live_status"}.items():
+        all_jobs()[job](spark, data_dir, replace(settings, min_payload_stations=1))
+        assert warehouse.table(name).folder.children() == ["utc_day=2025-10-01"]
+
+
 def test_production_never_falls_back_to_the_samples_clock_or_station_floor():
     for options in (Settings(mode="production"), replace(Settings(), mode="production")):
         assert abs(options.now - datetime.now(UTC)) < MINUTE and options.station_floor == 1000
