@@ -14,6 +14,8 @@ from stationflow.llm.runtime import ship_package
 
 Fields = Callable[[Column], dict[str, Column]]
 
+KEY_BYTES = 16
+
 
 def text_or_empty() -> Column:
     """The ``text`` column with null as the empty string."""
@@ -22,7 +24,7 @@ def text_or_empty() -> Column:
 
 def digest(*parts: Column) -> Column:
     """128 bits that identify the non-null strings ``parts``, of which only the last may hold a space."""
-    return F.unhex(F.substring(F.sha2(F.concat_ws(" ", *parts), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.concat_ws(" ", *parts), 256), 1, 2 * KEY_BYTES))
 
 
 def row_key() -> Column:

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import flat_bytes, merge_windows, owners, ranges, run_starts, slices
 from stationflow.llm.burrows_wheeler import repeated_positions
-from stationflow.llm.frames import digest, row_key, text_or_empty, with_lookup
+from stationflow.llm.frames import KEY_BYTES, digest, row_key, text_or_empty, with_lookup
 from stationflow.llm.rolling import RollingHash
 from stationflow.llm.runtime import Store, settle, ship_package, workspace
 from stationflow.session import task_count
 
+# Hashing takes some forty times the memory of its input, so a long text is scanned in pieces.
+_PIECE_BYTES = 1 << 16
 # A home stands for this many bytes of one text, so it receives about ``crowd`` times as many at most.
 _HOME_BYTES = 1 << 14
 # Both steps run fastest on arrays that stay in the processor's cache.
@@ -55,18 +57,35 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, crowd: int = 6
         raise ValueError("min_length and crowd must be positive")
     ship_package(docs.sparkSession)
     data = text_or_empty().cast("binary")
-    pieces = docs.select(row_key().alias("piece"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_length // 4, 1), min_length - min_length // 16, min_length})
     with workspace(docs.sparkSession) as store:
-        covered = _covered_spans(pieces, min_length, anchor_lengths, crowd, store)
-        spans = covered.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        merged = _merged(F.col("spans"), lambda span, after: after.start > span.end)
-        removed = settle(spans.select(F.col("piece").alias("key"), merged.alias("spans")))
+        covered = _covered_spans(_pieces(docs, min_length), min_length, anchor_lengths, crowd, store)
+        removed = settle(_spans_per_document(covered))
     marked = with_lookup(docs, row_key(), removed, lambda found: {"removed_spans": F.coalesce(found.spans, F.array())})
     kept = marked.withColumn("kept_bytes", data).withColumn("kept_bytes", _outside("kept_bytes", "removed_spans"))
     return kept.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Overlapping pieces of bounded size that hold each window once; each is named by its row key and offset."""
+    texts = docs.select(row_key().alias("key"), text_or_empty().cast("binary").alias("data"))
+
+    def piece(offset: Column) -> Column:
+        name = F.concat("key", offset.cast("string").cast("binary"))
+        data = F.col("data").substr(offset + 1, F.lit(_PIECE_BYTES + length - 1))
+        return F.struct(name.alias("piece"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
+
+    return texts.select(F.inline(F.transform(F.sequence(F.lit(0), F.length("data"), F.lit(_PIECE_BYTES)), piece)))
+
+
+def _spans_per_document(covered: DataFrame) -> DataFrame:
+    offset = F.substr("piece", F.lit(KEY_BYTES + 1)).cast("string").cast("int")
+    span = F.struct(*((offset + F.col(name)).alias(name) for name in ("start", "end")))
+    spans = covered.groupBy(F.substring("piece", 1, KEY_BYTES).alias("key"))
+    spans = spans.agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return spans.withColumn("spans", _merged(F.col("spans"), lambda span, after: after.start > span.end))
+
+
 def _covered_spans(
     pieces: DataFrame, length: int, anchor_lengths: Sequence[int], crowd: int, store: Store
 ) -> DataFrame:

@@ -46,6 +46,14 @@ def test_repeated_bytes_are_removed_however_anchors_are_split(frame, length, cro
     assert_rows(remove_repeated_bytes(frame(rows, DOCUMENTS), length, crowd), expected)
 
 
+def test_repeats_are_found_across_the_pieces_of_a_long_text(frame):
+    text = prose(random.Random(1), 40_000, "abcdefghijklmnopqrstuvwxyz")
+    spans = [(2**16 - 1, 2**16 + 399), (2**17 - 399, 2**17 + 70_000)]
+    rows = [(0, text), *((1, f"#{text[start:end]}#") for start, end in spans)]
+    removed = remove_repeated_bytes(frame(rows, DOCUMENTS)).where("doc_id = 0").select("removed_spans")
+    assert_rows(removed, [(spans,)])
+
+
 def test_a_match_needs_the_full_length_and_never_crosses_documents(frame):
     rows = [(1, "abcd"), (2, "efgh"), (3, "abcdefgh"), (4, "-12345678-"), (5, "+12345678+"), (6, "1234567")]
     kept = remove_repeated_bytes(frame(rows, DOCUMENTS).coalesce(1), 8).select("doc_id", "kept_text")
