@@ -35,7 +35,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
-        target = scratch_folder(spark) / f"{package.name}-sources.zip"
+        folder = scratch_folder(spark)
+        target = folder / f"{package.name}-{folder.name}.zip"
         target.write_bytes(content.getvalue())
         context.addPyFile(target.qualified())
         _shipped_to.add(context.applicationId)
