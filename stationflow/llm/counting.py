@@ -28,9 +28,12 @@ from stationflow.llm.arrays import group_sums, owners, packed, run_starts, unpac
 from stationflow.llm.runtime import ship_package
 from stationflow.session import task_count
 
-BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 16
 
+# A block needs about twenty times its size in a worker's memory.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 4 << 20, 32 << 20
+_TEXT_PER_PARCEL = 256
+
 
 class Block(Protocol):
     """An operator's view of one block of documents."""
@@ -50,7 +53,7 @@ def count_fingerprints(
     docs: DataFrame,
     open_block: Callable[[pa.Table], Block],
     schema: StructType | str,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     hash_type: type = np.uint64,
 ) -> DataFrame:
     """The union of ``open_block(rows).finish(counts)`` over blocks of ``docs``, whose ``text`` is not null.
@@ -58,10 +61,15 @@ def count_fingerprints(
     A block adds at most 255 to a count, and a count stops at 65,535. So small counts are exact, and all
     blocks see the same count for a fingerprint. A shorter ``hash_type`` shuffles less; with 32 bits, about one
     count in 10,000 is too high, and none is too low.
+
+    A parcel stands for ``block_bytes`` squared over the corpus's size, so by default blocks grow with the root of
+    that size, up to 32 MB at 4 TB. Beyond, pass larger blocks if the workers have the memory; otherwise parcels
+    shrink towards one fingerprint each, and the shuffle grows to about four times its least size.
     """
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+    block_bytes = block_bytes or min(max(math.isqrt(size * _TEXT_PER_PARCEL), _SMALLEST_BLOCK), _LARGEST_BLOCK)
     n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
     tasks = max(task_count(spark), math.ceil(n_blocks / BLOCKS_PER_TASK))
 

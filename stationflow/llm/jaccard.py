@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from stationflow.llm.arrays import group_sums, mix, offsets_of, owners, ranges, run_starts, unpacked
 from stationflow.llm.components import connected_components, relabel
-from stationflow.llm.counting import BLOCK_BYTES, count_fingerprints
+from stationflow.llm.counting import count_fingerprints
 from stationflow.llm.frames import row_key, text_or_empty, unused_name, with_lookup
 from stationflow.llm.runtime import Store, settle, workspace
 from stationflow.llm.words import Words
@@ -44,7 +44,7 @@ class JaccardRules:
     threshold: float = 0.8
     orders: int = 3
     tile_sets: int = 512
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.orders, self.tile_sets) < 1:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.llm.arrays import flat_bytes, group_sums, merge_windows, offsets_of, packed, ranges
-from stationflow.llm.counting import BLOCK_BYTES, count_fingerprints
+from stationflow.llm.counting import count_fingerprints
 from stationflow.llm.frames import text_or_empty
 from stationflow.llm.words import Words
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int | None = None) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start anywhere else in the corpus.
 
     Every occurrence goes, the first included, and windows are judged on the input. Words are compared as
