@@ -94,7 +94,8 @@ def as_record(*fields: Column | str) -> Column:
 def layout_catalogue(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each ``fingerprint`` among the JSON texts in ``record``, with its ``paths``, ``n_records`` and ``layout``.
 
-    ``layout`` is null if none fits. That is so for null or malformed JSON, which has no paths.
+    ``layout`` is null if none fits. That is so for null or malformed JSON, which has no paths, and for
+    what exceeds Spark's JSON parser: a record over 128 MB, or one string of over 20 million characters.
     """
     catalogue = _fingerprinted(records.select("record")).groupBy("fingerprint", "paths")
     fitting = (
