@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.instants import DAY, HOUR, Period, utc
 from stationflow.operators import alerts, cohort, costs, disruptions, metrics, predictions, snapshot, weather
+from stationflow.operators.weather_joins import with_lagged_weather
 from stationflow.plans.grid import jobs as grid_jobs
 from stationflow.plans.history import jobs as history_jobs
 from stationflow.plans.snapshot import jobs as snapshot_jobs
@@ -37,7 +38,7 @@ def test_cohort_ties_are_exact_fractions_and_go_by_station_id(frame):
 def test_both_readings_of_the_repeated_autumn_hour_share_its_feed_bins(frame, table):
     def bins(hour, minutes, **changes):
         sound = {"kind": "feed_bin", "feed_group": "f", "status": "normal", "feed_ok": True}
-        return [sound | {"day_ny": date(2025, 11, 2), "clock": f"{hour:02}:{minute:02}"} | changes for minute in minutes]
+        return [sound | {"day_ny": date(2025, 11, 2), "clock": f"{hour:02}:{m:02}"} | changes for m in minutes]
 
     rows = [*bins(0, [0, 15, 30, 45, 45]), *bins(1, [0, 15, 30]), *bins(1, [45], feed_ok=False)]
     rows += bins(2, [0, 15, 15, 30], status="unjudged")
@@ -125,6 +126,16 @@ def test_the_newest_download_gives_an_hour_its_whole_reading(table):
     only(weather.weather_continuity(hourly), hours=4, missing_hours=2, implausible_hours=1)
 
 
+def test_an_example_gets_the_last_finished_hour_of_the_nearest_point(frame):
+    readings = [(40.0, -60, 1.0, False), (40.0, 0, 2.0, False), (40.0, 60, -99.9, True), (41.0, 60, 7.0, False)]
+    columns = "latitude double, obs_hour_utc timestamp, temperature_c double, is_implausible boolean"
+    hourly = frame([(lat, at(minute), *rest) for lat, minute, *rest in readings], columns)
+    hourly = hourly.selectExpr("*", "0D AS longitude", "0D AS wind_speed_kmh", "0D AS precipitation_mm")
+    examples = frame([(at(minute),) for minute in (45, 60, 105, 120)], "prediction_time_utc timestamp")
+    joined = with_lagged_weather(examples, hourly, centre=(40.4, 0.0))
+    assert values(joined, "temperature_c", "prediction_time_utc") == [1, 2, 2, None]
+
+
 def test_recoveries_are_judged_with_everything_mirrored(frame):
     rows = [(0, 1, 0.75), (0, 0, 0.5), (0, 1, 0.125), (1, 0, 0.25), (1, 0, 0.5), (1, 1, 1.0)]
     columns = "outcome string, threshold double, state_now int, observed int, probability double"
