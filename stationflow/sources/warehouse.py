@@ -111,7 +111,7 @@ class Table:
     def has_appended_batches(self) -> bool:
         """Whether rows have been appended since the current version was written."""
         record = self._current()
-        folders = self._day_folders(record) if self.layout.day_of else [record["folder"]]
+        folders = self._parts(record) if self.layout.day_of else [record["folder"]]
         return any(name.startswith(_BATCH) for folder in folders for name in (self._versions.home / folder).children())
 
     def partitions(self) -> list[str]:
@@ -156,7 +156,7 @@ class Table:
             require_same_schema(self.schema, df.schema)
             rows = rows.unionByName(self._days_around(layout.day_of, first, last).where(~is_true(within)))
             if self.layout.day_of == layout.day_of:
-                kept = [day for day in self._day_folders(self._current()) if not _may_hold(day, first, last)]
+                kept = [day for day in self._parts(self._current()) if not _may_hold(day, first, last)]
         self._write_version(rows, layout, check, kept)
         return self.read()
 
@@ -202,18 +202,19 @@ class Table:
 
     def append_once(self, batch: DataFrame, keys: Sequence[str], time: str, layout: Layout = PLAIN) -> Merged:
         """Append all rows of each part of the batch, as ``keys`` divide it, unless any row of that part is stored."""
+        if not (self.exists() and self._parts(self._current())):
+            stored = self.append(batch, layout)
+            return Merged(stored.count(), stored)
         batch = materialize(batch)
         span = time_bounds(batch, time) or (EPOCH, EPOCH)
 
         def within_span() -> DataFrame:
             return self._days_around(time, *span).where(_within(time, *span) | F.isnull(time))
 
-        if self.exists() and not within_span().isEmpty():
-            stored_keys = within_span().select(F.struct(*keys).alias("_key")).distinct()
-            batch = materialize(batch.join(stored_keys, F.struct(*keys) == F.col("_key"), "left_anti"))
-        inserted = batch.count()
-        if inserted or not self.exists():
-            self._add(batch, layout)
+        stored_keys = within_span().select(F.struct(*keys).alias("_key")).distinct()
+        absent = materialize(batch.join(stored_keys, F.struct(*keys) == F.col("_key"), "left_anti"))
+        if inserted := absent.count():
+            self._add(absent, layout)
         return Merged(inserted, within_span())
 
     def superseded_folders(self) -> list[str]:
@@ -262,7 +263,8 @@ class Table:
     def _publish(self, folder: StoragePath, schema: StructType, layout: Layout, kept: Sequence[str] = ()) -> None:
         self._versions.publish(folder, kept=kept, **_description(schema, layout))
 
-    def _day_folders(self, record: Record) -> list[str]:
+    def _parts(self, record: Record) -> list[str]:
+        """What a version consists of, relative to the table's home; the days, if it is filed by day."""
         own = (f"{record['folder']}/{day}" for day in self._versions.folder(record).children())
         return [*own, *record.get("kept", [])]
 
@@ -271,7 +273,7 @@ class Table:
         record = self._current()
         if record["layout"].get("day_of") != time:
             return self.read()
-        return self._load([day for day in self._day_folders(record) if _may_hold(day, first, last)], record)
+        return self._load([day for day in self._parts(record) if _may_hold(day, first, last)], record)
 
     def _load(self, folders: Sequence[str], description: Record) -> DataFrame:
         schema, layout = StructType.fromJson(description["schema"]), Layout(**description["layout"])
