@@ -40,12 +40,12 @@ class ByteGru:
 
     @classmethod
     def random(cls, units: int, classes: int, rng: np.random.Generator, dtype: type = np.float32) -> ByteGru:
-        """Small random weights, leaning towards keeping the state."""
-        inputs = rng.normal(0, 0.1, (2, 3, PADDING + 1, units))
+        """Random weights that lean towards keeping the state, and are large enough for byte order to matter."""
+        inputs = rng.normal(0, 0.5, (2, 3, PADDING + 1, units))
         inputs[:, _KEEP] += 1.5
         inputs[:, _KEEP, PADDING] = 1e4
         recurrent = rng.normal(0, 0.5 / np.sqrt(units), (2, 3, units, units))
-        outputs = rng.normal(0, 0.1, (2, classes, units))
+        outputs = rng.normal(0, 0.3, (2, classes, units))
         return cls(*(weights.astype(dtype) for weights in (inputs, recurrent, outputs, np.zeros(classes))))
 
     @property
