@@ -93,7 +93,8 @@ def fit_groups(
 def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
     """Two starts per group at its medians and quartiles. The first step of one takes all points, not the nearest."""
     size = len(floors)
-    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(size)]
+    # A start need only be roughly right, and coarse sketches are small where a large group's many are merged.
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 50).alias(f"q{i}") for i in range(size)]
     groups = points.groupBy("group").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= min_points)
     scales = [F.hypot(F.expr(f"(q{i}[2] - q{i}[0]) / 1.349"), F.lit(floor)) for i, floor in enumerate(floors)]
     diagonal = (1 / scales[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size))
