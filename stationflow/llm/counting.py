@@ -8,8 +8,9 @@ shuffle many times the size of the text. Here, documents are dealt into blocks a
 3. Each block meets its answers, derives its fingerprints again, and so knows the count of every one.
 
 That moves about nine bytes per fingerprint, and neither document IDs nor positions. A fingerprint that
-every document has reaches its bucket once per block, and copies of a text are spread by their IDs. Every
-step depends only on the content of its group, so a task that runs again gives the same answer.
+every document has reaches its bucket once per block. Copies of a text are spread by their IDs, or by stored
+row numbers where more than a block of them share an ID too. Every step depends only on the content of its
+group, so a task that runs again gives the same answer.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from stationflow.llm.arrays import group_sums, owners, packed, run_starts, unpacked
 from stationflow.llm.runtime import ship_package
-from stationflow.session import task_count
+from stationflow.session import freeze, measured_side, task_count
 
 BLOCKS_PER_TASK = 16
 
@@ -68,9 +69,7 @@ def count_fingerprints(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    size = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    block_bytes = block_bytes or min(max(math.isqrt(size * _TEXT_PER_PARCEL), _SMALLEST_BLOCK), _LARGEST_BLOCK)
-    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    dealt, n_blocks = deal_into_blocks(docs, block_bytes)
     tasks = max(task_count(spark), math.ceil(n_blocks / BLOCKS_PER_TASK))
 
     def tally(block: Block) -> _Tally:
@@ -89,13 +88,30 @@ def count_fingerprints(
         return block.finish(totals[tally(block).index])
 
     # Both uses of ``blocks`` read the same shuffle files.
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks)).repartition(tasks, "block")
+    blocks = dealt.repartition(tasks, "block")
     parcels = blocks.groupBy("block").applyInArrow(send, "block long, bucket long, hashes binary, counts binary")
     buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
     answers = buckets.applyInArrow(answer, "block long, bucket long, totals binary").repartition(tasks, "block")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Give each row a ``block`` of about ``block_bytes``, the same whenever it is computed; also count the blocks."""
+    rows = docs.withColumn("ticket", F.xxhash64("doc_id", "text"))
+    lots = rows.groupBy("ticket").agg(F.sum(F.octet_length("text") + 32).alias("bytes"), F.count("*").alias("copies"))
+    repeated_bytes = F.when(F.col("copies") > 1, F.col("bytes"))
+    size, most_repeated = (value or 0 for value in lots.agg(F.sum("bytes"), F.max(repeated_bytes)).first())
+    block_bytes = block_bytes or min(max(math.isqrt(size * _TEXT_PER_PARCEL), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+    n_blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    if most_repeated > block_bytes:
+        crowded = measured_side(lots.where(repeated_bytes > block_bytes).select("ticket"))
+        # Only their places tell these rows apart, and a place may change when a task runs again, so it is stored.
+        own_ticket = F.xxhash64(F.monotonically_increasing_id())
+        spread = freeze(rows.join(crowded, "ticket", "left_semi").withColumn("ticket", own_ticket))
+        rows = rows.join(crowded, "ticket", "left_anti").union(spread)
+    return rows.withColumn("block", F.pmod("ticket", F.lit(n_blocks))).drop("ticket"), n_blocks
+
+
 class _Tally:
     """A block's distinct fingerprints in order of bucket and hash; ``index`` maps each item to its entry."""
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from stationflow.llm.burrows_wheeler import common_prefixes, repeated_positions, sorted_suffixes
 from stationflow.llm.components import connected_components
+from stationflow.llm.counting import deal_into_blocks
 from stationflow.llm.jaccard import JaccardRules, drop_similar, similarity_classes
 from stationflow.llm.runtime import settle
 from stationflow.llm.substring_dedup import remove_repeated_windows
@@ -83,6 +84,27 @@ def test_a_window_that_occurs_very_often_still_counts_as_repeated(frame):
     assert_rows(cleaned.select("doc_id", "n_removed"), [(1, 256), (2, 65_537), (3, 0)])
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7", "id"])
+def test_no_block_is_swamped_when_a_third_of_all_rows_are_copies(spark, hot_id):
+    columns = f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text"
+    docs = spark.range(9000).selectExpr(*columns, "map('n', id) AS other")
+    dealt, n_blocks = deal_into_blocks(docs, block_bytes=10_000)
+    assert_rows(dealt.drop("block"), docs.collect())
+    sizes = dealt.toPandas().block.value_counts()
+    assert len(sizes) == n_blocks > 30 and sizes.max() < 1.5 * sizes.mean()
+
+
+def test_repeated_rows_that_fill_many_blocks_all_get_their_result(frame):
+    rng = random.Random(2)
+    hot, clean = prose(rng, 60), prose(rng, 60)
+    rows = [*[(5, hot)] * 100, (3, f"{hot} more"), (1, clean)]
+    docs = frame(rows, DOCUMENTS)
+    cleaned = remove_repeated_windows(docs, 35, block_bytes=4000).select("doc_id", "kept_text")
+    assert_rows(cleaned, [*[(5, "")] * 100, (3, "more"), (1, clean)])
+    classes = similarity_classes(docs, JaccardRules(block_bytes=4000)).select("doc_id", "component_id")
+    assert_rows(classes, [*[(5, 3)] * 100, (3, 3), (1, 1)])
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8"), (2, "0.4")])
 def test_similarity_classes_equal_those_of_all_pairs(frame, width, threshold):
     rows = odd_corpus()
