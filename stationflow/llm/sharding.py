@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.arrays import offsets_of
 from stationflow.llm.frames import text_or_empty, unused_name, with_computed
 from stationflow.llm.runtime import workspace
-from stationflow.session import task_count
+from stationflow.session import freeze, task_count
 
 # A key is the hash of the text followed by this many bits from the ID, by which copies can be divided.
 _ID_BITS = 16
@@ -27,11 +27,15 @@ _PROBES_PER_SPLITTER = 32
 
 @dataclass(frozen=True)
 class Splitters:
-    """Ascending keys, each with the exact bytes and rows below it. They begin at 0 and end above all keys."""
+    """Ascending keys, each with the exact bytes and rows below it. They begin at 0 and end above all keys.
+
+    ``tied_texts`` has the hash of each text that a cut should have divided, but whose rows there share one key.
+    """
 
     keys: np.ndarray
     bytes_below: np.ndarray
     rows_below: np.ndarray
+    tied_texts: np.ndarray
     rounds: int
 
 
@@ -45,8 +49,9 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, whol
     - ``size``: the text's UTF-8 bytes plus 1 for a separator, so 1 for a null or empty text;
     - ``shard``, from 0, and ``slot``, the row's place in it, from 0 without gaps.
 
-    Repeated rows each get a slot, and IDs may be null. Shards can be empty if there are few documents or a
-    huge one, and an empty table gives an empty result. ``docs`` is read twice and must not change meanwhile.
+    Repeated rows each get a slot, and IDs may be null. A group that its IDs cannot divide is divided by row
+    number. Shards can be empty if there are few documents or a huge one, and an empty table gives an empty
+    result. ``docs`` is read more than once and must not change meanwhile.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
@@ -55,16 +60,24 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, whol
     size = F.octet_length(text_or_empty()).cast("long") + 1
     # Cuts inside a shard only share out the work, so they may be a quarter of a part off.
     tolerances = np.where(np.arange(1, n_parts) % parts_per_shard, 0.25 / n_parts, tolerance / n_shards)
-    with workspace(docs.sparkSession) as store:
-        keys = store(docs.select(_sort_key().alias("key"), size.alias("size")))
-        splitters = find_splitters(keys, tolerances, whole_groups / n_shards)
+    key, part, first_slot = (unused_name(docs, name) for name in ("key", "part", "first_slot"))
+
+    def search(rows: DataFrame) -> Splitters:
+        with workspace(docs.sparkSession) as store:
+            keys = store(rows.select(F.col(key).alias("key"), size.alias("size")))
+            return find_splitters(keys, tolerances, whole_groups / n_shards)
+
+    keyed = docs.withColumn(key, _sort_key(F.col("doc_id")))
+    splitters = search(keyed)
+    if len(splitters.tied_texts):
+        keyed = _untied(keyed, key, splitters.tied_texts)
+        splitters = search(keyed)
 
     def locate(keys: pa.Array) -> list[np.ndarray]:
         parts = np.searchsorted(splitters.keys[1:], keys.to_numpy(), "right").astype(np.int32)
         return [parts, splitters.rows_below[parts] - splitters.rows_below[parts - parts % parts_per_shard]]
 
-    key, part, first_slot = (unused_name(docs, name) for name in ("key", "part", "first_slot"))
-    placed = with_computed(docs.withColumn(key, _sort_key()), F.col(key), f"{part} int, {first_slot} long", locate)
+    placed = with_computed(keyed, F.col(key), f"{part} int, {first_slot} long", locate)
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id", "text"))
     shard = F.floor(F.col(part) / parts_per_shard).cast("int")
     columns = {"size": size, "shard": shard, "slot": F.col(first_slot) + place - 1}
@@ -89,25 +102,35 @@ def find_splitters(keys: DataFrame, tolerances: np.ndarray, whole_groups: float)
         sizes, rows, lows, highs = _histogram(keys, probes)
         bounds, below = np.append(lows, _KEY_LIMIT), offsets_of(sizes)
         if not len(sizes):
-            return Splitters(*np.zeros((3, len(tolerances) + 2), np.int64), rounds)
+            return Splitters(*np.zeros((3, len(tolerances) + 2), np.int64), heavy_texts, rounds)
         total, targets = below[-1], shares * below[-1]
         cells = np.searchsorted(below, targets, "right") - 1
         nearest = cells + (below[cells + 1] - targets < targets - below[cells])
         texts = lows >> _ID_BITS
         has_one_text = texts == highs >> _ID_BITS
         heavy_texts = np.union1d(heavy_texts, texts[has_one_text & (sizes > whole_groups * total)])
-        is_divisible = ~has_one_text | ((lows < highs) & np.isin(texts, heavy_texts))
-        open_cells = np.unique(cells[is_divisible[cells] & (np.abs(below[nearest] - targets) > tolerances * total)])
+        is_heavy = np.isin(texts, heavy_texts)
+        is_divisible = ~has_one_text | ((lows < highs) & is_heavy)
+        missed = np.unique(cells[np.abs(below[nearest] - targets) > tolerances * total])
+        open_cells = missed[is_divisible[missed]]
         if not len(open_cells):
             cuts = np.concatenate([[0], nearest, [len(sizes)]])
-            return Splitters(np.append(0, bounds[cuts[1:]]), below[cuts], offsets_of(rows)[cuts], rounds)
+            tied = np.unique(texts[missed[is_heavy[missed] & (rows[missed] > 1)]])
+            return Splitters(np.append(0, bounds[cuts[1:]]), below[cuts], offsets_of(rows)[cuts], tied, rounds)
         finer = [_spread(int(lows[cell]), int(highs[cell]), _PROBES_PER_SPLITTER) for cell in open_cells]
         probes = np.unique(np.concatenate([bounds[cells], bounds[cells + 1], *finer]))
 
 
-def _sort_key() -> Column:
+def _sort_key(identity: Column) -> Column:
     text_part = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text_or_empty()), _ID_BITS + 2), _ID_BITS)
-    return text_part + F.pmod(F.xxhash64("doc_id"), 1 << _ID_BITS)
+    return text_part + F.pmod(F.xxhash64(identity), 1 << _ID_BITS)
+
+
+def _untied(keyed: DataFrame, key: str, texts: np.ndarray) -> DataFrame:
+    """Key the rows of these texts by row number. They are stored, as a task that runs again may number them anew."""
+    is_tied = F.shiftright(key, _ID_BITS).isin(texts.tolist())
+    numbered = keyed.where(is_tied).withColumn(key, _sort_key(F.monotonically_increasing_id()))
+    return keyed.where(~is_tied).union(freeze(numbered))
 
 
 def _spread(low: int, high: int, number: int) -> np.ndarray:

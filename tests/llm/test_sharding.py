@@ -36,6 +36,17 @@ def test_only_a_group_too_large_for_a_shard_is_divided_and_rows_move_once(spark,
     assert len(files) > 1 and slots.tolist() == list(range((placed.shard == 2).sum()))
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "id % 2"])
+def test_a_third_of_all_rows_is_divided_even_if_their_ids_are_alike(spark, hot_id):
+    columns = f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "if(id % 3 = 0, repeat('hot ', 9), string(id)) AS text"
+    docs = spark.range(30_000).selectExpr(*columns, "map('n', id) AS `_key`")
+    sharded = assign_shards(docs, 5)
+    assert_rows(sharded.select(*docs.columns), docs.collect())
+    assert_gapless(placed := sharded.toPandas())
+    totals = placed.groupby("shard")["size"].sum()
+    assert totals.tolist() == pytest.approx([placed["size"].sum() / 5] * 5, rel=0.002)
+
+
 @pytest.mark.parametrize(("n_rows", "n_shards"), [(None, 8), (None, 1), (1, 3)])
 def test_odd_rows_each_get_one_slot_whatever_the_partitioning(frame, n_rows, n_shards):
     rows = odd_corpus()[:n_rows]
