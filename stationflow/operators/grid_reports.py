@@ -17,6 +17,7 @@ from stationflow.operators.timeline import Timeline
 
 STATES = ("empty", "neither", "full")
 LONG_SPELL_MINUTES = 120
+_SPELL_BLOCK = timedelta(days=28)
 # Twice the precision that the audit states, which leaves room for the error of merging sketches.
 _GAP_SKETCH_ACCURACY = 20_000
 
@@ -75,20 +76,36 @@ def transition_matrix(labels: DataFrame) -> DataFrame:
     return matrix.withColumns({f"share_{state}": F.try_divide(f"to_{state}", total) for state in STATES})
 
 
-def stockout_episodes(labels: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
-    """Every longest run of consecutive eligible grid times at which a station was empty, or full."""
+def stockout_episodes(
+    labels: DataFrame, rules: GridRules = DEFAULT_RULES, block: timedelta = _SPELL_BLOCK
+) -> DataFrame:
+    """Every longest run of consecutive eligible grid times at which a station was empty, or full.
+
+    Runs are found by station and ``block`` of time, whose length does not affect the result. Only those at a
+    block's two edges then meet the station's others, so no task holds a station's whole history.
+    """
+
+    def block_of(time: str, steps_later: int = 0) -> Column:
+        return F.expr(f"(unix_micros({time}) + {steps_later * micros(rules.step)}) DIV {micros(block)}")
+
     variants = {outcome: {"is_out": f"is_{outcome}_now = 1"} for outcome in OUTCOMES}
     out = stack(eligible(labels), GRID_KEY, "outcome", variants).where("is_out")
-    # Within a run, time and row number advance together, so their difference names the run.
-    position = F.row_number().over(Window.partitionBy("station_id", "outcome").orderBy(TIME)).cast("bigint")
-    runs = out.withColumn("_run", F.unix_micros(TIME) - position * micros(rules.step))
-    spells = named(
-        start_time=f"min({TIME})",
-        last_time=f"max({TIME})",
-        steps="count(*)",
-        minutes=f"count(*) * {rules.step // MINUTE}",
-    )
-    return runs.groupBy("outcome", "station_id", "_run").agg(*spells).drop("_run")
+    steps = out.select("outcome", "station_id", *named(start_time=TIME, last_time=TIME, steps="1L"))
+    pieces = _join_touching(steps, block_of("start_time"), rules.step)
+    before, after = block_of("start_time", -1), block_of("last_time", 1)
+    spells = _join_touching(pieces, F.when(before == after, before), rules.step)
+    return spells.withColumn("minutes", F.col("steps") * (rules.step // MINUTE))
+
+
+def _join_touching(spells: DataFrame, group: Column, step: timedelta) -> DataFrame:
+    """Merge the disjoint spells of one outcome, station and ``group`` that follow each other without a gap."""
+    keys = ["outcome", "station_id", "_group"]
+    so_far = Window.partitionBy(*keys).orderBy("last_time").rowsBetween(Window.unboundedPreceding, 0)
+    # Within a run, time and the count of steps advance together, so their difference names the run.
+    run = F.unix_micros("last_time") - F.sum("steps").over(so_far) * micros(step)
+    runs = spells.withColumn("_group", group).withColumn("_run", run).groupBy(*keys, "_run")
+    merged = named(start_time="min(start_time)", last_time="max(last_time)", steps="sum(steps)")
+    return runs.agg(*merged).drop("_group", "_run")
 
 
 def episode_length_summary(episodes: DataFrame, rules: GridRules = DEFAULT_RULES) -> DataFrame:
