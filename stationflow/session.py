@@ -16,9 +16,14 @@ from stationflow.sources.storage import ScratchFolder, StoragePath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These tables compress tenfold and more. A small Parquet file is therefore worth splitting over cores, and
-# must not be taken for a table that is small enough to broadcast.
-PREFERRED_CONF = {"spark.sql.files.openCostInBytes": str(256 * 1024), "spark.sql.sources.fileCompressionFactor": "10"}
+PREFERRED_CONF = {
+    # These tables compress tenfold and more. A small Parquet file is therefore worth splitting over cores, and
+    # must not be taken for a table that is small enough to broadcast.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Where an aggregate on the same key follows a join, Spark would otherwise leave a hot key in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 BROADCAST_ROWS = 500_000
 
