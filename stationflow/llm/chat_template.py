@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stationflow.llm.runtime import ship_package
+from stationflow.session import ship_package
 
 # The strings that open and close a turn of each common role.
 ROLE_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}

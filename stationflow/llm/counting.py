@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.llm.arrays import group_sums, owners, packed, run_starts, unpacked
-from stationflow.llm.runtime import ship_package
-from stationflow.session import freeze, measured_side, task_count
+from stationflow.session import freeze, measured_side, ship_package, task_count
 
 BLOCKS_PER_TASK = 16
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stationflow.llm.runtime import Store, ship_package
+from stationflow.llm.runtime import Store
+from stationflow.session import ship_package
 
 ESTIMATE = "n long, log_det double, centre array<double>, whitening array<double>"
 
