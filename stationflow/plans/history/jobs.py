@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.columns import is_true
 from stationflow.operators import cleaning, history, keys, onset
+from stationflow.operators.bundles import station_day
 from stationflow.operators.compare import table_diff
 from stationflow.operators.rows import union_all
 from stationflow.plans import datasets
@@ -65,7 +66,7 @@ def gold_predictors(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run = Run(spark, data_dir, settings)
     # One aggregate both settles the repeats and counts them for the check.
     rows = datasets.silver_status(run).select(*POLL_COLUMNS)
-    settled = materialize(keys.settle_repeats(rows, POLL_KEY, counted=True))
+    settled = materialize(keys.settle_repeats(rows, POLL_KEY, counted=True, bundle=station_day()))
     run.report("key_violations", _key_findings(run, keys.violations_among(settled, POLL_KEY)), _BAD_KEYS)
     polls = keys.without_conflicts(settled).where(~cleaning.lacks_poll_key())
     predictors = onset.build_predictors(polls, datasets.versions(run), settings.onset, settings.zone)
@@ -90,7 +91,7 @@ def onset_label_summary(spark: SparkSession, data_dir: str, settings: Settings =
 def diff_against_saved_targets(run: Run, polls: DataFrame) -> DataFrame:
     """The target rows by which the saved table and a rebuild from ``polls`` differ; nothing is written."""
     saved = run.stored("gold_onset_targets")
-    return table_diff(saved, onset.target_table(polls, run.settings.onset)).drop("horizon_minutes")
+    return table_diff(saved, onset.target_table(polls, run.settings.onset), station_day()).drop("horizon_minutes")
 
 
 def target_rebuild_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
