@@ -1,5 +1,7 @@
 """Bundled aggregates give the plain result, and keep similar rows together."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,3 +27,9 @@ def test_a_stations_polls_of_one_day_are_settled_in_one_task(spark, table):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert (len(tasks), len(set(tasks))) == (40, 1)
+
+
+def test_stations_that_are_polled_in_turn_travel_one_after_the_other(spark):
+    polls = spark.range(0, 2000, 1, 1).selectExpr("string(id % 50) AS station_id", "timestamp_seconds(id) AS fetched_at")
+    arrived = aggregate(polls, POLL_KEY, [F.count("*")], station_day()).collect()
+    assert [len(list(run)) for _, run in groupby(row.station_id for row in arrived)] == [40] * 50
