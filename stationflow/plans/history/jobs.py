@@ -69,9 +69,10 @@ def gold_predictors(spark: SparkSession, data_dir: str, settings: Settings = DEF
     settled = materialize(keys.settle_repeats(rows, POLL_KEY, counted=True, bundle=station_day()))
     run.report("key_violations", _key_findings(run, keys.violations_among(settled, POLL_KEY)), _BAD_KEYS)
     polls = keys.without_conflicts(settled).where(~cleaning.lacks_poll_key())
-    predictors = onset.build_predictors(polls, datasets.versions(run), settings.onset, settings.zone)
+    versions = datasets.versions(run)
+    predictors = onset.build_predictors(polls, versions, settings.onset, settings.zone, chronological=True)
     layout = Layout(day_of="fetched_at", comment="Point-in-time features of every valid poll.")
-    return run.publish("gold_predictors", predictors, layout)
+    return run.publish("gold_predictors", predictors, layout, chronological=True)
 
 
 def gold_onset_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
