@@ -79,7 +79,8 @@ def gold_onset_targets(spark: SparkSession, data_dir: str, settings: Settings =
     """Rebuild the target table and its summary. Targets look ahead, so they are stored apart from predictors."""
     run = Run(spark, data_dir, settings)
     layout = Layout(day_of="fetched_at", comment="Whether a station with bikes, or docks, runs out within the horizon.")
-    targets = run.publish("gold_onset_targets", onset.target_table(datasets.polls(run), settings.onset), layout)
+    rebuilt = onset.target_table(datasets.polls(run), settings.onset, chronological=True)
+    targets = run.publish("gold_onset_targets", rebuilt, layout, chronological=True)
     run.publish("onset_label_summary", onset.label_summary(targets))
     return targets
 

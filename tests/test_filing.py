@@ -36,3 +36,8 @@ def last_shuffle(plan):
 def test_predictors_are_written_by_the_tasks_of_their_windows(spark, history, settings, filed):
     assert jobs.gold_predictors(spark, history, settings).count() == 6 * DAYS
     assert [last_shuffle(plan) for plan in filed] == ["rangepartitioning(_block"]
+
+
+def test_targets_are_written_by_the_tasks_of_their_windows(spark, history, settings, filed):
+    assert jobs.gold_onset_targets(spark, history, settings).count() == 6 * DAYS
+    assert [last_shuffle(plan) for plan in filed] == ["rangepartitioning(_block"]
