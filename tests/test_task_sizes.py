@@ -1,5 +1,6 @@
 """Tasks stay of one size while the input grows."""
 
+from stationflow.plans.ingest.jobs import silver_status
 from stationflow.plans.run import Run
 from stationflow.session import SPLIT_BYTES, task_count
 from stationflow.settings import DEFAULTS
@@ -21,3 +22,14 @@ def test_shuffles_widen_with_the_input(spark, tmp_path, monkeypatch):
     Run(session, deliver(tmp_path, bronze_status=[status_row("a", at(0))]), DEFAULTS).table("bronze_status")
     assert task_count(session) == 900
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "900"
+
+
+def test_silver_rows_of_a_few_days_are_written_without_being_held(spark, tmp_path, settings):
+    rows = [status_row("a", at(1440 * (minute % 3) + minute)) for minute in range(37)]
+    assert silver_status(spark.newSession(), deliver(tmp_path, bronze_status=rows), settings).count() == len(rows)
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    stages = store.stageList(None, False, False, getattr(store, "stageList$default$4")(), None)
+    writing = next(stage for stage in map(stages.apply, range(stages.size())) if stage.outputRecords() == len(rows))
+    assert writing.peakExecutionMemory() == 0
