@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stationflow.plans import datasets
 from stationflow.plans.history import jobs
+from stationflow.plans.run import Run
+from stationflow.sources.exports import STATUS_TABLE
 from tests.builders import at, deliver, status_row
 
 DAYS = 3
@@ -41,3 +44,12 @@ def test_predictors_are_written_by_the_tasks_of_their_windows(spark, history, se
 def test_targets_are_written_by_the_tasks_of_their_windows(spark, history, settings, filed):
     assert jobs.gold_onset_targets(spark, history, settings).count() == 6 * DAYS
     assert [last_shuffle(plan) for plan in filed] == ["rangepartitioning(_block"]
+
+
+def test_exported_days_are_imported_without_a_shuffle(spark, history, settings, filed):
+    run = Run(spark, history, settings)
+    run.export.export_status(datasets.silver_status(run), now=at(0))
+    run.export.export_stations(datasets.silver_info(run))
+    run.export.import_into(run.warehouse)
+    assert run.stored(STATUS_TABLE).count() == 6 * (DAYS - 1)
+    assert last_shuffle(filed[-1]) == ""
