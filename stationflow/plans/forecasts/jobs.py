@@ -18,7 +18,7 @@ from stationflow.operators.rows import union_all, with_provenance
 from stationflow.plans import datasets
 from stationflow.plans.run import Run
 from stationflow.schemas import FORECAST_VALUES
-from stationflow.session import map_concurrently, materialize
+from stationflow.session import map_concurrently, materialize, widen_shuffles
 from stationflow.settings import DEFAULTS, Settings
 from stationflow.sources.tables import read_table
 from stationflow.sources.warehouse import Layout, Warehouse
@@ -40,7 +40,10 @@ def mapping_table(build_id: str) -> str:
 
 
 def _delivered(run: Run) -> DataFrame:
-    return archive.typed_delivery(read_table(run.spark, run.data_dir, "class_forecasts", pattern="*.parquet"))
+    delivered = read_table(run.spark, run.data_dir, "class_forecasts", pattern="*.parquet")
+    # A forecast takes under two bytes in Parquet and hundreds in a task. The count comes from the files' footers.
+    widen_shuffles(run.spark, rows=delivered.count())
+    return archive.typed_delivery(delivered)
 
 
 def _accepted(run: Run) -> DataFrame:
