@@ -104,6 +104,8 @@ def class_forecast_publish(spark: SparkSession, data_dir: str, settings: Setting
 def extension(run: Run, base: DataFrame, delivery: DataFrame) -> DataFrame:
     """The base with the delivered months replaced, as the run's build; fails if an old row would be lost."""
     delivery = archive.conform(delivery, base.drop(*_EXTENSION_COLUMNS))
+    # The comparison holds the rows of both, and the base may be far larger than the delivery.
+    widen_shuffles(run.spark, rows=base.count() + delivery.count())
     require_empty(archive.rows_lost_by_extension(base, delivery), "the delivery drops or changes published forecasts")
     return with_provenance(archive.extend_months(base.select(*delivery.columns), delivery), run.settings.build_id)
 

@@ -20,3 +20,9 @@ def run(spark, tmp_path, settings, monkeypatch):
 def test_shuffles_widen_with_the_rows_of_a_delivery(run):
     jobs.class_forecasts(run)
     assert session.task_count(run.spark) == 200
+
+
+def test_shuffles_widen_with_the_rows_of_the_build_that_is_extended(run, table):
+    forecasts = with_derived_columns(table("class_forecasts", FORECASTS))
+    jobs.extension(run, forecasts, forecasts)
+    assert session.task_count(run.spark) == 400
