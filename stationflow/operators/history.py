@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,25 @@ from stationflow.functions.calendar import NEW_YORK, is_weekend, local_hour
 from stationflow.functions.columns import named
 from stationflow.operators.onset import OUTCOMES, with_stockout_states
 from stationflow.operators.ranking import top_k
-from stationflow.operators.timeline import asof_join
+from stationflow.operators.timeline import BROADCAST_BYTES, asof_join, changed_versions
 
 # Every slot of a station is in one of these states; e-bikes are already among the available bikes.
 SLOT_COUNTS = ("num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled")
 REPORTED_TOTAL = " + ".join(f"CAST({name} AS BIGINT)" for name in SLOT_COUNTS)
 
 
+def detail_changes(versions: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Enough of the versions to give these details at any time. Stations are listed daily, but seldom change.
+
+    A poll that is described by them has as ``info_at`` a listing since which its details have held, not the latest.
+    """
+    return changed_versions(versions.select("station_id", "info_at", *details), ["station_id"], "info_at")
+
+
 def described_polls(polls: DataFrame, versions: DataFrame) -> DataFrame:
     """Polls with their states, the station details then in force, and the ``excess`` of slots over capacity."""
     measured = with_stockout_states(polls).withColumn("reported_total", F.expr(REPORTED_TOTAL))
-    described = asof_join(measured, versions, ["station_id"], "fetched_at", "info_at")
+    described = asof_join(measured, versions, ["station_id"], "fetched_at", "info_at", broadcast_bytes=BROADCAST_BYTES)
     return described.withColumn("excess", F.expr("if(capacity > 0, reported_total - capacity, NULL)"))
 
 

@@ -102,8 +102,10 @@ def target_rebuild_diff(spark: SparkSession, data_dir: str, settings: Settings =
     return diff_against_saved_targets(run, datasets.polls(run))
 
 
-def _described_polls(run: Run) -> DataFrame:
-    return history.described_polls(datasets.polls(run), datasets.versions(run))
+def _described_polls(run: Run, *details: str) -> DataFrame:
+    """Every valid poll, with the capacity and the other named details that its station had then."""
+    changes = history.detail_changes(datasets.versions(run), ["capacity", *details])
+    return history.described_polls(datasets.polls(run), changes)
 
 
 def observation_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,12 +115,15 @@ def observation_profile(spark: SparkSession, data_dir: str, settings: Settings =
 
 def capacity_excess_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the ten polls whose bikes and docks most exceed the capacity that the station had at the time."""
-    return history.capacity_excess_outliers(_described_polls(Run(spark, data_dir, settings)))
+    run = Run(spark, data_dir, settings)
+    return history.capacity_excess_outliers(history.described_polls(datasets.polls(run), datasets.versions(run)))
 
 
 def station_period_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Map how often each station is short, and how full it is, in each quarter of the local day."""
-    return history.station_period_profile(_described_polls(Run(spark, data_dir, settings)), settings.zone)
+    run = Run(spark, data_dir, settings)
+    described = history.described_polls(datasets.polls(run), datasets.versions(run))
+    return history.station_period_profile(described, settings.zone)
 
 
 def hourly_shortage_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
