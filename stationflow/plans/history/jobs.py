@@ -121,8 +121,7 @@ def capacity_excess_outliers(spark: SparkSession, data_dir: str, settings: Setti
 
 def station_period_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Map how often each station is short, and how full it is, in each quarter of the local day."""
-    run = Run(spark, data_dir, settings)
-    described = history.described_polls(datasets.polls(run), datasets.versions(run))
+    described = _described_polls(Run(spark, data_dir, settings), "lat", "lon")
     return history.station_period_profile(described, settings.zone)
 
 

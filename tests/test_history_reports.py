@@ -60,3 +60,11 @@ def test_changes_to_null_and_back_are_kept_and_repeats_dropped(frame):
     versions = frame([("a", at(minute), size) for minute, size in sizes.items()], VERSIONS)
     changes = timeline.changed_versions(versions, ["k"], "since", DAY)
     assert tuples(changes, "since", "size") == [(at(minute), sizes[minute]) for minute in (0, 2, 4, 5, 1440)]
+
+
+def test_the_period_profile_follows_a_move_and_shuffles_each_poll_once(spark, data_dir):
+    report = jobs.station_period_profile(spark, data_dir)
+    found = sorted((row.lat, row.period, row.bike_polls, row.mean_fullness) for row in report.collect())
+    places = {40.75: 5 / 10, 40.8: (5 / 10 + 5 / 8) / 2}
+    assert found == [(lat, period, 144, fullness) for lat, fullness in places.items() for period in range(4)]
+    assert_polls_were_shuffled_once(report)
