@@ -115,8 +115,7 @@ def observation_profile(spark: SparkSession, data_dir: str, settings: Settings =
 
 def capacity_excess_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the ten polls whose bikes and docks most exceed the capacity that the station had at the time."""
-    run = Run(spark, data_dir, settings)
-    return history.capacity_excess_outliers(history.described_polls(datasets.polls(run), datasets.versions(run)))
+    return history.capacity_excess_outliers(_described_polls(Run(spark, data_dir, settings), "station_name"))
 
 
 def station_period_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -68,3 +68,10 @@ def test_the_period_profile_follows_a_move_and_shuffles_each_poll_once(spark, da
     places = {40.75: 5 / 10, 40.8: (5 / 10 + 5 / 8) / 2}
     assert found == [(lat, period, 144, fullness) for lat, fullness in places.items() for period in range(4)]
     assert_polls_were_shuffled_once(report)
+
+
+def test_outliers_have_the_name_and_capacity_of_their_time_and_shuffle_each_poll_once(spark, data_dir):
+    report = jobs.capacity_excess_outliers(spark, data_dir)
+    assert [(row.station_name, row.capacity, row.excess) for row in report.collect()] == [("Renamed", 8, 2)] * 10
+    assert_polls_were_shuffled_once(report)
+    assert tuples(report, "excess_rank", "fetched_at") == [(i + 1, at(4 * 1440 + 5 * i)) for i in range(10)]
